@@ -4,3 +4,21 @@ Each public function of these modules takes a session and that folder and return
 Queries that stand for a job run the whole job, with its outputs in scratch space. ``sql`` holds
 DuckDB statements of some queries, which the tests compare them with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from feedwarden.plans import contracts, decisions, drift, feed, history, streams
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name."""
+    return {
+        name: function
+        for module in (feed, drift, contracts, decisions, history, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and inspect.getmodule(function) is module
+        if not name.startswith("_")
+    }

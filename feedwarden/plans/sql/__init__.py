@@ -9,3 +9,9 @@ from importlib import resources
 def statement(query: str) -> str:
     """The SQL that computes the named query."""
     return resources.files(__name__).joinpath(f"{query}.sql").read_text(encoding="utf-8")
+
+
+def names() -> set[str]:
+    """The queries that have a statement."""
+    files = (file.name for file in resources.files(__name__).iterdir())
+    return {file.removesuffix(".sql") for file in files if file.endswith(".sql")}

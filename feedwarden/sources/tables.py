@@ -8,7 +8,7 @@ from feedwarden.session import configure
 from feedwarden.sources import filesystem
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A Parquet table: one file or a folder of files, partitioned or not."""
 
