@@ -96,6 +96,11 @@ def effective_fields(entries: str) -> str:
     )"""
 
 
+def types_by_name(fields: str) -> str:
+    """The result of :func:`effective_fields` as a map from name to declared type."""
+    return f"map_from_arrays({fields}.name, {fields}.field_type)"
+
+
 def stored_fields(entries: str) -> str:
     """The entries reduced to the four properties that the registry stores."""
     return f"""transform({entries}, entry -> struct(

@@ -1,14 +1,12 @@
-"""Jobs that read the feed and look for drift."""
+"""The detector as a batch job."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwarden.operators.detection import Detection, stored_contracts, unchecked_vendors
+from feedwarden.operators.detection import detect_with_dead_letters, unchecked_vendors
 from feedwarden.operators.drift_topic import to_messages
-from feedwarden.operators.envelopes import decode, within_days
-from feedwarden.operators.inference import census_and_dead_letters
-from feedwarden.scratch import materialize
+from feedwarden.operators.envelopes import days_of, within_days
 from feedwarden.session import run_together
 from feedwarden.sources.sinks import DailyTable, require_separate
 from feedwarden.sources.tables import FEED, REGISTRY
@@ -29,60 +27,36 @@ def detect_drift(
     """
     require_separate(spark, output, feed, registry)
     stored = REGISTRY.read(spark, registry)
-    scan = FeedScan(within_days(FEED.read(spark, feed), first_day, last_day), stored)
-    batches, contracts = scan.detection.census.batches, scan.detection.contracts
-    skipped = unchecked_vendors(batches.drop("field_count"), stored, contracts)
+    deliveries = within_days(FEED.read(spark, feed), first_day, last_day)
+    detection, dead_letters = detect_with_dead_letters(deliveries, stored)
+    events, days = detection.events("detected_at"), days_of(deliveries)
+    skipped = detection.batches.where("NOT has_contract").select(
+        *detection.keys, "message_count", "first_seen", "last_seen"
+    )
 
-    def write_events() -> DataFrame:
-        events = materialize(scan.detection.timed_events)
-        run_together(
-            spark,
-            lambda: scan.write(events, f"{output}/events"),
-            lambda: publish(events, output, scan.days),
-        )
-        return events
+    def write(name: str, rows: DataFrame) -> None:
+        DailyTable(f"{output}/{name}").replace_days(rows, days)
 
-    events, _, _ = run_together(
+    run_together(
         spark,
-        write_events,
-        lambda: scan.write_dead_letters(output),
-        lambda: scan.write(materialize(skipped), f"{output}/skipped_vendors"),
+        lambda: write("events", events),
+        lambda: write("dead_letters", dead_letters),
+        lambda: write("skipped_vendors", unchecked_vendors(skipped, stored)),
+        lambda: publish(events, output, days),
     )
     return events
 
 
-def publish(timed_events: DataFrame, output: str, covered: DataFrame) -> DataFrame:
+def publish(events: DataFrame, output: str, covered: DataFrame) -> DataFrame:
     """Write the events of the ``covered`` days to the folder that stands for the drift topic.
 
     A day's messages replace those published for it before. Returns all messages in the folder.
     """
-    topic, messages = topic_in(output), to_messages(timed_events)
+    topic, messages = topic_in(output), to_messages(events)
     topic.replace_days(messages, covered)
     return topic.read_like(messages)
 
 
 def topic_in(output: str) -> DailyTable:
     """The outbound drift topic of an output folder; the resolver can read it as it is."""
-    return DailyTable(f"{output}/drift_topic", "batch_date")
-
-
-class FeedScan:
-    """The one pass that a job makes over the feed: its detection and its dead letters."""
-
-    def __init__(self, feed: DataFrame, registry: DataFrame):
-        (census, self.dead_letters), contracts = run_together(
-            feed.sparkSession,
-            lambda: census_and_dead_letters(decode(feed)),
-            lambda: stored_contracts(registry),
-        )
-        self.detection = Detection(census, contracts)
-        self.days = census.observations.select("batch_date").union(
-            self.dead_letters.select("batch_date")
-        )
-
-    def write(self, rows: DataFrame, location: str) -> None:
-        """Replace all scanned days of the table at ``location`` with ``rows``."""
-        DailyTable(location, "batch_date").replace_days(rows, self.days)
-
-    def write_dead_letters(self, output: str) -> None:
-        self.write(self.dead_letters, f"{output}/dead_letters")
+    return DailyTable(f"{output}/drift_topic")

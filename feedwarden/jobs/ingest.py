@@ -4,10 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwarden.functions.times import utc_day
 from feedwarden.operators import conformance, healing
-from feedwarden.operators.envelopes import dead_letters, decode, within_days
-from feedwarden.operators.frames import project, with_columns
+from feedwarden.operators.envelopes import days_of, dead_letters, decode, within_days
+from feedwarden.operators.frames import with_columns
 from feedwarden.operators.registry import active_contracts
 from feedwarden.scratch import materialize
 from feedwarden.sources.sinks import DailyTable, replace_table, require_separate
@@ -31,8 +30,8 @@ def ingest_records(
     deliveries = within_days(FEED.read(spark, feed), first_day, last_day)
     judged = conformance.judge_records(deliveries, active_contracts(REGISTRY.read(spark, registry)))
     records = with_columns(judged, zone="IF(disposition = 'accepted', 'accepted', 'quarantine')")
-    table = DailyTable(f"{output}/records", "batch_date", sections=("zone",))
-    table.replace_days(records, _days(deliveries))
+    table = DailyTable(f"{output}/records", sections=("zone",))
+    table.replace_days(records, days_of(deliveries))
     return table.read_like(records)
 
 
@@ -41,7 +40,7 @@ def quarantine_dead_letters(spark: SparkSession, feed: str, output: str) -> Data
     require_separate(spark, output, feed)
     deliveries = FEED.read(spark, feed)
     letters = materialize(dead_letters(decode(deliveries)))
-    DailyTable(f"{output}/dead_letters", "batch_date").replace_days(letters, _days(deliveries))
+    DailyTable(f"{output}/dead_letters").replace_days(letters, days_of(deliveries))
     return letters
 
 
@@ -61,7 +60,3 @@ def replay_after_heal(
     recovered = judged.where("passes_now AND NOT passed_before").drop("passes_now", "passed_before")
     replace_table(recovered, f"{output}/recovered_records")
     return conformance.heal_effects(judged, changes)
-
-
-def _days(deliveries: DataFrame) -> DataFrame:
-    return project(deliveries, batch_date=utc_day("published_at"))

@@ -5,12 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.jobs.detect import FeedScan
 from feedwarden.jobs.heal import heal_once
 from feedwarden.operators import closed_loop
-from feedwarden.operators.detection import Detection
+from feedwarden.operators.detection import Detection, detect_with_dead_letters
 from feedwarden.operators.drift_log import approval_queues
-from feedwarden.operators.envelopes import within_days
+from feedwarden.operators.envelopes import days_of, within_days
 from feedwarden.operators.frames import project
 from feedwarden.operators.healing import revised_registry
 from feedwarden.operators.resolution import auto_healed_changes
@@ -37,13 +36,13 @@ def detect_resolve_heal(
     log row and no version bump. ``log`` is the earlier history. Returns the decided events.
     """
     require_separate(spark, output, feed, registry, log)
-    stored = REGISTRY.read(spark, registry)
-    scan = FeedScan(FEED.read(spark, feed), stored)
-    decided = closed_loop.decide(scan.detection.timed_events, DRIFT_LOG.read(spark, log))
+    deliveries, stored = FEED.read(spark, feed), REGISTRY.read(spark, registry)
+    detection, dead_letters = detect_with_dead_letters(deliveries, stored)
+    decided = closed_loop.decide(detection.events("detected_at"), DRIFT_LOG.read(spark, log))
     events, _ = run_together(
         spark,
         lambda: materialize(closed_loop.with_log_columns(decided)),
-        lambda: scan.write_dead_letters(output),
+        lambda: DailyTable(f"{output}/dead_letters").replace_days(dead_letters, days_of(deliveries)),
     )
 
     def log_then_heal() -> DataFrame:
@@ -67,12 +66,12 @@ def replay_self_healing(
     Writes the replay's ``drift_log`` and final ``registry``, and returns the decided events.
     """
     require_separate(spark, output, feed, registry, log)
-    stored = REGISTRY.read(spark, registry)
-    detection = Detection.daily(FEED.read(spark, feed), stored)
-    replayed = materialize(closed_loop.replay(detection, DRIFT_LOG.read(spark, log)))
+    deliveries, stored = FEED.read(spark, feed), REGISTRY.read(spark, registry)
+    detection = Detection.daily(deliveries, stored)
+    replayed = materialize(closed_loop.replay(detection, stored, DRIFT_LOG.read(spark, log)))
     events = closed_loop.replayed_events(replayed)
     healed = revised_registry(stored, closed_loop.replayed_revisions(replayed))
-    days = project(detection.census.observations, detected_date="batch_date")
+    days = project(days_of(deliveries), detected_date="batch_date")
     run_together(
         spark,
         lambda: replace_log(closed_loop.with_log_columns(events), output, days),
@@ -96,11 +95,10 @@ def build_run_audit(
     since they decide which drift is a repeat; a day's rows are thus the same in any range.
     """
     require_separate(spark, output, feed, registry, log)
-    scan = FeedScan(
-        within_days(FEED.read(spark, feed), None, last_day), REGISTRY.read(spark, registry)
-    )
-    decided = closed_loop.decide(scan.detection.events, DRIFT_LOG.read(spark, log))
-    runs = summarize_runs(scan.detection, scan.dead_letters, decided)
+    deliveries = within_days(FEED.read(spark, feed), None, last_day)
+    detection, dead_letters = detect_with_dead_letters(deliveries, REGISTRY.read(spark, registry))
+    decided = closed_loop.decide(detection.events(), DRIFT_LOG.read(spark, log))
+    runs = summarize_runs(detection, dead_letters, decided)
     runs = materialize(runs.where(F.col("run_date") >= first_day) if first_day else runs)
     table = DailyTable(f"{output}/run_audit", "run_date")
     table.replace_days(runs.select(*RUN_AUDIT.columns, "run_date"))

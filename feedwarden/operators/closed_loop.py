@@ -20,6 +20,7 @@ from feedwarden.operators.drift_log import as_log_rows, recent_history
 from feedwarden.operators.folding import fold_in_order
 from feedwarden.operators.frames import project, stack, summarize, with_columns
 from feedwarden.operators.healing import EDITABLE_FIELDS
+from feedwarden.operators.registry import active_contracts
 from feedwarden.vocabulary import (
     DRIFT_TYPES,
     HISTORY_LENGTH,
@@ -28,6 +29,9 @@ from feedwarden.vocabulary import (
     SEVERITY_BY_TYPE_CHANGE,
 )
 
+# Per field name, its declared and its sent type; None on the side that lacks the field.
+TypePairs = dict[str, tuple[str | None, str | None]]
+
 DECISION_COLUMNS = [
     "batch_date",
     "vendor_id",
@@ -89,25 +93,22 @@ def with_log_columns(decisions: DataFrame) -> DataFrame:
     return as_log_rows(decisions, event_id=DETECTED_EVENT_ID, agent_verdict=verdict)
 
 
-def replay(detection: Detection, log: DataFrame) -> DataFrame:
+def replay(detection: Detection, registry: DataFrame, log: DataFrame) -> DataFrame:
     """Walk through each vendor's days, healing as it goes; split the result with the two below.
 
-    Spark reduces the feed to each batch's differences from the starting contract. The fold sees
-    only these, and corrects them for the few fields it has healed so far.
+    ``detection`` has reduced the feed to each batch's drift from the starting contract. The fold
+    sees only that, and corrects it for the few fields it has healed so far.
     """
     recent = summarize(
         recent_history(log, HISTORY_LENGTH),
         ["vendor_id"],
         recent="sort_array(collect_list(struct(position, field_name)), false).field_name",
     )
-    contracts = project(detection.contracts, "vendor_id", "version", fields=EDITABLE_FIELDS)
-    batches = project(detection.compared_batches, *detection.keys, detected_at="last_seen")
-    steps = stack(
-        [
-            contracts.join(recent, "vendor_id", "left"),
-            batches.join(detection.differences, detection.keys, "left"),
-        ]
+    contracts = project(active_contracts(registry), "vendor_id", "version", fields=EDITABLE_FIELDS)
+    findings = detection.findings.where("has_contract AND has_fields").select(
+        *detection.keys, "detected_at", "subject", "new_name", "old_type", "new_type"
     )
+    steps = stack([contracts.join(recent, "vendor_id", "left"), findings])
     return fold_in_order(steps, "vendor_id", ["batch_date"], _replay_vendor, _REPLAY_SCHEMA)
 
 
@@ -127,23 +128,18 @@ def _replay_vendor(rows: Iterator[dict]) -> Iterator[dict]:
     vendor = {"vendor_id": start["vendor_id"]}
     editor = ContractEditor(start["version"], start["fields"])
     recent = deque(start["recent"] or [], maxlen=HISTORY_LENGTH)
-    # A healed field differs from a batch that still follows the starting contract: by its
-    # (healed type, starting type).
-    healed: dict[str, tuple[str, str | None]] = {}
+    healed: TypePairs = {}
     last_healed_at = None
-    for (day, detected_at), batch in groupby(rows, itemgetter("batch_date", "detected_at")):
-        types = dict(healed)
-        for row in batch:
-            if (name := row["field_name"]) is not None:
-                types[name] = (healed[name][0] if name in healed else row["old_type"], row["new_type"])
-        for event in _classify(types):
+    for (day, detected_at), findings in groupby(rows, itemgetter("batch_date", "detected_at")):
+        for event in _classify(_differences(findings, healed)):
             name = event["field_name"]
             event.update(vendor, batch_date=day, detected_at=detected_at, is_repeat=name in recent)
             recent.append(name)
             event["resolution_status"] = "PENDING_APPROVAL"
             if event["severity"] == "LOW" and not event["is_repeat"]:
                 outcome = editor.apply(event["drift_type"], name, event["new_type"])
-                event.update(resolution_status="AUTO_HEALED", heal_status=STATUS_BY_OUTCOME[outcome])
+                event["resolution_status"] = "AUTO_HEALED"
+                event["heal_status"] = STATUS_BY_OUTCOME[outcome]
                 if outcome == "applied":
                     starting_type = healed[name][1] if name in healed else event["old_type"]
                     healed[name] = (event["new_type"], starting_type)
@@ -153,8 +149,26 @@ def _replay_vendor(rows: Iterator[dict]) -> Iterator[dict]:
         yield dict(vendor, detected_at=last_healed_at, version=editor.version, fields=editor.fields)
 
 
-def _classify(types: dict[str, tuple[str | None, str | None]]) -> Iterator[dict]:
-    """One batch's events from each field's (declared, sent) types, as ``comparison.classify``."""
+def _differences(findings: Iterator[dict], healed: TypePairs) -> TypePairs:
+    """A batch's differences from the current contract, given those from the starting one.
+
+    ``healed`` holds what they would be if the batch still followed the starting contract.
+    """
+    types = dict(healed)
+    for row in findings:
+        if row["subject"] is None:
+            continue
+        sides = {row["subject"]: (row["old_type"], row["new_type"])}
+        if row["new_name"] != row["subject"]:
+            kind = row["old_type"]
+            sides = {row["subject"]: (kind, None), row["new_name"]: (None, kind)}
+        for name, (declared, sent) in sides.items():
+            types[name] = (healed[name][0] if name in healed else declared, sent)
+    return types
+
+
+def _classify(types: TypePairs) -> Iterator[dict]:
+    """One batch's events, by the rules of ``comparison.classify``."""
     found = []
     one_sided = defaultdict(lambda: ([], []))
     for name, (old, new) in types.items():

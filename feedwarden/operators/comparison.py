@@ -1,4 +1,4 @@
-"""Comparing two schemas field by field and classifying the differences as drift events."""
+"""Classifying the differences between two schemas as drift events."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from feedwarden.functions import drift
 from feedwarden.functions.text import first_label
-from feedwarden.operators.frames import project, with_columns
+from feedwarden.operators.frames import with_columns
 
 EVENT_COLUMNS = [
     "event_seq",
@@ -27,22 +27,16 @@ TIGHTENED_NULLABILITY = {
     "is_safe_to_auto_heal": "false",
 }
 
+_IS_DROPPED = "old_type IS NOT NULL AND new_type IS NULL"
+_IS_ADDED = "old_type IS NULL AND new_type IS NOT NULL"
 
-def differences(expected: DataFrame, observed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The fields on which two schemas of the same key disagree.
-
-    Both sides have one row per key and ``field_name`` with a ``field_type``. In the result
-    ``old_type`` is the expected type and ``new_type`` the observed one; a side that lacks the
-    field gives null.
-    """
-    old = project(expected, *keys, "field_name", old_type="field_type")
-    new = project(observed, *keys, "field_name", new_type="field_type")
-    both = old.join(new, [*keys, "field_name"], "full")
-    return both.where("old_type IS DISTINCT FROM new_type")
 
+def classify(differences: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add :data:`EVENT_COLUMNS` to the fields on which the two schemas of each key disagree.
 
-def classify(differing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn differences into numbered events; ``subject`` is the field's name before any rename.
+    A difference has a ``field_name``, an ``old_type`` and a ``new_type``; the type is null on the
+    side that lacks the field. A row without field stands for the comparison as a whole and passes
+    through as no event. ``subject`` and ``new_name`` are the field's names before and after.
 
     A field that vanished and one that appeared are one rename if they are the only two of their
     type. Anything more ambiguous stays a drop and an addition, because a wrong guess would hide a
@@ -51,33 +45,31 @@ def classify(differing: DataFrame, keys: Sequence[str]) -> DataFrame:
     schema = ", ".join(keys)
     same_type = f"OVER (PARTITION BY {schema}, coalesce(old_type, new_type))"
     paired = with_columns(
-        differing.repartition(*keys),
+        differences,
         is_paired=(
-            f"count_if(new_type IS NULL) {same_type} = 1"
-            f" AND count_if(old_type IS NULL) {same_type} = 1"
+            f"count_if({_IS_DROPPED}) {same_type} = 1 AND count_if({_IS_ADDED}) {same_type} = 1"
         ),
-        added_name=f"max(IF(old_type IS NULL, field_name, NULL)) {same_type}",
+        new_name=f"max(IF({_IS_ADDED}, field_name, NULL)) {same_type}",
     )
     drift_type = first_label(
         {
-            "new_column": "old_type IS NULL",
-            "type_change": "new_type IS NOT NULL",
+            "type_change": "old_type != new_type",
+            "new_column": _IS_ADDED,
             "column_rename": "is_paired",
-        },
-        otherwise="dropped_column",
-    )
-    typed = with_columns(
-        paired.where("NOT (is_paired AND old_type IS NULL)"), drift_type=drift_type
+            "dropped_column": _IS_DROPPED,
+        }
     )
+    typed = with_columns(paired.where(f"NOT (is_paired AND {_IS_ADDED})"), drift_type=drift_type)
     is_rename = "drift_type = 'column_rename'"
     in_report_order = f"ORDER BY {drift.report_order('drift_type')}, field_name"
+    number = f"count(field_name) OVER (PARTITION BY {schema} {in_report_order})"
     events = with_columns(
         typed,
-        event_seq=f"row_number() OVER (PARTITION BY {schema} {in_report_order})",
+        event_seq=f"IF(field_name IS NULL, NULL, CAST({number} AS INT))",
         subject="field_name",
-        field_name=f"IF({is_rename}, {drift.rename_label('field_name', 'added_name')}, field_name)",
+        new_name=f"IF({is_rename}, new_name, field_name)",
+        field_name=f"IF({is_rename}, {drift.rename_label('field_name', 'new_name')}, field_name)",
         new_type=f"IF({is_rename}, old_type, new_type)",
         severity=drift.severity("drift_type", "old_type", "new_type"),
     )
-    events = with_columns(events, is_safe_to_auto_heal="severity = 'LOW'")
-    return events.selectExpr(*keys, *EVENT_COLUMNS, "subject")
+    return with_columns(events, is_safe_to_auto_heal="severity = 'LOW'").drop("is_paired")

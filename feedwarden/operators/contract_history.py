@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from feedwarden.functions.field_lists import types_by_name
 from feedwarden.functions.text import first_label, one_of
 from feedwarden.functions.versions import is_version, version_order, version_part
 from feedwarden.operators import comparison
@@ -56,7 +57,7 @@ def version_history(registry: DataFrame) -> DataFrame:
 def version_steps(registry: DataFrame) -> DataFrame:
     """The pairs of consecutive versions whose field lists are both readable."""
     contracts = with_fields(newest_rows(_released(registry), ["vendor_id", "version"]))
-    compared = "transform(fields, f -> struct(f.name AS field_name, f.field_type, f.nullable))"
+    compared = "transform(fields, f -> struct(f.name, f.field_type, f.nullable))"
     versions = materialize(project(contracts, "vendor_id", "version", fields=compared))
     paired = with_previous(
         versions, ["vendor_id"], _IN_VERSION_ORDER, "struct(version, fields)", "older"
@@ -73,12 +74,15 @@ def version_steps(registry: DataFrame) -> DataFrame:
 
 def version_changes(steps: DataFrame) -> DataFrame:
     """The classified differences of each step, fields that became required included."""
-    old = steps.selectExpr(*_STEP, "inline(old_fields)")
-    new = steps.selectExpr(*_STEP, "inline(new_fields)")
-    drift = comparison.classify(comparison.differences(old, new, _STEP), _STEP)
+    both_types = (
+        f"map_zip_with({types_by_name('old_fields')}, {types_by_name('new_fields')},"
+        " (name, old, new) -> struct(name AS field_name, old AS old_type, new AS new_type))"
+    )
+    matched = steps.selectExpr(*_STEP, f"inline(map_values({both_types}))")
+    drift = comparison.classify(matched.where("old_type IS DISTINCT FROM new_type"), _STEP)
     became_required = (
-        "array_intersect(filter(old_fields, f -> f.nullable).field_name,"
-        " filter(new_fields, f -> NOT f.nullable).field_name)"
+        "array_intersect(filter(old_fields, f -> f.nullable).name,"
+        " filter(new_fields, f -> NOT f.nullable).name)"
     )
     tightened = project(
         steps, *_STEP, field_name=f"explode({became_required})", **comparison.TIGHTENED_NULLABILITY

@@ -2,136 +2,188 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from feedwarden.functions.drift import severity_rank
+from feedwarden.functions.field_lists import types_by_name
 from feedwarden.functions.text import first_label
-from feedwarden.operators import comparison
-from feedwarden.operators.envelopes import messages_by_pull, valid_messages
+from feedwarden.functions.value_types import merged_type
+from feedwarden.operators.comparison import EVENT_COLUMNS, TIGHTENED_NULLABILITY, classify
+from feedwarden.operators.envelopes import (
+    DEAD_LETTER_COLUMNS,
+    decode,
+    messages_by_pull,
+    valid_messages,
+)
 from feedwarden.operators.frames import project, summarize, with_columns
-from feedwarden.operators.inference import Census
+from feedwarden.operators.inference import BATCH, Census, observe
 from feedwarden.operators.registry import active_contracts, contract_fields
-from feedwarden.operators.skew import lookup
+from feedwarden.operators.skew import fits_broadcast, lookup
 from feedwarden.scratch import materialize
-from feedwarden.session import run_together
-
-
-def stored_contracts(registry: DataFrame) -> DataFrame:
-    """The active contracts, decoded once for all the comparisons of a run."""
-    contracts = active_contracts(registry)
-    return materialize(contracts.selectExpr("vendor_id", "version", "entries", "fields"))
-
-
-def contract_differences(fields: DataFrame, contracts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Where the inferred ``fields`` of each batch depart from its vendor's contract, if it has one."""
-    batches = fields.selectExpr(*keys).distinct()
-    spread_by = ", ".join(keys)
-    expected = lookup(batches, contract_fields(contracts), ["vendor_id"], spread_by=spread_by)
-    vendors = contracts.select("vendor_id")
-    observed = lookup(fields, vendors, ["vendor_id"], "left_semi", spread_by=spread_by)
-    return comparison.differences(expected, observed, keys)
 
 
 @dataclass(frozen=True)
 class Detection:
-    """A census of the feed next to the active contracts, and all that follows from the two."""
+    """The outcome of comparing batches with contracts: a row per batch and a row per drift event."""
 
-    census: Census
-    contracts: DataFrame
+    findings: DataFrame
+    keys: Sequence[str] = BATCH
 
     @classmethod
     def daily(cls, feed: DataFrame, registry: DataFrame) -> "Detection":
-        """Compare what each vendor sent on each UTC day with its active contract."""
-        census, contracts = run_together(
-            feed.sparkSession,
-            lambda: Census.take(valid_messages(feed)),
-            lambda: stored_contracts(registry),
-        )
-        return cls(census, contracts)
+        """Compare what each vendor sent on each UTC day."""
+        return cls.of(observe(valid_messages(feed), BATCH), registry)
 
     @classmethod
     def per_pull(cls, feed: DataFrame, registry: DataFrame, pull_size: int = 1000) -> "Detection":
-        """Compare what each vendor has in each pull of ``pull_size`` deliveries instead."""
-        census, contracts = run_together(
-            feed.sparkSession,
-            lambda: Census.take(messages_by_pull(feed, pull_size), ["pull_number", "vendor_id"]),
-            lambda: stored_contracts(registry),
+        """Compare what each vendor has in each pull of ``pull_size`` deliveries."""
+        keys = ("pull_number", "vendor_id")
+        return cls.of(observe(messages_by_pull(feed, pull_size), keys), registry, keys)
+
+    @classmethod
+    def of(
+        cls, observations: DataFrame, registry: DataFrame, keys: Sequence[str] = BATCH
+    ) -> "Detection":
+        """Compare batches that are already reduced to one row per field, as by ``observe``.
+
+        Matching fields, pairing renames and numbering events all share one shuffle by batch.
+        """
+        matched = summarize(
+            _both_sides(observations, active_contracts(registry), keys).repartition(*keys),
+            [*keys, "has_contract", "contract_version", "field_name", "old_type"],
+            new_type=f"IF(count(type_mask) = 0, NULL, {merged_type('bit_or(type_mask)')})",
+            has_fields="bool_or(has_fields)",
+            message_count="sum(leading_count)",
+            first_seen="min(first_seen)",
+            last_seen="max(last_seen)",
+        )
+        findings = classify(
+            matched.where("field_name IS NULL OR old_type IS DISTINCT FROM new_type"), keys
         )
-        return cls(census, contracts)
+        end_of_batch = f"max(last_seen) OVER (PARTITION BY {', '.join(keys)})"
+        return cls(with_columns(findings, detected_at=end_of_batch), keys)
 
-    @property
-    def keys(self) -> list[str]:
-        return list(self.census.keys)
+    def stored(self) -> "Detection":
+        """The same findings, computed once for callers that use more than one part of them."""
+        return Detection(materialize(self.findings), self.keys)
 
-    @cached_property
-    def compared_batches(self) -> DataFrame:
-        """The batches with a contract and at least one field, with their ``contract_version``.
+    @property
+    def batches(self) -> DataFrame:
+        """Every batch, and whether it ``is_compared``.
 
-        A batch of empty payloads says nothing about the schema; it is not a loss of all fields.
+        That takes a contract and at least one field: a batch of empty payloads says nothing about
+        the schema, so it is not a loss of all fields.
         """
-        versions = project(self.contracts, "vendor_id", contract_version="version")
-        return self.census.batches.where("field_count > 0").join(versions, "vendor_id")
-
-    @cached_property
-    def differences(self) -> DataFrame:
-        """The fields in which a compared batch departs from its contract."""
-        return contract_differences(self.census.fields, self.contracts, self.keys)
+        return self.findings.where("event_seq IS NULL").selectExpr(
+            *self.keys,
+            "has_contract",
+            "has_contract AND has_fields AS is_compared",
+            "contract_version",
+            "message_count",
+            "first_seen",
+            "last_seen",
+        )
 
-    @cached_property
-    def events(self) -> DataFrame:
-        """The classified drift events, numbered per batch."""
-        return comparison.classify(self.differences, self.keys)
+    def events(self, *extra: str) -> DataFrame:
+        """The drift events, numbered per batch.
 
-    @cached_property
-    def timed_events(self) -> DataFrame:
-        """The events with ``detected_at``, the time of their batch's last message."""
-        times = project(self.census.batches, *self.keys, detected_at="last_seen")
-        return self.events.drop("subject").join(times, self.keys)
+        ``extra`` may ask for ``detected_at``, the time of the batch's last message, and for the
+        field's names before and after, ``subject`` and ``new_name``.
+        """
+        events = self.findings.where("event_seq IS NOT NULL")
+        return events.selectExpr(*self.keys, *EVENT_COLUMNS, *extra)
 
     def reports(self) -> DataFrame:
         """One report per compared batch, clean ones included."""
-        findings = summarize(
-            self.events,
-            self.keys,
-            event_count="count(*)",
+        of_batch = "FILTER (WHERE event_seq IS NULL)"
+        numbered = "collect_list(struct(event_seq, field_name)) FILTER (WHERE event_seq IS NOT NULL)"
+        return summarize(
+            self.findings.where("has_contract AND has_fields"),
+            [*self.keys, "contract_version"],
+            message_count=f"max(message_count) {of_batch}",
+            has_drift="count(event_seq) > 0",
+            event_count="count(event_seq)",
             safe_count="count_if(is_safe_to_auto_heal)",
             worst_severity=f"max_by(severity, {severity_rank('severity')})",
-            field_names="sort_array(collect_list(struct(event_seq, field_name))).field_name",
-        )
-        return project(
-            self.compared_batches.join(findings, self.keys, "left"),
-            *self.keys,
-            "contract_version",
-            "message_count",
-            has_drift="event_count IS NOT NULL",
-            event_count="coalesce(event_count, 0)",
-            safe_count="coalesce(safe_count, 0)",
-            worst_severity="worst_severity",
-            field_names="coalesce(field_names, array())",
+            field_names=f"sort_array({numbered}).field_name",
         )
 
-    def tightened_nullability(self) -> DataFrame:
-        """The fields that may be null by contract but are filled in every message of a batch."""
-        optional = contract_fields(self.contracts).where("nullable")
-        filled = self.census.live_schema.where("NOT is_nullable")
-        return project(
-            filled.join(optional, ["vendor_id", "field_name"], "left_semi"),
-            *self.keys,
-            "field_name",
-            **comparison.TIGHTENED_NULLABILITY,
-            message_count="message_count",
-        )
+
+def _both_sides(observations: DataFrame, contracts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each batch's observed fields, its contract's fields, and rows without field for itself.
+
+    The latter two are emitted by the few observations that carry the batch's message count, which
+    saves a pass to find the distinct batches.
+    """
+
+    def row(name: str, declared_type: str, mask: str) -> str:
+        return f"struct({name} AS field_name, {declared_type} AS old_type, {mask} AS type_mask)"
+
+    declared = project(
+        contracts,
+        "vendor_id",
+        contract_version="version",
+        types=types_by_name("fields"),
+        expected=f"transform(fields, f -> {row('f.name', 'f.field_type', 'CAST(NULL AS INT)')})",
+    )
+    if not fits_broadcast(declared):
+        observations = materialize(observations)
+    joined = lookup(observations, declared, ["vendor_id"], "left", spread_by=", ".join(keys))
+    is_compared = "field_name IS NOT NULL AND types IS NOT NULL"
+    observed = row("field_name", "try_element_at(types, field_name)", "type_mask")
+    rows = f"""concat(
+        IF({is_compared}, array({observed}), array()),
+        IF({is_compared} AND leading_count > 0, expected, array()),
+        IF(leading_count > 0, array(NULL), array())
+    )"""
+    return joined.selectExpr(
+        *keys,
+        "types IS NOT NULL AS has_contract",
+        "field_name IS NOT NULL AS has_fields",
+        "contract_version",
+        "leading_count",
+        "first_seen",
+        "last_seen",
+        f"inline({rows})",
+    )
+
+
+def detect_with_dead_letters(feed: DataFrame, registry: DataFrame) -> tuple[Detection, DataFrame]:
+    """The stored daily detection and the distinct dead letters, from one parse of the feed.
+
+    Each dead letter passes through the detection as a batch of its own that has no fields.
+    """
+    letter = "IF(reason IS NULL, NULL, struct(message_id, published_at, reason, data))"
+    keys = (*BATCH, "letter")
+    observations = observe(with_columns(decode(feed), letter=letter), keys)
+    findings = Detection.of(observations, registry, keys).stored().findings
+    dead = findings.where("letter.reason IS NOT NULL").selectExpr("*", "letter.*")
+    return (
+        Detection(findings.where("letter.reason IS NULL").drop("letter")),
+        project(dead, *DEAD_LETTER_COLUMNS, deliveries="message_count"),
+    )
+
+
+def tightened_nullability(census: Census, contracts: DataFrame) -> DataFrame:
+    """The fields that may be null by contract but are filled in every message of a batch."""
+    optional = contract_fields(contracts).where("nullable")
+    filled = census.live_schema.where("NOT is_nullable")
+    return project(
+        filled.join(optional, ["vendor_id", "field_name"], "left_semi"),
+        *census.keys,
+        "field_name",
+        **TIGHTENED_NULLABILITY,
+        message_count="message_count",
+    )
 
 
-def unchecked_vendors(activity: DataFrame, registry: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The rows of ``activity``, one per vendor or batch, that lack a contract, with the ``reason``."""
+def unchecked_vendors(activity: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add the ``reason`` to rows, one per vendor or batch, that have no active contract."""
     registered = summarize(registry, ["vendor_id"], is_active="bool_or(status <=> 'ACTIVE')")
-    unchecked = activity.join(contracts, "vendor_id", "left_anti")
     reason = first_label(
         {"unregistered": "is_active IS NULL", "inactive": "NOT is_active"}, otherwise="unreadable"
     )
-    return unchecked.join(registered, "vendor_id", "left").selectExpr(
+    return activity.join(registered, "vendor_id", "left").selectExpr(
         "vendor_id", f"{reason} AS reason", *activity.drop("vendor_id").columns
     )

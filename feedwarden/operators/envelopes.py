@@ -14,6 +14,13 @@ from feedwarden.operators.ordering import with_running_total
 DEAD_LETTER_COLUMNS = ["batch_date", "message_id", "published_at", "reason", "vendor_id", "data"]
 PREVIEW_BYTES = 100
 
+# A non-empty string, or the JSON text of true or of a number other than zero.
+_VENDOR_ID = f"""CASE
+    WHEN vendor_kind = 'STRING' THEN nullif(vendor_text, '')
+    WHEN vendor_kind = 'BOOLEAN' THEN nullif(vendor_text, 'false')
+    WHEN try_cast(vendor_text AS DOUBLE) != 0 THEN {number_as_written("json_text", "vendor_id")}
+END"""
+
 
 def decode(feed: DataFrame) -> DataFrame:
     """Add ``batch_date``, ``vendor_id``, ``payload`` and ``reason`` to every delivery.
@@ -24,7 +31,9 @@ def decode(feed: DataFrame) -> DataFrame:
     """
     payload = DOCUMENT["payload"]
     parsed = with_document(feed, utf8_text("data"))
-    opened = evaluate_once(parsed, vendor_id=_vendor_id())
+    vendor = DOCUMENT["vendor_id"]
+    named = with_columns(parsed, vendor_kind=vendor.kind, vendor_text=vendor.text)
+    opened = evaluate_once(named, vendor_id=_VENDOR_ID).drop("vendor_kind", "vendor_text")
     reason = first_label(
         {
             "not_utf8": "json_text IS NULL",
@@ -106,6 +115,11 @@ def within_days(feed: DataFrame, first_day: date | None, last_day: date | None)
     return feed
 
 
+def days_of(feed: DataFrame) -> DataFrame:
+    """The ``batch_date`` of every delivery, which needs no parsing."""
+    return project(feed, batch_date=utc_day("published_at"))
+
+
 def dead_letters(decoded: DataFrame) -> DataFrame:
     """One row per unusable message, with its bytes and the number of its ``deliveries``."""
     dead = decoded.where("reason IS NOT NULL")
@@ -124,13 +138,3 @@ def dead_letter_listing(letters: DataFrame) -> DataFrame:
         preview_hex=f"hex(substring(data, 1, {PREVIEW_BYTES}))",
         deliveries="deliveries",
     )
-
-
-def _vendor_id() -> str:
-    """A non-empty string, or the JSON text of true or of a number other than zero."""
-    vendor = DOCUMENT["vendor_id"]
-    return f"""CASE
-        WHEN {vendor.kind} = 'STRING' THEN nullif({vendor.text}, '')
-        WHEN {vendor.kind} = 'BOOLEAN' THEN nullif({vendor.text}, 'false')
-        WHEN {vendor.cast("double")} != 0 THEN {number_as_written("json_text", "vendor_id")}
-    END"""

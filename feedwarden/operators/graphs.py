@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 
 from feedwarden.operators.frames import project, stack, summarize
-from feedwarden.operators.skew import lookup
+from feedwarden.operators.skew import fits_broadcast, lookup
 from feedwarden.scratch import materialize
 
 HOPS_PER_PASS = 4
 
+# More stored passes than this are merged, which keeps the plans of a deep search small.
+_MAX_STORED_PASSES = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``a``, ``b`` to each ``node``'s ``component``, the least node connected to it.
@@ -47,22 +50,25 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search from every ``start`` at once, along edges ``source`` to ``target``.
 
     One row per ``start`` and ``node`` that it reaches over one edge or more, with the least
-    ``hops``. A pass advances several hops before its result is stored and compared with what is
-    known, since that bookkeeping costs more than a hop.
+    ``hops``. If the edges can be broadcast, a hop costs less than storing its result and comparing
+    it with what is known, so a pass then advances several hops at once.
     """
     steps = materialize(project(edges, node="source", target="target").distinct())
+    hops_per_pass = HOPS_PER_PASS if fits_broadcast(steps) else 1
     frontier = project(starts, "start", node="start", hops="0")
     found: list[DataFrame] = []
     depth = 0
     while not found or not frontier.isEmpty():
         reached = frontier
-        for _ in range(HOPS_PER_PASS):
+        for _ in range(hops_per_pass):
             reached = _advance(reached, steps, depth)
             depth += 1
         if found:
             reached = reached.join(stack(found), ["start", "node"], "left_anti")
         found.append(materialize(reached))
         frontier = found[-1].where(f"hops = {depth}")
+        if len(found) > _MAX_STORED_PASSES:
+            found = [materialize(stack(found))]
     return stack(found)
 
 

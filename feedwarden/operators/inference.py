@@ -5,14 +5,12 @@ Inference is flat: only top-level keys are fields, and nested values count as st
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from feedwarden.functions.text import first_label
 from feedwarden.functions.value_types import Bit, merged_type, type_bit, type_name
 from feedwarden.operators.documents import DOCUMENT, with_document
-from feedwarden.operators.envelopes import DEAD_LETTER_COLUMNS
 from feedwarden.operators.frames import evaluate_once, project, summarize, with_columns
 from feedwarden.scratch import materialize
 
@@ -52,7 +50,10 @@ def value_types(messages: DataFrame) -> DataFrame:
 
 
 def observe(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce messages to one row per key and field; all aggregates combine before the shuffle."""
+    """Reduce messages to one row per key and field; all aggregates combine before the shuffle.
+
+    Each message adds to the ``leading_count`` of one row, so these sum to the key's messages.
+    """
     return summarize(
         field_values(messages, *keys, "published_at"),
         [*keys, "field_name"],
@@ -79,21 +80,18 @@ class Census:
     @classmethod
     def take(cls, messages: DataFrame, keys: Sequence[str] = BATCH) -> "Census":
         """Count valid messages into the batches that ``keys`` define."""
-        return cls(materialize(observe(messages, keys)), keys)
+        return cls(observe(messages, keys), keys)
+
+    def stored(self) -> "Census":
+        """The same census, computed once for callers that use more than one part of it."""
+        return Census(materialize(self.observations), self.keys)
 
-    @cached_property
+    @property
     def fields(self) -> DataFrame:
         """One row per batch and field: ``field_type``, ``present_count``, ``non_null_count``."""
-        return project(
-            self.observations.where("field_name IS NOT NULL"),
-            *self.keys,
-            "field_name",
-            f"{merged_type('type_mask')} AS field_type",
-            "present_count",
-            "non_null_count",
-        )
+        return self._typed(self.observations)
 
-    @cached_property
+    @property
     def batches(self) -> DataFrame:
         """One row per batch: ``message_count``, ``field_count``, ``first_seen``, ``last_seen``."""
         return summarize(
@@ -105,27 +103,22 @@ class Census:
             last_seen="max(last_seen)",
         )
 
-    @cached_property
+    @property
     def live_schema(self) -> DataFrame:
-        """The fields, with their batch's ``message_count`` and whether any message left them empty."""
-        sizes = self.batches.selectExpr(*self.keys, "message_count")
-        sized = self.fields.join(sizes, list(self.keys))
-        return with_columns(sized, is_nullable="non_null_count < message_count")
-
+        """The fields with their batch's ``message_count``, and whether any message lacks a value."""
+        size = f"sum(leading_count) OVER (PARTITION BY {', '.join(self.keys)})"
+        sized = with_columns(self.observations, message_count=size)
+        return self._typed(sized, "message_count", "non_null_count < message_count AS is_nullable")
 
-def census_and_dead_letters(decoded: DataFrame) -> tuple[Census, DataFrame]:
-    """The daily census and the distinct dead letters, from one scan and one parse of the feed.
-
-    Each dead letter passes through the same aggregation as a group of its own.
-    """
-    letter = "IF(reason IS NULL, NULL, struct(message_id, published_at, reason, data))"
-    marked = with_columns(decoded, letter=letter)
-    observations = materialize(observe(marked, [*BATCH, "letter"]))
-    dead = observations.where("letter.reason IS NOT NULL").selectExpr("*", "letter.*")
-    return (
-        Census(observations.where("letter.reason IS NULL").drop("letter")),
-        project(dead, *DEAD_LETTER_COLUMNS, deliveries="leading_count"),
-    )
+    def _typed(self, observations: DataFrame, *extra: str) -> DataFrame:
+        return observations.where("field_name IS NOT NULL").selectExpr(
+            *self.keys,
+            "field_name",
+            f"{merged_type('type_mask')} AS field_type",
+            "present_count",
+            "non_null_count",
+            *extra,
+        )
 
 
 def batch_statistics(decoded: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from feedwarden.functions.drift import affected_field, rename_parts
+from feedwarden.functions.field_lists import types_by_name
 from feedwarden.functions.text import first_label, one_of
 from feedwarden.operators.frames import last_per, project, stack, summarize, with_columns
 from feedwarden.operators.ordering import with_previous
@@ -10,8 +11,6 @@ from feedwarden.operators.registry import active_contracts, newest_rows, with_fi
 from feedwarden.operators.skew import lookup
 from feedwarden.vocabulary import DRIFT_TYPES
 
-_DECLARED_TYPES = "map_from_arrays(fields.name, fields.field_type)"
-
 
 def contract_in_force(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Each event with the contract version that applied when it was detected.
@@ -34,7 +33,7 @@ def contract_in_force(log: DataFrame, registry: DataFrame) -> DataFrame:
     return project(
         lookup(
             timeline.where("event_id IS NOT NULL"),
-            project(contracts, *version, "version", types=_DECLARED_TYPES),
+            project(contracts, *version, "version", types=types_by_name("fields")),
             version,
             "left",
             spread_by="event_id",
@@ -62,7 +61,7 @@ def unapplied_heals(log: DataFrame, registry: DataFrame) -> DataFrame:
         "names_won = size(array_distinct(names))"
     )
 
-    contracts = project(active_contracts(registry), "vendor_id", types=_DECLARED_TYPES)
+    contracts = project(active_contracts(registry), "vendor_id", types=types_by_name("fields"))
     type_now = "try_element_at(types, element_at(names, -1))"
     problem = first_label(
         {

@@ -6,6 +6,7 @@ from feedwarden.functions.text import first_label, matches, one_of, quoted
 from feedwarden.operators.frames import project, summarize, with_columns
 from feedwarden.operators.registry import contract_fields
 from feedwarden.operators.skew import lookup
+from feedwarden.scratch import materialize
 
 # Words that mark an edition of a field, or its being a field, and say nothing about its content.
 FILLER_WORDS = r"v\d+|new|old|legacy|std|ext|raw|tmp|val|value|field|col|is|"
@@ -47,6 +48,7 @@ def judge_renames(log: DataFrame, contracts: DataFrame) -> DataFrame:
     contracts give those names, and how people settled the same rename elsewhere.
     """
     names = ["old_name", "new_name"]
+    contracts = materialize(contracts.select("vendor_id", "version", "fields"))
     renames = _with_names(log.where("drift_type = 'column_rename'"))
     precedents = summarize(
         renames.where("resolution_status IN ('APPROVED', 'REJECTED')"),

@@ -12,7 +12,9 @@ from feedwarden.operators.inference import BATCH
 def summarize_runs(detection: Detection, dead_letters: DataFrame, decisions: DataFrame) -> DataFrame:
     """One summary per daily run and vendor; dead letters of no known sender have a null vendor."""
     parts = [
-        project(detection.census.batches, *BATCH, at="first_seen", processed="message_count"),
+        project(
+            detection.batches, *BATCH, "contract_version", at="first_seen", processed="message_count"
+        ),
         project(
             dead_letters, *BATCH, at="published_at", processed="deliveries", rejected="deliveries"
         ),
@@ -21,25 +23,16 @@ def summarize_runs(detection: Detection, dead_letters: DataFrame, decisions: Dat
     runs = summarize(
         stack(parts),
         BATCH,
+        run_id=stable_id("run", "batch_date"),
         run_at="min(at)",
         records_processed="sum(processed)",
         records_rejected="coalesce(sum(rejected), 0)",
+        schema_version="max(contract_version)",
         drift_detected="count(resolution_status) > 0",
         auto_healed="bool_or(resolution_status <=> 'AUTO_HEALED')",
         human_approval_required="bool_or(resolution_status <=> 'PENDING_APPROVAL')",
     )
-    return runs.join(detection.contracts, "vendor_id", "left").selectExpr(
-        "batch_date AS run_date",
-        "vendor_id",
-        f"{stable_id('run', 'batch_date')} AS run_id",
-        "run_at",
-        "records_processed",
-        "records_rejected",
-        "version AS schema_version",
-        "drift_detected",
-        "auto_healed",
-        "human_approval_required",
-    )
+    return runs.withColumnRenamed("batch_date", "run_date")
 
 
 def vendor_runs(audit: DataFrame) -> DataFrame:

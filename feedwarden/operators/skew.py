@@ -20,6 +20,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The total size of the tables that ``rows`` are computed from."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -65,7 +71,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether the input is so small that its scan has fewer splits than the cluster has cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
+    return scanned_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:

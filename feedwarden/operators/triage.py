@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from feedwarden.functions.text import first_label
 from feedwarden.functions.times import utc_day
-from feedwarden.functions.value_types import merged_type, misfit_bits
-from feedwarden.operators import comparison
-from feedwarden.operators.detection import Detection, contract_differences
+from feedwarden.functions.value_types import misfit_bits
+from feedwarden.operators.detection import Detection
 from feedwarden.operators.frames import last_per, project, summarize, with_columns
 from feedwarden.operators.inference import BATCH, with_field_types
 from feedwarden.operators.monitoring import consecutive_runs
@@ -21,7 +20,7 @@ def episodes(detection: Detection) -> DataFrame:
     """Drift that is reported batch after batch, as one row from its first to its last day."""
     drift = ["drift_type", "field_name", "old_type", "new_type", "severity"]
     return project(
-        consecutive_runs(detection.events, detection.compared_batches, drift),
+        consecutive_runs(detection.events(), detection.batches.where("is_compared"), drift),
         "vendor_id",
         "drift_type",
         "field_name",
@@ -35,7 +34,7 @@ def episodes(detection: Detection) -> DataFrame:
     )
 
 
-def consumer_aware_severity(events: DataFrame, consumer_fields: DataFrame) -> DataFrame:
+def consumer_aware_severity(detection: Detection, consumer_fields: DataFrame) -> DataFrame:
     """Each event with its number of direct readers; a dropped field that nobody reads is LOW."""
     readers = summarize(
         consumer_fields,
@@ -44,7 +43,7 @@ def consumer_aware_severity(events: DataFrame, consumer_fields: DataFrame) -> Da
     )
     is_harmless = "drift_type = 'dropped_column' AND readers IS NULL"
     return project(
-        events.join(readers, ["vendor_id", "subject"], "left"),
+        detection.events("subject").join(readers, ["vendor_id", "subject"], "left"),
         *_EVENT,
         "drift_type",
         "field_name",
@@ -79,34 +78,18 @@ def match_plans(events: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
-def evidence(messages: DataFrame, contracts: DataFrame) -> DataFrame:
+def evidence(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """For each type change and new field: how many messages caused it, and which came first.
 
     One pass over the feed counts distinct messages per batch, field and value type. Both the
     events and their offenders follow from those counts.
     """
-    columns = [*BATCH, "message_id", "published_at", "field_names", "type_bits"]
-    distinct = with_field_types(messages).select(*columns).distinct()
-    shapes = summarize(
-        distinct,
-        [*BATCH, "arrays_zip(field_names, type_bits) AS shape"],
-        messages="count(*)",
-        first="min(struct(published_at, message_id))",
-    )
-    counts = materialize(
-        summarize(
-            shapes.selectExpr("*", "posexplode_outer(shape) AS (place, field)"),
-            [*BATCH, "field.field_names AS field_name", "field.type_bits AS type_bit"],
-            messages="sum(messages)",
-            leading_count="sum(IF(coalesce(place, 0) = 0, messages, 0))",
-            first="min(first)",
-        )
-    )
+    counts = materialize(_counts_by_value_type(messages))
     field = [*BATCH, "field_name"]
-    fields = summarize(
-        counts.where("field_name IS NOT NULL"), field, field_type=merged_type("bit_or(type_bit)")
+    observations = with_columns(
+        counts, type_mask="type_bit", first_seen="first.published_at", last_seen="first.published_at"
     )
-    events = comparison.classify(contract_differences(fields, contracts, BATCH), BATCH)
+    events = Detection.of(observations, registry).events()
     offends = f"drift_type = 'new_column' OR (type_bit & {misfit_bits('old_type')}) != 0"
     offenders = summarize(
         events.where("drift_type IN ('type_change', 'new_column')").join(counts, field),
@@ -126,6 +109,25 @@ def evidence(messages: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+def _counts_by_value_type(messages: DataFrame) -> DataFrame:
+    """Messages of the same shape are counted together before their fields are taken apart."""
+    shape = [*BATCH, "field_names", "type_bits"]
+    shapes = summarize(
+        with_field_types(messages).select(*shape, "message_id", "published_at").distinct(),
+        shape,
+        messages="count(*)",
+        first="min(struct(published_at, message_id))",
+    )
+    fields = "posexplode_outer(arrays_zip(field_names, type_bits)) AS (place, field)"
+    return summarize(
+        shapes.selectExpr("*", fields),
+        [*BATCH, "field.field_names AS field_name", "field.type_bits AS type_bit"],
+        messages="sum(messages)",
+        leading_count="sum(IF(coalesce(place, 0) = 0, messages, 0))",
+        first="min(first)",
+    )
+
+
 def rename_candidates(events: DataFrame, messages: DataFrame) -> DataFrame:
     """Pair dropped and new fields of one type and batch by the overlap of their values.
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.jobs import detect, ingest, loop
 from feedwarden.operators import conformance, triage
-from feedwarden.operators.detection import Detection, stored_contracts, unchecked_vendors
+from feedwarden.operators.detection import Detection, tightened_nullability, unchecked_vendors
 from feedwarden.operators.envelopes import valid_messages
+from feedwarden.operators.inference import Census
 from feedwarden.operators.monitoring import sender_activity
 from feedwarden.operators.registry import active_contracts
-from feedwarden.scratch import materialize, scratch_folder
+from feedwarden.scratch import scratch_folder
 from feedwarden.sources.tables import (
     CONSUMER_FIELDS,
     DRIFT_LOG,
@@ -29,7 +30,7 @@ def detect_drift(spark: SparkSession, folder: str) -> DataFrame:
 def detect_drift_per_pull(spark: SparkSession, folder: str, pull_size: int = 1000) -> DataFrame:
     """The drift that a subscriber would report if it compared each pull on its own."""
     feed, registry = FEED.load(spark, folder), REGISTRY.load(spark, folder)
-    return Detection.per_pull(feed, registry, pull_size).events.drop("subject")
+    return Detection.per_pull(feed, registry, pull_size).events()
 
 
 def drift_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,14 +40,14 @@ def drift_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def nullability_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Fields that may be null by contract but that a batch always fills."""
-    return _detection(spark, folder).tightened_nullability()
+    census = Census.take(valid_messages(FEED.load(spark, folder)))
+    return tightened_nullability(census, active_contracts(REGISTRY.load(spark, folder)))
 
 
 def publish_drift_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each drift event as a JSON message with routing attributes, read back from the topic."""
-    detection = _detection(spark, folder)
-    events, days = materialize(detection.timed_events), detection.census.observations
-    return detect.publish(events, scratch_folder(spark, "publish"), days).selectExpr(
+    detection, output = _detection(spark, folder).stored(), scratch_folder(spark, "publish")
+    return detect.publish(detection.events("detected_at"), output, detection.batches).selectExpr(
         "batch_date",
         "attributes.vendor_id",
         "event_seq",
@@ -62,35 +63,35 @@ def unknown_vendors(spark: SparkSession, folder: str) -> DataFrame:
     """Vendors whose messages go unchecked for lack of a usable contract."""
     registry = REGISTRY.load(spark, folder)
     activity = sender_activity(valid_messages(FEED.load(spark, folder)))
-    return unchecked_vendors(activity, registry, active_contracts(registry))
+    unchecked = activity.join(active_contracts(registry), "vendor_id", "left_anti")
+    return unchecked_vendors(unchecked, registry)
 
 
 def drift_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Drift that is reported day after day, collapsed into episodes."""
-    return triage.episodes(_detection(spark, folder))
+    return triage.episodes(_detection(spark, folder).stored())
 
 
 def drift_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """How many messages caused each type change or new field, and which was first."""
-    contracts = stored_contracts(REGISTRY.load(spark, folder))
-    return triage.evidence(valid_messages(FEED.load(spark, folder)), contracts)
+    return triage.evidence(valid_messages(FEED.load(spark, folder)), REGISTRY.load(spark, folder))
 
 
 def consumer_aware_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Drift rated by who reads the field."""
-    events = _detection(spark, folder).events
-    return triage.consumer_aware_severity(events, CONSUMER_FIELDS.load(spark, folder))
+    consumer_fields = CONSUMER_FIELDS.load(spark, folder)
+    return triage.consumer_aware_severity(_detection(spark, folder), consumer_fields)
 
 
 def planned_migration_match(spark: SparkSession, folder: str) -> DataFrame:
     """Announced migrations told from surprises."""
-    events = _detection(spark, folder).events
+    events = _detection(spark, folder).events()
     return triage.match_plans(events, PLANNED_MIGRATIONS.load(spark, folder))
 
 
 def rename_candidates_by_value(spark: SparkSession, folder: str) -> DataFrame:
     """Pairings for ambiguous renames, by the values that dropped and new fields share."""
-    events = _detection(spark, folder).events
+    events = _detection(spark, folder).events()
     return triage.rename_candidates(events, valid_messages(FEED.load(spark, folder)))
 
 

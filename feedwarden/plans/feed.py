@@ -45,12 +45,12 @@ def batch_inference_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_schema_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods during which each field was sent with one type, contract or not."""
-    return monitoring.schema_history(Census.take(_messages(spark, folder)))
+    return monitoring.schema_history(Census.take(_messages(spark, folder)).stored())
 
 
 def masked_field_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Fields that mostly vanished or turned null while some message still had the key."""
-    return monitoring.masked_field_loss(Census.take(_messages(spark, folder)))
+    return monitoring.masked_field_loss(Census.take(_messages(spark, folder)).stored())
 
 
 def payload_shapes(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.times import utc_day
 from feedwarden.operators.frames import project
-from feedwarden.operators.skew import estimated_bytes
+from feedwarden.operators.skew import scanned_bytes
 from feedwarden.sources import filesystem
 from feedwarden.sources.tables import DRIFT_LOG
 
@@ -43,7 +43,7 @@ class DailyTable:
     """
 
     location: str
-    day: str
+    day: str = "batch_date"
     sections: tuple[str, ...] = ()
 
     def replace_days(self, rows: DataFrame, covered: DataFrame | None = None) -> None:
@@ -103,7 +103,7 @@ class DailyTable:
 
 def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
     """A writer of few files per partition folder that still spreads a large folder over tasks."""
-    if estimated_bytes(rows) <= ONE_TASK_BYTES:
+    if scanned_bytes(rows) <= ONE_TASK_BYTES:
         # Rebalancing would leave one task to open the files of all folders in turn.
         rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
     else:

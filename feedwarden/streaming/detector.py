@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.functions.value_types import merged_type
 from feedwarden.jobs.detect import publish, topic_in
-from feedwarden.operators.comparison import classify
-from feedwarden.operators.detection import contract_differences, stored_contracts
+from feedwarden.operators.detection import Detection
 from feedwarden.operators.envelopes import decode
 from feedwarden.operators.frames import summarize
 from feedwarden.operators.inference import BATCH, field_values
 from feedwarden.scratch import materialize
-from feedwarden.session import run_together
 from feedwarden.sources.tables import FEED, REGISTRY
 from feedwarden.streaming.subscriber import Subscriber
 
@@ -30,7 +27,7 @@ class DriftDetector(Subscriber):
 
     The state of a batch is the set of its (field, value type) pairs. A pull compares only the
     batches it touched, against the registry as it is then, and their events replace the earlier
-    ones in ``events``. A batch that has become clean leaves an empty row, which retracts them.
+    ones in ``events``. Each batch also has a row without event, so a clean one retracts them too.
 
     A day goes to ``drift_topic`` once a later day has begun, and again if late messages change it.
     The days still open are published when the subscriber ends.
@@ -50,8 +47,10 @@ class DriftDetector(Subscriber):
         batches = summarize(
             field_values(decoded.where("reason IS NULL"), *BATCH, "published_at"),
             BATCH,
-            seen="collect_set(struct(field_name, type_bit))",
-            detected_at="max(published_at)",
+            seen="collect_set(IF(field_name IS NULL, NULL, struct(field_name, type_bit)))",
+            message_count="count_if(is_leading)",
+            first_seen="min(published_at)",
+            last_seen="max(published_at)",
         )
         self._consume("events", batches, self._compare)
         self._consume(
@@ -59,18 +58,17 @@ class DriftDetector(Subscriber):
         )
 
     def _compare(self, pull: DataFrame, number: int) -> None:
-        batches, contracts = run_together(
-            self.spark,
-            lambda: materialize(pull, self.spark),
-            lambda: stored_contracts(REGISTRY.read(self.spark, self.registry)),
+        batches = materialize(pull, self.spark)
+        observations = batches.selectExpr("*", "posexplode_outer(seen) AS (place, field)").selectExpr(
+            *BATCH,
+            "field.field_name",
+            "field.type_bit AS type_mask",
+            "IF(place > 0, 0, message_count) AS leading_count",
+            "first_seen",
+            "last_seen",
         )
-        fields = summarize(
-            batches.selectExpr(*BATCH, "inline(seen)").where("field_name IS NOT NULL"),
-            [*BATCH, "field_name"],
-            field_type=merged_type("bit_or(type_bit)"),
-        )
-        events = classify(contract_differences(fields, contracts, BATCH), BATCH)
-        self.events.commit(batches.join(events, list(BATCH), "left"), number)
+        detection = Detection.of(observations, REGISTRY.read(self.spark, self.registry))
+        self.events.commit(detection.findings, number)
         if not self.pacing.until_caught_up:
             self._publish_closed_days(batches)
 
