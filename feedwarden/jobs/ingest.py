@@ -28,8 +28,8 @@ def ingest_records(
     """
     require_separate(spark, output, feed, registry)
     deliveries = within_days(FEED.read(spark, feed), first_day, last_day)
-    judged = conformance.judge_records(deliveries, active_contracts(REGISTRY.read(spark, registry)))
-    records = with_columns(judged, zone="IF(disposition = 'accepted', 'accepted', 'quarantine')")
+    checked = conformance.sort_records(deliveries, active_contracts(REGISTRY.read(spark, registry)))
+    records = with_columns(checked, zone="IF(disposition = 'accepted', 'accepted', 'quarantine')")
     table = DailyTable(f"{output}/records", sections=("zone",))
     table.replace_days(records, days_of(deliveries))
     return table.read_like(records)
@@ -47,7 +47,7 @@ def quarantine_dead_letters(spark: SparkSession, feed: str, output: str) -> Data
 def replay_after_heal(
     spark: SparkSession, feed: str, registry: str, requests: str, output: str
 ) -> DataFrame:
-    """Judge the healed vendors' records again under their new contracts.
+    """Check the healed vendors' records again under their new contracts.
 
     Writes the records that now pass to ``recovered_records``, and returns counts per vendor.
     """
@@ -56,7 +56,7 @@ def replay_after_heal(
     asked = healing.received_requests(HEAL_REQUESTS.read(spark, requests))
     revisions = healing.revisions(healing.apply_requests(asked, stored))
     changes = materialize(conformance.contract_changes(active_contracts(stored), revisions))
-    judged = materialize(conformance.judge_twice(FEED.read(spark, feed), changes))
-    recovered = judged.where("passes_now AND NOT passed_before").drop("passes_now", "passed_before")
+    checked = materialize(conformance.check_twice(FEED.read(spark, feed), changes))
+    recovered = checked.where("passes_now AND NOT passed_before").drop("passes_now", "passed_before")
     replace_table(recovered, f"{output}/recovered_records")
-    return conformance.heal_effects(judged, changes)
+    return conformance.heal_effects(checked, changes)

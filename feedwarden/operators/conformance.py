@@ -45,12 +45,12 @@ def violations(feed: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
-def judge_records(feed: DataFrame, contracts: DataFrame) -> DataFrame:
+def sort_records(feed: DataFrame, contracts: DataFrame) -> DataFrame:
     """Every distinct message with its ``disposition``, ready to be landed.
 
-    Accepted records have their ``declared`` and ``undeclared`` fields as two JSON objects. All
-    others keep their bytes in ``data`` and say why in ``reason``. So does the rare accepted record
-    whose values the two objects might not hold to the last digit.
+    Accepted records have their ``declared`` and ``undeclared`` fields as two maps to VARIANT.
+    All others keep their bytes in ``data`` and say why in ``reason``. The rare accepted record
+    whose values the maps might not hold to the last digit keeps its bytes too.
     """
     rules = project(contracts, "vendor_id", "version", rules=_rules("fields"))
     decoded = with_field_types(with_header(decode(without_redeliveries(feed))))
@@ -75,7 +75,7 @@ def judge_records(feed: DataFrame, contracts: DataFrame) -> DataFrame:
 
     def if_accepted(test: str) -> str:
         members = f"map_filter(members, (name, value) -> {test})"
-        return f"IF(disposition = 'accepted', to_json({members}), NULL)"
+        return f"IF(disposition = 'accepted', {members}, NULL)"
 
     return project(
         with_columns(checked, disposition=disposition),
@@ -107,19 +107,19 @@ def contract_changes(contracts: DataFrame, revisions: DataFrame) -> DataFrame:
     return before.join(after, "vendor_id")
 
 
-def judge_twice(feed: DataFrame, changes: DataFrame) -> DataFrame:
+def check_twice(feed: DataFrame, changes: DataFrame) -> DataFrame:
     """The healed vendors' distinct messages with ``passed_before`` and ``passes_now``.
 
     Only the records that the heal recovers keep their ``data``.
     """
     messages = _with_rules(with_field_types(valid_messages(feed)), changes, "inner", feed)
-    judged = evaluate_once(
+    checked = evaluate_once(
         messages,
         passed_before=f"size({_rejecting('old_rules')}) = 0",
         passes_now=f"size({_rejecting('new_rules')}) = 0",
     )
     return project(
-        judged,
+        checked,
         *BATCH,
         "message_id",
         "published_at",
@@ -130,7 +130,7 @@ def judge_twice(feed: DataFrame, changes: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def heal_effects(judged: DataFrame, changes: DataFrame) -> DataFrame:
+def heal_effects(checked: DataFrame, changes: DataFrame) -> DataFrame:
     """Per healed vendor: how many records pass under both contracts, under one, or under none."""
     counts = {
         "still_accepted": "count_if(passed_before AND passes_now)",
@@ -139,7 +139,7 @@ def heal_effects(judged: DataFrame, changes: DataFrame) -> DataFrame:
         "still_rejected": "count_if(NOT passed_before AND NOT passes_now)",
     }
     versions = changes.select("vendor_id", "old_version", "new_version")
-    totals = versions.join(summarize(judged, ["vendor_id"], **counts), "vendor_id", "left")
+    totals = versions.join(summarize(checked, ["vendor_id"], **counts), "vendor_id", "left")
     return totals.fillna(0, list(counts))
 
 

@@ -11,8 +11,12 @@ from feedwarden.operators.registry import active_rows
 from feedwarden.operators.skew import lookup
 from feedwarden.scratch import materialize
 from feedwarden.session import run_together
+from feedwarden.sources.tables import DRIFT_LOG
 from feedwarden.vocabulary import HISTORY_LENGTH
 
+# These stay empty in the log until a person decides.
+APPROVAL_COLUMNS = ("approved_by", "approval_notes", "healed_at")
+
 MAX_LOG_LIMIT = 500
 MAX_HISTORY_LIMIT = 50
 
@@ -34,14 +38,9 @@ _LISTED_COLUMNS = [
 
 
 def as_log_rows(events: DataFrame, **columns: str) -> DataFrame:
-    """Add the given columns, and those that stay empty in the log until a person decides."""
-    return with_columns(
-        events,
-        **columns,
-        approved_by="CAST(NULL AS STRING)",
-        approval_notes="CAST(NULL AS STRING)",
-        healed_at="CAST(NULL AS TIMESTAMP)",
-    )
+    """Add the given columns and empty :data:`APPROVAL_COLUMNS`."""
+    empty = {name: f"CAST(NULL AS {DRIFT_LOG.columns[name]})" for name in APPROVAL_COLUMNS}
+    return with_columns(events, **columns, **empty)
 
 
 def latest_events(

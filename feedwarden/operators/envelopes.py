@@ -43,9 +43,9 @@ def decode(feed: DataFrame) -> DataFrame:
             "bad_payload": f"NOT {payload.is_object} AND {payload.is_present}",
         }
     )
-    judged = evaluate_once(opened, reason=reason)
+    checked = evaluate_once(opened, reason=reason)
     return with_columns(
-        judged,
+        checked,
         batch_date=utc_day("published_at"),
         payload=f"IF(reason IS NULL, {payload.members}, NULL)",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from feedwarden.functions.drift import affected_field, rename_parts
 from feedwarden.functions.field_lists import types_by_name
 from feedwarden.functions.text import first_label, one_of
-from feedwarden.operators.frames import last_per, project, stack, summarize, with_columns
+from feedwarden.operators.frames import last_per, project, stack, summarize
 from feedwarden.operators.ordering import with_previous
 from feedwarden.operators.registry import active_contracts, newest_rows, with_fields
 from feedwarden.operators.skew import lookup

@@ -1,4 +1,4 @@
-"""Profiles of the values that vendors send, to help write contracts and judge changes.
+"""Profiles of the values that vendors send, to help write contracts and weigh changes.
 
 Distinct counts, quantiles and frequent values come from mergeable sketches. Each task reduces its
 share of a field to a sketch of bounded size, so no field is too large and no value is left out.

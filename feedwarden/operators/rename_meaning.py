@@ -41,7 +41,7 @@ _EVIDENCE = {
 }
 
 
-def judge_renames(log: DataFrame, contracts: DataFrame) -> DataFrame:
+def assess_renames(log: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each pending rename with a ``verdict`` (cosmetic, meaning_changed, unclear) and its evidence.
 
     The evidence is the words of the two names, the vendor's own contract, the types that all other

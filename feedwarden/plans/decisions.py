@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.jobs import approve, resolve
 from feedwarden.operators import approvals, resolution
-from feedwarden.operators.drift_log import approval_queues
+from feedwarden.operators.drift_log import APPROVAL_COLUMNS, approval_queues
 from feedwarden.operators.drift_topic import readable_messages
 from feedwarden.operators.registry import active_contracts
-from feedwarden.operators.rename_meaning import judge_renames
+from feedwarden.operators.rename_meaning import assess_renames
 from feedwarden.scratch import scratch_folder
 from feedwarden.sources.tables import (
     AGENT_REPLIES,
@@ -68,7 +68,7 @@ def agent_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The log row of each drift message, healed or escalated as the model replied."""
-    return _resolution(spark, folder).log_rows.drop("approved_by", "approval_notes", "healed_at")
+    return _resolution(spark, folder).log_rows.drop(*APPROVAL_COLUMNS)
 
 
 def auto_heal_contracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +84,7 @@ def pending_approvals(spark: SparkSession, folder: str) -> DataFrame:
 def rename_meaning_review(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each pending rename is cosmetic or changes what the field means."""
     contracts = active_contracts(REGISTRY.load(spark, folder))
-    return judge_renames(DRIFT_LOG.load(spark, folder), contracts)
+    return assess_renames(DRIFT_LOG.load(spark, folder), contracts)
 
 
 def approval_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,8 +48,7 @@ def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_resolve_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The log row of each drift message, written once as the topic streams in."""
-    log = _catch_up(DriftResolver, spark, folder, DRIFT_MESSAGES, AGENT_REPLIES, REGISTRY)
-    return log.drop("approved_by", "approval_notes", "healed_at")
+    return _catch_up(DriftResolver, spark, folder, DRIFT_MESSAGES, AGENT_REPLIES, REGISTRY)
 
 
 def stream_decide_by_rules(spark: SparkSession, folder: str) -> DataFrame:

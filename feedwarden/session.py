@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
@@ -41,9 +41,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return configure(SparkSession.builder.appName(name).config(conf=conf).getOrCreate())
+    """Start a session. ``settings`` win over those of the cluster, and those over the recommended."""
+    given = list((settings or {}).items())
+    # What was passed to spark-submit shows in a SparkConf only once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given)
+    for key, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(key, value)
+    return configure(SparkSession.builder.config(conf=conf).appName(name).getOrCreate())
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

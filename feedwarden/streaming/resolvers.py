@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwarden.jobs.heal import heal_once
 from feedwarden.jobs.resolve import log_messages
 from feedwarden.operators import approvals, resolution
+from feedwarden.operators.drift_log import APPROVAL_COLUMNS
 from feedwarden.operators.drift_topic import (
     UNREADABLE_SCHEMA,
     readable_messages,
@@ -41,7 +42,7 @@ class DriftResolver(Subscriber):
         )
 
     def result(self) -> DataFrame:
-        return self.resolved.current()
+        return self.resolved.current().drop(*APPROVAL_COLUMNS)
 
     def _subscribe(self) -> None:
         self._consume("resolver", self._stream(DRIFT_MESSAGES, self.messages), self._resolve)
