@@ -18,15 +18,6 @@ EVENT_COLUMNS = [
     "is_safe_to_auto_heal",
 ]
 
-# How a field is reported that was allowed to be null and no longer is.
-TIGHTENED_NULLABILITY = {
-    "drift_type": "'type_change'",
-    "old_type": "'NULLABLE'",
-    "new_type": "'REQUIRED'",
-    "severity": "'HIGH'",
-    "is_safe_to_auto_heal": "false",
-}
-
 _IS_DROPPED = "old_type IS NOT NULL AND new_type IS NULL"
 _IS_ADDED = "old_type IS NULL AND new_type IS NOT NULL"
 

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 
 from feedwarden.functions.field_lists import types_by_name
-from feedwarden.functions.text import first_label, one_of
+from feedwarden.functions.text import first_label, one_of, quoted
 from feedwarden.functions.versions import is_version, version_order, version_part
-from feedwarden.operators import comparison
-from feedwarden.operators.frames import project, stack, summarize, with_columns
+from feedwarden.operators.comparison import classify
+from feedwarden.operators.frames import project, summarize, with_columns
 from feedwarden.operators.ordering import with_previous, with_rank
 from feedwarden.operators.registry import newest_rows, with_fields
 from feedwarden.operators.skew import lookup
 from feedwarden.scratch import materialize
-from feedwarden.vocabulary import BREAKING_DRIFT_TYPES
+from feedwarden.vocabulary import BECAME_REQUIRED, BREAKING_DRIFT_TYPES
 
 _STEP = ["vendor_id", "old_version", "new_version"]
 _IN_VERSION_ORDER = [version_order("version"), "version"]
@@ -56,62 +56,66 @@ def version_history(registry: DataFrame) -> DataFrame:
 
 def version_steps(registry: DataFrame) -> DataFrame:
     """The pairs of consecutive versions whose field lists are both readable."""
+    versions = _released(registry).select("vendor_id", "version").distinct()
+    steps = with_previous(versions, ["vendor_id"], _IN_VERSION_ORDER, "version", "old_version")
+    steps = steps.withColumnRenamed("version", "new_version")
     contracts = with_fields(newest_rows(_released(registry), ["vendor_id", "version"]))
-    compared = "transform(fields, f -> struct(f.name, f.field_type, f.nullable))"
-    versions = materialize(project(contracts, "vendor_id", "version", fields=compared))
-    paired = with_previous(
-        versions, ["vendor_id"], _IN_VERSION_ORDER, "struct(version, fields)", "older"
-    )
-    return project(
-        paired.where("fields IS NOT NULL AND older.fields IS NOT NULL"),
-        "vendor_id",
-        old_version="older.version",
-        new_version="version",
-        old_fields="older.fields",
-        new_fields="fields",
+    readable = materialize(
+        project(
+            contracts.where("fields IS NOT NULL"),
+            "vendor_id",
+            "version",
+            fields="transform(fields, f -> struct(f.name, f.field_type, f.nullable))",
+        )
     )
+    for side in ("old", "new"):
+        renamed = readable.toDF("vendor_id", f"{side}_version", f"{side}_fields")
+        steps = steps.join(renamed, ["vendor_id", f"{side}_version"])
+    return steps
 
 
 def version_changes(steps: DataFrame) -> DataFrame:
     """The classified differences of each step, fields that became required included."""
-    both_types = (
-        f"map_zip_with({types_by_name('old_fields')}, {types_by_name('new_fields')},"
-        " (name, old, new) -> struct(name AS field_name, old AS old_type, new AS new_type))"
-    )
-    matched = steps.selectExpr(*_STEP, f"inline(map_values({both_types}))")
-    drift = comparison.classify(matched.where("old_type IS DISTINCT FROM new_type"), _STEP)
+    changes = _classified(steps).where("field_name IS NOT NULL")
+    return changes.select(*_STEP, "drift_type", "field_name", "old_type", "new_type", "severity")
+
+
+def _classified(steps: DataFrame) -> DataFrame:
+    """The changes of each step, and one row without field for the step itself."""
+
+    def difference(old_type: str, new_type: str) -> str:
+        return f"struct(name AS field_name, {old_type} AS old_type, {new_type} AS new_type)"
+
+    types = f"{types_by_name('old_fields')}, {types_by_name('new_fields')}"
+    matched = f"map_values(map_zip_with({types}, (name, old, new) -> {difference('old', 'new')}))"
     became_required = (
         "array_intersect(filter(old_fields, f -> f.nullable).name,"
         " filter(new_fields, f -> NOT f.nullable).name)"
     )
-    tightened = project(
-        steps, *_STEP, field_name=f"explode({became_required})", **comparison.TIGHTENED_NULLABILITY
-    )
-    return stack([drift, tightened]).selectExpr(
-        *_STEP, "drift_type", "field_name", "old_type", "new_type", "severity"
-    )
+    differences = f"""concat(
+        array(NULL),
+        filter({matched}, f -> f.old_type IS DISTINCT FROM f.new_type),
+        transform({became_required}, name -> {difference(*map(quoted, BECAME_REQUIRED))})
+    )"""
+    return classify(steps.selectExpr(*_STEP, f"inline({differences})").repartition(*_STEP), _STEP)
 
 
 def bump_audit(steps: DataFrame) -> DataFrame:
     """Whether each step's version number says more, less or just as much as what it changed."""
-    changes = summarize(
-        version_changes(steps),
-        _STEP,
-        changes="count(*)",
-        is_breaking=f"bool_or({one_of('drift_type', BREAKING_DRIFT_TYPES)})",
-    )
     differs = {
         part: f"{version_part('old_version', part)} != {version_part('new_version', part)}"
         for part in ("major", "minor")
     }
-    bumps = project(
-        steps.select(*_STEP).join(changes, _STEP, "left"),
-        "vendor_id",
-        "new_version",
-        "old_version",
-        change_count="coalesce(changes, 0)",
-        required_bump=first_label({"major": "is_breaking", "minor": "changes > 0"}, "patch"),
-        actual_bump=first_label(differs, "patch"),
+    needs = {
+        "major": f"bool_or({one_of('drift_type', BREAKING_DRIFT_TYPES)})",
+        "minor": "count(field_name) > 0",
+    }
+    bumps = summarize(
+        _classified(steps),
+        ["vendor_id", "new_version", "old_version"],
+        change_count="count(field_name)",
+        required_bump=first_label(needs, otherwise="patch"),
+        actual_bump=first_label(differs, otherwise="patch"),
     )
     verdict = first_label(
         {

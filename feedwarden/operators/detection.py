@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from feedwarden.functions.drift import severity_rank
 from feedwarden.functions.field_lists import types_by_name
-from feedwarden.functions.text import first_label
+from feedwarden.functions.text import first_label, quoted
 from feedwarden.functions.value_types import merged_type
-from feedwarden.operators.comparison import EVENT_COLUMNS, TIGHTENED_NULLABILITY, classify
+from feedwarden.operators.comparison import EVENT_COLUMNS, classify
 from feedwarden.operators.envelopes import (
     DEAD_LETTER_COLUMNS,
     decode,
@@ -21,6 +21,7 @@ from feedwarden.operators.inference import BATCH, Census, observe
 from feedwarden.operators.registry import active_contracts, contract_fields
 from feedwarden.operators.skew import fits_broadcast, lookup
 from feedwarden.scratch import materialize
+from feedwarden.vocabulary import BECAME_REQUIRED, SEVERITY_BY_TYPE_CHANGE
 
 
 @dataclass(frozen=True)
@@ -173,7 +174,11 @@ def tightened_nullability(census: Census, contracts: DataFrame) -> DataFrame:
         filled.join(optional, ["vendor_id", "field_name"], "left_semi"),
         *census.keys,
         "field_name",
-        **TIGHTENED_NULLABILITY,
+        drift_type="'type_change'",
+        old_type=quoted(BECAME_REQUIRED[0]),
+        new_type=quoted(BECAME_REQUIRED[1]),
+        severity=quoted(SEVERITY_BY_TYPE_CHANGE[BECAME_REQUIRED]),
+        is_safe_to_auto_heal="false",
         message_count="message_count",
     )
 

@@ -47,9 +47,23 @@ def fold_in_order(
     """
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        records = chain.from_iterable(batch.to_pylist() for batch in batches)
+        records = chain.from_iterable(map(_records, batches))
         for _, group in groupby(records, itemgetter(key)):
             yield from fold(group)
 
     ordered = rows.repartition(key).sortWithinPartitions(key, *order)
     return map_batches(ordered, fold_partition, schema)
+
+
+def _records(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch; instants become naive datetimes in UTC, which convert back exactly."""
+
+    def values(column: pa.Array) -> list:
+        # The way through NumPy is ten times faster, but would turn integers with nulls into floats.
+        if pa.types.is_string(column.type) or pa.types.is_timestamp(column.type):
+            return column.to_numpy(zero_copy_only=False).tolist()
+        return column.to_pylist()
+
+    names = batch.schema.names
+    for row in zip(*map(values, batch.columns), strict=True):
+        yield dict(zip(names, row, strict=True))

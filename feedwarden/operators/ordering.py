@@ -4,6 +4,9 @@ A window partitioned by vendor hands all rows of the busiest vendor to one task.
 first cut into slices of about equal size along (group, order), so a large group spans many slices.
 The window runs inside each slice, and what a slice must know about the slices before it, at most
 one small row per slice, is carried over afterwards.
+
+``group`` is a list of columns, in which null is a value like any other. ``order`` is a list of
+expressions, ascending with nulls first, that should tell all rows of a group apart.
 """
 
 from collections.abc import Sequence
@@ -12,13 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.frames import project, with_columns
+from feedwarden.operators.skew import shuffle_partitions
 from feedwarden.scratch import materialize
 
-_ACROSS_SLICES = "PARTITION BY _group ORDER BY _slice"
-
 
 def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 in ascending ``order``; no group means one ranking."""
+    """Number each group's rows from 1; no group means one ranking of all rows."""
     return with_running_total(rows, group, order, "1", name)
 
 
@@ -26,14 +28,10 @@ def with_running_total(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str
 ) -> DataFrame:
     """Add the sum of ``amount`` over the group's rows up to and including each row."""
-    window = _within_slice(order)
-    local = _scan_slices(
-        rows, group, order, f"sum({amount}) OVER ({window} ROWS UNBOUNDED PRECEDING)"
-    )
-    earlier = f"sum(_local) OVER ({_ACROSS_SLICES} ROWS UNBOUNDED PRECEDING) - _local"
-    carried = project(local.where("_is_last"), "_group", "_slice", _carried=earlier)
-    total = "_local + coalesce(_carried, 0)"
-    return _combine(local, carried.where("_carried != 0"), name, total)
+    slices = _Slices(group, order)
+    local = slices.scan(rows, f"sum({amount}) OVER ({slices.within} ROWS UNBOUNDED PRECEDING)")
+    earlier = f"sum(_local) OVER ({slices.across} ROWS UNBOUNDED PRECEDING) - _local"
+    return slices.combine(local, f"nullif({earlier}, 0)", "_local + _carried", name)
 
 
 def with_preceding(
@@ -44,15 +42,19 @@ def with_preceding(
     Rows whose value is null look back without being seen themselves. Stacking such rows onto
     another table therefore makes this an as-of join.
     """
-    window = _within_slice(order)
-    valued = with_columns(rows, _value=value)
-    local = _scan_slices(valued, group, order, _last_non_null("_value", count, window))
-    tail = f"slice(array_compact(array_prepend(_local, _value)), 1, {count})"
-    tails = project(local.where("_is_last"), "_group", "_slice", _tail=tail)
-    earlier = _last_non_null("IF(size(_tail) > 0, _tail, NULL)", count, _ACROSS_SLICES)
-    carried = project(tails, "_group", "_slice", _carried=f"slice(flatten({earlier}), 1, {count})")
-    both = f"coalesce(slice(concat(_local, _carried), 1, {count}), _local)"
-    return _combine(local, carried.where("size(_carried) > 0"), name, both).drop("_value")
+
+    def last_non_null(column: str, window: str) -> str:
+        lags = (f"lag({column}, {back + 1}) IGNORE NULLS OVER ({window})" for back in range(count))
+        return f"array_compact(array({', '.join(lags)}))"
+
+    def nearest(values: str) -> str:
+        return f"nullif(slice({values}, 1, {count}), array())"
+
+    slices = _Slices(group, order)
+    local = slices.scan(with_columns(rows, _value=value), last_non_null("_value", slices.within))
+    tail = nearest("array_compact(array_prepend(_local, _value))")
+    earlier = nearest(f"flatten({last_non_null(tail, slices.across)})")
+    return slices.combine(local, earlier, nearest("concat(_local, _carried)"), name).drop("_value")
 
 
 def with_previous(
@@ -63,32 +65,34 @@ def with_previous(
     return with_columns(found, **{name: f"get({name}, 0)"})
 
 
-def _within_slice(order: Sequence[str]) -> str:
-    return f"PARTITION BY _slice, _group ORDER BY {', '.join(order)}"
-
-
-def _last_non_null(value: str, count: int, window: str) -> str:
-    lags = (f"lag({value}, {back}) IGNORE NULLS OVER ({window})" for back in range(1, count + 1))
-    return f"array_compact(array({', '.join(lags)}))"
-
-
-def _scan_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], local: str
-) -> DataFrame:
-    """Evaluate the window expression ``local`` slice by slice.
-
-    Slice bounds come from a sample, so the result is stored: all readers must see the same slices.
-    The group is a struct because structs with null fields are equal to each other in a join.
-    """
-    ranged = rows.repartitionByRange(*map(F.expr, [*group, *order]))
-    key = f"struct({', '.join(group)})" if group else "0"
-    sliced = with_columns(ranged, _slice="spark_partition_id()", _group=key)
-    is_last = f"lead(_slice) OVER ({_within_slice(order)}) IS NULL"
-    return materialize(with_columns(sliced, _local=local, _is_last=is_last))
-
-
-def _combine(local: DataFrame, carried: DataFrame, name: str, result: str) -> DataFrame:
-    # Only the first group of a slice can have begun earlier: at most one carried row per slice.
-    joined = local.join(F.broadcast(carried), ["_slice", "_group"], "left")
-    helpers = ["_slice", "_group", "_local", "_is_last", "_carried"]
-    return with_columns(joined, **{name: result}).drop(*helpers)
+class _Slices:
+    """The two windows over sliced groups: ``within`` one slice, and ``across`` a group's slices."""
+
+    def __init__(self, group: Sequence[str], order: Sequence[str]):
+        self.group, self.order = group, order
+        self.within = f"PARTITION BY {', '.join([*group, '_slice'])} ORDER BY {', '.join(order)}"
+        self.across = f"PARTITION BY {', '.join(group or ['true'])} ORDER BY _slice"
+
+    def scan(self, rows: DataFrame, local: str) -> DataFrame:
+        """Evaluate the window expression ``local`` slice by slice, as ``_local``.
+
+        Slice bounds come from a sample, so the result is stored: all readers must see the same.
+        """
+        ranged = rows.repartitionByRange(*map(F.expr, [*self.group, *self.order]))
+        sliced = with_columns(ranged, _slice="spark_partition_id()")
+        placed = sliced.repartitionById(shuffle_partitions(rows), "_slice")
+        is_last = f"lead(_slice) OVER ({self.within}) IS NULL"
+        return materialize(with_columns(placed, _local=local, _is_last=is_last))
+
+    def combine(self, local: DataFrame, carried: str, merged: str, name: str) -> DataFrame:
+        """Correct ``_local`` to ``merged`` where something is ``_carried`` into a slice.
+
+        ``carried`` is evaluated over the last row of each group and slice. It is null unless the
+        group began in an earlier slice, which leaves at most one row per slice to broadcast.
+        """
+        piece = f"struct({', '.join([*self.group, '_slice'])})"
+        carries = project(local.where("_is_last"), _piece=piece, _carried=carried)
+        carries = F.broadcast(carries.where("_carried IS NOT NULL"))
+        joined = with_columns(local, _piece=piece).join(carries, "_piece", "left")
+        result = with_columns(joined, **{name: f"coalesce({merged}, _local)"})
+        return result.drop("_piece", "_slice", "_local", "_is_last", "_carried")

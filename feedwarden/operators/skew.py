@@ -15,9 +15,9 @@ _PIECES_PER_PARTITION = 4
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size of ``rows``, which it derives from the sizes of the files they come from."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle starts with in the session of ``rows``."""
+    return _planner_settings(rows).numShufflePartitions()
 
 
 def scanned_bytes(rows: DataFrame) -> int:
@@ -27,9 +27,16 @@ def scanned_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The size is the planner's, which it derives from the sizes of the files the table comes from.
+    """
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= _planner_settings(table).autoBroadcastJoinThreshold()
+
+
+def _planner_settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
 def lookup(
@@ -62,7 +69,7 @@ def lookup(
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that need several ``_salts``: at most a few per shuffle partition, by their share."""
-    pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
     counts = materialize(summarize(rows, keys, weight="count(*)"))
     shares = with_overall(counts, counts, total="sum(weight)")
     return project(shares, *keys, _salts=f"ceil(weight / total * {pieces})").where("_salts > 1")

@@ -29,6 +29,9 @@ SEVERITY_BY_DRIFT_TYPE = {
     "new_column": "LOW",
 }
 
+# A field that was allowed to be null and no longer is counts as this type change.
+BECAME_REQUIRED = ("NULLABLE", "REQUIRED")
+
 # Type changes that depart from MEDIUM: widenings lose nothing, narrowings can lose data.
 SEVERITY_BY_TYPE_CHANGE = {
     ("INT", "BIGINT"): "LOW",
@@ -41,6 +44,7 @@ SEVERITY_BY_TYPE_CHANGE = {
     ("STRING", "DOUBLE"): "HIGH",
     ("BIGINT", "INT"): "HIGH",
     ("DOUBLE", "FLOAT"): "HIGH",
+    BECAME_REQUIRED: "HIGH",
 }
 
 # A rename is reported under one field name: "old → new".
