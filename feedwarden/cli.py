@@ -5,6 +5,7 @@ Options and help come from the signatures and docstrings of the jobs themselves.
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -69,6 +70,8 @@ _OPTION_KINDS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("feedwarden").setLevel(logging.INFO)
     with build_session(f"feedwarden {options.command}") as spark:
         run(spark, options)
 

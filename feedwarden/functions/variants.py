@@ -1,6 +1,6 @@
 """Strict JSON parsing into VARIANT, and typed access to the parsed values.
 
-``try_parse_json`` alone is too forgiving for judging what a vendor sent: it ignores whatever
+``try_parse_json`` alone is too forgiving to tell what a vendor sent: it ignores whatever
 follows the first value, and it blurs integers and fractions once they have many digits.
 :func:`parse_document` closes both gaps while staying inside the JVM.
 """
@@ -16,6 +16,10 @@ _NUMBER_TOKEN = r"\d[\d.eE+-]*+"
 # one run of digits to the next takes a third of the time that searching at each position does.
 _HAS_LONG_NUMBER = r"\A(?:(?>\D*)(?>\d*)(?<!\d{19}(?=\.))(?<!\d{39}))*+(?!\z)"
 
+_SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]..\\u[dD][c-fC-F].."
+_UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+
 
 def utf8_text(data: str) -> str:
     """Bytes as text, null unless they are valid UTF-8."""
@@ -29,7 +33,13 @@ def parse_document(text: str) -> str:
     hash. The hash ends up in second place only if the text was one value with nothing after it.
     """
     seal = f"xxhash64({text})"
-    sealed = f"try_parse_json(concat('[', {_with_plain_number_kinds(text)}, ',', {seal}, ']'))"
+    needs_care = (
+        f"{text} RLIKE {quoted(_HAS_LONG_NUMBER)}"
+        rf" OR (contains({text}, r'\ud') OR contains({text}, r'\uD'))"
+        f" AND {text} RLIKE {quoted(_UP_TO_LONE_SURROGATE)}"
+    )
+    tidied = f"IF({needs_care}, {_with_plain_number_kinds(_without_lone_surrogates(text))}, {text})"
+    sealed = f"try_parse_json(concat('[', {tidied}, ',', {seal}, ']'))"
     is_whole = f"try_variant_get(sealed, '$[1]', 'bigint') = {seal}"
     return f"get(filter(array({sealed}), sealed -> {is_whole}), 0)"
 
@@ -53,8 +63,12 @@ def _with_plain_number_kinds(text: str) -> str:
     no scale is always an integer beyond 64 bits, and every other decimal or double is a fraction.
     """
     respelled = _rewrite_numbers(text, r"\d{19,}+\.\d++", "(?![eE])", "{}e0")
-    respelled = _rewrite_numbers(respelled, r"\d{38}", r"\d++(?![.eE])", "{}")
-    return f"IF({text} RLIKE {quoted(_HAS_LONG_NUMBER)}, {respelled}, {text})"
+    return _rewrite_numbers(respelled, r"\d{38}", r"\d++(?![.eE])", "{}")
+
+
+def _without_lone_surrogates(text: str) -> str:
+    """Turn escapes of half a character into U+FFFD; as keys they would corrupt the VARIANT."""
+    return rf"regexp_replace({text}, {quoted(_UP_TO_LONE_SURROGATE)}, r'$1\\ufffd')"
 
 
 def _rewrite_numbers(text: str, head: str, rest: str, template: str) -> str:

@@ -136,19 +136,25 @@ def revised_registry(registry: DataFrame, healed: DataFrame) -> DataFrame:
     """The registry with one more row per revision; all other vendors' rows stay as they are.
 
     A healed vendor's highest revision is its only ACTIVE row. The rows it supersedes, stored or
-    revised earlier, are kept as DEPRECATED.
+    revised earlier, are kept as DEPRECATED. Revisions that the registry's active version has
+    reached by itself are left out, so a registry that has moved on is never set back.
     """
-    healed_vendors = project(healed, "vendor_id", is_healed="true").distinct()
+    current = active_rows(registry).selectExpr(
+        "vendor_id", "version AS reached", "vendor_name", "description", "owner_email", "contact_email"
+    )
+    ahead = materialize(
+        healed.join(current, "vendor_id").where(
+            f"{version_order('version')} > {version_order('reached')}"
+        )
+    )
+    healed_vendors = project(ahead, "vendor_id", is_healed="true").distinct()
     stored = with_columns(
         lookup(registry, healed_vendors, ["vendor_id"], "left", spread_by="version, updated_at"),
         status="IF(is_healed AND status = 'ACTIVE', 'DEPRECATED', status)",
     )
-    details = active_rows(registry).selectExpr(
-        "vendor_id", "vendor_name", "description", "owner_email", "contact_email"
-    )
     highest_first = f"PARTITION BY vendor_id ORDER BY {version_order('version')} DESC"
     added = with_columns(
-        healed.join(details, "vendor_id"),
+        ahead,
         status=f"IF(row_number() OVER ({highest_first}) = 1, 'ACTIVE', 'DEPRECATED')",
         contract_json="to_json(fields)",
         created_at="updated_at",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.jobs import approve, resolve
 from feedwarden.operators import approvals, resolution
+from feedwarden.operators.adviser import Model, offline_model
 from feedwarden.operators.drift_log import APPROVAL_COLUMNS, approval_queues
 from feedwarden.operators.drift_topic import readable_messages
 from feedwarden.operators.registry import active_contracts
@@ -41,10 +42,10 @@ def agent_context(spark: SparkSession, folder: str) -> DataFrame:
     return resolution.decision_context(_messages(spark, folder), contracts, log)
 
 
-def model_drift_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """A verdict on each drift message from the offline stand-in for a language model."""
+def model_drift_verdicts(spark: SparkSession, folder: str, model: Model = offline_model) -> DataFrame:
+    """A language model's verdict on each drift message; by default a rule-based stand-in's."""
     inputs = locations(folder, DRIFT_MESSAGES, REGISTRY, DRIFT_LOG)
-    return resolve.ask_model(spark, *inputs, scratch_folder(spark, "ask")).select(
+    return resolve.ask_model(spark, *inputs, scratch_folder(spark, "ask"), model).select(
         "message_id", "vendor_id", "drift_type", "field_name", "decision", "reasoning", "route", "model"
     )
 

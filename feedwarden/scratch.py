@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.sources import filesystem
 
 _RUN_FOLDER = f"feedwarden-{uuid.uuid4().hex}"
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,7 +28,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new location inside this run's own folder, which is removed when the application ends."""
     run_folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
     filesystem.create_until_exit(spark, run_folder)
-    return f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or run_folder}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give up the scratch space used in a block when it ends, as a stream must after each pull."""
+    with filesystem.temporary_folder(spark, scratch_folder(spark, "block")) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -54,5 +55,6 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        futures = [pool.submit(copy_context().run, step) for step in inheriting]
         return [future.result() for future in futures]

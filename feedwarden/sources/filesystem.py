@@ -1,5 +1,8 @@
 """The few file system calls the library needs, on any storage that Hadoop can address."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +40,15 @@ def create_until_exit(spark: SparkSession, location: str) -> None:
     storage, path = _resolve(spark, location)
     if not storage.exists(path) and storage.mkdirs(path):
         storage.deleteOnExit(path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, location: str) -> Iterator[str]:
+    """Create a folder that lasts until the block ends; it must not exist before."""
+    storage, path = _resolve(spark, location)
+    if storage.exists(path) or not storage.mkdirs(path):
+        raise FileExistsError(location)
+    try:
+        yield location
+    finally:
+        storage.delete(path, True)

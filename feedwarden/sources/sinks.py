@@ -1,5 +1,6 @@
 """Output tables. Every write can be repeated without doubling a row."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,6 +14,8 @@ from feedwarden.operators.skew import scanned_bytes
 from feedwarden.sources import filesystem
 from feedwarden.sources.tables import DRIFT_LOG
 
+logger = logging.getLogger(__name__)
+
 ONE_TASK_BYTES = 32 * 2**20
 
 
@@ -32,6 +35,7 @@ def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] =
     """Write ``rows`` in place of the table's previous content and return the stored rows."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(location)
+    logger.info("Replaced %s", location)
     return _stored_like(rows, location)
 
 
@@ -52,11 +56,12 @@ class DailyTable:
         ``covered`` holds the days the run looked at: one that has no rows any more is emptied.
         """
         stale = set() if covered is None else self._stale_folders(rows, covered)
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location)
+        writer = partitioned_writer(rows, self._levels).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location)
         for folder in stale:
             nothing = rows.drop(*self._levels).limit(0)
             nothing.write.mode("overwrite").parquet(f"{self.location}/{folder}")
+        logger.info("Replaced days of %s and emptied %d", self.location, len(stale))
 
     def read_like(self, rows: DataFrame) -> DataFrame:
         """The whole table, read with the schema of ``rows``."""
@@ -68,7 +73,8 @@ class DailyTable:
             same_days = F.col(self.day).isin(*self.days_of(rows))
             stored = self.read_like(rows).where(same_days)
             rows = rows.join(stored, key, "left_anti").select(*rows.columns)
-        self._writer(rows).mode("append").parquet(self.location)
+        partitioned_writer(rows, self._levels).mode("append").parquet(self.location)
+        logger.info("Appended to %s", self.location)
 
     def stored_days(self, spark: SparkSession) -> set[date]:
         """The days that have a folder."""
@@ -97,9 +103,6 @@ class DailyTable:
         steps = ", ".join(f"concat('{level}=', {level})" for level in self._levels)
         return redone - _distinct_values(rows, f"concat_ws('/', {steps})")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return partitioned_writer(rows, self._levels)
-
 
 def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
     """A writer of few files per partition folder that still spreads a large folder over tasks."""

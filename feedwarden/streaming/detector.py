@@ -42,6 +42,11 @@ class DriftDetector(Subscriber):
     def result(self) -> DataFrame:
         return self.events.current().where("event_seq IS NOT NULL")
 
+    def run(self, pacing: Pacing) -> DataFrame:
+        events = super().run(pacing)
+        self._publish(self.events.current())
+        return events
+
     def _subscribe(self) -> None:
         decoded = decode(self._stream(FEED, self.feed))
         batches = summarize(
@@ -83,8 +88,5 @@ class DriftDetector(Subscriber):
         if due:
             self._publish(self.events.latest(history.where(day.isin(*due))))
 
-    def _finish(self) -> None:
-        self._publish(self.events.current())
-
     def _publish(self, rows: DataFrame) -> None:
         publish(rows.where("event_seq IS NOT NULL"), self.output, covered=rows)

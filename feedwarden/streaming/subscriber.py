@@ -1,5 +1,7 @@
 """What all subscribers share: bounded pulls, checkpoints, and journals as sinks."""
 
+import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -7,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwarden.operators.skew import leaves_cores_idle, over_all_cores
+from feedwarden.scratch import short_lived_scratch
 from feedwarden.sources.journal import Journal
 from feedwarden.sources.sinks import require_separate
 from feedwarden.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pacing:
@@ -24,7 +29,7 @@ class Pacing:
     until_caught_up: bool = False
 
 
-class Subscriber:
+class Subscriber(ABC):
     """A set of streaming queries with their checkpoints and tables in one output folder.
 
     Spark counts a pull as done only after its handler has returned, and repeats it under the same
@@ -41,9 +46,9 @@ class Subscriber:
         self.pacing = Pacing()
         self.queries: list[StreamingQuery] = []
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as of the last complete pull; it needs no running query."""
-        raise NotImplementedError
 
     def start(self, pacing: Pacing) -> None:
         """Start consuming in the background."""
@@ -59,7 +64,6 @@ class Subscriber:
                 waiting = [query for query in waiting if not query.awaitTermination(1)]
         finally:
             self.stop()
-        self._finish()
         return self.result()
 
     def stop(self) -> None:
@@ -67,11 +71,9 @@ class Subscriber:
         for query in self.queries:
             query.stop()
 
+    @abstractmethod
     def _subscribe(self) -> None:
-        raise NotImplementedError
-
-    def _finish(self) -> None:
-        """Whatever is left to do once the input has ended."""
+        """Build the streams and pass each to :meth:`_consume`."""
 
     def _stream(self, table: Table, location: str) -> DataFrame:
         stream = table.stream(self.spark, location, self.pacing.files_per_pull)
@@ -84,7 +86,13 @@ class Subscriber:
 
     def _consume(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Hand each pull's new or changed rows to ``handle``, with the pull's number."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+        def handle_pull(pull: DataFrame, number: int) -> None:
+            with short_lived_scratch(self.spark):
+                handle(pull, number)
+            logger.info("%s finished pull %d of %s", type(self).__name__, number, name)
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle_pull)
         writer = writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
         if self.pacing.until_caught_up:
             writer = writer.trigger(availableNow=True)

@@ -108,6 +108,16 @@ def test_later_runs_apply_only_new_heal_requests(spark, shop, output, stored, tm
     assert run_with(6) == [("1.0.0", "DEPRECATED"), ("1.1.0", "DEPRECATED"), ("1.2.0", "ACTIVE")]
 
 
+def test_healing_goes_on_from_a_registry_that_has_moved_ahead(spark, shop, output, stored, tmp_path):
+    requests = [(n, at(n), "shop", "type_change", "id", "INT", "BIGINT", None) for n in (5, 6)]
+    first = write_rows(HEAL_REQUESTS, requests[:1], tmp_path / "first")
+    heal.heal_contracts(spark, first, shop[1], output)
+    ahead = write_rows(REGISTRY, [contract("shop", "2.0.0", id="INT")], tmp_path / "ahead")
+    heal.heal_contracts(spark, write_rows(HEAL_REQUESTS, requests, tmp_path / "all"), ahead, output)
+    versions = sorted(tuples(stored("registry", "version", "status")))
+    assert versions == [("2.0.0", "DEPRECATED"), ("2.1.0", "ACTIVE")]
+
+
 def test_resolver_rerun_adds_no_row_and_no_version(spark, awkward_folder, output, stored):
     inputs = locations(awkward_folder, tables.DRIFT_MESSAGES, tables.AGENT_REPLIES, REGISTRY)
     first = resolve.resolve_drift(spark, *inputs, output).log_rows.select(*DRIFT_LOG.columns)

@@ -88,6 +88,13 @@ def test_dead_letter_reasons_and_vendors(spark):
     assert dict(zip(expected, tuples(decoded), strict=True)) == expected
 
 
+def test_half_a_character_is_replaced_and_stops_nothing(spark):
+    payload = r'{"\ud800": {"a": 1, "\uDC00": 2}, "\ud83d\ude00\\ud800": 1}'
+    found = value_types(valid_messages(feed_of(spark, [envelope(payload)])))
+    expected = {"\ufffd": "STRING", "😀\\ud800": "INT"}
+    assert dict(tuples(found.select("field_name", "value_type"))) == expected
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [

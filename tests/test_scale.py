@@ -15,7 +15,9 @@ from feedwarden.operators.lineage import rename_lineage
 from feedwarden.operators.ordering import with_preceding, with_rank
 from feedwarden.operators.skew import lookup
 from feedwarden.plans import named_queries
-from feedwarden.scratch import materialize, shared_folder
+from feedwarden.scratch import materialize, shared_folder, short_lived_scratch
+from feedwarden.session import run_together
+from feedwarden.sources import filesystem
 from feedwarden.sources.tables import DRIFT_LOG, FEED, REGISTRY
 from tests.brute_force import contracts as slow
 from tests.support import assert_same_rows, frame, tuples
@@ -146,6 +148,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_short_lived_scratch_removes_only_what_its_block_made(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        [passing] = run_together(spark, lambda: materialize(spark.range(3)))
+        assert passing.count() == 3
+    assert not any(filesystem.exists(spark, file) for file in passing.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
