@@ -87,7 +87,9 @@ def build_parser() -> argparse.ArgumentParser:
     queries = query.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, function in named_queries().items():
         command = _add_command(queries, name, function)
-        command.add_argument("--save-to", help="a new Parquet folder; else the first rows are shown")
+        command.add_argument(
+            "--save-to", help="a new Parquet folder; else the first rows are shown"
+        )
     return parser
 
 

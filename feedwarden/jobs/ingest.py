@@ -57,6 +57,8 @@ def replay_after_heal(
     revisions = healing.revisions(healing.apply_requests(asked, stored))
     changes = materialize(conformance.contract_changes(active_contracts(stored), revisions))
     checked = materialize(conformance.check_twice(FEED.read(spark, feed), changes))
-    recovered = checked.where("passes_now AND NOT passed_before").drop("passes_now", "passed_before")
+    recovered = checked.where("passes_now AND NOT passed_before").drop(
+        "passes_now", "passed_before"
+    )
     replace_table(recovered, f"{output}/recovered_records")
     return conformance.heal_effects(checked, changes)

@@ -39,10 +39,11 @@ def detect_resolve_heal(
     deliveries, stored = FEED.read(spark, feed), REGISTRY.read(spark, registry)
     detection, dead_letters = detect_with_dead_letters(deliveries, stored)
     decided = closed_loop.decide(detection.events("detected_at"), DRIFT_LOG.read(spark, log))
+    quarantine = DailyTable(f"{output}/dead_letters")
     events, _ = run_together(
         spark,
         lambda: materialize(closed_loop.with_log_columns(decided)),
-        lambda: DailyTable(f"{output}/dead_letters").replace_days(dead_letters, days_of(deliveries)),
+        lambda: quarantine.replace_days(dead_letters, days_of(deliveries)),
     )
 
     def log_then_heal() -> DataFrame:

@@ -39,7 +39,13 @@ APPROVAL_FEATURES = {
 def auto_heal_examples(log: DataFrame) -> DataFrame:
     """The events with what the resolver knew about each when it decided."""
     events = log.select(
-        "event_id", "vendor_id", "detected_at", "drift_type", "field_name", "severity", "resolution_status"
+        "event_id",
+        "vendor_id",
+        "detected_at",
+        "drift_type",
+        "field_name",
+        "severity",
+        "resolution_status",
     )
     order = ["detected_at", "event_id"]
     recent = with_preceding(events, ["vendor_id"], order, "field_name", HISTORY_LENGTH, "recent")
@@ -68,7 +74,9 @@ def approval_examples(log: DataFrame) -> DataFrame:
     event's own outcome is left out, or the feature would give the label away.
     """
     events = with_columns(
-        _with_split(log, log).where("resolution_status IN ('PENDING_APPROVAL', 'APPROVED', 'REJECTED')"),
+        _with_split(log, log).where(
+            "resolution_status IN ('PENDING_APPROVAL', 'APPROVED', 'REJECTED')"
+        ),
         is_training="is_training AND resolution_status != 'PENDING_APPROVAL'",
         was_approved="resolution_status = 'APPROVED'",
     )
@@ -80,10 +88,11 @@ def approval_examples(log: DataFrame) -> DataFrame:
     )
     approvals = "coalesce(approvals, 0) - CAST(is_training AND was_approved AS INT)"
     decisions = "coalesce(decisions, 0) - CAST(is_training AS INT)"
+    goodwill = f"({approvals} + {_PRIOR_DECISIONS / 2}D) / ({decisions} + {_PRIOR_DECISIONS})"
     words = [name_words(f"{rename_sides('field_name')}[{side}]") for side in (0, 1)]
     return with_columns(
         lookup(events, records, ["vendor_id"], "left", spread_by="event_id"),
-        vendor_goodwill=f"({approvals} + {_PRIOR_DECISIONS / 2}D) / ({decisions} + {_PRIOR_DECISIONS})",
+        vendor_goodwill=goodwill,
         is_respelling=f"drift_type = 'column_rename' AND {word_overlap(*words)} <=> 1",
     )
 
@@ -94,7 +103,7 @@ def fit_approval(examples: DataFrame) -> Classifier:
 
 
 def score_approval(examples: DataFrame, classifier: Classifier) -> DataFrame:
-    """The ``pending`` events and the settled ``test`` events with their ``approval_probability``."""
+    """The ``pending`` and the settled ``test`` events with their ``approval_probability``."""
     return project(
         examples.where("NOT is_training"),
         "event_id",

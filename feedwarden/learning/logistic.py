@@ -35,7 +35,8 @@ class Classifier:
             )
         ordered = cells.coalesce(1).sortWithinPartitions("values", "label")
         regression = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4)
-        return cls(features, regression.fit(ordered.withColumn("features", array_to_vector("values"))))
+        model = regression.fit(ordered.withColumn("features", array_to_vector("values")))
+        return cls(features, model)
 
     @classmethod
     def load(cls, features: Mapping[str, str], location: str) -> "Classifier":

@@ -116,4 +116,4 @@ def ask(
     replies = map_batches(distinct, answer_batches, "digest STRING, reply STRING, error STRING")
     name = getattr(model, "__name__", type(model).__name__)
     verdicts = project(parse_replies(materialize(replies)), "*", model=quoted(name))
-    return lookup(keyed.drop("question"), verdicts, ["digest"], spread_by="message_id").drop("digest")
+    return lookup(keyed, verdicts, ["digest"], spread_by="message_id").drop("question", "digest")

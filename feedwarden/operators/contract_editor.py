@@ -87,7 +87,7 @@ class ContractEditor:
             if copies == len(self._fields):
                 return "no_fields_left"
             repetitions -= copies - 1
-        elif len(new_name) > MAX_FIELD_NAME_LENGTH or not re.fullmatch(FIELD_NAME_PATTERN, new_name):
+        elif not _is_field_name(new_name):
             return "bad_name"
         elif new_name != name:
             repetitions += (new_name in self._places) - (copies > 1)
@@ -105,3 +105,7 @@ class ContractEditor:
         field = self._fields.get(place, {"nullable": True, "description": ADDED_FIELD_DESCRIPTION})
         field_type = new_type or field["field_type"]
         self._fields[place] = {**field, "name": new_name, "field_type": field_type}
+
+
+def _is_field_name(name: str) -> bool:
+    return len(name) <= MAX_FIELD_NAME_LENGTH and re.fullmatch(FIELD_NAME_PATTERN, name) is not None

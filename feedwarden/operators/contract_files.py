@@ -117,7 +117,9 @@ def merge_into_registry(checked: DataFrame, registry: DataFrame) -> DataFrame:
         from_registry=f"struct({supplied})",
         contact="struct(vendor_name, contact_email)",
     )
-    matched = with_columns(stored.join(incoming, "contract", "full"), vendor_id="contract.vendor_id")
+    matched = with_columns(
+        stored.join(incoming, "contract", "full"), vendor_id="contract.vendor_id"
+    )
     contacts = project(
         newest_rows(registry, ["vendor_id"]),
         "vendor_id",

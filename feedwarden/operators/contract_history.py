@@ -22,7 +22,7 @@ def _released(registry: DataFrame) -> DataFrame:
 
 
 def with_highest_active(versions: DataFrame, is_active: str) -> DataFrame:
-    """Add ``is_highest_active`` to one row per vendor and version; malformed versions are lowest."""
+    """Add ``is_highest_active`` to one row per vendor and version; malformed ones are lowest."""
     highest = summarize(
         versions.where(is_active),
         ["vendor_id"],

@@ -26,7 +26,7 @@ from feedwarden.vocabulary import BECAME_REQUIRED, SEVERITY_BY_TYPE_CHANGE
 
 @dataclass(frozen=True)
 class Detection:
-    """The outcome of comparing batches with contracts: a row per batch and a row per drift event."""
+    """The outcome of comparing batches with contracts: a row per batch and one per event."""
 
     findings: DataFrame
     keys: Sequence[str] = BATCH
@@ -98,7 +98,7 @@ class Detection:
     def reports(self) -> DataFrame:
         """One report per compared batch, clean ones included."""
         of_batch = "FILTER (WHERE event_seq IS NULL)"
-        numbered = "collect_list(struct(event_seq, field_name)) FILTER (WHERE event_seq IS NOT NULL)"
+        numbered = "collect_list(struct(event_seq, field_name)) FILTER (WHERE event_seq > 0)"
         return summarize(
             self.findings.where("has_contract AND has_fields"),
             [*self.keys, "contract_version"],

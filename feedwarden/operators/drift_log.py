@@ -106,7 +106,9 @@ def summary(log: DataFrame) -> DataFrame:
 
 def resolution_rates(log: DataFrame) -> DataFrame:
     """The shares of healed and escalated drift per vendor and type, per vendor, and overall."""
-    level = first_label({"vendor_type": "grouping_id() = 0", "vendor": "grouping_id() = 1"}, "total")
+    level = first_label(
+        {"vendor_type": "grouping_id() = 0", "vendor": "grouping_id() = 1"}, "total"
+    )
     counts = {
         "event_count": "count(*)",
         "auto_healed": "count_if(resolution_status = 'AUTO_HEALED')",

@@ -1,4 +1,4 @@
-"""Python inside tasks, for the few steps that SQL cannot state: rows in and out as Arrow batches."""
+"""Python inside tasks, for the few steps that SQL cannot state, over Arrow batches."""
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, groupby, islice

@@ -78,4 +78,6 @@ def _advance(reached: DataFrame, steps: DataFrame, depth: int) -> DataFrame:
     both = lookup(probes, steps, ["node"], "left", spread_by="start, here").selectExpr(
         "start", "stack(2, here, hops, target, hops + 1) AS (node, hops)"
     )
-    return summarize(both.where("node IS NOT NULL AND hops > 0"), ["start", "node"], hops="min(hops)")
+    return summarize(
+        both.where("node IS NOT NULL AND hops > 0"), ["start", "node"], hops="min(hops)"
+    )

@@ -8,6 +8,7 @@ number ``request_seq``.
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedwarden.functions import field_lists
 from feedwarden.functions.text import first_label, one_of
@@ -139,22 +140,20 @@ def revised_registry(registry: DataFrame, healed: DataFrame) -> DataFrame:
     revised earlier, are kept as DEPRECATED. Revisions that the registry's active version has
     reached by itself are left out, so a registry that has moved on is never set back.
     """
-    current = active_rows(registry).selectExpr(
-        "vendor_id", "version AS reached", "vendor_name", "description", "owner_email", "contact_email"
+    details = ["vendor_name", "description", "owner_email", "contact_email"]
+    current = project(active_rows(registry), *details, vendor="vendor_id", reached="version")
+    is_ahead = F.expr(
+        f"vendor_id = vendor AND {version_order('version')} > {version_order('reached')}"
     )
-    ahead = materialize(
-        healed.join(current, "vendor_id").where(
-            f"{version_order('version')} > {version_order('reached')}"
-        )
-    )
-    healed_vendors = project(ahead, "vendor_id", is_healed="true").distinct()
+    superseded = current.join(healed, is_ahead, "left_semi")
+    healed_vendors = project(superseded, vendor_id="vendor", is_healed="true")
     stored = with_columns(
         lookup(registry, healed_vendors, ["vendor_id"], "left", spread_by="version, updated_at"),
         status="IF(is_healed AND status = 'ACTIVE', 'DEPRECATED', status)",
     )
     highest_first = f"PARTITION BY vendor_id ORDER BY {version_order('version')} DESC"
     added = with_columns(
-        ahead,
+        healed.join(current, is_ahead),
         status=f"IF(row_number() OVER ({highest_first}) = 1, 'ACTIVE', 'DEPRECATED')",
         contract_json="to_json(fields)",
         created_at="updated_at",

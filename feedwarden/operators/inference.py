@@ -105,7 +105,7 @@ class Census:
 
     @property
     def live_schema(self) -> DataFrame:
-        """The fields with their batch's ``message_count``, and whether any message lacks a value."""
+        """The fields with their batch's ``message_count``, and whether any message lacks one."""
         size = f"sum(leading_count) OVER (PARTITION BY {', '.join(self.keys)})"
         sized = with_columns(self.observations, message_count=size)
         return self._typed(sized, "message_count", "non_null_count < message_count AS is_nullable")

@@ -20,7 +20,9 @@ def contract_in_force(log: DataFrame, registry: DataFrame) -> DataFrame:
     """
     released = registry.where("status IN ('ACTIVE', 'DEPRECATED') AND created_at IS NOT NULL")
     dates = released.selectExpr("vendor_id", "created_at AS at").distinct()
-    events = log.selectExpr("event_id", "vendor_id", "drift_type", "field_name", "detected_at AS at")
+    events = log.selectExpr(
+        "event_id", "vendor_id", "drift_type", "field_name", "detected_at AS at"
+    )
     timeline = with_previous(
         stack([events, dates]),
         ["vendor_id"],

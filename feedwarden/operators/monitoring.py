@@ -63,7 +63,9 @@ def masked_field_loss(census: Census, baseline_days: int = 7, min_messages: int
         )
 
     batches = with_columns(census.batches, messages_before=pooled("message_count", "vendor_id"))
-    sizeable = batches.where(f"message_count >= {min_messages} AND messages_before >= {min_messages}")
+    sizeable = batches.where(
+        f"message_count >= {min_messages} AND messages_before >= {min_messages}"
+    )
     fields = with_columns(
         census.fields, filled_before=pooled("non_null_count", "vendor_id", "field_name")
     )

@@ -36,7 +36,7 @@ def answer_registrations(requests: DataFrame, registry: DataFrame) -> DataFrame:
     winners = earliest.join(active_vendors(registry), "vendor_id", "left_anti")
     return with_columns(
         lookup(checked, winners, ["vendor_id"], "left", spread_by="request_id"),
-        status_code="CASE WHEN reason IS NOT NULL THEN 422 WHEN request_id = winner THEN 201 ELSE 409 END",
+        status_code="IF(reason IS NOT NULL, 422, IF(request_id = winner, 201, 409))",
         reason="IF(request_id = winner, NULL, coalesce(reason, 'already_registered'))",
     ).drop("winner")
 

@@ -63,7 +63,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 def with_model_decision(messages: DataFrame, replies: DataFrame) -> DataFrame:
     """Add ``model_heals`` and ``reasoning`` from each message's earliest reply; none escalates."""
     earliest = parse_replies(first_per(replies, ["message_id"], ["replied_at", "reply_id"]))
-    answered = messages.join(earliest.select("message_id", "route", "reasoning"), "message_id", "left")
+    answered = messages.join(
+        earliest.select("message_id", "route", "reasoning"), "message_id", "left"
+    )
     return with_columns(
         answered,
         model_heals="route <=> 'auto_heal'",
@@ -142,9 +144,13 @@ def audit_model(decisions: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def with_logged_history(messages: DataFrame, log: DataFrame, *details: str) -> DataFrame:
-    """Add ``history``: ``details`` of the vendor's last events before each message, newest first."""
+    """Add ``history``: ``details`` of the vendor's last events before a message, newest first."""
     events = project(
-        log, "vendor_id", "event_id", published_at="detected_at", event=f"struct({', '.join(details)})"
+        log,
+        "vendor_id",
+        "event_id",
+        published_at="detected_at",
+        event=f"struct({', '.join(details)})",
     )
     # Messages sort before events of the same instant, which therefore are not their history.
     order = ["published_at", "event_id", "message_id"]

@@ -9,11 +9,17 @@ from feedwarden.operators.frames import project, stack, summarize, with_columns
 from feedwarden.operators.inference import BATCH
 
 
-def summarize_runs(detection: Detection, dead_letters: DataFrame, decisions: DataFrame) -> DataFrame:
+def summarize_runs(
+    detection: Detection, dead_letters: DataFrame, decisions: DataFrame
+) -> DataFrame:
     """One summary per daily run and vendor; dead letters of no known sender have a null vendor."""
     parts = [
         project(
-            detection.batches, *BATCH, "contract_version", at="first_seen", processed="message_count"
+            detection.batches,
+            *BATCH,
+            "contract_version",
+            at="first_seen",
+            processed="message_count",
         ),
         project(
             dead_letters, *BATCH, at="published_at", processed="deliveries", rejected="deliveries"

@@ -87,7 +87,9 @@ def _bridges(
     probes, index = in_crowds(probes), in_crowds(index)
     shares = summarize(index, ["signature", "family_id"], sets="count(*)")
     main = summarize(shares, ["signature"], main="max_by(family_id, struct(sets, family_id))")
-    probes, index = (lookup(side, main, ["signature"], spread_by="set_id") for side in (probes, index))
+    probes, index = (
+        lookup(side, main, ["signature"], spread_by="set_id") for side in (probes, index)
+    )
     inside, outside = "family_id = main", "family_id != main"
     return stack(
         [
@@ -104,7 +106,7 @@ def _relabel(rows: DataFrame, components: DataFrame, spread_by: str) -> DataFram
 
 
 def _distinct_sets(contracts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each vendor's ``set_id``, the least vendor with its names, and the sets, rarest name first."""
+    """Each vendor's ``set_id`` (the least vendor like it), and the sets, rarest name first."""
     vendors = materialize(project(contracts, "vendor_id", names="sort_array(fields.name)"))
     distinct = summarize(vendors, ["names"], set_id="min(vendor_id)", vendors="count(*)")
     members = lookup(vendors, distinct, ["names"], spread_by="vendor_id")
@@ -172,7 +174,7 @@ def _signed(sets: DataFrame, signatures: str) -> DataFrame:
 def _matches(
     probes: DataFrame, index: DataFrame, threshold: Fraction, label: str = "set_id"
 ) -> DataFrame:
-    """The verified pairs of sets that share a signature, named ``a`` and ``b`` by their ``label``."""
+    """The verified pairs of sets that share a signature, as ``a`` and ``b`` by their ``label``."""
 
     def reaches_threshold(part: str, whole: str) -> str:
         return f"{part} * {threshold.denominator}L >= ({whole}) * {threshold.numerator}L"

@@ -68,7 +68,7 @@ def lookup(
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that need several ``_salts``: at most a few per shuffle partition, by their share."""
+    """The keys whose share needs several ``_salts``, hence at most a few per shuffle partition."""
     pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
     counts = materialize(summarize(rows, keys, weight="count(*)"))
     shares = with_overall(counts, counts, total="sum(weight)")

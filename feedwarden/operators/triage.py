@@ -1,4 +1,4 @@
-"""Context for detected drift: how long it lasted, what caused it, whom it hurts, who foretold it."""
+"""Context for detected drift: its duration, its cause, its readers and its announcement."""
 
 from pyspark.sql import DataFrame
 
@@ -87,7 +87,10 @@ def evidence(messages: DataFrame, registry: DataFrame) -> DataFrame:
     counts = materialize(_counts_by_value_type(messages))
     field = [*BATCH, "field_name"]
     observations = with_columns(
-        counts, type_mask="type_bit", first_seen="first.published_at", last_seen="first.published_at"
+        counts,
+        type_mask="type_bit",
+        first_seen="first.published_at",
+        last_seen="first.published_at",
     )
     events = Detection.of(observations, registry).events()
     offends = f"drift_type = 'new_column' OR (type_bit & {misfit_bits('old_type')}) != 0"

@@ -92,7 +92,14 @@ def sync_contract_files(spark: SparkSession, folder: str) -> DataFrame:
     inputs = locations(folder, CONTRACT_FILES, REGISTRY)
     merged = onboard.sync_contract_files(spark, *inputs, scratch_folder(spark, "sync"))
     return merged.select(
-        "vendor_id", "version", "status", "action", "path", "owner_email", "updated_at", "field_count"
+        "vendor_id",
+        "version",
+        "status",
+        "action",
+        "path",
+        "owner_email",
+        "updated_at",
+        "field_count",
     )
 
 

@@ -42,11 +42,20 @@ def agent_context(spark: SparkSession, folder: str) -> DataFrame:
     return resolution.decision_context(_messages(spark, folder), contracts, log)
 
 
-def model_drift_verdicts(spark: SparkSession, folder: str, model: Model = offline_model) -> DataFrame:
+def model_drift_verdicts(
+    spark: SparkSession, folder: str, model: Model = offline_model
+) -> DataFrame:
     """A language model's verdict on each drift message; by default a rule-based stand-in's."""
     inputs = locations(folder, DRIFT_MESSAGES, REGISTRY, DRIFT_LOG)
     return resolve.ask_model(spark, *inputs, scratch_folder(spark, "ask"), model).select(
-        "message_id", "vendor_id", "drift_type", "field_name", "decision", "reasoning", "route", "model"
+        "message_id",
+        "vendor_id",
+        "drift_type",
+        "field_name",
+        "decision",
+        "reasoning",
+        "route",
+        "model",
     )
 
 

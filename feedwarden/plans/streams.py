@@ -71,6 +71,8 @@ def stream_reply_timeouts(spark: SparkSession, folder: str) -> DataFrame:
     return _catch_up(ReplyTimeouts, spark, folder, DRIFT_MESSAGES, AGENT_REPLIES)
 
 
-def _catch_up(kind: type[Subscriber], spark: SparkSession, folder: str, *tables: Table) -> DataFrame:
+def _catch_up(
+    kind: type[Subscriber], spark: SparkSession, folder: str, *tables: Table
+) -> DataFrame:
     subscriber = kind(spark, *locations(folder, *tables), scratch_folder(spark, "stream"))
     return subscriber.run(Pacing(until_caught_up=True))

@@ -42,7 +42,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` win over those of the cluster, and those over the recommended."""
+    """Start a session. ``settings`` win over the cluster's, and those over the recommended."""
     given = list((settings or {}).items())
     # What was passed to spark-submit shows in a SparkConf only once the JVM is connected.
     SparkContext._ensure_initialized(conf=SparkConf().setAll(given))

@@ -91,7 +91,10 @@ class DailyTable:
     def _folders(self, spark: SparkSession) -> dict[str, date]:
         """The day of each stored folder, by the folder's path below the table."""
         pattern = "/".join([self.location, *(f"{level}=*" for level in self._levels)])
-        paths = (folder.split("/")[-len(self._levels) :] for folder in filesystem.matching(spark, pattern))
+        paths = (
+            folder.split("/")[-len(self._levels) :]
+            for folder in filesystem.matching(spark, pattern)
+        )
         return {"/".join(path): date.fromisoformat(path[-1].partition("=")[2]) for path in paths}
 
     def _stale_folders(self, rows: DataFrame, covered: DataFrame) -> set[str]:

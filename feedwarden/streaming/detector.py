@@ -10,7 +10,7 @@ from feedwarden.operators.frames import summarize
 from feedwarden.operators.inference import BATCH, field_values
 from feedwarden.scratch import materialize
 from feedwarden.sources.tables import FEED, REGISTRY
-from feedwarden.streaming.subscriber import Subscriber
+from feedwarden.streaming.subscriber import Pacing, Subscriber
 
 DEAD_LETTER_SCHEMA = (
     "message_id BIGINT, published_at TIMESTAMP, reason STRING, vendor_id STRING, data BINARY"
@@ -64,7 +64,8 @@ class DriftDetector(Subscriber):
 
     def _compare(self, pull: DataFrame, number: int) -> None:
         batches = materialize(pull, self.spark)
-        observations = batches.selectExpr("*", "posexplode_outer(seen) AS (place, field)").selectExpr(
+        seen = batches.selectExpr("*", "posexplode_outer(seen) AS (place, field)")
+        observations = seen.selectExpr(
             *BATCH,
             "field.field_name",
             "field.type_bit AS type_mask",

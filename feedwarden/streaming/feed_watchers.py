@@ -20,7 +20,7 @@ _HOUR_SECONDS = 3600
 
 
 class SchemaCatalog(Subscriber):
-    """Keep a ``catalog`` of every field that each vendor has ever sent, next to its declared type."""
+    """Keep a ``catalog`` of every field each vendor has ever sent, next to its declared type."""
 
     def __init__(self, spark: SparkSession, feed: str, registry: str, output: str):
         super().__init__(spark, output, feed, registry)

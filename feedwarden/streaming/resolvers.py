@@ -33,7 +33,9 @@ class DriftResolver(Subscriber):
     ``registry``. Both skip what they have seen, which covers redeliveries and repeated pulls alike.
     """
 
-    def __init__(self, spark: SparkSession, messages: str, replies: str, registry: str, output: str):
+    def __init__(
+        self, spark: SparkSession, messages: str, replies: str, registry: str, output: str
+    ):
         super().__init__(spark, output, messages, replies, registry)
         self.messages, self.replies, self.registry = messages, replies, registry
         self.unreadable = self._journal("unreadable_messages", UNREADABLE_SCHEMA, ["message_id"])

@@ -84,7 +84,9 @@ class Subscriber(ABC):
     def _journal(self, name: str, schema: str, key: Sequence[str]) -> Journal:
         return Journal(self.spark, f"{self.output}/{name}", schema, key)
 
-    def _consume(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+    def _consume(
+        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
+    ) -> None:
         """Hand each pull's new or changed rows to ``handle``, with the pull's number."""
 
         def handle_pull(pull: DataFrame, number: int) -> None:

@@ -1,4 +1,4 @@
-"""Subscribers that watch the drift topic for people: bursts of drift, and a slow or silent model."""
+"""Subscribers that watch the drift topic for bursts of drift and for a slow or silent model."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +27,9 @@ class DriftAlerts(Subscriber):
         self.messages = messages
         self.bursts = self._journal(
             "bursts",
-            "vendor_id STRING, drift_type STRING, field_name STRING, hour TIMESTAMP, id_word BIGINT,"
-            " first_at TIMESTAMP, last_at TIMESTAMP, message_count INT, any_high BOOLEAN",
+            "vendor_id STRING, drift_type STRING, field_name STRING, hour TIMESTAMP,"
+            " id_word BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, message_count INT,"
+            " any_high BOOLEAN",
             [*_DRIFT, "hour", "id_word"],
         )
 
@@ -67,7 +68,12 @@ class ReplyTimeouts(Subscriber):
     """
 
     def __init__(
-        self, spark: SparkSession, messages: str, replies: str, output: str, timeout_seconds: int = 60
+        self,
+        spark: SparkSession,
+        messages: str,
+        replies: str,
+        output: str,
+        timeout_seconds: int = 60,
     ):
         super().__init__(spark, output, messages, replies)
         self.messages, self.replies, self.timeout_seconds = messages, replies, timeout_seconds
@@ -118,7 +124,7 @@ class ReplyTimeouts(Subscriber):
         self.latencies.commit(matched, number)
 
     def _related_to_pull(self, number: int) -> DataFrame:
-        """The arrivals that share a message with the pull and are close enough in time to matter."""
+        """The arrivals that share a message with the pull and are close to it in time."""
         arrivals = self.arrivals.history()
         pull = arrivals.where(f"commit = {number}")
         first, last = pull.selectExpr("min(unix_micros(at))", "max(unix_micros(at))").first()

@@ -36,7 +36,12 @@ LITERALS = {
     "STRING": [
         *('"7"', '"8"', '""', '" x"', '"caf\\u00e9"', '"\\ud83d\\ude00"', '"2024-01-15\\r"'),
         *('"٢٠٢٤-01-15"', '"\\"' + "1" * 45 + '"', "9223372036854775808", "-" + "9" * 45),
-        *("{}", "[]", '{"a":{"b":[1,2.0,null]},"a.b":"x"}', '[[{"k":7.0}],[],null,{"k":1,"k":true}]'),
+        *(
+            "{}",
+            "[]",
+            '{"a":{"b":[1,2.0,null]},"a.b":"x"}',
+            '[[{"k":7.0}],[],null,{"k":1,"k":true}]',
+        ),
         '{"d":' * 12 + "7.0" + "}" * 12,
     ],
 }
@@ -89,7 +94,9 @@ class _Maker(random.Random):
     def damaged(self, record, share):
         """The record with some keys dropped, nulled or mistyped."""
         kept = {key: value for key, value in record.items() if self.random() > share}
-        return {key: self.mostly([value], [None, 7, "true", []], share) for key, value in kept.items()}
+        return {
+            key: self.mostly([value], [None, 7, "true", []], share) for key, value in kept.items()
+        }
 
     def usual_schema(self, vendor):
         own = random.Random(vendor)
@@ -107,7 +114,9 @@ class _Maker(random.Random):
             + self.mostly(LITERALS.get(kind, ["1.5"]), ["null"], 0.8 if name == fading else 0.02)
             for name, kind in schema.items()
         ]
-        repeated = [member.rpartition('":')[0] + '":true' for member in members[:1] if "{" not in member]
+        repeated = [
+            member.rpartition('":')[0] + '":true' for member in members[:1] if "{" not in member
+        ]
         return "{" + ",".join(self.mostly([members], [[], repeated + members], 0.05)) + "}"
 
     def delivery(self, number):
@@ -115,14 +124,26 @@ class _Maker(random.Random):
         at = self.moment(3 if vendor == "v3" else 12)
         sent = at + timedelta(seconds=self.choice([0, -1, -3600, -7200, -9000, 3600, 3601]))
         clock = sent.strftime(f"%Y-%m-%d{self.choice('T ')}%H:%M:%S")
-        clock += self.mostly(["", "Z", ".123456789Z"], ["+05:30", ".5-0030", "+23:59", "+24:00", "z"])
-        odd_clocks = ['"2025-02-30T00:00:00Z"', '"2025-03-01T23:59:60Z"', '"2025-03-01"', "5", "null"]
+        clock += self.mostly(
+            ["", "Z", ".123456789Z"], ["+05:30", ".5-0030", "+23:59", "+24:00", "z"]
+        )
+        odd_clocks = [
+            '"2025-02-30T00:00:00Z"',
+            '"2025-03-01T23:59:60Z"',
+            '"2025-03-01"',
+            "5",
+            "null",
+        ]
         odd_vendors = ["42", "true", "1.50", "-1e2", "0", "0.0", "false", '""', "null", "[1]", "{}"]
         envelope = {
             "vendor_id": self.mostly([json.dumps(vendor)], odd_vendors, 0.06),
             "schema_version": self.mostly(['"v1"', '"v2"'], ["1", "null", '""']),
-            "sequence": self.mostly([self.randrange(-5, 400)], ['"3"', "3.0", 2**62, 2**63, "null"]),
-            "payload": self.mostly([self.payload(vendor, at.day)], ["null", "[]", '"{}"', "0"], 0.03),
+            "sequence": self.mostly(
+                [self.randrange(-5, 400)], ['"3"', "3.0", 2**62, 2**63, "null"]
+            ),
+            "payload": self.mostly(
+                [self.payload(vendor, at.day)], ["null", "[]", '"{}"', "0"], 0.03
+            ),
             "emitted_at": self.mostly([json.dumps(clock)], odd_clocks),
         }
         members = [f'"{key}": {value}' for key, value in envelope.items() if self.random() > 0.01]
@@ -132,7 +153,9 @@ class _Maker(random.Random):
 
     def entries(self, vendor, share):
         schema = list(self.usual_schema(vendor).items())
-        schema = [(n, self.mostly([t], TYPES, 0.15)) for n, t in schema if self.random() > 0.1] or schema
+        schema = [
+            (n, self.mostly([t], TYPES, 0.15)) for n, t in schema if self.random() > 0.1
+        ] or schema
         if self.random() < 0.4:
             schema.append((self.name(0.2), self.mostly(TYPES, RARE_TYPES, 0.4)))
         descriptions = ["", "text", "😀" * 512]
@@ -165,7 +188,9 @@ class _Maker(random.Random):
             )
             for vendor in vendors
         ]
-        sound = [{"name": name, "field_type": kind} for name, kind in self.usual_schema("hot").items()]
+        sound = [
+            {"name": name, "field_type": kind} for name, kind in self.usual_schema("hot").items()
+        ]
         details = (None, ADDRESSES[0], None, START, START + timedelta(days=2))
         return [*rows, ("hot", "Hot", "1.9.0", "ACTIVE", json.dumps(sound), *details)]
 
@@ -180,8 +205,12 @@ class _Maker(random.Random):
             "created_at": self.choice(["2024-01-01T00:00:00Z", "soon"]),
             "fields": self.entries(vendor, 0.01),
         }
-        text = json.dumps(self.damaged(content, 0.02), indent=2).replace("\n", self.choice(["\n", "\r\n"]))
-        return f"contracts/{number}.json", self.moment(1), self.mostly([text], [text + "}", *BROKEN_TEXTS])
+        text = json.dumps(self.damaged(content, 0.02), indent=2).replace(
+            "\n", self.choice(["\n", "\r\n"])
+        )
+        return f"contracts/{number}.json", self.moment(1), self.mostly(
+            [text], [text + "}", *BROKEN_TEXTS]
+        )
 
     def registration(self, number):
         body = {
@@ -210,21 +239,41 @@ class _Maker(random.Random):
 
     def drift_message(self, number):
         keys = ["drift_type", "field_name", "old_type", "new_type"]
-        event = dict(zip(keys, self.mostly([self.drift()], [("new_column", "id", None, "INT")], 0.3), strict=True))
+        event = dict(
+            zip(
+                keys,
+                self.mostly([self.drift()], [("new_column", "id", None, "INT")], 0.3),
+                strict=True,
+            )
+        )
         event["vendor_id"] = self.vendor()
         event["severity"] = self.mostly(["LOW", "LOW", "MEDIUM", "HIGH"], ["low", ""])
         event["is_safe_to_auto_heal"] = self.random() < 0.8
-        attributes = {key: self.mostly([event[key]], [None]) for key in ("vendor_id", "drift_type", "severity")}
+        attributes = {
+            key: self.mostly([event[key]], [None])
+            for key in ("vendor_id", "drift_type", "severity")
+        }
         attributes["is_safe_to_auto_heal"] = self.choice(["true", "false", "True", None])
         data = self.mostly([json.dumps(self.damaged(event, 0.03)).encode()], BROKEN_BYTES, 0.05)
         return number - 100, self.moment(2), self.mostly([attributes], [None]), data
 
     def reply(self, number, messages):
         message_id, published_at, *_ = self.mostly(messages, [messages[0], (9999, START)], 0.3)
-        decision = self.mostly(["AUTO_HEAL"], ["auto_heal", " AUTO_HEAL", "ESCALATE", "IGNORE", "maß"], 0.4)
+        decision = self.mostly(
+            ["AUTO_HEAL"], ["auto_heal", " AUTO_HEAL", "ESCALATE", "IGNORE", "maß"], 0.4
+        )
         answer = json.dumps(self.damaged({"decision": decision, "reasoning": "Looks fine."}, 0.05))
-        wrappings = ["```json\n%s\n```", " ```%s", "```JSON\n%s```", "Sure: %s", "%s ok", "```%s``` `"]
-        text = self.mostly([self.mostly(["%s", " %s\n"], wrappings, 0.5) % answer], [None, "```", "[]"])
+        wrappings = [
+            "```json\n%s\n```",
+            " ```%s",
+            "```JSON\n%s```",
+            "Sure: %s",
+            "%s ok",
+            "```%s``` `",
+        ]
+        text = self.mostly(
+            [self.mostly(["%s", " %s\n"], wrappings, 0.5) % answer], [None, "```", "[]"]
+        )
         delay = self.choice([-1, 0, 0.0019, 2, 2, 60, 60.000001, 4000])
         return number, published_at + timedelta(seconds=delay), message_id, text
 
@@ -246,13 +295,25 @@ class _Maker(random.Random):
     def run(self):
         flags = [self.random() < 0.6 for _ in range(3)]
         counts = (self.choice([0, 3, 10, 10, 11, 30, 100]), self.randrange(3))
-        row = (f"r{self.randrange(5)}", self.vendor(), self.moment(25), *counts, self.choice(VERSIONS), *flags)
+        row = (
+            f"r{self.randrange(5)}",
+            self.vendor(),
+            self.moment(25),
+            *counts,
+            self.choice(VERSIONS),
+            *flags,
+        )
         return tuple(self.mostly([value], [None]) for value in row)
 
     def consumer_fields(self):
         consumers = [f"c{number}" for number in range(12)]
         reads = [
-            (self.choice(consumers), self.choice([self.vendor(), self.choice(consumers)]), self.name(), self.choice([None, *NAMES]))
+            (
+                self.choice(consumers),
+                self.choice([self.vendor(), self.choice(consumers)]),
+                self.name(),
+                self.choice([None, *NAMES]),
+            )
             for _ in range(220)
         ]
         ring = [(f"ring{(link + 1) % 11}", f"ring{link}", "x", "x") for link in range(11)]
@@ -261,7 +322,9 @@ class _Maker(random.Random):
     def plan(self, number):
         kind, name, _, new_type = (self.mostly([value], [None], 0.03) for value in self.drift())
         bounds = [self.mostly([self.moment().date()], [None], 0.3) for _ in range(2)]
-        return number, self.moment(), self.vendor(), kind, name, self.choice([None, new_type]), *bounds
+        return number, self.moment(), self.vendor(), kind, name, self.choice(
+            [None, new_type]
+        ), *bounds
 
     def product_event(self):
         props = self.mostly([self.payload("hot", self.randrange(9))], [None, *BROKEN_TEXTS], 0.3)

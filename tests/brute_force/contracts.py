@@ -35,7 +35,9 @@ class Healer:
 
     def __init__(self, tables):
         self.contracts = {
-            vendor: SimpleNamespace(version=row.version, entries=readable_entries(row.contract_json))
+            vendor: SimpleNamespace(
+                version=row.version, entries=readable_entries(row.contract_json)
+            )
             for vendor, row in tables.active_rows.items()
         }
 
@@ -198,8 +200,11 @@ def version_bump_audit(tables):
     for vendor, old, new, changes in version_steps(tables):
         is_breaking = any(change[0] in ("dropped_column", "column_rename") for change in changes)
         required = 2 if is_breaking else int(bool(changes))
-        actual = 2 if numbers(old)[0] != numbers(new)[0] else int(numbers(old)[1] != numbers(new)[1])
-        verdict = "ok" if actual == required else "understated" if actual < required else "overstated"
+        actual = 2 if numbers(old)[0] != numbers(new)[0] else int(
+            numbers(old)[1] != numbers(new)[1]
+        )
+        mismatch = "understated" if actual < required else "overstated"
+        verdict = "ok" if actual == required else mismatch
         yield vendor, new, old, len(changes), bumps[required], bumps[actual], verdict
 
 
@@ -230,7 +235,9 @@ def broken_file_rules(file):
         return ["unparseable"]
     description = content.get("description", "")
     checks = {
-        "bad_vendor_id": matches(SLUG, content.get("vendor_id")) and len(content["vendor_id"]) <= 64,
+        "bad_vendor_id": matches(
+            SLUG, content.get("vendor_id")
+        ) and len(content["vendor_id"]) <= 64,
         "bad_version": is_version(content.get("version")),
         "bad_status": content.get("status", "active") in ("active", "deprecated", "draft"),
         "bad_description": isinstance(description, str) and len(description) <= 1024,
@@ -281,7 +288,9 @@ def sync_contract_files(tables):
         merged[f.key] = [f.status, action, f.path, f.owner, f.modified_at, len(file_entries(f))]
     active = [key for key, row in merged.items() if row[0] == "ACTIVE"]
     for keys in grouped(active, lambda key: key[0]).values():
-        keys.sort(key=lambda key: nulls_lowest(numbers(key[1]) if is_version(key[1]) else None, key[1]))
+        keys.sort(
+            key=lambda key: nulls_lowest(numbers(key[1]) if is_version(key[1]) else None, key[1])
+        )
         for key in keys[:-1]:
             merged[key][0] = "DEPRECATED"
     return [(*key, *row) for key, row in merged.items()]

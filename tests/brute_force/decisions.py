@@ -65,7 +65,11 @@ def answered(tables):
 def resolve_drift(tables):
     for m in answered(tables):
         healed = ("LOW", "AUTO_HEALED", m.reasoning)
-        level, *end = healed if m.heals else ("HIGH", "PENDING_APPROVAL", f"ESCALATED: {m.reasoning}")
+        level, *end = healed if m.heals else (
+            "HIGH",
+            "PENDING_APPROVAL",
+            f"ESCALATED: {m.reasoning}",
+        )
         drift = (m.drift_type, m.published_at, m.field_name, m.old_type, m.new_type)
         yield m.message_id, m.vendor_id, *drift, string(m.severity, level), *end
 
@@ -78,7 +82,9 @@ def auto_heal_contracts(tables):
     healer = Healer(tables)
     for m in answered(tables):
         if m.heals:
-            yield m.message_id, m.vendor_id, m.drift_type, m.field_name, *healer.apply(m.vendor_id, m)
+            yield m.message_id, m.vendor_id, m.drift_type, m.field_name, *healer.apply(
+                m.vendor_id, m
+            )
 
 
 def decide_by_rules(tables):
@@ -126,7 +132,9 @@ def agent_context(tables):
         if fields := tables.contracts.get(m.vendor_id):
             contract = (tables.active_rows[m.vendor_id].version, len(fields))
         same = sum(e.field_name == m.field_name for e in history)
-        yield m.message_id, m.vendor_id, m.field_name, *contract, [e.event_id for e in history], same
+        yield m.message_id, m.vendor_id, m.field_name, *contract, [
+            e.event_id for e in history
+        ], same
 
 
 def apply_approved_drift(tables):
@@ -155,7 +163,9 @@ def stream_drift_alerts(tables):
 def stream_reply_timeouts(tables):
     replies = replies_by_message(tables)
     for m in readable(tables):
-        delays = [(r.reply_id, r.replied_at - m.published_at) for r in replies.get(m.message_id, [])]
+        delays = [
+            (r.reply_id, r.replied_at - m.published_at) for r in replies.get(m.message_id, [])
+        ]
         timely = [
             (False, reply_id, delay // timedelta(milliseconds=1))
             for reply_id, delay in delays
@@ -213,7 +223,9 @@ def unapplied_heals(tables):
 def downstream_impact(tables):
     reads = grouped(tables.rows("consumer_fields"), lambda row: (row.source_id, row.source_field))
     pending = [e for e in tables.log if e.resolution_status == "PENDING_APPROVAL"]
-    for start in {(e.vendor_id, affected_field(e)) for e in pending if e.drift_type in DRIFT_TYPES[:3]}:
+    for start in {
+        (e.vendor_id, affected_field(e)) for e in pending if e.drift_type in DRIFT_TYPES[:3]
+    }:
         consumers, visited, frontier, hops = {}, set(), {start}, 0
         while frontier:
             visited, hops = visited | frontier, hops + 1

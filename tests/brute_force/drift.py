@@ -178,7 +178,10 @@ def ingest_conformed_records(tables):
 
 def replay_after_heal(tables):
     for vendor, contract in healed(tables)[1].items():
-        both = (tables.contracts[vendor], declared_fields(json.dumps(contract.entries, default=str)))
+        both = (
+            tables.contracts[vendor],
+            declared_fields(json.dumps(contract.entries, default=str)),
+        )
         messages = distinct(tables.by_vendor.get(vendor, []))
         fails = Counter(tuple(bool(bad_fields(m, fields)) for fields in both) for m in messages)
         counts = (fails[False, False], fails[True, False], fails[False, True], fails[True, True])
@@ -197,7 +200,9 @@ def run_loop(tables, contracts_evolve):
             if e.severity == "LOW" and not is_repeat:
                 outcome = ("AUTO_HEALED", *healer.apply(vendor, e))
             if outcome[1] == 200 and contracts_evolve:
-                types[vendor] = {f["name"]: f["field_type"] for f in healer.contracts[vendor].entries}
+                types[vendor] = {
+                    f["name"]: f["field_type"] for f in healer.contracts[vendor].entries
+                }
             yield day, vendor, e.seq, *e.values, is_repeat, *outcome
 
 

@@ -141,7 +141,9 @@ def stream_schema_catalog(tables):
         for name, values in values_by_field(messages).items():
             declared = tables.contracts.get(vendor, {}).get(name)
             times = seen([m for m in messages if name in m.payload])
-            yield vendor, name, merged_type(values), None in values, *times, declared and declared.type
+            yield vendor, name, merged_type(
+                values
+            ), None in values, *times, declared and declared.type
 
 
 def hour_of(moment):

@@ -252,11 +252,15 @@ class Tables:
     @cached_property
     def active_rows(self):
         active = [row for row in self.rows("vendor_contracts") if row.status == "ACTIVE"]
-        return {vendor: newest(rows) for vendor, rows in grouped(active, lambda r: r.vendor_id).items()}
+        return {
+            vendor: newest(rows) for vendor, rows in grouped(active, lambda r: r.vendor_id).items()
+        }
 
     @cached_property
     def contracts(self):
-        fields = {vendor: declared_fields(row.contract_json) for vendor, row in self.active_rows.items()}
+        fields = {
+            vendor: declared_fields(row.contract_json) for vendor, row in self.active_rows.items()
+        }
         return {vendor: declared for vendor, declared in fields.items() if declared}
 
     @cached_property

@@ -22,7 +22,9 @@ def test_questions_carry_the_contract_and_the_last_events(spark, awkward_folder)
         active_contracts(REGISTRY.load(spark, awkward_folder)),
         DRIFT_LOG.load(spark, awkward_folder),
     )
-    cases = {key: json.loads(text) for key, text in tuples(questions.select("message_id", "question"))}
+    cases = {
+        key: json.loads(text) for key, text in tuples(questions.select("message_id", "question"))
+    }
     tables = load_tables(awkward_folder)
     names = {event.event_id: event.field_name for event in tables.log}
     for message_id, _, field_name, _, field_count, history, _ in slow.agent_context(tables):
@@ -44,23 +46,33 @@ def test_each_question_is_asked_once_and_failures_escalate(spark, tmp_path):
         # This reply is made up for the test.
         return '```json\n{"decision": "auto_heal", "reasoning": "Fine."}\n```'
 
-    asked = frame(spark, "message_id BIGINT, question STRING", [(1, "easy"), (2, "easy"), (3, "hard")])
+    asked = frame(
+        spark, "message_id BIGINT, question STRING", [(1, "easy"), (2, "easy"), (3, "hard")]
+    )
     verdicts = adviser.ask(asked, model, attempts=2, pause_seconds=0)
     assert_same_rows(
         verdicts.select("message_id", "route", "error"),
-        [(1, "auto_heal", None), (2, "auto_heal", None), (3, "escalate", "TimeoutError('no answer')")],
+        [
+            (1, "auto_heal", None),
+            (2, "auto_heal", None),
+            (3, "escalate", "TimeoutError('no answer')"),
+        ],
     )
     assert sorted(calls.read_text().split()) == ["easy", "hard", "hard"]
 
 
-def test_offline_verdicts_heal_only_safe_drift_and_feed_the_resolver(spark, awkward_folder, tmp_path):
+def test_offline_verdicts_heal_only_safe_drift_and_feed_the_resolver(
+    spark, awkward_folder, tmp_path
+):
     messages, registry, log = locations(awkward_folder, DRIFT_MESSAGES, REGISTRY, DRIFT_LOG)
     verdicts = ask_model(spark, messages, registry, log, f"{tmp_path}/asked")
     healed = {key for (key,) in tuples(verdicts.where("route = 'auto_heal'").select("message_id"))}
     by_rules = slow.decide_by_rules(load_tables(awkward_folder))
     assert healed and healed <= {row[0] for row in by_rules if row[4] in ("safe", "repeat")}
 
-    resolved = resolve_drift(spark, messages, f"{tmp_path}/asked/verdicts", registry, f"{tmp_path}/out")
+    resolved = resolve_drift(
+        spark, messages, f"{tmp_path}/asked/verdicts", registry, f"{tmp_path}/out"
+    )
     assert {key for (key,) in tuples(resolved.heals.select("request_seq"))} == healed
 
 
@@ -86,7 +98,9 @@ def test_rename_verdicts(spark):
         contract("other", net_code="STRING"),
     ]
     found = assess_renames(log, active_contracts(frame(spark, REGISTRY.schema, registry)))
-    assert {row[0]: row[1:] for row in tuples(found.select("event_id", "verdict", "evidence"))} == expected
+    assert {
+        row[0]: row[1:] for row in tuples(found.select("event_id", "verdict", "evidence"))
+    } == expected
 
 
 def test_every_pending_rename_is_assessed_once(spark, awkward_folder, as_if_large):

@@ -24,7 +24,9 @@ def events(detection):
 
 def test_matching_batch_gives_a_clean_report_whatever_the_case_of_types(spark):
     detection = detect(spark, {"id": "int", "city": "STRING"}, {"id": 1, "city": "Pune"})
-    assert tuples(detection.reports()) == [(at(3).date(), "shop", "1.0.0", 1, False, 0, 0, None, ())]
+    assert tuples(detection.reports()) == [
+        (at(3).date(), "shop", "1.0.0", 1, False, 0, 0, None, ())
+    ]
 
 
 def test_all_kinds_of_drift_come_in_report_order(spark):

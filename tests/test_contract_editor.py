@@ -50,7 +50,9 @@ def test_dropping_a_field(version, fields, outcome):
 
 NAMES = st.sampled_from(["a", "b", "c", "Bad"])
 NEW_TYPES = st.sampled_from(["STRING", "DATE", None])
-EDITS = st.tuples(st.sampled_from(["type_change", "new_column", "dropped_column"]), NAMES, NEW_TYPES)
+EDITS = st.tuples(
+    st.sampled_from(["type_change", "new_column", "dropped_column"]), NAMES, NEW_TYPES
+)
 RENAMES = st.tuples(st.just("column_rename"), st.tuples(NAMES, NAMES).map(" → ".join), NEW_TYPES)
 
 
@@ -62,7 +64,11 @@ def test_editor_agrees_with_rebuilding_the_list_each_time(names, requests):
     healer = Healer(SimpleNamespace(active_rows={}))
     slow = healer.contracts["v"] = SimpleNamespace(version="1.0.0", entries=fields)
     for kind, name, new_type in requests:
-        request = SimpleNamespace(drift_type=kind, field_name=name, old_type=None, new_type=new_type)
-        assert STATUS_BY_OUTCOME[editor.apply(kind, name, new_type)] == healer.apply("v", request)[0]
+        request = SimpleNamespace(
+            drift_type=kind, field_name=name, old_type=None, new_type=new_type
+        )
+        assert STATUS_BY_OUTCOME[
+            editor.apply(kind, name, new_type)
+        ] == healer.apply("v", request)[0]
     assert editor.version == slow.version
     assert list(map(with_defaults, editor.fields)) == list(map(with_defaults, slow.entries))

@@ -22,7 +22,9 @@ def output(tmp_path):
 
 @pytest.fixture
 def stored(spark, output):
-    return lambda table, *columns: spark.read.parquet(f"{output}/{table}").selectExpr(*columns or "*")
+    return lambda table, *columns: spark.read.parquet(
+        f"{output}/{table}"
+    ).selectExpr(*columns or "*")
 
 
 @pytest.fixture
@@ -47,7 +49,9 @@ def test_detector_writes_all_its_tables(spark, shop, output, stored):
     assert_same_rows(stored("events", "day(batch_date)", "field_name"), [(3, "tag"), (4, "tag")])
     assert_same_rows(stored("drift_topic", "attributes.severity"), [("LOW",)] * 2)
     assert_same_rows(stored("dead_letters", "reason", "data"), [("not_utf8", b"\xff{")])
-    assert_same_rows(stored("skipped_vendors", "vendor_id", "reason"), [("stranger", "unregistered")])
+    assert_same_rows(
+        stored("skipped_vendors", "vendor_id", "reason"), [("stranger", "unregistered")]
+    )
 
 
 def test_rerunning_a_day_replaces_it_even_with_nothing(spark, shop, output, stored, tmp_path):
@@ -67,12 +71,16 @@ def test_jobs_refuse_to_write_over_their_input(spark, shop, tmp_path):
 
 def test_published_messages_parse_back_to_their_events(spark, awkward_folder):
     events = []
-    for day, vendor, seq, *attributes, detected_at, text in tuples(publish_drift_events(spark, awkward_folder)):
+    for day, vendor, seq, *attributes, detected_at, text in tuples(
+        publish_drift_events(spark, awkward_folder)
+    ):
         data = json.loads(text)
         flag = json.dumps(data["is_safe_to_auto_heal"])
         assert attributes == [data["drift_type"], data["severity"], flag]
         assert data.pop("vendor_id") == vendor
-        assert datetime.fromisoformat(data.pop("detected_at")).isoformat() == detected_at.isoformat()
+        assert datetime.fromisoformat(
+            data.pop("detected_at")
+        ).isoformat() == detected_at.isoformat()
         events.append((day, vendor, seq, *data.values(), detected_at))
     assert_same_rows(events, expected_rows("stream_detect_drift", awkward_folder))
 
@@ -82,7 +90,11 @@ def test_healed_registry_keeps_history_and_other_vendors(spark, awkward_folder,
     given = load_tables(awkward_folder)
     outcomes, contracts = slow.healed(given)
     superseded = [
-        (vars(row) | {"status": "DEPRECATED"} if row.vendor_id in contracts and row.status == "ACTIVE" else vars(row))
+        (
+            vars(row) | {"status": "DEPRECATED"}
+            if row.vendor_id in contracts and row.status == "ACTIVE"
+            else vars(row)
+        )
         for row in given.rows("vendor_contracts")
     ]
     rows = tuples(REGISTRY.read(spark, f"{output}/registry"))
@@ -90,7 +102,10 @@ def test_healed_registry_keeps_history_and_other_vendors(spark, awkward_folder,
     assert_same_rows([row for row in rows if row not in added], superseded)
     assert_same_rows(
         [(row[0], row[2], json.loads(row[4]), row[9]) for row in added],
-        [(v, c.version, [*map(slow.with_defaults, c.entries)], c.updated_at) for v, c in contracts.items()],
+        [
+            (v, c.version, [*map(slow.with_defaults, c.entries)], c.updated_at)
+            for v, c in contracts.items()
+        ],
     )
     refused = spark.read.parquet(f"{output}/refused_changes").where("outcome IS NOT NULL")
     assert refused.count() == sum(status != 200 for _, _, status, _ in outcomes)
@@ -108,7 +123,9 @@ def test_later_runs_apply_only_new_heal_requests(spark, shop, output, stored, tm
     assert run_with(6) == [("1.0.0", "DEPRECATED"), ("1.1.0", "DEPRECATED"), ("1.2.0", "ACTIVE")]
 
 
-def test_healing_goes_on_from_a_registry_that_has_moved_ahead(spark, shop, output, stored, tmp_path):
+def test_healing_goes_on_from_a_registry_that_has_moved_ahead(
+    spark, shop, output, stored, tmp_path
+):
     requests = [(n, at(n), "shop", "type_change", "id", "INT", "BIGINT", None) for n in (5, 6)]
     first = write_rows(HEAL_REQUESTS, requests[:1], tmp_path / "first")
     heal.heal_contracts(spark, first, shop[1], output)
@@ -126,7 +143,9 @@ def test_resolver_rerun_adds_no_row_and_no_version(spark, awkward_folder, output
     assert_same_rows(DRIFT_LOG.read(spark, f"{output}/drift_log"), first)
     assert_same_rows(stored("registry"), registry)
     messages = {row.message_id for row in load_tables(awkward_folder).rows("drift_messages")}
-    assert first.select("event_id").distinct().count() + stored("unreadable_messages").count() == len(messages)
+    assert first.select("event_id").distinct().count() + stored(
+        "unreadable_messages"
+    ).count() == len(messages)
 
 
 @pytest.mark.parametrize(
@@ -143,7 +162,9 @@ def test_loop_restarts_after_any_stage(spark, shop, output, stored, tmp_path, mo
     assert not (tmp_path / "output/registry").exists()
 
     loop.detect_resolve_heal(spark, *shop, log, output)
-    assert_same_rows(stored("drift_log", "resolution_status"), [("AUTO_HEALED",), ("PENDING_APPROVAL",)])
+    assert_same_rows(
+        stored("drift_log", "resolution_status"), [("AUTO_HEALED",), ("PENDING_APPROVAL",)]
+    )
     assert_same_rows(stored("registry", "version"), [("1.0.0",), ("1.1.0",)])
     assert tuples(stored("pending_approvals", "field_name", "queue_position")) == [("tag", 1)]
     assert stored("dead_letters").count() == 1
@@ -151,7 +172,9 @@ def test_loop_restarts_after_any_stage(spark, shop, output, stored, tmp_path, mo
 
 def test_replay_stops_reporting_what_it_healed(spark, shop, output, stored, tmp_path):
     loop.replay_self_healing(spark, *shop, write_rows(DRIFT_LOG, [], tmp_path / "log"), output)
-    assert tuples(stored("drift_log", "detected_at", "resolution_status")) == [(at(3), "AUTO_HEALED")]
+    assert tuples(
+        stored("drift_log", "detected_at", "resolution_status")
+    ) == [(at(3), "AUTO_HEALED")]
     [(fields,)] = tuples(stored("registry").where("status = 'ACTIVE'").select("contract_json"))
     assert [field["name"] for field in json.loads(fields)] == ["id", "tag"]
 
@@ -164,13 +187,17 @@ def test_run_audit_of_one_day_equals_that_day_of_a_full_run(spark, shop, output,
     assert len({row[0] for row in full}) == 2
 
 
-def test_approvals_give_the_same_log_again_and_when_applied_twice(spark, awkward_folder, output, stored):
+def test_approvals_give_the_same_log_again_and_when_applied_twice(
+    spark, awkward_folder, output, stored
+):
     requests, log = locations(awkward_folder, tables.APPROVAL_REQUESTS, DRIFT_LOG)
     expected = expected_rows("apply_approvals", awkward_folder)
     for _ in range(2):
         approve.apply_approvals(spark, requests, log, output)
     assert_same_rows(DRIFT_LOG.read(spark, f"{output}/drift_log"), expected)
-    assert_same_rows(approve.apply_approvals(spark, requests, f"{output}/drift_log", f"{output}2"), expected)
+    assert_same_rows(
+        approve.apply_approvals(spark, requests, f"{output}/drift_log", f"{output}2"), expected
+    )
     answers = tuples(expected_rows("approval_request_outcomes", awkward_folder))
     refused = [(request_id, status) for request_id, _, status, _ in answers if status != 200]
     assert_same_rows(stored("refused_requests", "request_id", "status_code"), refused)
@@ -202,7 +229,9 @@ def test_nobody_is_registered_twice(spark, shop, output, stored, tmp_path):
     [(fields, *times)] = tuples(fresh.select("contract_json", "created_at", "updated_at"))
     assert json.loads(fields) == [body["fields"][0] | {"nullable": True, "description": ""}]
     assert times == [at(5), at(5)]
-    assert_same_rows(stored("refused_requests", "reason"), [("already_registered",), ("unparseable",)])
+    assert_same_rows(
+        stored("refused_requests", "reason"), [("already_registered",), ("unparseable",)]
+    )
 
     onboard.register_vendors(spark, requests, f"{output}/registry", f"{output}2")
     assert_same_rows(REGISTRY.read(spark, f"{output}2/registry"), stored("registry"))
@@ -217,7 +246,9 @@ def test_second_sync_leaves_the_registry_unchanged(spark, awkward_folder, output
     assert_same_rows(broken, expected_rows("validate_contract_files", awkward_folder))
 
 
-def test_contract_files_load_from_a_folder_as_from_the_table(spark, awkward_folder, output, tmp_path):
+def test_contract_files_load_from_a_folder_as_from_the_table(
+    spark, awkward_folder, output, tmp_path
+):
     for file in load_tables(awkward_folder).rows("contract_files"):
         path = tmp_path / "files" / file.path
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -229,9 +260,13 @@ def test_contract_files_load_from_a_folder_as_from_the_table(spark, awkward_fold
 
 def test_drafts_are_registry_rows(spark, shop, output):
     onboard.draft_contracts(spark, *shop, output)
-    [(vendor, _, version, status, fields, *_)] = tuples(REGISTRY.read(spark, f"{output}/draft_contracts"))
+    [(vendor, _, version, status, fields, *_)] = tuples(
+        REGISTRY.read(spark, f"{output}/draft_contracts")
+    )
     assert (vendor, version, status) == ("stranger", "1.0.0", "DRAFT")
-    assert json.loads(fields) == [{"name": "id", "field_type": "INT", "nullable": False, "description": ""}]
+    assert json.loads(fields) == [
+        {"name": "id", "field_type": "INT", "nullable": False, "description": ""}
+    ]
 
 
 def test_each_record_lands_once_even_if_a_rerun_moves_it(spark, shop, output, stored, tmp_path):
@@ -239,7 +274,9 @@ def test_each_record_lands_once_even_if_a_rerun_moves_it(spark, shop, output, st
     accepted = stored("records/zone=accepted", "to_json(declared) AS a", "to_json(undeclared) AS b")
     assert_same_rows(accepted, [('{"id":1}', '{"tag":"a"}'), ('{"id":2}', '{"tag":"b"}')])
 
-    stricter = write_rows(REGISTRY, [contract("shop", id="INT", city="STRING!")], tmp_path / "strict")
+    stricter = write_rows(
+        REGISTRY, [contract("shop", id="INT", city="STRING!")], tmp_path / "strict"
+    )
     ingest.ingest_records(spark, shop[0], stricter, output)
     reasons = ["breaks_contract", "breaks_contract", "no_contract", "not_utf8"]
     assert_same_rows(
@@ -258,8 +295,12 @@ def test_accepted_record_keeps_its_bytes_if_a_number_is_too_long(spark, shop, ou
 def test_recovered_records_are_written_for_release(spark, shop, output, stored, tmp_path):
     strict = write_rows(REGISTRY, [contract("shop", id="INT", city="STRING!")], tmp_path / "strict")
     request = (1, at(5), "shop", "dropped_column", "city", None, None, None)
-    ingest.replay_after_heal(spark, shop[0], strict, write_rows(HEAL_REQUESTS, [request], tmp_path / "asked"), output)
-    sent = FEED.read(spark, shop[0]).where("message_id <= 2").select("message_id", "data").distinct()
+    ingest.replay_after_heal(
+        spark, shop[0], strict, write_rows(HEAL_REQUESTS, [request], tmp_path / "asked"), output
+    )
+    sent = FEED.read(spark, shop[0]).where("message_id <= 2").select(
+        "message_id", "data"
+    ).distinct()
     assert_same_rows(stored("recovered_records", "message_id", "data"), sent)
 
 
@@ -275,13 +316,16 @@ def test_mart_replaces_the_previous_one(spark, sample_folder, awkward_folder, ou
     assert_same_rows(stored("vendor_health"), expected_rows("vendor_health", awkward_folder))
 
 
-def test_command_line_runs_jobs_subscribers_and_queries(spark, shop, awkward_folder, output, stored):
+def test_command_line_runs_jobs_subscribers_and_queries(
+    spark, shop, awkward_folder, output, stored
+):
     def run(line):
         cli.run(spark, cli.build_parser().parse_args(line.split()))
 
-    run(f"detect-drift --feed {shop[0]} --registry {shop[1]} --output {output} --first-day 2025-03-04")
-    assert tuples(stored("events", "day(batch_date)")) == [(4,)]
-    run(f"stream-dead-letter-rates --feed {shop[0]} --output {output} --until-caught-up")
+    feed, registry = shop
+    run(f"detect-drift --feed={feed} --registry={registry} --output={output} --last-day=2025-03-03")
+    assert tuples(stored("events", "day(batch_date)")) == [(3,)]
+    run(f"stream-dead-letter-rates --feed {feed} --output {output} --until-caught-up")
     assert tuples(stored("rates", "deliveries", "dead_count")) == [(3, 1)]
     run(f"query drift_log_latest --folder {awkward_folder} --limit 7 --save-to {output}/latest")
     assert stored("latest").count() == 7

@@ -55,10 +55,16 @@ def test_value_types(spark):
 def test_every_mix_of_three_values_merges_to_its_type(spark):
     samples = ["null", "true", "1", "2147483648", "2.0", '"2024-01-15"', '"x"']
     mixes = list(product(samples, repeat=3))
-    payloads = [", ".join(f'"f{n}": {mix[turn]}' for n, mix in enumerate(mixes)) for turn in range(3)]
+    payloads = [
+        ", ".join(f'"f{n}": {mix[turn]}' for n, mix in enumerate(mixes)) for turn in range(3)
+    ]
     feed = feed_of(spark, [envelope(f"{{{payload}}}") for payload in payloads])
-    found = dict(tuples(Census.take(valid_messages(feed)).fields.select("field_name", "field_type")))
-    assert found == {f"f{n}": terms.merged_type(map(terms.parse, mix)) for n, mix in enumerate(mixes)}
+    found = dict(
+        tuples(Census.take(valid_messages(feed)).fields.select("field_name", "field_type"))
+    )
+    assert found == {
+        f"f{n}": terms.merged_type(map(terms.parse, mix)) for n, mix in enumerate(mixes)
+    }
     assert found["f0"] == "STRING"
     assert found[f"f{mixes.index(('1', '2.0', 'null'))}"] == "DOUBLE"
 
@@ -113,13 +119,23 @@ def test_instants(spark, text, expected):
     assert tuples(parsed) == [(expected,)]
 
 
-NUMBERS = st.from_regex(r"-?(0|[1-9][0-9]{0,44})(\.[0-9]{1,44})?([eE][+-]?[0-9]{1,2})?", fullmatch=True)
+NUMBERS = st.from_regex(
+    r"-?(0|[1-9][0-9]{0,44})(\.[0-9]{1,44})?([eE][+-]?[0-9]{1,2})?", fullmatch=True
+)
 STRINGS = (st.text('0123456789.e-"\\é😀', max_size=60) | st.just("1" * 40)).map(json.dumps)
-MEMBERS = st.lists(st.tuples(STRINGS, NUMBERS | STRINGS | st.just("[null]")).map(":".join), max_size=40)
+MEMBERS = st.lists(
+    st.tuples(STRINGS, NUMBERS | STRINGS | st.just("[null]")).map(":".join), max_size=40
+)
 PAYLOADS = MEMBERS.map(lambda members: "{" + ",".join(members + members[:2]) + "}")
 
 
-@settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=6,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
 @given(st.lists(PAYLOADS, min_size=12, max_size=12))
 def test_types_agree_with_a_literal_reading_of_any_payload(spark, payloads):
     expected = [

@@ -25,7 +25,9 @@ def folder(test_data):
 def area_under_curve(scored):
     negatives = sorted(score for label, score in scored if not label)
     positives = [score for label, score in scored if label]
-    below = sum(bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives)
+    below = sum(
+        bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives
+    )
     return below / 2 / len(positives) / len(negatives)
 
 
@@ -45,11 +47,21 @@ def log_with(folder, tmp_path, statuses):
 
 
 def test_approval_model_predicts_outcomes_it_cannot_see(spark, folder, tmp_path):
-    tested = {k: e.resolution_status for k, e in held_out(folder).items() if e.resolution_status in OPPOSITE}
-    pending = {e.event_id for e in load_tables(folder).log if e.resolution_status == "PENDING_APPROVAL"}
+    tested = {
+        k: e.resolution_status
+        for k, e in held_out(folder).items()
+        if e.resolution_status in OPPOSITE
+    }
+    pending = {
+        e.event_id for e in load_tables(folder).log if e.resolution_status == "PENDING_APPROVAL"
+    }
     rows = sorted(tuples(history.approval_likelihood(spark, folder)))
-    assert {row[:2] for row in rows} == {(k, "test") for k in tested} | {(k, "pending") for k in pending}
-    assert area_under_curve([(tested[k] == "APPROVED", p) for k, _, p in rows if k in tested]) > 0.75
+    assert {row[:2] for row in rows} == {(k, "test") for k in tested} | {
+        (k, "pending") for k in pending
+    }
+    assert area_under_curve(
+        [(tested[k] == "APPROVED", p) for k, _, p in rows if k in tested]
+    ) > 0.75
 
     swapped = log_with(folder, tmp_path, {key: OPPOSITE[status] for key, status in tested.items()})
     assert sorted(tuples(history.approval_likelihood(spark, swapped))) == rows

@@ -90,7 +90,9 @@ def test_frequent_values(spark, folder):
     counts = {key: Counter(texts) for key, texts in values_per_field(folder, terms.string).items()}
     found = {row[:3]: row[3:] for row in tuples(feed.frequent_field_values(spark, folder))}
     for key, counter in counts.items():
-        leaders = {(*key, text) for text, count in counter.most_common(5) if 5 * count >= counter.total()}
+        leaders = {
+            (*key, text) for text, count in counter.most_common(5) if 5 * count >= counter.total()
+        }
         assert leaders <= found.keys()
     for (vendor, name, text), (total, estimate) in found.items():
         counter = counts[vendor, name]
@@ -99,7 +101,9 @@ def test_frequent_values(spark, folder):
 
 
 def test_delivery_lags(spark, folder):
-    timed = terms.grouped([m for m in load_tables(folder).valid if m.emitted_at], lambda m: m.vendor)
+    timed = terms.grouped(
+        [m for m in load_tables(folder).valid if m.emitted_at], lambda m: m.vendor
+    )
     found = tuples(feed.delivery_lag_quantiles(spark, folder))
     assert sorted(row[0] for row in found) == sorted(timed)
     for vendor, count, late, *quantiles in found:

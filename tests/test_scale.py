@@ -28,7 +28,10 @@ def plan_of(rows):
 
 
 def largest_share(rows):
-    sizes = [size for _, size in tuples(rows.selectExpr("spark_partition_id() AS p").groupBy("p").count())]
+    sizes = [
+        size
+        for _, size in tuples(rows.selectExpr("spark_partition_id() AS p").groupBy("p").count())
+    ]
     return max(sizes) / sum(sizes)
 
 
@@ -36,13 +39,17 @@ def largest_share(rows):
 def skewed(spark):
     """Two thirds of the rows have the null group, and values are rare in it."""
     return spark.range(3000).selectExpr(
-        "id", "IF(id % 3 = 0, id % 7, NULL) AS grp", "IF(id % 3 = 0 OR id % 701 = 1, id, NULL) AS value"
+        "id",
+        "IF(id % 3 = 0, id % 7, NULL) AS grp",
+        "IF(id % 3 = 0 OR id % 701 = 1, id, NULL) AS value",
     )
 
 
 def test_ranking_equals_a_window_but_spreads_the_hot_group(skewed, as_if_large):
     ranked = with_rank(skewed, ["grp"], ["-id"], "place")
-    assert_same_rows(ranked, skewed.selectExpr("*", "rank() OVER (PARTITION BY grp ORDER BY -id) AS r"))
+    assert_same_rows(
+        ranked, skewed.selectExpr("*", "rank() OVER (PARTITION BY grp ORDER BY -id) AS r")
+    )
     assert largest_share(ranked.where("grp IS NULL")) < 0.6
 
 
@@ -58,7 +65,9 @@ def test_looking_back_reaches_across_slices_without_values(skewed, as_if_large):
 def test_salted_lookup_equals_a_join(spark, as_if_large, how):
     rows = spark.range(3000).selectExpr("nullif(IF(id % 2 = 0, 0, id % 50), 3) AS key", "id")
     table = spark.range(60).selectExpr("id % 30 AS key", "id AS value")
-    assert_same_rows(lookup(rows, table, ["key"], how, spread_by="id"), rows.join(table, "key", how))
+    assert_same_rows(
+        lookup(rows, table, ["key"], how, spread_by="id"), rows.join(table, "key", how)
+    )
 
 
 def test_salted_lookup_spreads_a_hot_key(spark, as_if_large):
@@ -112,11 +121,17 @@ def crowded_name_sets():
 def test_similarity_misses_nothing_in_wide_or_crowded_contracts(spark, monkeypatch, tenths):
     monkeypatch.setattr(similarity, "CROWD", 1)
     tables = SimpleNamespace(contracts=crowded_name_sets())
-    rows = [(vendor, [{"name": name} for name in names]) for vendor, names in tables.contracts.items()]
+    rows = [
+        (vendor, [{"name": name} for name in names]) for vendor, names in tables.contracts.items()
+    ]
     contracts = frame(spark, "vendor_id STRING, fields ARRAY<STRUCT<name: STRING>>", rows)
     threshold = Fraction(tenths, 10)
-    assert_same_rows(similarity.similar_pairs(contracts, threshold), slow.similar_contracts(tables, tenths))
-    assert_same_rows(similarity.families(contracts, threshold), slow.contract_families(tables, tenths))
+    assert_same_rows(
+        similarity.similar_pairs(contracts, threshold), slow.similar_contracts(tables, tenths)
+    )
+    assert_same_rows(
+        similarity.families(contracts, threshold), slow.contract_families(tables, tenths)
+    )
 
 
 @pytest.mark.parametrize(

@@ -96,7 +96,9 @@ def test_detector(spark, survive, messages):
 
 
 def test_running_detector_publishes_closed_days_and_retracts_disproved_events(spark, tmp_path):
-    registry = write_rows(REGISTRY, [contract("shop", id="INT", city="STRING")], tmp_path / "registry")
+    registry = write_rows(
+        REGISTRY, [contract("shop", id="INT", city="STRING")], tmp_path / "registry"
+    )
     (tmp_path / "feed").mkdir()
     detector = DriftDetector(spark, f"{tmp_path}/feed", registry, f"{tmp_path}/output")
 
@@ -144,10 +146,14 @@ def test_archiver(survive, messages):
     assert set(archived) <= {(m.message_id, m.day, m.data) for m in messages}
 
 
-def test_resolver_heals_like_the_batch_job_if_messages_come_in_order(spark, survive, awkward_folder):
+def test_resolver_heals_like_the_batch_job_if_messages_come_in_order(
+    spark, survive, awkward_folder
+):
     in_order = [("published_at", "ascending"), ("message_id", "ascending")]
     static = [AGENT_REPLIES, REGISTRY]
-    output = survive("stream_resolve_drift", DriftResolver, [DRIFT_MESSAGES], static, in_order).output
+    output = survive(
+        "stream_resolve_drift", DriftResolver, [DRIFT_MESSAGES], static, in_order
+    ).output
     resolve_drift(spark, *locations(awkward_folder, DRIFT_MESSAGES, *static), f"{output}-batch")
     streamed, batch = (
         (DRIFT_LOG.read(spark, f"{folder}/drift_log"), REGISTRY.read(spark, f"{folder}/registry"))
@@ -158,7 +164,9 @@ def test_resolver_heals_like_the_batch_job_if_messages_come_in_order(spark, surv
 
 
 def test_resolver_logs_and_heals_late_redeliveries_once(spark, survive):
-    resolver = survive("stream_resolve_drift", DriftResolver, [DRIFT_MESSAGES], [AGENT_REPLIES, REGISTRY])
+    resolver = survive(
+        "stream_resolve_drift", DriftResolver, [DRIFT_MESSAGES], [AGENT_REPLIES, REGISTRY]
+    )
     log = DRIFT_LOG.read(spark, f"{resolver.output}/drift_log")
     assert_same_rows(log, resolver.result().drop("message_id"))
     ledger = spark.read.parquet(f"{resolver.output}/heal_ledger").where("request_key IS NOT NULL")
