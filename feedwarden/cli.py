@@ -32,6 +32,7 @@ JOBS = {
     "apply-approvals": approve.apply_approvals,
     "apply-approved-drift": approve.apply_approved_drift,
     "register-vendors": onboard.register_vendors,
+    "load-contract-files": onboard.load_contract_files,
     "sync-contract-files": onboard.sync_contract_files,
     "draft-contracts": onboard.draft_contracts,
     "detect-resolve-heal": loop.detect_resolve_heal,

@@ -34,9 +34,13 @@ def register_vendors(spark: SparkSession, requests: str, registry: str, output:
 
 
 def load_contract_files(spark: SparkSession, files: str, output: str) -> DataFrame:
-    """Return the fields of the valid contract files; the others go to ``invalid_files``."""
+    """Load a folder or table of contract files into typed field rows, and return these.
+
+    Writes ``contract_fields``, and ``invalid_files`` with the rules they break.
+    """
     require_separate(spark, output, files)
-    return contract_files.loaded_fields(_checked_files(spark, files, output))
+    fields = contract_files.loaded_fields(_checked_files(spark, files, output))
+    return replace_table(fields, f"{output}/contract_fields")
 
 
 def sync_contract_files(spark: SparkSession, files: str, registry: str, output: str) -> DataFrame:

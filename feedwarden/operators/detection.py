@@ -5,19 +5,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from feedwarden.functions.drift import severity_rank
+from feedwarden.functions.drift import report_order, severity_rank
 from feedwarden.functions.field_lists import types_by_name
 from feedwarden.functions.text import first_label, quoted
 from feedwarden.functions.value_types import merged_type
 from feedwarden.operators.comparison import EVENT_COLUMNS, classify
-from feedwarden.operators.envelopes import (
-    DEAD_LETTER_COLUMNS,
-    decode,
-    messages_by_pull,
-    valid_messages,
+from feedwarden.operators.envelopes import DEAD_LETTER_COLUMNS, decode, pull_numbers, valid_messages
+from feedwarden.operators.frames import project, stack, summarize, with_columns
+from feedwarden.operators.inference import (
+    BATCH,
+    Census,
+    message_shapes,
+    observe,
+    observe_values,
+    shape_values,
 )
-from feedwarden.operators.frames import project, summarize, with_columns
-from feedwarden.operators.inference import BATCH, Census, observe
 from feedwarden.operators.registry import active_contracts, contract_fields
 from feedwarden.operators.skew import fits_broadcast, lookup
 from feedwarden.scratch import materialize
@@ -40,7 +42,11 @@ class Detection:
     def per_pull(cls, feed: DataFrame, registry: DataFrame, pull_size: int = 1000) -> "Detection":
         """Compare what each vendor has in each pull of ``pull_size`` deliveries."""
         keys = ("pull_number", "vendor_id")
-        return cls.of(observe(messages_by_pull(feed, pull_size), keys), registry, keys)
+        shapes = message_shapes(valid_messages(feed))
+        placed = shapes.join(pull_numbers(feed, pull_size), "message_id")
+        pulled = with_columns(placed, pull_number="explode(pull_numbers)")
+        values = shape_values(pulled, *keys, "published_at")
+        return cls.of(observe_values(values, keys), registry, keys)
 
     @classmethod
     def of(
@@ -183,6 +189,18 @@ def tightened_nullability(census: Census, contracts: DataFrame) -> DataFrame:
     )
 
 
+def events_with_nullability(census: Census, registry: DataFrame) -> DataFrame:
+    """All drift events, with each field that became required right after its own type change."""
+    events = Detection.of(census.observations, registry, census.keys).events("subject")
+    tightened = tightened_nullability(census, active_contracts(registry))
+    number = (
+        f"row_number() OVER (PARTITION BY {', '.join(census.keys)}"
+        f" ORDER BY {report_order('drift_type')}, subject, event_seq NULLS LAST)"
+    )
+    both = stack([events, with_columns(tightened, subject="field_name")])
+    return with_columns(both, event_seq=number).select(*census.keys, *EVENT_COLUMNS)
+
+
 def unchecked_vendors(activity: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the ``reason`` to rows, one per vendor or batch, that have no active contract."""
     registered = summarize(registry, ["vendor_id"], is_active="bool_or(status <=> 'ACTIVE')")

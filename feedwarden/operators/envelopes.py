@@ -86,24 +86,23 @@ def without_redeliveries(feed: DataFrame) -> DataFrame:
     return feed.selectExpr("message_id", "published_at", "data").distinct()
 
 
-def messages_by_pull(feed: DataFrame, pull_size: int) -> DataFrame:
-    """The valid messages with the ``pull_number`` in which a subscriber would receive them.
+def pull_numbers(feed: DataFrame, pull_size: int) -> DataFrame:
+    """Each ``message_id`` with the ``pull_numbers`` in which a subscriber would receive it.
 
     All deliveries take up a place, in the order of publication. Only their ids are ranked. Copies
-    are adjacent in that order, so a message appears once for each pull that its copies touch.
+    are adjacent in that order, so they span a range of pulls.
     """
     if pull_size < 1:
         raise ValueError(f"pull_size must be at least 1, not {pull_size}")
     order = ["published_at", "message_id"]
     deliveries = summarize(feed, order, copies="count(*)")
-    spans = project(
+    first_pull = f"(last_place - copies) DIV {pull_size} + 1"
+    last_pull = f"(last_place - 1) DIV {pull_size} + 1"
+    return project(
         with_running_total(deliveries, [], order, "copies", "last_place"),
         "message_id",
-        first_pull=f"(last_place - copies) DIV {pull_size} + 1",
-        last_pull=f"(last_place - 1) DIV {pull_size} + 1",
+        pull_numbers=f"sequence({first_pull}, {last_pull})",
     )
-    messages = valid_messages(feed.dropDuplicates(["message_id"]).join(spans, "message_id"))
-    return with_columns(messages, pull_number="explode(sequence(first_pull, last_pull))")
 
 
 def within_days(feed: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:

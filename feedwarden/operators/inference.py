@@ -17,6 +17,8 @@ from feedwarden.scratch import materialize
 # A batch is what one vendor sent on one UTC day.
 BATCH = ("batch_date", "vendor_id")
 
+_IS_LEADING = "coalesce(place, 0) = 0"
+
 
 def field_values(messages: DataFrame, *kept: str) -> DataFrame:
     """One row per message and payload key, with ``field_name``, ``value``, ``kind``, ``type_bit``.
@@ -26,9 +28,7 @@ def field_values(messages: DataFrame, *kept: str) -> DataFrame:
     """
     values = messages.selectExpr(*kept, "posexplode_outer(payload) AS (place, field_name, value)")
     values = with_columns(values, kind="schema_of_variant(value)")
-    return with_columns(
-        values, type_bit=type_bit("value", "kind"), is_leading="coalesce(place, 0) = 0"
-    )
+    return with_columns(values, type_bit=type_bit("value", "kind"), is_leading=_IS_LEADING)
 
 
 def with_field_types(messages: DataFrame) -> DataFrame:
@@ -39,14 +39,30 @@ def with_field_types(messages: DataFrame) -> DataFrame:
     return evaluate_once(opened, field_names="map_keys(members)", type_bits=bits)
 
 
+def message_shapes(messages: DataFrame) -> DataFrame:
+    """Each distinct message reduced to its field names and value types, before it is shuffled."""
+    columns = [*BATCH, "message_id", "published_at", "field_names", "type_bits"]
+    return with_field_types(messages).selectExpr(*columns).distinct()
+
+
+def shape_values(shapes: DataFrame, *kept: str) -> DataFrame:
+    """Like :func:`field_values`, but from shapes and therefore without the values themselves."""
+    fields = "posexplode_outer(arrays_zip(field_names, type_bits)) AS (place, field)"
+    return project(
+        shapes.selectExpr(*kept, fields),
+        *kept,
+        field_name="field.field_names",
+        type_bit="field.type_bits",
+        is_leading=_IS_LEADING,
+    )
+
+
 def value_types(messages: DataFrame) -> DataFrame:
     """One row per distinct message and field, naming the value's type."""
-    columns = ["message_id", "vendor_id", "field_names", "type_bits"]
-    distinct = with_field_types(messages).selectExpr(*columns).distinct()
-    values = distinct.selectExpr(
-        "message_id", "vendor_id", "inline(arrays_zip(field_names, type_bits)) AS (field_name, bit)"
+    values = shape_values(message_shapes(messages), "message_id", "vendor_id")
+    return values.where("field_name IS NOT NULL").selectExpr(
+        "message_id", "field_name", "vendor_id", f"{type_name('type_bit')} AS value_type"
     )
-    return project(values, "message_id", "field_name", "vendor_id", value_type=type_name("bit"))
 
 
 def observe(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,8 +70,13 @@ def observe(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Each message adds to the ``leading_count`` of one row, so these sum to the key's messages.
     """
+    return observe_values(field_values(messages, *keys, "published_at"), keys)
+
+
+def observe_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same as :func:`observe`, for messages that are already taken apart."""
     return summarize(
-        field_values(messages, *keys, "published_at"),
+        values,
         [*keys, "field_name"],
         type_mask="bit_or(type_bit)",
         present_count="count(*)",
@@ -130,7 +151,7 @@ def batch_statistics(decoded: DataFrame, contracts: DataFrame) -> DataFrame:
     )
     names = messages.selectExpr("*", "posexplode_outer(field_names) AS (place, field_name)")
     per_field = summarize(
-        with_columns(names, deliveries="IF(coalesce(place, 0) = 0, deliveries, 0)"),
+        with_columns(names, deliveries=f"IF({_IS_LEADING}, deliveries, 0)"),
         [*BATCH, "field_name"],
         parsed="sum(IF(is_valid, deliveries, 0))",
         skipped="sum(IF(is_valid, 0, deliveries))",

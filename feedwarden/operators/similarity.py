@@ -28,7 +28,7 @@ CROWD = 16
 def similar_pairs(contracts: DataFrame, threshold: Fraction = DEFAULT_THRESHOLD) -> DataFrame:
     """All pairs of vendors whose field names overlap by at least ``threshold`` of their union."""
     members, sets = _distinct_sets(contracts)
-    matches = _matches(_probes(sets, threshold), _index(sets, threshold), threshold)
+    matches = _matches(_probes(sets, threshold), materialize(_index(sets, threshold)), threshold)
     twins = project(
         sets.where("vendors > 1"), a="set_id", b="set_id", shared_fields="size", similarity="1D"
     )

@@ -14,6 +14,9 @@ _PIECES_PER_PARTITION = 4
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+# Parsing this much compressed JSON takes about as long as starting a task.
+_WORTH_A_TASK_BYTES = 16 * 2**10
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions a shuffle starts with in the session of ``rows``."""
@@ -75,17 +78,20 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     return project(shares, *keys, _salts=f"ceil(weight / total * {pieces})").where("_salts > 1")
 
 
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether the input is so small that its scan has fewer splits than the cluster has cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return scanned_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
-
-
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """The rows dealt evenly over one partition per core."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small input over all cores ahead of costly work; a large one is not shuffled."""
-    return over_all_cores(rows) if not rows.isStreaming and leaves_cores_idle(rows) else rows
+def spread_if_small(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal an input whose scan would leave cores idle over more tasks, ahead of costly work.
+
+    Neither a large input nor a tiny one is shuffled. A stream has no size; it is spread only if it
+    is ``sized_like`` a table.
+    """
+    source = rows if sized_like is None else sized_like
+    if source.isStreaming:
+        return rows
+    size, cores = scanned_bytes(source), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows

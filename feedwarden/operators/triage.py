@@ -7,7 +7,7 @@ from feedwarden.functions.times import utc_day
 from feedwarden.functions.value_types import misfit_bits
 from feedwarden.operators.detection import Detection
 from feedwarden.operators.frames import last_per, project, summarize, with_columns
-from feedwarden.operators.inference import BATCH, with_field_types
+from feedwarden.operators.inference import BATCH, message_shapes, shape_values
 from feedwarden.operators.monitoring import consecutive_runs
 from feedwarden.operators.profiles import comparable_values
 from feedwarden.operators.skew import lookup
@@ -114,19 +114,17 @@ def evidence(messages: DataFrame, registry: DataFrame) -> DataFrame:
 
 def _counts_by_value_type(messages: DataFrame) -> DataFrame:
     """Messages of the same shape are counted together before their fields are taken apart."""
-    shape = [*BATCH, "field_names", "type_bits"]
     shapes = summarize(
-        with_field_types(messages).select(*shape, "message_id", "published_at").distinct(),
-        shape,
+        message_shapes(messages),
+        [*BATCH, "field_names", "type_bits"],
         messages="count(*)",
         first="min(struct(published_at, message_id))",
     )
-    fields = "posexplode_outer(arrays_zip(field_names, type_bits)) AS (place, field)"
     return summarize(
-        shapes.selectExpr("*", fields),
-        [*BATCH, "field.field_names AS field_name", "field.type_bits AS type_bit"],
+        shape_values(shapes, *BATCH, "messages", "first"),
+        [*BATCH, "field_name", "type_bit"],
         messages="sum(messages)",
-        leading_count="sum(IF(coalesce(place, 0) = 0, messages, 0))",
+        leading_count="sum(IF(is_leading, messages, 0))",
         first="min(first)",
     )
 

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.jobs import detect, ingest, loop
 from feedwarden.operators import conformance, triage
-from feedwarden.operators.detection import Detection, tightened_nullability, unchecked_vendors
+from feedwarden.operators.detection import (
+    Detection,
+    events_with_nullability,
+    tightened_nullability,
+    unchecked_vendors,
+)
 from feedwarden.operators.envelopes import valid_messages
 from feedwarden.operators.inference import Census
 from feedwarden.operators.monitoring import sender_activity
@@ -44,6 +49,12 @@ def nullability_drift(spark: SparkSession, folder: str) -> DataFrame:
     return tightened_nullability(census, active_contracts(REGISTRY.load(spark, folder)))
 
 
+def detect_drift_with_nullability(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily drift events and fields that became required, numbered as one report per batch."""
+    census = Census.take(valid_messages(FEED.load(spark, folder))).stored()
+    return events_with_nullability(census, REGISTRY.load(spark, folder))
+
+
 def publish_drift_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each drift event as a JSON message with routing attributes, read back from the topic."""
     detection, output = _detection(spark, folder).stored(), scratch_folder(spark, "publish")

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One pull of a subscriber generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike INT96, this type has statistics, so time filters skip files of our own outputs.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split skewed join partitions, and see them even with thousands of shuffle partitions.

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedwarden.operators.skew import leaves_cores_idle, over_all_cores
+from feedwarden.operators.skew import spread_if_small
 from feedwarden.scratch import short_lived_scratch
 from feedwarden.sources.journal import Journal
 from feedwarden.sources.sinks import require_separate
@@ -77,8 +77,8 @@ class Subscriber(ABC):
 
     def _stream(self, table: Table, location: str) -> DataFrame:
         stream = table.stream(self.spark, location, self.pacing.files_per_pull)
-        if self.pacing.until_caught_up and leaves_cores_idle(table.read(self.spark, location)):
-            return over_all_cores(stream)
+        if self.pacing.until_caught_up:
+            return spread_if_small(stream, sized_like=table.read(self.spark, location))
         return stream
 
     def _journal(self, name: str, schema: str, key: Sequence[str]) -> Journal:

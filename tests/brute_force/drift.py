@@ -60,6 +60,17 @@ def nullability_drift(tables):
                 yield *batch, name, *event, len(messages)
 
 
+def detect_drift_with_nullability(tables):
+    tightened = grouped(nullability_drift(tables), lambda row: row[:2])
+    for batch, events in tables.detected.items():
+        changes = [e.values for e in events if e.drift_type == "type_change"]
+        changes += [(row[3], row[2], *row[4:7]) for row in tightened.get(batch, [])]
+        changes.sort(key=lambda change: change[1])
+        changes += [e.values for e in events if e.drift_type != "type_change"]
+        for seq, change in enumerate(changes, 1):
+            yield *batch, seq, *change, change[-1] == "LOW"
+
+
 def unknown_vendors(tables):
     for vendor, messages in tables.by_vendor.items():
         if vendor not in tables.contracts:

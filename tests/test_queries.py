@@ -1,26 +1,52 @@
 """Every exactly stated query against its independent version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedwarden.plans import named_queries
 from tests.expectations import OPEN_COLUMNS, expected_rows, is_stated_exactly
-from tests.support import assert_same_rows
+from tests.support import AS_IF_LARGE, assert_same_rows
 
 QUERIES = named_queries()
 EXACT = [name for name in QUERIES if is_stated_exactly(name)]
 
 
-def check(spark, name, folder):
-    expected = expected_rows(name, folder)
-    assert len(expected) > 0, "the tables give this query nothing to find"
-    assert_same_rows(QUERIES[name](spark, folder).drop(*OPEN_COLUMNS.get(name, [])), expected)
+@pytest.fixture(scope="module")
+def folders(sample_folder, awkward_folder):
+    return {"sample": sample_folder, "awkward": awkward_folder}
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, sample_folder, name):
-    check(spark, name, sample_folder)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries, run a few at a time because one small query leaves most cores idle.
+
+    The awkward tables are treated as if they were large.
+    """
+    sessions = {"sample": spark, "awkward": spark.newSession()}
+    for key, value in AS_IF_LARGE.items():
+        sessions["awkward"].conf.set(key, value)
+
+    def run(name, tables):
+        rows = QUERIES[name](sessions[tables], folders[tables])
+        return rows.drop(*OPEN_COLUMNS.get(name, [])).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.obj is test_query]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables_as_if_they_were_large(spark, awkward_folder, as_if_large, name):
-    check(spark, name, awkward_folder)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query(results, folders, tables, name):
+    expected = expected_rows(name, folders[tables])
+    assert len(expected) > 0, "the tables give this query nothing to find"
+    assert_same_rows(results[name, tables].result(), expected)
+
+
+@pytest.mark.parametrize("other", [[], [(1, 0.5)] * 2, [(2, 0.5)], [(1, 0.5001)], [(1, None)]])
+def test_the_comparison_notices_differences(other):
+    assert_same_rows([(1, 0.1 + 0.2)], [(1, 0.3)])
+    with pytest.raises(AssertionError):
+        assert_same_rows([(1, 0.5)], other)

@@ -168,7 +168,7 @@ def test_resolver_logs_and_heals_late_redeliveries_once(spark, survive):
         "stream_resolve_drift", DriftResolver, [DRIFT_MESSAGES], [AGENT_REPLIES, REGISTRY]
     )
     log = DRIFT_LOG.read(spark, f"{resolver.output}/drift_log")
-    assert_same_rows(log, resolver.result().drop("message_id"))
+    assert_same_rows(log, resolver.resolved.current().drop("message_id"))
     ledger = spark.read.parquet(f"{resolver.output}/heal_ledger").where("request_key IS NOT NULL")
     healed = log.where("resolution_status = 'AUTO_HEALED'")
     assert_same_rows(ledger.select("request_key"), healed.select("event_id"))
