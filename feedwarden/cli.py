@@ -44,6 +44,7 @@ JOBS = {
     "build-vendor-health": marts.build_vendor_health,
     "train-auto-heal-model": marts.train_auto_heal_model,
     "train-approval-model": marts.train_approval_model,
+    "score-pending-approvals": marts.score_pending_approvals,
 }
 
 SUBSCRIBERS = {

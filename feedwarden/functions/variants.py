@@ -1,8 +1,8 @@
 """Strict JSON parsing into VARIANT, and typed access to the parsed values.
 
-``try_parse_json`` alone is too forgiving to tell what a vendor sent: it ignores whatever
-follows the first value, and it blurs integers and fractions once they have many digits.
-:func:`parse_document` closes both gaps while staying inside the JVM.
+``try_parse_json`` alone is too forgiving to tell what a vendor sent: it ignores whatever follows
+the first value, and it blurs integers and fractions once they have many digits.
+:func:`parse_document` and :func:`exact_members` close these gaps while staying inside the JVM.
 """
 
 from dataclasses import dataclass
@@ -12,10 +12,13 @@ from feedwarden.functions.text import quoted
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER_TOKEN = r"\d[\d.eE+-]*+"
 
-# 19 digits before a point, or 39 digits in a row. Every text is tested for this, and hopping from
-# one run of digits to the next takes a third of the time that searching at each position does.
+# 19 digits before a point, or 39 digits in a row. Every payload is tested for this, and hopping
+# from one run of digits to the next takes a third of the time of searching at each position.
 _HAS_LONG_NUMBER = r"\A(?:(?>\D*)(?>\d*)(?<!\d{19}(?=\.))(?<!\d{39}))*+(?!\z)"
 
+# 20 characters of a number, or an exponent of three digits.
+_HAS_INEXACT_NUMBER = r"\A(?:(?>\D*)(?>[\d.]*)(?<![\d.]{20})(?![eE][+-]?\d{3}))*+(?!\z)"
+
 _SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
 _SURROGATE_PAIR = r"\\u[dD][89abAB]..\\u[dD][c-fC-F].."
 _UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
@@ -33,13 +36,7 @@ def parse_document(text: str) -> str:
     hash. The hash ends up in second place only if the text was one value with nothing after it.
     """
     seal = f"xxhash64({text})"
-    needs_care = (
-        f"{text} RLIKE {quoted(_HAS_LONG_NUMBER)}"
-        rf" OR (contains({text}, r'\ud') OR contains({text}, r'\uD'))"
-        f" AND {text} RLIKE {quoted(_UP_TO_LONE_SURROGATE)}"
-    )
-    tidied = f"IF({needs_care}, {_with_plain_number_kinds(_without_lone_surrogates(text))}, {text})"
-    sealed = f"try_parse_json(concat('[', {tidied}, ',', {seal}, ']'))"
+    sealed = f"try_parse_json(concat('[', {_without_lone_surrogates(text)}, ',', {seal}, ']'))"
     is_whole = f"try_variant_get(sealed, '$[1]', 'bigint') = {seal}"
     return f"get(filter(array({sealed}), sealed -> {is_whole}), 0)"
 
@@ -49,26 +46,40 @@ def document(column: str) -> "Json":
     return Json(column, "$[0]")
 
 
+def exact_members(text: str, place: "Json") -> str:
+    """The members of the object at ``place`` in the document of ``text``, fit to be typed.
+
+    In the result, a decimal with 19 or more digits and no scale is always an integer beyond 64
+    bits, and every other decimal or double was written as a fraction. The rare text for which that
+    would not hold is parsed again with its numbers respelled: long fractions get an exponent, and
+    integers are cut to the 38 digits that a decimal can have.
+    """
+    respelled = _without_lone_surrogates(text)
+    respelled = _rewrite_numbers(respelled, r"\d{19,}+\.\d++", "(?![eE])", "{}e0")
+    respelled = _rewrite_numbers(respelled, r"\d{38}", r"\d++(?![.eE])", "{}")
+    again = Json(f"try_parse_json(concat('[', {respelled}, ']'))", place.path)
+    return f"IF({text} RLIKE {quoted(_HAS_LONG_NUMBER)}, {again.members}, {place.members})"
+
+
+def may_lose_detail(text: str) -> str:
+    """Whether parsing might not keep every value to the last digit or escape; errs towards yes."""
+    return f"({text} RLIKE {quoted(_HAS_INEXACT_NUMBER)} OR {_has_surrogate(text)})"
+
+
 def number_as_written(text: str, key: str) -> str:
     """The literal of the number under ``key`` in a JSON object, such as ``1.50`` or ``1e2``."""
     with_quoted_numbers = _rewrite_numbers(text, _NUMBER_TOKEN, "", '"{}"')
     return Json(f"try_parse_json({with_quoted_numbers})")[key].text
 
 
-def _with_plain_number_kinds(text: str) -> str:
-    """Respell the rare numbers whose VARIANT type would not tell integer from fraction.
-
-    Long fractions get an exponent, which makes them doubles. Integers are cut to the 38 digits of
-    a decimal, as they would turn into doubles otherwise. Then a decimal with 19 or more digits and
-    no scale is always an integer beyond 64 bits, and every other decimal or double is a fraction.
-    """
-    respelled = _rewrite_numbers(text, r"\d{19,}+\.\d++", "(?![eE])", "{}e0")
-    return _rewrite_numbers(respelled, r"\d{38}", r"\d++(?![.eE])", "{}")
-
-
 def _without_lone_surrogates(text: str) -> str:
     """Turn escapes of half a character into U+FFFD; as keys they would corrupt the VARIANT."""
-    return rf"regexp_replace({text}, {quoted(_UP_TO_LONE_SURROGATE)}, r'$1\\ufffd')"
+    replaced = rf"regexp_replace({text}, {quoted(_UP_TO_LONE_SURROGATE)}, r'$1\\ufffd')"
+    return f"IF({_has_surrogate(text)}, {replaced}, {text})"
+
+
+def _has_surrogate(text: str) -> str:
+    return rf"(contains({text}, r'\u') AND {text} RLIKE {quoted(_SURROGATE)})"
 
 
 def _rewrite_numbers(text: str, head: str, rest: str, template: str) -> str:
@@ -140,6 +151,11 @@ class Json:
         """An object as a map from key to VARIANT."""
         return self.cast("map<string,variant>")
 
+    @property
+    def keys(self) -> str:
+        """An object's keys, which costs less than its members."""
+        return f"map_keys({self.cast('map<string,struct<>>')})"
+
     @property
     def elements(self) -> str:
         """An array as an array of VARIANT."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.learning import decisions
+from feedwarden.learning.logistic import Classifier
 from feedwarden.operators.run_audit import vendor_health
 from feedwarden.scratch import materialize
 from feedwarden.sources.sinks import replace_table, require_separate
@@ -31,3 +32,14 @@ def train_approval_model(spark: SparkSession, log: str, output: str) -> DataFram
     classifier = decisions.fit_approval(examples)
     classifier.save(f"{output}/approval_model")
     return decisions.score_approval(examples, classifier)
+
+
+def score_pending_approvals(
+    spark: SparkSession, log: str, saved_model: str, output: str
+) -> DataFrame:
+    """Score the pending events with a saved approval model, into ``approval_scores``."""
+    require_separate(spark, output, log, saved_model)
+    examples = decisions.approval_examples(DRIFT_LOG.read(spark, log))
+    classifier = Classifier.load(decisions.APPROVAL_FEATURES, saved_model)
+    pending = decisions.score_approval(examples, classifier).where("split = 'pending'")
+    return replace_table(pending.drop("split"), f"{output}/approval_scores")

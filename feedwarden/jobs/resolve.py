@@ -44,7 +44,7 @@ def resolve_drift(
 def log_messages(deliveries: DataFrame, replies: DataFrame, output: str) -> DataFrame:
     """Resolve the readable messages, append those not logged yet, and return all their rows."""
     log_rows = materialize(resolution.resolve(drift_topic.readable_messages(deliveries), replies))
-    append_to_log(log_rows, output)
+    append_to_log(log_rows, output, "message_id")
     return log_rows
 
 

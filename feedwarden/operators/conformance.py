@@ -7,8 +7,9 @@ that the contract lacks. Only the first two reject it.
 
 from pyspark.sql import DataFrame
 
-from feedwarden.functions.text import first_label, quoted
+from feedwarden.functions.text import first_label
 from feedwarden.functions.value_types import Bit, misfit_bits
+from feedwarden.functions.variants import may_lose_detail
 from feedwarden.operators.envelopes import (
     decode,
     valid_messages,
@@ -22,9 +23,6 @@ from feedwarden.operators.skew import lookup
 # Parsing this share of the feed is enough to tell which vendors need salting.
 _HOT_VENDOR_SAMPLE = 0.01
 
-# Long numbers, huge exponents and surrogate escapes may not survive parsing unchanged.
-_MAY_LOSE_DETAIL = r"[\d\\](?:[\d.]{19}|[eE][+-]?\d{3}|u[dD][89a-fA-F])"
-
 
 def violations(feed: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per batch, field and rule: how many distinct messages break it, and the first to do so."""
@@ -57,7 +55,7 @@ def sort_records(feed: DataFrame, contracts: DataFrame) -> DataFrame:
     messages = with_columns(
         decoded,
         vendor_id="IF(reason IS NULL, vendor_id, NULL)",
-        may_lose_detail=f"json_text RLIKE {quoted(_MAY_LOSE_DETAIL)}",
+        may_lose_detail=may_lose_detail("json_text"),
     )
     checked = evaluate_once(
         _with_rules(messages, rules, "left", feed),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from feedwarden.functions.text import first_label
 from feedwarden.functions.times import day_start, parse_instant, utc_day
-from feedwarden.functions.variants import number_as_written, utf8_text
+from feedwarden.functions.variants import exact_members, number_as_written, utf8_text
 from feedwarden.operators.documents import DOCUMENT, with_document
 from feedwarden.operators.frames import evaluate_once, project, summarize, with_columns
 from feedwarden.operators.ordering import with_running_total
@@ -23,7 +23,7 @@ END"""
 
 
 def decode(feed: DataFrame) -> DataFrame:
-    """Add ``batch_date``, ``vendor_id``, ``payload`` and ``reason`` to every delivery.
+    """Add ``batch_date``, ``vendor_id``, ``payload``, ``payload_keys`` and ``reason``.
 
     ``payload`` maps each top-level key to its VARIANT value; it is null if the envelope has none,
     which counts as empty. ``reason`` is null for a valid message and says what is wrong with a
@@ -47,7 +47,8 @@ def decode(feed: DataFrame) -> DataFrame:
     return with_columns(
         checked,
         batch_date=utc_day("published_at"),
-        payload=f"IF(reason IS NULL, {payload.members}, NULL)",
+        payload=f"IF(reason IS NULL, {exact_members('json_text', payload)}, NULL)",
+        payload_keys=f"coalesce({payload.keys}, array())",
     )
 
 
@@ -77,7 +78,7 @@ def envelopes(feed: DataFrame) -> DataFrame:
         "schema_version",
         "sequence",
         "emitted_at",
-        field_count="coalesce(array_size(map_keys(payload)), 0)",
+        field_count="size(payload_keys)",
     )
 
 

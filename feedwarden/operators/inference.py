@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from feedwarden.functions.text import first_label
 from feedwarden.functions.value_types import Bit, merged_type, type_bit, type_name
+from feedwarden.functions.variants import exact_members
 from feedwarden.operators.documents import DOCUMENT, with_document
 from feedwarden.operators.frames import evaluate_once, project, summarize, with_columns
 from feedwarden.scratch import materialize
@@ -146,7 +147,7 @@ def batch_statistics(decoded: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per day and vendor: messages parsed and skipped, and whether the batch can be compared."""
     messages = summarize(
         decoded.where("vendor_id IS NOT NULL"),
-        [*BATCH, "message_id", "reason IS NULL AS is_valid", "map_keys(payload) AS field_names"],
+        [*BATCH, "message_id", "reason IS NULL AS is_valid", "payload_keys AS field_names"],
         deliveries="count(*)",
     )
     names = messages.selectExpr("*", "posexplode_outer(field_names) AS (place, field_name)")
@@ -177,7 +178,10 @@ def json_column_schema(records: DataFrame, producer: str, column: str) -> DataFr
     """The flat schema of a column of bare JSON objects, per producer; null is a producer too."""
     parsed = with_document(records.selectExpr(producer, column), column)
     payloads = project(
-        parsed, source=f"struct({producer})", payload=DOCUMENT.members, is_parsed=DOCUMENT.is_object
+        parsed,
+        source=f"struct({producer})",
+        payload=f"IF({DOCUMENT.is_object}, {exact_members('json_text', DOCUMENT)}, NULL)",
+        is_parsed=DOCUMENT.is_object,
     )
     fields = materialize(
         summarize(

@@ -97,7 +97,7 @@ def payload_shapes(messages: DataFrame) -> DataFrame:
             with_header(messages),
             [
                 "struct(vendor_id, schema_version) AS sender",
-                "coalesce(sort_array(map_keys(payload)), array()) AS field_names",
+                "sort_array(payload_keys) AS field_names",
             ],
             message_count="count(*)",
             first_seen="min(published_at)",

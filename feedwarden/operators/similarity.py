@@ -10,7 +10,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from feedwarden.operators.frames import project, stack, summarize, with_columns
+from feedwarden.operators.frames import evaluate_once, project, stack, summarize, with_columns
 from feedwarden.operators.graphs import connected_components
 from feedwarden.operators.skew import lookup, over_all_cores, spread_if_small
 from feedwarden.scratch import materialize
@@ -166,15 +166,18 @@ def _pairs(spare: str) -> str:
 
 
 def _signed(sets: DataFrame, signatures: str) -> DataFrame:
-    return project(
-        spread_if_small(sets), "set_id", "size", "names", signature=f"explode({signatures})"
-    )
+    signature = f"explode(array_distinct({signatures}))"
+    return project(spread_if_small(sets), "set_id", "size", "names", signature=signature)
 
 
 def _matches(
     probes: DataFrame, index: DataFrame, threshold: Fraction, label: str = "set_id"
 ) -> DataFrame:
-    """The verified pairs of sets that share a signature, as ``a`` and ``b`` by their ``label``."""
+    """The verified pairs of sets that share a signature, as ``a`` and ``b`` by their ``label``.
+
+    Two sets may meet under several signatures. Only the one made of their rarest shared names
+    reports them, so no shuffle is needed to remove repeats.
+    """
 
     def reaches_threshold(part: str, whole: str) -> str:
         return f"{part} * {threshold.denominator}L >= ({whole}) * {threshold.numerator}L"
@@ -184,10 +187,14 @@ def _matches(
         f"other.label != {label} AND (other.size, other.set_id) < (size, set_id)"
         f" AND {reaches_threshold('other.size', 'size')}"
     )
-    union = "size + other.size - shared_fields"
-    verified = with_columns(
-        candidates, shared_fields="size(array_intersect(names, other.names))"
-    ).where(reaches_threshold("shared_fields", union))
+    compared = evaluate_once(candidates, shared="array_intersect(names, other.names)")
+    union = "size + other.size - size(shared)"
+    rarest, second = "get(shared, 0)", "get(shared, 1)"
+    is_first_meeting = f"signature IN (xxhash64({rarest}), xxhash64({rarest}, {second}))"
     return project(
-        verified, "shared_fields", a="other.label", b=label, similarity=f"shared_fields / ({union})"
-    ).distinct()
+        compared.where(f"{reaches_threshold('size(shared)', union)} AND {is_first_meeting}"),
+        a="other.label",
+        b=label,
+        shared_fields="size(shared)",
+        similarity=f"size(shared) / ({union})",
+    )

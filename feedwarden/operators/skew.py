@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from feedwarden.operators.frames import project, summarize, with_columns, with_overall
 from feedwarden.scratch import materialize
 
+# How much larger rows are in memory than in files, to which Spark's broadcast threshold refers.
+_USUAL_EXPANSION = 16
+_EXTREME_EXPANSION = 256
+
 # Hot keys are cut into pieces smaller than a partition, since hashing stacks some of them up.
 _PIECES_PER_PARTITION = 4
 
@@ -30,12 +34,19 @@ def scanned_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether the table, unpacked, is within the budget that the broadcast threshold implies.
 
-    The size is the planner's, which it derives from the sizes of the files the table comes from.
+    The planner's estimate comes from compressed files, and contracts made from one template
+    compress a hundredfold. So the estimate settles only the clear cases, and the rest are measured.
     """
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= _planner_settings(table).autoBroadcastJoinThreshold()
+    budget = _planner_settings(table).autoBroadcastJoinThreshold() * _USUAL_EXPANSION
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimate > budget:
+        return False
+    if estimate * _EXTREME_EXPANSION <= budget:
+        return True
+    [size] = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return size <= budget
 
 
 def _planner_settings(rows: DataFrame):
@@ -53,7 +64,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``table``; ``how`` is inner or a kind of left join.
 
-    A table within the broadcast threshold is broadcast, and ``rows`` do not move. Otherwise each
+    A table that :func:`fits_broadcast` is broadcast, and ``rows`` do not move. Otherwise each
     key that would fill more than one shuffle partition is salted over as many as it needs, by a
     hash of the ``spread_by`` columns, and only its table rows are repeated.
 

@@ -117,22 +117,23 @@ def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWrit
     return rows.write.partitionBy(*columns)
 
 
-def append_to_log(events: DataFrame, output: str) -> None:
-    """Add the events that the output folder's drift log does not have yet."""
-    _log_in(output).append_new(_by_detection_day(events), "event_id")
+def append_to_log(events: DataFrame, output: str, *extra: str) -> None:
+    """Add the events that the output folder's drift log lacks, with any ``extra`` columns."""
+    log_in(output).append_new(_by_detection_day(events, *extra), "event_id")
 
 
 def replace_log(events: DataFrame, output: str, covered: DataFrame | None = None) -> None:
     """Write the events in place of their days in the output folder's drift log."""
-    _log_in(output).replace_days(_by_detection_day(events), covered)
+    log_in(output).replace_days(_by_detection_day(events), covered)
 
 
-def _log_in(output: str) -> DailyTable:
+def log_in(output: str) -> DailyTable:
+    """The drift log of an output folder."""
     return DailyTable(f"{output}/drift_log", "detected_date")
 
 
-def _by_detection_day(events: DataFrame) -> DataFrame:
-    return project(events, *DRIFT_LOG.columns, detected_date=utc_day("detected_at"))
+def _by_detection_day(events: DataFrame, *extra: str) -> DataFrame:
+    return project(events, *DRIFT_LOG.columns, *extra, detected_date=utc_day("detected_at"))
 
 
 def _stored_like(rows: DataFrame, location: str) -> DataFrame:

@@ -7,7 +7,7 @@ from feedwarden.operators.frames import first_per, project, summarize, with_colu
 from feedwarden.scratch import materialize
 from feedwarden.sources.journal import Journal
 from feedwarden.sources.tables import FEED
-from feedwarden.streaming.subscriber import Subscriber
+from feedwarden.streaming.subscriber import Source, Subscriber
 
 _SCHEMA = (
     "message_id BIGINT, vendor_id STRING, sequence BIGINT, published_at TIMESTAMP,"
@@ -26,7 +26,7 @@ class FeedArchiver(Subscriber):
     the message that it ``replaces``; nothing archived is ever rewritten.
     """
 
-    def __init__(self, spark: SparkSession, feed: str, output: str):
+    def __init__(self, spark: SparkSession, feed: Source, output: str):
         super().__init__(spark, output, feed)
         self.feed = feed
         self.archive = Journal(spark, f"{output}/archive", _SCHEMA, ["message_id"], "batch_date")

@@ -10,9 +10,9 @@ from feedwarden.operators.frames import summarize
 from feedwarden.operators.inference import BATCH, field_values
 from feedwarden.scratch import materialize
 from feedwarden.sources.tables import FEED, REGISTRY
-from feedwarden.streaming.subscriber import Pacing, Subscriber
+from feedwarden.streaming.subscriber import Pacing, Source, Subscriber
 
-DEAD_LETTER_SCHEMA = (
+_DEAD_LETTER_SCHEMA = (
     "message_id BIGINT, published_at TIMESTAMP, reason STRING, vendor_id STRING, data BINARY"
 )
 _EVENT_SCHEMA = (
@@ -33,11 +33,11 @@ class DriftDetector(Subscriber):
     The days still open are published when the subscriber ends.
     """
 
-    def __init__(self, spark: SparkSession, feed: str, registry: str, output: str):
+    def __init__(self, spark: SparkSession, feed: Source, registry: str, output: str):
         super().__init__(spark, output, feed, registry)
         self.feed, self.registry = feed, registry
         self.events = self._journal("events", _EVENT_SCHEMA, BATCH)
-        self.dead_letters = self._journal("dead_letters", DEAD_LETTER_SCHEMA, ["message_id"])
+        self.dead_letters = self._journal("dead_letters", _DEAD_LETTER_SCHEMA, ["message_id"])
 
     def result(self) -> DataFrame:
         return self.events.current().where("event_seq IS NOT NULL")

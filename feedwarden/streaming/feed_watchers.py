@@ -14,7 +14,7 @@ from feedwarden.operators.frames import evaluate_once, project, summarize, with_
 from feedwarden.operators.inference import field_values
 from feedwarden.operators.registry import active_contracts, contract_fields
 from feedwarden.sources.tables import FEED, REGISTRY
-from feedwarden.streaming.subscriber import Subscriber
+from feedwarden.streaming.subscriber import Source, Subscriber
 
 _HOUR_SECONDS = 3600
 
@@ -22,7 +22,7 @@ _HOUR_SECONDS = 3600
 class SchemaCatalog(Subscriber):
     """Keep a ``catalog`` of every field each vendor has ever sent, next to its declared type."""
 
-    def __init__(self, spark: SparkSession, feed: str, registry: str, output: str):
+    def __init__(self, spark: SparkSession, feed: Source, registry: str, output: str):
         super().__init__(spark, output, feed, registry)
         self.feed, self.registry = feed, registry
         self.catalog = self._journal(
@@ -62,7 +62,7 @@ class WindowedSchema(Subscriber):
     """
 
     def __init__(
-        self, spark: SparkSession, feed: str, output: str, tolerance_seconds: int = _HOUR_SECONDS
+        self, spark: SparkSession, feed: Source, output: str, tolerance_seconds: int = _HOUR_SECONDS
     ):
         super().__init__(spark, output, feed)
         self.feed, self.tolerance_seconds = feed, tolerance_seconds
@@ -117,7 +117,7 @@ class DeadLetterRates(Subscriber):
     The sender is the delivery's attribute, because a dead letter often names no vendor.
     """
 
-    def __init__(self, spark: SparkSession, feed: str, output: str):
+    def __init__(self, spark: SparkSession, feed: Source, output: str):
         super().__init__(spark, output, feed)
         self.feed = feed
         self.rates = self._journal(

@@ -15,16 +15,20 @@ from feedwarden.operators.frames import project, stack, summarize, with_columns
 from feedwarden.operators.skew import lookup
 from feedwarden.scratch import materialize
 from feedwarden.session import run_together
+from feedwarden.sources.sinks import log_in
 from feedwarden.sources.tables import (
     AGENT_REPLIES,
     APPROVAL_REQUESTS,
     DRIFT_LOG,
     DRIFT_MESSAGES,
     REGISTRY,
+    Table,
 )
-from feedwarden.streaming.subscriber import Subscriber
+from feedwarden.streaming.subscriber import Source, Subscriber
 from feedwarden.vocabulary import HISTORY_LENGTH
 
+_RESOLVER_LOG = Table(DRIFT_LOG.name, {"message_id": "BIGINT", **DRIFT_LOG.columns})
+
 
 class DriftResolver(Subscriber):
     """Log each drift message once as the model decided it, and heal contracts along the way.
@@ -34,17 +38,14 @@ class DriftResolver(Subscriber):
     """
 
     def __init__(
-        self, spark: SparkSession, messages: str, replies: str, registry: str, output: str
+        self, spark: SparkSession, messages: Source, replies: str, registry: str, output: str
     ):
         super().__init__(spark, output, messages, replies, registry)
         self.messages, self.replies, self.registry = messages, replies, registry
         self.unreadable = self._journal("unreadable_messages", UNREADABLE_SCHEMA, ["message_id"])
-        self.resolved = self._journal(
-            "resolved_messages", f"message_id BIGINT, {DRIFT_LOG.schema}", ["message_id"]
-        )
 
     def result(self) -> DataFrame:
-        return self.resolved.current().drop(*APPROVAL_COLUMNS)
+        return _RESOLVER_LOG.read(self.spark, log_in(self.output).location).drop(*APPROVAL_COLUMNS)
 
     def _subscribe(self) -> None:
         self._consume("resolver", self._stream(DRIFT_MESSAGES, self.messages), self._resolve)
@@ -58,7 +59,6 @@ class DriftResolver(Subscriber):
             lambda: log_messages(pull, relevant, self.output),
             lambda: self.unreadable.commit(unreadable_messages(pull), number),
         )
-        self.resolved.commit(log_rows, number)
         changes = resolution.auto_healed_changes(log_rows, seq="message_id")
         if number == 0 or not changes.isEmpty():
             heal_once(changes, REGISTRY.read(self.spark, self.registry), self.output)
@@ -72,7 +72,7 @@ class RuleResolver(Subscriber):
     entries before it. When messages arrive in order, that is just the new ones.
     """
 
-    def __init__(self, spark: SparkSession, messages: str, log: str, output: str):
+    def __init__(self, spark: SparkSession, messages: Source, log: str, output: str):
         super().__init__(spark, output, messages, log)
         self.messages, self.log = messages, log
         self.unreadable = self._journal("unreadable_messages", UNREADABLE_SCHEMA, ["message_id"])
@@ -127,7 +127,7 @@ class ApprovalApplier(Subscriber):
     requests and those for unknown events go to ``refused_requests``.
     """
 
-    def __init__(self, spark: SparkSession, requests: str, log: str, output: str):
+    def __init__(self, spark: SparkSession, requests: Source, log: str, output: str):
         super().__init__(spark, output, requests, log)
         self.requests, self.log = requests, log
         self.log_copy = self._journal(

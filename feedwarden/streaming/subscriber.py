@@ -10,12 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedwarden.operators.skew import spread_if_small
 from feedwarden.scratch import short_lived_scratch
+from feedwarden.session import configure
 from feedwarden.sources.journal import Journal
 from feedwarden.sources.sinks import require_separate
 from feedwarden.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+# A location of arriving Parquet files, or any stream with the table's columns, such as a broker's.
+Source = str | DataFrame
+
 
 @dataclass(frozen=True)
 class Pacing:
@@ -39,9 +43,9 @@ class Subscriber(ABC):
     No subscriber sets a watermark: however late a row comes, it takes its place in the result.
     """
 
-    def __init__(self, spark: SparkSession, output: str, *inputs: str):
-        require_separate(spark, output, *inputs)
-        self.spark = spark
+    def __init__(self, spark: SparkSession, output: str, *inputs: Source):
+        require_separate(spark, output, *(source for source in inputs if isinstance(source, str)))
+        self.spark = configure(spark)
         self.output = output
         self.pacing = Pacing()
         self.queries: list[StreamingQuery] = []
@@ -75,10 +79,12 @@ class Subscriber(ABC):
     def _subscribe(self) -> None:
         """Build the streams and pass each to :meth:`_consume`."""
 
-    def _stream(self, table: Table, location: str) -> DataFrame:
-        stream = table.stream(self.spark, location, self.pacing.files_per_pull)
+    def _stream(self, table: Table, source: Source) -> DataFrame:
+        if isinstance(source, DataFrame):
+            return source.select(*table.columns)
+        stream = table.stream(self.spark, source, self.pacing.files_per_pull)
         if self.pacing.until_caught_up:
-            return spread_if_small(stream, sized_like=table.read(self.spark, location))
+            return spread_if_small(stream, sized_like=table.read(self.spark, source))
         return stream
 
     def _journal(self, name: str, schema: str, key: Sequence[str]) -> Journal:

@@ -7,7 +7,7 @@ from feedwarden.operators.drift_topic import readable_deliveries
 from feedwarden.operators.frames import first_per, project, stack, summarize, with_columns
 from feedwarden.operators.skew import lookup
 from feedwarden.sources.tables import AGENT_REPLIES, DRIFT_MESSAGES
-from feedwarden.streaming.subscriber import Subscriber
+from feedwarden.streaming.subscriber import Source, Subscriber
 
 ALERT_GAP_SECONDS = 3600
 
@@ -22,7 +22,7 @@ class DriftAlerts(Subscriber):
     a redelivery sets the same bit again, and a flood of copies merges before the shuffle.
     """
 
-    def __init__(self, spark: SparkSession, messages: str, output: str):
+    def __init__(self, spark: SparkSession, messages: Source, output: str):
         super().__init__(spark, output, messages)
         self.messages = messages
         self.bursts = self._journal(
@@ -70,8 +70,8 @@ class ReplyTimeouts(Subscriber):
     def __init__(
         self,
         spark: SparkSession,
-        messages: str,
-        replies: str,
+        messages: Source,
+        replies: Source,
         output: str,
         timeout_seconds: int = 60,
     ):

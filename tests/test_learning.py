@@ -115,3 +115,10 @@ def test_saved_model_scores_like_the_trained_one(spark, sample_folder, tmp_path)
     saved = Classifier.load(decisions.AUTO_HEAL_FEATURES, f"{tmp_path}/auto_heal_model")
     examples = decisions.auto_heal_examples(DRIFT_LOG.load(spark, sample_folder))
     assert sorted(tuples(decisions.score_auto_heal(examples, saved))) == sorted(tuples(trained))
+
+
+def test_pending_events_can_be_scored_later(spark, sample_folder, tmp_path):
+    log, model = DRIFT_LOG.inside(sample_folder), f"{tmp_path}/trained/approval_model"
+    trained = marts.train_approval_model(spark, log, f"{tmp_path}/trained")
+    later = marts.score_pending_approvals(spark, log, model, f"{tmp_path}/scored")
+    assert sorted(tuples(later)) == sorted(tuples(trained.where("split = 'pending'").drop("split")))

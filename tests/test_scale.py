@@ -13,14 +13,14 @@ from feedwarden.operators.detection import Detection
 from feedwarden.operators.envelopes import within_days
 from feedwarden.operators.lineage import rename_lineage
 from feedwarden.operators.ordering import with_preceding, with_rank
-from feedwarden.operators.skew import lookup
+from feedwarden.operators.skew import fits_broadcast, lookup
 from feedwarden.plans import named_queries
 from feedwarden.scratch import materialize, shared_folder, short_lived_scratch
 from feedwarden.session import run_together
 from feedwarden.sources import filesystem
 from feedwarden.sources.tables import DRIFT_LOG, FEED, REGISTRY
 from tests.brute_force import contracts as slow
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, settings, tuples
 
 
 def plan_of(rows):
@@ -76,6 +76,15 @@ def test_salted_lookup_spreads_a_hot_key(spark, as_if_large):
     assert largest_share(joined) < 0.35
 
 
+def test_a_small_file_that_unpacks_to_a_large_table_is_not_broadcast(spark):
+    def stored(text):
+        return materialize(spark.range(2000, numPartitions=1).selectExpr("id", f"{text} AS text"))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert fits_broadcast(stored("'short'"))
+        assert not fits_broadcast(stored("repeat('the same template', 100)"))
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(0).sample(range(300), 300)
     chains = [nodes[:200], nodes[200:]]

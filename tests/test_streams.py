@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedwarden.jobs.resolve import resolve_drift
+from feedwarden.operators.drift_log import APPROVAL_COLUMNS
 from feedwarden.sources.journal import Journal
 from feedwarden.sources.tables import (
     AGENT_REPLIES,
@@ -124,6 +125,19 @@ def test_running_detector_publishes_closed_days_and_retracts_disproved_events(sp
         detector.stop()
 
 
+def test_any_stream_with_the_feeds_columns_can_be_the_source(spark, tmp_path):
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 4).load()
+    feed = ticks.selectExpr(
+        "value AS message_id",
+        "timestamp AS published_at",
+        "'shop' AS attr_vendor_id",
+        "'v1' AS attr_schema_version",
+        """CAST(IF(value = 0, '', '{"vendor_id": "shop"}') AS BINARY) AS data""",
+    )
+    rates = DeadLetterRates(spark, feed, str(tmp_path)).run(Pacing(until_caught_up=True))
+    assert tuples(rates.select("deliveries", "dead_count")) == [(4, 1)]
+
+
 def test_catalog(survive):
     survive("stream_schema_catalog", SchemaCatalog, [FEED], [REGISTRY])
 
@@ -168,7 +182,8 @@ def test_resolver_logs_and_heals_late_redeliveries_once(spark, survive):
         "stream_resolve_drift", DriftResolver, [DRIFT_MESSAGES], [AGENT_REPLIES, REGISTRY]
     )
     log = DRIFT_LOG.read(spark, f"{resolver.output}/drift_log")
-    assert_same_rows(log, resolver.resolved.current().drop("message_id"))
+    assert_same_rows(log.drop(*APPROVAL_COLUMNS), resolver.result().drop("message_id"))
+    assert set(tuples(log.select(*APPROVAL_COLUMNS))) == {(None, None, None)}
     ledger = spark.read.parquet(f"{resolver.output}/heal_ledger").where("request_key IS NOT NULL")
     healed = log.where("resolution_status = 'AUTO_HEALED'")
     assert_same_rows(ledger.select("request_key"), healed.select("event_id"))
