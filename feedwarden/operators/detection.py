@@ -159,7 +159,8 @@ def _both_sides(observations: DataFrame, contracts: DataFrame, keys: Sequence[st
 def detect_with_dead_letters(feed: DataFrame, registry: DataFrame) -> tuple[Detection, DataFrame]:
     """The stored daily detection and the distinct dead letters, from one parse of the feed.
 
-    Each dead letter passes through the detection as a batch of its own that has no fields.
+    Each dead letter passes through the detection as a batch of its own that has no fields, and so
+    gets the ``contract_version`` of its vendor, if it names one.
     """
     letter = "IF(reason IS NULL, NULL, struct(message_id, published_at, reason, data))"
     keys = (*BATCH, "letter")
@@ -168,7 +169,7 @@ def detect_with_dead_letters(feed: DataFrame, registry: DataFrame) -> tuple[Dete
     dead = findings.where("letter.reason IS NOT NULL").selectExpr("*", "letter.*")
     return (
         Detection(findings.where("letter.reason IS NULL").drop("letter")),
-        project(dead, *DEAD_LETTER_COLUMNS, deliveries="message_count"),
+        dead.selectExpr(*DEAD_LETTER_COLUMNS, "message_count AS deliveries", "contract_version"),
     )
 
 

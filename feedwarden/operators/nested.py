@@ -7,7 +7,9 @@ from feedwarden.functions.variants import Json
 from feedwarden.operators.frames import project, stack, summarize, with_columns
 from feedwarden.scratch import materialize
 
-LEVELS_PER_PASS = 5
+# Every level costs each row a step, so the first pass, which sees all rows, opens only a few.
+_FIRST_PASS_LEVELS = 5
+_LATER_PASS_LEVELS = 20
 
 _VALUE = Json("value")
 _IS_CONTAINER = f"({_VALUE.is_object} OR {_VALUE.is_array})"
@@ -24,7 +26,8 @@ def nested_paths(messages: DataFrame) -> DataFrame:
     closed = members.where(_IS_CONTAINER)
     passes: list[DataFrame] = []
     while not passes or not closed.isEmpty():
-        passes.append(materialize(_descend(closed)))
+        levels = _LATER_PASS_LEVELS if passes else _FIRST_PASS_LEVELS
+        passes.append(materialize(_descend(closed, levels)))
         closed = passes[-1].where("NOT is_counted").select(*_SOURCE, "path", "value")
     paths = summarize(
         stack(passes).where("is_counted"),
@@ -40,10 +43,10 @@ def nested_paths(messages: DataFrame) -> DataFrame:
     return with_columns(paths, scalar_type=merged)
 
 
-def _descend(closed: DataFrame) -> DataFrame:
-    """Every value within a few levels of the given containers; only closed ones keep ``value``."""
+def _descend(closed: DataFrame, levels: int) -> DataFrame:
+    """Every value within ``levels`` of the given containers; only closed ones keep ``value``."""
     nodes = with_columns(closed, container="CAST(NULL AS STRING)")
-    for _ in range(LEVELS_PER_PASS):
+    for _ in range(levels):
         nodes = nodes.selectExpr(*_SOURCE, f"inline({_opened()})")
     nodes = with_columns(nodes, is_closed=_IS_CONTAINER, kind=_VALUE.kind)
     return project(

@@ -13,16 +13,11 @@ def summarize_runs(
     detection: Detection, dead_letters: DataFrame, decisions: DataFrame
 ) -> DataFrame:
     """One summary per daily run and vendor; dead letters of no known sender have a null vendor."""
+    run = [*BATCH, "contract_version"]
     parts = [
+        project(detection.batches, *run, at="first_seen", processed="message_count"),
         project(
-            detection.batches,
-            *BATCH,
-            "contract_version",
-            at="first_seen",
-            processed="message_count",
-        ),
-        project(
-            dead_letters, *BATCH, at="published_at", processed="deliveries", rejected="deliveries"
+            dead_letters, *run, at="published_at", processed="deliveries", rejected="deliveries"
         ),
         decisions.select(*BATCH, "resolution_status"),
     ]

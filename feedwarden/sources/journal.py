@@ -25,13 +25,18 @@ _WRITE_OPTIONS = {
 
 @dataclass(frozen=True)
 class Journal:
-    """A table in which the rows of a later commit replace the earlier rows with the same key."""
+    """A table in which the rows of a later commit replace the earlier rows with the same key.
+
+    Where rows are replaced often, commits numbered by a multiple of ``whole_every`` hold the whole
+    table. Readers start at the last of these, and earlier ones can be left to a retention policy.
+    """
 
     spark: SparkSession
     location: str
     schema: str
     key: Sequence[str]
     partition_by: str | None = None
+    whole_every: int | None = None
 
     def commits(self) -> list[int]:
         """The numbers of the complete commits, ascending."""
@@ -41,6 +46,9 @@ class Journal:
     def commit(self, rows: DataFrame, number: int) -> None:
         """Store the journal's columns of ``rows`` as commit ``number``."""
         rows = self._own_columns(rows)
+        if number and self._is_whole(number):
+            newest = with_columns(rows, commit=str(number))
+            rows = self.latest(newest.unionByName(self.history(before=number)))
         writer = partitioned_writer(rows, [self.partition_by]) if self.partition_by else rows.write
         writer.mode("overwrite").options(**_WRITE_OPTIONS).parquet(self._folder(number))
 
@@ -49,21 +57,29 @@ class Journal:
         self.commit(self._own_columns(rows).distinct(), number)
 
     def history(self, before: int | None = None) -> DataFrame:
-        """Every row ever committed, or committed before a number, with its ``commit``."""
-        return self._scan([n for n in self.commits() if before is None or n < before])
+        """The rows that make up the table, now or before a commit, replaced ones among them."""
+        return self._scan(self._needed(before))
 
     def current(self) -> DataFrame:
         """The table as of its last commit."""
-        numbers = self.commits()
+        numbers = self._needed()
         rows = self._scan(numbers)
         return self.latest(rows) if len(numbers) > 1 else rows.drop("commit")
 
     def latest(self, history: DataFrame) -> DataFrame:
-        """Reduce a part of the history to the rows that no later commit has replaced."""
+        """Reduce a part of the history to the rows that no later ``commit`` has replaced."""
         last = f"max(commit) OVER (PARTITION BY {', '.join(self.key)})"
         marked = with_columns(history, is_latest=f"commit = {last}")
         return marked.where("is_latest").drop("is_latest", "commit")
 
+    def _is_whole(self, number: int) -> bool:
+        return self.whole_every is not None and number % self.whole_every == 0
+
+    def _needed(self, before: int | None = None) -> list[int]:
+        numbers = [number for number in self.commits() if before is None or number < before]
+        start = max(filter(self._is_whole, numbers), default=0)
+        return [number for number in numbers if number >= start]
+
     def _folder(self, number: int) -> str:
         return f"{self.location}/commit={number}"
 

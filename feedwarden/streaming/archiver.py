@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwarden.operators.envelopes import valid_messages, with_header
 from feedwarden.operators.frames import first_per, project, summarize, with_columns
 from feedwarden.scratch import materialize
-from feedwarden.sources.journal import Journal
 from feedwarden.sources.tables import FEED
 from feedwarden.streaming.subscriber import Source, Subscriber
 
@@ -29,7 +28,7 @@ class FeedArchiver(Subscriber):
     def __init__(self, spark: SparkSession, feed: Source, output: str):
         super().__init__(spark, output, feed)
         self.feed = feed
-        self.archive = Journal(spark, f"{output}/archive", _SCHEMA, ["message_id"], "batch_date")
+        self.archive = self._journal("archive", _SCHEMA, ["message_id"], partition_by="batch_date")
 
     def result(self) -> DataFrame:
         return self.messages().drop("data", "batch_date")

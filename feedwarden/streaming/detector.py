@@ -36,7 +36,7 @@ class DriftDetector(Subscriber):
     def __init__(self, spark: SparkSession, feed: Source, registry: str, output: str):
         super().__init__(spark, output, feed, registry)
         self.feed, self.registry = feed, registry
-        self.events = self._journal("events", _EVENT_SCHEMA, BATCH)
+        self.events = self._live_table("events", _EVENT_SCHEMA, BATCH)
         self.dead_letters = self._journal("dead_letters", _DEAD_LETTER_SCHEMA, ["message_id"])
 
     def result(self) -> DataFrame:

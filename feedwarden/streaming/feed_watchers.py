@@ -25,7 +25,7 @@ class SchemaCatalog(Subscriber):
     def __init__(self, spark: SparkSession, feed: Source, registry: str, output: str):
         super().__init__(spark, output, feed, registry)
         self.feed, self.registry = feed, registry
-        self.catalog = self._journal(
+        self.catalog = self._live_table(
             "catalog",
             "vendor_id STRING, field_name STRING, field_type STRING, has_nulls BOOLEAN,"
             " first_seen TIMESTAMP, last_seen TIMESTAMP, contract_type STRING",
@@ -66,7 +66,7 @@ class WindowedSchema(Subscriber):
     ):
         super().__init__(spark, output, feed)
         self.feed, self.tolerance_seconds = feed, tolerance_seconds
-        self.windows = self._journal(
+        self.windows = self._live_table(
             "windows",
             "window_start TIMESTAMP, vendor_id STRING, field_name STRING, field_type STRING,"
             " last_emitted_at TIMESTAMP",
@@ -120,7 +120,7 @@ class DeadLetterRates(Subscriber):
     def __init__(self, spark: SparkSession, feed: Source, output: str):
         super().__init__(spark, output, feed)
         self.feed = feed
-        self.rates = self._journal(
+        self.rates = self._live_table(
             "rates",
             "window_start TIMESTAMP, attr_vendor_id STRING, deliveries BIGINT, dead_count BIGINT,"
             " dead_rate DOUBLE",

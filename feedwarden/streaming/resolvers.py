@@ -76,7 +76,7 @@ class RuleResolver(Subscriber):
         super().__init__(spark, output, messages, log)
         self.messages, self.log = messages, log
         self.unreadable = self._journal("unreadable_messages", UNREADABLE_SCHEMA, ["message_id"])
-        self.decisions = self._journal(
+        self.decisions = self._live_table(
             "decisions",
             "message_id BIGINT, vendor_id STRING, field_name STRING, is_repeat BOOLEAN,"
             " reason STRING, resolution_status STRING, published_at TIMESTAMP, objection STRING",

@@ -25,7 +25,7 @@ class DriftAlerts(Subscriber):
     def __init__(self, spark: SparkSession, messages: Source, output: str):
         super().__init__(spark, output, messages)
         self.messages = messages
-        self.bursts = self._journal(
+        self.bursts = self._live_table(
             "bursts",
             "vendor_id STRING, drift_type STRING, field_name STRING, hour TIMESTAMP,"
             " id_word BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, message_count INT,"

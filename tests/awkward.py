@@ -48,26 +48,33 @@ LITERALS = {
 BROKEN_TEXTS = ["", " ", "{", "null", "[1]", "7", '"x"', "{'a': 1}", "{} x", "{}]", "{},{}", "﻿{}"]
 BROKEN_BYTES = [b"\xff", b'{"vendor_id":"\xed\xa0\x80"}', *(text.encode() for text in BROKEN_TEXTS)]
 
+# All that a vendor under contract sends on its day.
+LONE_BAD_PAYLOAD = (9999, START - timedelta(days=1), None, None, b'{"vendor_id":"hot","payload":7}')
+
+
+def write_tables(folder: Path, seed: int, density: float = 1) -> None:
+    """Write all input tables into ``folder``; a low ``density`` leaves many groups nearly empty."""
+
+    def some(count):
+        return range(int(count * density))
 
-def write_tables(folder: Path, seed: int) -> None:
-    """Write all input tables into ``folder``."""
     maker = _Maker(seed)
-    log = [maker.logged_event(number) for number in range(500)]
-    drift_messages = [maker.drift_message(number) for number in range(300)]
+    log = [maker.logged_event(number) for number in some(500)]
+    drift_messages = [maker.drift_message(number) for number in some(300)]
     contents = {
-        tables.FEED: maker.with_copies([maker.delivery(number) for number in range(1500)]),
+        tables.FEED: maker.with_copies([*map(maker.delivery, some(1500)), LONE_BAD_PAYLOAD]),
         tables.REGISTRY: maker.with_copies(maker.registry()),
-        tables.CONTRACT_FILES: [maker.contract_file(number) for number in range(150)],
-        tables.REGISTRATION_REQUESTS: [maker.registration(number) for number in range(150)],
-        tables.HEAL_REQUESTS: [maker.heal_request(number) for number in range(600)],
+        tables.CONTRACT_FILES: [maker.contract_file(number) for number in some(150)],
+        tables.REGISTRATION_REQUESTS: [maker.registration(number) for number in some(150)],
+        tables.HEAL_REQUESTS: [maker.heal_request(number) for number in some(600)],
         tables.DRIFT_MESSAGES: maker.with_copies(drift_messages),
-        tables.AGENT_REPLIES: [maker.reply(number, drift_messages) for number in range(500)],
+        tables.AGENT_REPLIES: [maker.reply(number, drift_messages) for number in some(500)],
         tables.DRIFT_LOG: log,
-        tables.APPROVAL_REQUESTS: [maker.approval(number, log) for number in range(400)],
-        tables.RUN_AUDIT: maker.with_copies([maker.run() for _ in range(700)]),
+        tables.APPROVAL_REQUESTS: [maker.approval(number, log) for number in some(400)],
+        tables.RUN_AUDIT: maker.with_copies([maker.run() for _ in some(700)]),
         tables.CONSUMER_FIELDS: maker.with_copies(maker.consumer_fields()),
-        tables.PLANNED_MIGRATIONS: [maker.plan(number) for number in range(400)],
-        tables.PRODUCT_EVENTS: maker.with_copies([maker.product_event() for _ in range(60)]),
+        tables.PLANNED_MIGRATIONS: [maker.plan(number) for number in some(400)],
+        tables.PRODUCT_EVENTS: maker.with_copies([maker.product_event() for _ in some(60)]),
     }
     for table, rows in contents.items():
         maker.shuffle(rows)

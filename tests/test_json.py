@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 from feedwarden.functions.times import parse_instant
 from feedwarden.operators.envelopes import decode, valid_messages
 from feedwarden.operators.inference import Census, value_types
+from feedwarden.plans.feed import nested_schema_paths, payload_value_types
 from feedwarden.sources.tables import FEED
 from tests.brute_force import terms
-from tests.support import assert_same_rows, at, frame, tuples
+from tests.expectations import expected_rows
+from tests.support import assert_same_rows, at, frame, tuples, write_rows
 
 
 def feed_of(spark, texts):
@@ -101,6 +103,19 @@ def test_half_a_character_is_replaced_and_stops_nothing(spark):
     assert dict(tuples(found.select("field_name", "value_type"))) == expected
 
 
+@pytest.mark.parametrize("query", [payload_value_types, nested_schema_paths])
+def test_very_wide_long_and_deep_payloads(spark, tmp_path, query):
+    wide = {f"{letter}{number}": number for letter in "zé😀￮" for number in range(500)}
+    payloads = [
+        json.dumps(wide | {"inside": wide}),
+        json.dumps({"text": 'x\\"1 ' * 200_000 + "1" * 40, "serial": 10**300}),
+        '{"deep": ' + "[" * 30 + "7.0" + "]" * 30 + "}",
+    ]
+    rows = [(n, at(3), None, None, envelope(text).encode()) for n, text in enumerate(payloads)]
+    write_rows(FEED, rows, FEED.inside(tmp_path))
+    assert_same_rows(query(spark, str(tmp_path)), expected_rows(query.__name__, str(tmp_path)))
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [

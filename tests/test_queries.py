@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from feedwarden.plans import named_queries
+from tests import awkward
 from tests.expectations import OPEN_COLUMNS, expected_rows, is_stated_exactly
 from tests.support import AS_IF_LARGE, assert_same_rows
 
@@ -13,8 +14,10 @@ EXACT = [name for name in QUERIES if is_stated_exactly(name)]
 
 
 @pytest.fixture(scope="module")
-def folders(sample_folder, awkward_folder):
-    return {"sample": sample_folder, "awkward": awkward_folder}
+def folders(sample_folder, awkward_folder, tmp_path_factory):
+    sparse_folder = tmp_path_factory.mktemp("sparse")
+    awkward.write_tables(sparse_folder, seed=12, density=0.04)
+    return {"sample": sample_folder, "awkward": awkward_folder, "sparse": str(sparse_folder)}
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +26,7 @@ def results(request, spark, folders):
 
     The awkward tables are treated as if they were large.
     """
-    sessions = {"sample": spark, "awkward": spark.newSession()}
+    sessions = {"sample": spark, "awkward": spark.newSession(), "sparse": spark}
     for key, value in AS_IF_LARGE.items():
         sessions["awkward"].conf.set(key, value)
 
@@ -38,10 +41,10 @@ def results(request, spark, folders):
 
 
 @pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "sparse"])
 def test_query(results, folders, tables, name):
     expected = expected_rows(name, folders[tables])
-    assert len(expected) > 0, "the tables give this query nothing to find"
+    assert len(expected) > 0 or tables == "sparse", "the tables give this query nothing to find"
     assert_same_rows(results[name, tables].result(), expected)
 
 

@@ -138,7 +138,13 @@ def test_any_stream_with_the_feeds_columns_can_be_the_source(spark, tmp_path):
     assert tuples(rates.select("deliveries", "dead_count")) == [(4, 1)]
 
 
-def test_catalog(survive):
+@pytest.fixture(params=[120, 2], ids=["changes", "whole"])
+def last_commit(request, monkeypatch):
+    """Let the third pull commit just its changes, or the whole table."""
+    monkeypatch.setattr("feedwarden.streaming.subscriber.PULLS_PER_WHOLE_COMMIT", request.param)
+
+
+def test_catalog(survive, last_commit):
     survive("stream_schema_catalog", SchemaCatalog, [FEED], [REGISTRY])
 
 
@@ -189,7 +195,7 @@ def test_resolver_logs_and_heals_late_redeliveries_once(spark, survive):
     assert_same_rows(ledger.select("request_key"), healed.select("event_id"))
 
 
-def test_rule_resolver(survive, awkward_folder):
+def test_rule_resolver(survive, awkward_folder, last_commit):
     resolver = survive("stream_decide_by_rules", RuleResolver, [DRIFT_MESSAGES], [DRIFT_LOG])
     sent = distinct(load_tables(awkward_folder).rows("drift_messages"))
     assert resolver.result().count() + resolver.unreadable.current().count() == len(sent)
@@ -225,3 +231,12 @@ def test_journal_shows_only_the_latest_complete_commit_of_each_key(spark, tmp_pa
     unfinished.mkdir()
     pq.write_table(frame(spark, schema, [("b", 7)]).toArrow(), unfinished / "part.parquet")
     assert_same_rows(journal.current(), [("a", 5), (None, 6), ("b", 4)])
+
+
+def test_journal_is_read_from_its_last_whole_commit(spark, tmp_path):
+    schema = "key INT, value INT"
+    journal = Journal(spark, str(tmp_path), schema, ["key"], whole_every=2)
+    for number in range(4):
+        journal.commit(frame(spark, schema, [(number % 3, number)]), number)
+    assert_same_rows(journal.current(), [(0, 3), (1, 1), (2, 2)])
+    assert_same_rows(journal.history().select("commit").distinct(), [(2,), (3,)])
