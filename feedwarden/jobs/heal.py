@@ -8,6 +8,8 @@ from feedwarden.sources.journal import Journal
 from feedwarden.sources.sinks import replace_table, require_separate
 from feedwarden.sources.tables import HEAL_REQUESTS, REGISTRY
 
+_REFUSAL_SCHEMA = f"{healing.REQUEST_SCHEMA}, status_code INT, reason STRING"
+
 
 def heal_contracts(spark: SparkSession, requests: str, registry: str, output: str) -> DataFrame:
     """Apply change requests to the contracts in the order received, with guards and version bumps.
@@ -39,10 +41,18 @@ def heal_once(requests: DataFrame, registry: DataFrame, output: str) -> DataFram
     else:
         ledger.commit(healing.apply_requests(requests, registry), 0)
 
-    outcomes = healing.outcomes(ledger.history().drop("commit"))
     run_together(
         spark,
         lambda: replace_table(healed_registry(), f"{output}/registry"),
-        lambda: replace_table(outcomes.where("status_code != 200"), f"{output}/refused_changes"),
+        lambda: _copy_refusals(ledger, f"{output}/refused_changes"),
     )
-    return outcomes
+    return healing.outcomes(ledger.history().drop("commit"))
+
+
+def _copy_refusals(ledger: Journal, location: str) -> None:
+    """Bring the table of refused requests up to the ledger, commit by commit."""
+    refusals = Journal(ledger.spark, location, _REFUSAL_SCHEMA, ledger.key)
+    refused = healing.outcomes(ledger.history()).where("status_code != 200")
+    for number in sorted(set(ledger.commits()) - set(refusals.commits())):
+        new = refused.where(f"commit = {number}").withColumnRenamed("outcome", "reason")
+        refusals.commit(new, number)

@@ -45,7 +45,8 @@ class Detection:
         shapes = message_shapes(valid_messages(feed))
         placed = shapes.join(pull_numbers(feed, pull_size), "message_id")
         pulled = with_columns(placed, pull_number="explode(pull_numbers)")
-        values = shape_values(pulled, *keys, "published_at")
+        # Batches are small here, so moving whole messages is cheaper than moving their fields.
+        values = shape_values(pulled.repartition(*keys), *keys, "published_at")
         return cls.of(observe_values(values, keys), registry, keys)
 
     @classmethod

@@ -21,12 +21,15 @@ from feedwarden.operators.skew import lookup
 from feedwarden.sources.tables import REGISTRY
 from feedwarden.vocabulary import CONTRACT_TYPES, DRIFT_TYPES
 
+REQUEST_SCHEMA = (
+    "vendor_id STRING, request_key STRING, requested_at TIMESTAMP, request_seq BIGINT,"
+    " drift_type STRING, field_name STRING, old_type STRING, new_type STRING"
+)
+
 # One row per request with its outcome. After a vendor's requests follows, if any was applied, a
 # revision: a row without request that holds the resulting version and fields.
 RESULT_SCHEMA = (
-    "vendor_id STRING, request_key STRING, requested_at TIMESTAMP, request_seq BIGINT,"
-    " drift_type STRING, field_name STRING, old_type STRING, new_type STRING,"
-    f" outcome STRING, version STRING, fields {field_lists.FIELD_LIST_TYPE}"
+    f"{REQUEST_SCHEMA}, outcome STRING, version STRING, fields {field_lists.FIELD_LIST_TYPE}"
 )
 
 # The stored entries as an editor takes them: null if they are unreadable or break a rule.

@@ -1,6 +1,7 @@
 """Joins and partitioning that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +34,17 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
 
 
+@lru_cache(maxsize=16)
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table, unpacked, is within the budget that the broadcast threshold implies.
 
-    The planner's estimate comes from compressed files, and contracts made from one template
-    compress a hundredfold. So the estimate settles only the clear cases, and the rest are measured.
+    The planner's estimate errs both ways: contracts made from one template compress a hundredfold,
+    and an aggregate is taken to be as large as its input. So all but tiny tables are measured.
     """
     budget = _planner_settings(table).autoBroadcastJoinThreshold() * _USUAL_EXPANSION
-    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimate > budget:
+    if budget <= 0:
         return False
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if estimate * _EXTREME_EXPANSION <= budget:
         return True
     [size] = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedwarden.functions.times import utc_day
 from feedwarden.operators.frames import project
@@ -36,7 +37,7 @@ def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] =
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(location)
     logger.info("Replaced %s", location)
-    return _stored_like(rows, location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location).selectExpr(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -63,9 +64,14 @@ class DailyTable:
             nothing.write.mode("overwrite").parquet(f"{self.location}/{folder}")
         logger.info("Replaced days of %s and emptied %d", self.location, len(stale))
 
+    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        """The whole table, which is empty until something is written."""
+        written = [self.location] if filesystem.exists(spark, self.location) else []
+        return spark.read.schema(schema).parquet(*written)
+
     def read_like(self, rows: DataFrame) -> DataFrame:
-        """The whole table, read with the schema of ``rows``."""
-        return _stored_like(rows, self.location)
+        """The whole table, with the columns of ``rows``."""
+        return self.read(rows.sparkSession, rows.schema).selectExpr(*rows.columns)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose ``key`` is not stored yet; only their own days are searched."""
@@ -136,9 +142,5 @@ def _by_detection_day(events: DataFrame, *extra: str) -> DataFrame:
     return project(events, *DRIFT_LOG.columns, *extra, detected_date=utc_day("detected_at"))
 
 
-def _stored_like(rows: DataFrame, location: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(location).selectExpr(*rows.columns)
-
-
 def _distinct_values(rows: DataFrame, expression: str) -> set:
     return {value for (value,) in rows.selectExpr(expression).distinct().collect()}

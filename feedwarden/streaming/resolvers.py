@@ -22,13 +22,10 @@ from feedwarden.sources.tables import (
     DRIFT_LOG,
     DRIFT_MESSAGES,
     REGISTRY,
-    Table,
 )
 from feedwarden.streaming.subscriber import Source, Subscriber
 from feedwarden.vocabulary import HISTORY_LENGTH
 
-_RESOLVER_LOG = Table(DRIFT_LOG.name, {"message_id": "BIGINT", **DRIFT_LOG.columns})
-
 
 class DriftResolver(Subscriber):
     """Log each drift message once as the model decided it, and heal contracts along the way.
@@ -45,7 +42,9 @@ class DriftResolver(Subscriber):
         self.unreadable = self._journal("unreadable_messages", UNREADABLE_SCHEMA, ["message_id"])
 
     def result(self) -> DataFrame:
-        return _RESOLVER_LOG.read(self.spark, log_in(self.output).location).drop(*APPROVAL_COLUMNS)
+        log = log_in(self.output)
+        rows = log.read(self.spark, f"message_id BIGINT, {DRIFT_LOG.schema}")
+        return rows.drop(log.day, *APPROVAL_COLUMNS)
 
     def _subscribe(self) -> None:
         self._consume("resolver", self._stream(DRIFT_MESSAGES, self.messages), self._resolve)

@@ -159,10 +159,9 @@ class _Maker(random.Random):
         return number - 20, at, self.mostly([vendor], [None]), "v1", data
 
     def entries(self, vendor, share):
-        schema = list(self.usual_schema(vendor).items())
-        schema = [
-            (n, self.mostly([t], TYPES, 0.15)) for n, t in schema if self.random() > 0.1
-        ] or schema
+        usual = list(self.usual_schema(vendor).items())
+        varied = [(n, self.mostly([t], TYPES, 0.15)) for n, t in usual if self.random() > 0.1]
+        schema = varied or usual
         if self.random() < 0.4:
             schema.append((self.name(0.2), self.mostly(TYPES, RARE_TYPES, 0.4)))
         descriptions = ["", "text", "😀" * 512]
@@ -212,12 +211,10 @@ class _Maker(random.Random):
             "created_at": self.choice(["2024-01-01T00:00:00Z", "soon"]),
             "fields": self.entries(vendor, 0.01),
         }
-        text = json.dumps(self.damaged(content, 0.02), indent=2).replace(
-            "\n", self.choice(["\n", "\r\n"])
-        )
-        return f"contracts/{number}.json", self.moment(1), self.mostly(
-            [text], [text + "}", *BROKEN_TEXTS]
-        )
+        text = json.dumps(self.damaged(content, 0.02), indent=2)
+        text = text.replace("\n", self.choice(["\n", "\r\n"]))
+        path = f"contracts/{number}.json"
+        return path, self.moment(1), self.mostly([text], [text + "}", *BROKEN_TEXTS])
 
     def registration(self, number):
         body = {
@@ -246,13 +243,8 @@ class _Maker(random.Random):
 
     def drift_message(self, number):
         keys = ["drift_type", "field_name", "old_type", "new_type"]
-        event = dict(
-            zip(
-                keys,
-                self.mostly([self.drift()], [("new_column", "id", None, "INT")], 0.3),
-                strict=True,
-            )
-        )
+        drift = self.mostly([self.drift()], [("new_column", "id", None, "INT")], 0.3)
+        event = dict(zip(keys, drift, strict=True))
         event["vendor_id"] = self.vendor()
         event["severity"] = self.mostly(["LOW", "LOW", "MEDIUM", "HIGH"], ["low", ""])
         event["is_safe_to_auto_heal"] = self.random() < 0.8

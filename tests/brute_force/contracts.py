@@ -233,11 +233,9 @@ def broken_file_rules(file):
     content, entries = parse(file.content), file_entries(file)
     if not isinstance(content, dict):
         return ["unparseable"]
-    description = content.get("description", "")
+    vendor, description = content.get("vendor_id"), content.get("description", "")
     checks = {
-        "bad_vendor_id": matches(
-            SLUG, content.get("vendor_id")
-        ) and len(content["vendor_id"]) <= 64,
+        "bad_vendor_id": matches(SLUG, vendor) and len(vendor) <= 64,
         "bad_version": is_version(content.get("version")),
         "bad_status": content.get("status", "active") in ("active", "deprecated", "draft"),
         "bad_description": isinstance(description, str) and len(description) <= 1024,

@@ -98,9 +98,8 @@ def test_rename_verdicts(spark):
         contract("other", net_code="STRING"),
     ]
     found = assess_renames(log, active_contracts(frame(spark, REGISTRY.schema, registry)))
-    assert {
-        row[0]: row[1:] for row in tuples(found.select("event_id", "verdict", "evidence"))
-    } == expected
+    rows = tuples(found.select("event_id", "verdict", "evidence"))
+    assert {row[0]: row[1:] for row in rows} == expected
 
 
 def test_every_pending_rename_is_assessed_once(spark, awkward_folder, as_if_large):

@@ -67,8 +67,7 @@ def test_editor_agrees_with_rebuilding_the_list_each_time(names, requests):
         request = SimpleNamespace(
             drift_type=kind, field_name=name, old_type=None, new_type=new_type
         )
-        assert STATUS_BY_OUTCOME[
-            editor.apply(kind, name, new_type)
-        ] == healer.apply("v", request)[0]
+        status, _ = healer.apply("v", request)
+        assert STATUS_BY_OUTCOME[editor.apply(kind, name, new_type)] == status
     assert editor.version == slow.version
     assert list(map(with_defaults, editor.fields)) == list(map(with_defaults, slow.entries))

@@ -22,9 +22,10 @@ def output(tmp_path):
 
 @pytest.fixture
 def stored(spark, output):
-    return lambda table, *columns: spark.read.parquet(
-        f"{output}/{table}"
-    ).selectExpr(*columns or "*")
+    def read(table, *columns):
+        return spark.read.parquet(f"{output}/{table}").selectExpr(*columns or "*")
+
+    return read
 
 
 @pytest.fixture
@@ -78,9 +79,8 @@ def test_published_messages_parse_back_to_their_events(spark, awkward_folder):
         flag = json.dumps(data["is_safe_to_auto_heal"])
         assert attributes == [data["drift_type"], data["severity"], flag]
         assert data.pop("vendor_id") == vendor
-        assert datetime.fromisoformat(
-            data.pop("detected_at")
-        ).isoformat() == detected_at.isoformat()
+        stated = datetime.fromisoformat(data.pop("detected_at"))
+        assert stated.isoformat() == detected_at.isoformat()
         events.append((day, vendor, seq, *data.values(), detected_at))
     assert_same_rows(events, expected_rows("stream_detect_drift", awkward_folder))
 
@@ -89,26 +89,25 @@ def test_healed_registry_keeps_history_and_other_vendors(spark, awkward_folder,
     heal.heal_contracts(spark, *locations(awkward_folder, HEAL_REQUESTS, REGISTRY), output)
     given = load_tables(awkward_folder)
     outcomes, contracts = slow.healed(given)
-    superseded = [
-        (
-            vars(row) | {"status": "DEPRECATED"}
-            if row.vendor_id in contracts and row.status == "ACTIVE"
-            else vars(row)
-        )
-        for row in given.rows("vendor_contracts")
-    ]
+    kept = given.rows("vendor_contracts")
+    for row in kept:
+        if row.vendor_id in contracts and row.status == "ACTIVE":
+            row.status = "DEPRECATED"
     rows = tuples(REGISTRY.read(spark, f"{output}/registry"))
     added = [row for row in rows if row[0] in contracts and row[3] == "ACTIVE"]
-    assert_same_rows([row for row in rows if row not in added], superseded)
+    assert_same_rows([row for row in rows if row not in added], map(vars, kept))
     assert_same_rows(
         [(row[0], row[2], json.loads(row[4]), row[9]) for row in added],
         [
-            (v, c.version, [*map(slow.with_defaults, c.entries)], c.updated_at)
-            for v, c in contracts.items()
+            (vendor, healed.version, [*map(slow.with_defaults, healed.entries)], healed.updated_at)
+            for vendor, healed in contracts.items()
         ],
     )
-    refused = spark.read.parquet(f"{output}/refused_changes").where("outcome IS NOT NULL")
-    assert refused.count() == sum(status != 200 for _, _, status, _ in outcomes)
+    refused = spark.read.parquet(f"{output}/refused_changes").where("reason IS NOT NULL")
+    assert_same_rows(
+        refused.select("request_seq", "status_code"),
+        [(request_id, status) for request_id, _, status, _ in outcomes if status != 200],
+    )
 
 
 def test_later_runs_apply_only_new_heal_requests(spark, shop, output, stored, tmp_path):
@@ -143,9 +142,8 @@ def test_resolver_rerun_adds_no_row_and_no_version(spark, awkward_folder, output
     assert_same_rows(DRIFT_LOG.read(spark, f"{output}/drift_log"), first)
     assert_same_rows(stored("registry"), registry)
     messages = {row.message_id for row in load_tables(awkward_folder).rows("drift_messages")}
-    assert first.select("event_id").distinct().count() + stored(
-        "unreadable_messages"
-    ).count() == len(messages)
+    logged = first.select("event_id").distinct().count()
+    assert logged + stored("unreadable_messages").count() == len(messages)
 
 
 @pytest.mark.parametrize(
@@ -172,9 +170,8 @@ def test_loop_restarts_after_any_stage(spark, shop, output, stored, tmp_path, mo
 
 def test_replay_stops_reporting_what_it_healed(spark, shop, output, stored, tmp_path):
     loop.replay_self_healing(spark, *shop, write_rows(DRIFT_LOG, [], tmp_path / "log"), output)
-    assert tuples(
-        stored("drift_log", "detected_at", "resolution_status")
-    ) == [(at(3), "AUTO_HEALED")]
+    logged = stored("drift_log", "detected_at", "resolution_status")
+    assert tuples(logged) == [(at(3), "AUTO_HEALED")]
     [(fields,)] = tuples(stored("registry").where("status = 'ACTIVE'").select("contract_json"))
     assert [field["name"] for field in json.loads(fields)] == ["id", "tag"]
 
@@ -298,10 +295,8 @@ def test_recovered_records_are_written_for_release(spark, shop, output, stored,
     ingest.replay_after_heal(
         spark, shop[0], strict, write_rows(HEAL_REQUESTS, [request], tmp_path / "asked"), output
     )
-    sent = FEED.read(spark, shop[0]).where("message_id <= 2").select(
-        "message_id", "data"
-    ).distinct()
-    assert_same_rows(stored("recovered_records", "message_id", "data"), sent)
+    sent = FEED.read(spark, shop[0]).where("message_id <= 2").select("message_id", "data")
+    assert_same_rows(stored("recovered_records", "message_id", "data"), sent.distinct())
 
 
 def test_each_subscription_gets_its_own_folder(spark, awkward_folder, output, stored):

@@ -56,12 +56,10 @@ def test_approval_model_predicts_outcomes_it_cannot_see(spark, folder, tmp_path)
         e.event_id for e in load_tables(folder).log if e.resolution_status == "PENDING_APPROVAL"
     }
     rows = sorted(tuples(history.approval_likelihood(spark, folder)))
-    assert {row[:2] for row in rows} == {(k, "test") for k in tested} | {
-        (k, "pending") for k in pending
-    }
-    assert area_under_curve(
-        [(tested[k] == "APPROVED", p) for k, _, p in rows if k in tested]
-    ) > 0.75
+    splits = dict.fromkeys(tested, "test") | dict.fromkeys(pending, "pending")
+    assert [row[:2] for row in rows] == sorted(splits.items())
+    scored = [(tested[key] == "APPROVED", score) for key, _, score in rows if key in tested]
+    assert area_under_curve(scored) > 0.75
 
     swapped = log_with(folder, tmp_path, {key: OPPOSITE[status] for key, status in tested.items()})
     assert sorted(tuples(history.approval_likelihood(spark, swapped))) == rows

@@ -85,6 +85,11 @@ def test_a_small_file_that_unpacks_to_a_large_table_is_not_broadcast(spark):
         assert not fits_broadcast(stored("repeat('the same template', 100)"))
 
 
+def test_a_small_aggregate_of_a_large_table_is_broadcast(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert fits_broadcast(spark.range(100_000).selectExpr("id % 3 AS key").distinct())
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(0).sample(range(300), 300)
     chains = [nodes[:200], nodes[200:]]

@@ -1,11 +1,14 @@
 """Subscribers give the batch results in any order of arrival, across pulls, stops and crashes."""
 
+import inspect
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedwarden.cli import SUBSCRIBERS
 from feedwarden.jobs.resolve import resolve_drift
 from feedwarden.operators.drift_log import APPROVAL_COLUMNS
 from feedwarden.sources.journal import Journal
@@ -37,7 +40,11 @@ def deliver(rows, inbox: Path, parts) -> None:
     inbox.mkdir(exist_ok=True)
     size = len(rows) // 3 + 1
     for part in parts:
-        pq.write_table(rows.slice(part * size, size), inbox / f"{part}.parquet")
+        file = inbox / f"{part}.parquet"
+        pq.write_table(rows.slice(part * size, size), file)
+        # Spark takes files by modification time, and in any order within one millisecond.
+        arrival = at(1, second=part).timestamp()
+        os.utime(file, (arrival, arrival))
 
 
 def crash_in_second_pull(subscriber: Subscriber) -> None:
@@ -171,9 +178,8 @@ def test_resolver_heals_like_the_batch_job_if_messages_come_in_order(
 ):
     in_order = [("published_at", "ascending"), ("message_id", "ascending")]
     static = [AGENT_REPLIES, REGISTRY]
-    output = survive(
-        "stream_resolve_drift", DriftResolver, [DRIFT_MESSAGES], static, in_order
-    ).output
+    resolver = survive("stream_resolve_drift", DriftResolver, [DRIFT_MESSAGES], static, in_order)
+    output = resolver.output
     resolve_drift(spark, *locations(awkward_folder, DRIFT_MESSAGES, *static), f"{output}-batch")
     streamed, batch = (
         (DRIFT_LOG.read(spark, f"{folder}/drift_log"), REGISTRY.read(spark, f"{folder}/registry"))
@@ -220,6 +226,14 @@ def test_reply_timeouts(survive):
     survive("stream_reply_timeouts", ReplyTimeouts, [DRIFT_MESSAGES, AGENT_REPLIES])
 
 
+@pytest.mark.parametrize("kind", SUBSCRIBERS.values())
+def test_subscriber_without_any_input_yet_has_an_empty_result(spark, tmp_path, kind):
+    (tmp_path / "nothing").mkdir()
+    names = list(inspect.signature(kind).parameters)
+    inputs = dict.fromkeys(names[1 : names.index("output")], f"{tmp_path}/nothing")
+    assert kind(spark, **inputs, output=f"{tmp_path}/output").run(FILE_BY_FILE).isEmpty()
+
+
 def test_journal_shows_only_the_latest_complete_commit_of_each_key(spark, tmp_path):
     schema = "key STRING, value INT"
     journal = Journal(spark, f"{tmp_path}/table", schema, ["key"])
