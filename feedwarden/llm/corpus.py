@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.frames import project, summarize
-from feedwarden.operators.skew import fits_broadcast, spread_if_small
+from feedwarden.operators.skew import spread_if_small
 from feedwarden.scratch import materialize
 from feedwarden.sources.tables import Table
 
@@ -32,6 +32,9 @@ CONVERSATIONS = Table(
 # Tells documents apart even where ids are null or used twice; structs compare nulls as equal.
 DOCUMENT_KEY = "struct(doc_id, xxhash64(coalesce(text, '')) AS text_hash)"
 
+# A broadcast key takes about 130 bytes in an executor.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
     """``doc_id``, ``text`` with null as empty, and ``others``, in enough tasks for every core."""
@@ -55,9 +58,13 @@ def stored_with_ids(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
-def join_by_identity(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a key that cannot be hot; ``rows`` stay in place if ``table`` measures small."""
-    return rows.join(F.broadcast(table) if fits_broadcast(table) else table, key, how)
+def join_by_key(texts: DataFrame, keys: DataFrame, how: str = "inner") -> DataFrame:
+    """Join bulky rows to a stored table of a few numbers per document ``key``.
+
+    The texts stay where they are unless the table has too many rows to be broadcast.
+    """
+    fits = keys.count() <= MAX_BROADCAST_KEYS
+    return texts.join(F.broadcast(keys) if fits else keys, "key", how)
 
 
 def surviving_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -68,9 +75,9 @@ def surviving_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     by_key = summarize(verdicts, ["key"], copies="count(*)", kept="bool_or(kept)")
     exceptions = materialize(by_key.where("copies > 1 OR NOT kept"))
     keyed = boxed(docs, key=DOCUMENT_KEY)
-    rows = join_by_identity(keyed, exceptions.select("key"), "key", "left_anti")
+    rows = join_by_key(keyed, exceptions.select("key"), "left_anti")
     repeated = exceptions.where("kept").select("key")
     if not repeated.isEmpty():
-        once = join_by_identity(keyed, repeated, "key", "left_semi").dropDuplicates(["key"])
+        once = join_by_key(keyed, repeated, "left_semi").dropDuplicates(["key"])
         rows = rows.unionByName(once)
     return unboxed(rows)

@@ -5,11 +5,24 @@ The queries report digests in place of bulky outputs, so that two runs are cheap
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwarden.llm import exact_dedup, mixing, packing, quality, secret_scan, tokens
+from feedwarden.llm import (
+    exact_dedup,
+    language,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    tokens,
+)
 from feedwarden.llm.corpus import DOCUMENTS, LABELS
 from feedwarden.operators.frames import project, with_columns
 
 VOCABULARY = "word_bpe_49k.json"
+SHARDS = 24
+HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
@@ -57,6 +70,41 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return with_columns(copies, n_chunks="size(recipe)").drop("recipe", "key")
 
 
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the nearest language, learned without the fifth of them that is held out."""
+    docs = DOCUMENTS.load(spark, folder)
+    model = language.fit_language_model(docs.where(f"NOT {HELD_OUT}"))
+    return language.identify_languages(docs, model).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "nearest AS lang_pred", "score", "rejected"
+    )
+
+
+def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its place in 24 shards of equally many rows, with equal texts kept together."""
+    described = project(
+        DOCUMENTS.load(spark, folder),
+        "doc_id",
+        size="coalesce(octet_length(text), 0) + 8L",
+        text_crc32="crc32(coalesce(text, ''))",
+        law="'rows'",
+        digest=sharding.EQUAL_TEXTS,
+    )
+    assigned = sharding.assign_shards(described, SHARDS, group="digest")
+    return with_columns(assigned.drop("digest"), grown_shard="int(NULL)")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its lines go as boilerplate, and the digest of what stays."""
+    cleaned = line_dedup.drop_repeated_lines(DOCUMENTS.load(spark, folder))
+    return with_columns(cleaned, kept_sha256="sha2(text, 256)").drop("text")
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     return mixing.mix_sources(DOCUMENTS.load(spark, folder))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its group of near copies, on three-word shingles at a similarity of 0.85."""
+    likeness = near_dedup.Likeness(shingle_words=3, similarity=0.85)
+    return near_dedup.find_near_copies(DOCUMENTS.load(spark, folder), likeness).drop("key")
