@@ -8,8 +8,6 @@ from feedwarden.operators.frames import project, summarize, with_columns, with_o
 from feedwarden.operators.run_audit import vendor_runs
 from feedwarden.scratch import materialize
 
-TRAINING_WEEKS = 6
-
 FEATURES = {
     "drift_log_odds": "floor(10 * ln((past_drifts + 0.5) / (past_runs - past_drifts + 5))) / 10",
     "recent_drifts": "least(recent_drifts, 3)",
@@ -39,7 +37,7 @@ def _weekly_examples(audit: DataFrame) -> DataFrame:
         drifts="count_if(drift_detected)",
     )
     return summarize(
-        with_columns(weeks, target_week=f"explode(sequence(0, least(week, {TRAINING_WEEKS})))"),
+        with_columns(weeks, target_week="explode(sequence(0, week))"),
         ["vendor_id", "target_week"],
         drifted="sum(IF(week = target_week, drifts, 0)) > 0",
         past_runs="sum(IF(week > target_week, runs, 0))",

@@ -48,7 +48,7 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
         "vendor_id",
         gap_start="previous + 1",
         gap_end="sequence - 1",
-        missing_count="try_subtract(sequence - 1, previous)",
+        missing_count="CAST(sequence - 1 AS DECIMAL(19)) - CAST(previous AS DECIMAL(19))",
         resumed_at="resumed_at",
     )
 
