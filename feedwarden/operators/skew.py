@@ -68,7 +68,8 @@ def lookup(
 
     A table that :func:`fits_broadcast` is broadcast, and ``rows`` do not move. Otherwise each
     key that would fill more than one shuffle partition is salted over as many as it needs, by a
-    hash of the ``spread_by`` columns, and only its table rows are repeated.
+    hash of the ``spread_by`` columns, and only its table rows are repeated. Rows with a null key
+    match nothing, so they are spread over all partitions.
 
     Hot keys are found by counting ``rows``. Where that pass is costly, ``key_sample`` supplies a
     cheaper frame with about the same shares; it affects only the balance, never the result.
@@ -78,7 +79,9 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     hot = F.broadcast(_hot_keys(key_sample() if key_sample else rows, keys))
     salts = "coalesce(_salts, 1)"
-    left = with_columns(rows.join(hot, keys, "left"), _salt=f"pmod(xxhash64({spread_by}), {salts})")
+    has_null, draw = " OR ".join(f"{key} IS NULL" for key in keys), f"xxhash64({spread_by})"
+    salt = f"IF({has_null}, {draw}, pmod({draw}, {salts}))"
+    left = with_columns(rows.join(hot, keys, "left"), _salt=salt)
     right = with_columns(table.join(hot, keys, "left"), _salt=f"explode(sequence(0, {salts} - 1))")
     return left.drop("_salts").join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
@@ -99,12 +102,20 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
 def spread_if_small(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal an input whose scan would leave cores idle over more tasks, ahead of costly work.
 
-    Neither a large input nor a tiny one is shuffled. A stream has no size; it is spread only if it
-    is ``sized_like`` a table.
+    Neither a large input nor a tiny one is shuffled, nor one that its caller has dealt out already.
+    A stream has no size; it is spread only if it is ``sized_like`` a table.
     """
     source = rows if sized_like is None else sized_like
-    if source.isStreaming:
+    if source.isStreaming or _is_dealt_out(source):
         return rows
     size, cores = scanned_bytes(source), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
+def _is_dealt_out(rows: DataFrame) -> bool:
+    """Whether the rows still lie as an explicit repartitioning left them."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "Window"):
+        plan = plan.child()
+    return plan.nodeName().startswith("Repartition")
