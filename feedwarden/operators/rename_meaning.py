@@ -1,5 +1,7 @@
 """Whether a rename only respells a field or gives it another meaning."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from feedwarden.functions.text import first_label, matches, one_of, quoted
@@ -9,7 +11,28 @@ from feedwarden.operators.skew import lookup
 from feedwarden.scratch import materialize
 
 # Words that mark an edition of a field, or its being a field, and say nothing about its content.
-FILLER_WORDS = r"v\d+|new|old|legacy|std|ext|raw|tmp|val|value|field|col|is|"
+FILLER_WORDS = r"v\d+|std|ext|raw|tmp|val|value|field|col|is|"
+
+# Added or removed, one of these marks an edition too; exchanged for another, it changes the meaning.
+AGE_WORDS = ("new", "old", "legacy")
+
+# Exchanging two words of one group changes what a field holds.
+CONTRASTS = (
+    "new old current previous former next",
+    "first last start end finish",
+    "min max avg mean peak total",
+    "net gross",
+    "source target origin destination",
+    "buyer seller sender receiver",
+    "hourly daily weekly monthly yearly",
+    "usd eur gbp chf jpy cents",
+    "millis seconds minutes hours days",
+    "km miles",
+    "kg lb",
+)
+
+# The order of the words around one of these is a direction.
+DIRECTION_WORDS = ("to", "from", "per", "over", "by", "vs")
 
 # Common abbreviations in field names, with the word they stand for.
 ABBREVIATIONS = {
@@ -32,11 +55,14 @@ MIN_AGREEMENT = 0.8
 _EVIDENCE = {
     "unreadable_names": ("unclear", "new_name IS NULL"),
     "both_names_declared": ("meaning_changed", "old_is_declared AND new_is_declared"),
-    "same_words": ("cosmetic", "word_overlap = 1"),
     "rejected_before": ("meaning_changed", f"rejection_rate >= {MIN_AGREEMENT}"),
+    "contrasting_words": ("meaning_changed", "has_contrast"),
+    "same_words": ("cosmetic", "word_overlap = 1 AND old_words = new_words"),
+    "direction_changed": ("meaning_changed", "word_overlap = 1 AND has_direction"),
     "name_implies_other_type": ("meaning_changed", "new_usual_type != old_usual_type"),
-    "no_word_in_common": ("meaning_changed", "word_overlap = 0"),
     "approved_before": ("cosmetic", f"1 - rejection_rate >= {MIN_AGREEMENT}"),
+    "no_word_in_common": ("unclear", "word_overlap = 0"),
+    "words_reordered": ("unclear", "word_overlap = 1"),
     "some_words_differ": ("unclear", "true"),
 }
 
@@ -68,8 +94,15 @@ def assess_renames(log: DataFrame, contracts: DataFrame) -> DataFrame:
     ):
         pending = lookup(pending, table, keys, "left", spread_by="event_id")
 
-    weighed = with_columns(
+    worded = with_columns(
         with_columns(pending, old_words=name_words("old_name"), new_words=name_words("new_name")),
+        has_contrast=has_contrast("old_words", "new_words"),
+        old_words=f"array_except(old_words, {_array_of(AGE_WORDS)})",
+        new_words=f"array_except(new_words, {_array_of(AGE_WORDS)})",
+    )
+    weighed = with_columns(
+        worded,
+        has_direction=f"arrays_overlap(old_words, {_array_of(DIRECTION_WORDS)})",
         word_overlap=word_overlap("old_words", "new_words"),
         old_is_declared="array_contains(declared, old_name)",
         new_is_declared="array_contains(declared, new_name) AND new_name != old_name",
@@ -113,6 +146,19 @@ def word_overlap(old_words: str, new_words: str) -> str:
     return f"try_divide(array_size(array_intersect({both})), array_size(array_union({both})))"
 
 
+def has_contrast(old_words: str, new_words: str) -> str:
+    """Whether a word that went and a word that came belong to one group of ``CONTRASTS``."""
+    groups = ", ".join(_array_of(group.split()) for group in CONTRASTS)
+    return f"""exists(array({groups}), words ->
+        arrays_overlap(words, array_except({old_words}, {new_words}))
+        AND arrays_overlap(words, array_except({new_words}, {old_words}))
+    )"""
+
+
+def _array_of(words: Iterable[str]) -> str:
+    return f"array({', '.join(map(quoted, words))})"
+
+
 def _with_names(renames: DataFrame) -> DataFrame:
     sides = rename_sides("field_name")
     return with_columns(renames, old_name=f"{sides}[0]", new_name=f"{sides}[1]")
