@@ -13,13 +13,16 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from feedwarden.jobs import approve, detect, heal, ingest, loop, marts, onboard, resolve
+from feedwarden.jobs.shared_registry import maintain_registry
 from feedwarden.operators.adviser import Model
 from feedwarden.plans import named_queries
 from feedwarden.session import build_session
 from feedwarden.streaming.archiver import FeedArchiver
 from feedwarden.streaming.detector import DriftDetector
 from feedwarden.streaming.feed_watchers import DeadLetterRates, SchemaCatalog, WindowedSchema
-from feedwarden.streaming.resolvers import ApprovalApplier, DriftResolver, RuleResolver
+from feedwarden.streaming.heal_loop import HealLoop
+from feedwarden.streaming.live_log import ApprovalApplier, SharedDriftLog
+from feedwarden.streaming.resolvers import DriftResolver, RuleResolver
 from feedwarden.streaming.subscriber import Pacing
 from feedwarden.streaming.topic_watchers import DriftAlerts, ReplyTimeouts
 
@@ -29,6 +32,7 @@ JOBS = {
     "ask-model": resolve.ask_model,
     "route-messages": resolve.route_messages,
     "heal-contracts": heal.heal_contracts,
+    "maintain-registry": maintain_registry,
     "apply-approvals": approve.apply_approvals,
     "apply-approved-drift": approve.apply_approved_drift,
     "register-vendors": onboard.register_vendors,
@@ -41,6 +45,7 @@ JOBS = {
     "ingest-records": ingest.ingest_records,
     "quarantine-dead-letters": ingest.quarantine_dead_letters,
     "replay-after-heal": ingest.replay_after_heal,
+    "backfill-records": ingest.backfill_records,
     "build-vendor-health": marts.build_vendor_health,
     "train-auto-heal-model": marts.train_auto_heal_model,
     "train-approval-model": marts.train_approval_model,
@@ -52,6 +57,8 @@ SUBSCRIBERS = {
     "stream-resolve-drift": DriftResolver,
     "stream-decide-by-rules": RuleResolver,
     "stream-apply-approvals": ApprovalApplier,
+    "stream-heal-loop": HealLoop,
+    "stream-shared-drift-log": SharedDriftLog,
     "stream-schema-catalog": SchemaCatalog,
     "stream-windowed-schema": WindowedSchema,
     "stream-dead-letter-rates": DeadLetterRates,

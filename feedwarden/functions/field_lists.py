@@ -13,10 +13,6 @@ from feedwarden.vocabulary import (
     MAX_FIELD_NAME_LENGTH,
 )
 
-FIELD_LIST_TYPE = (
-    "ARRAY<STRUCT<name: STRING, field_type: STRING, nullable: BOOLEAN, description: STRING>>"
-)
-
 
 def decode_entries(array: Json) -> str:
     """The entries of a JSON array as written, with defaults filled in; null if it is no array.

@@ -51,3 +51,8 @@ def stable_id(namespace: str, *parts: str) -> str:
     texts = ", ".join([quoted(namespace), *(f"CAST({part} AS STRING)" for part in parts)])
     digest = f"sha2(to_json(array({texts})), 256)"
     return f"regexp_replace({digest}, '(.{{8}})(....)(....)(....)(.{{12}}).*', '$1-$2-$3-$4-$5')"
+
+
+def bind(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value`` evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -2,14 +2,14 @@
 
 ``try_parse_json`` alone is too forgiving to tell what a vendor sent: it ignores whatever follows
 the first value, and it blurs integers and fractions once they have many digits.
-:func:`parse_document` and :func:`exact_members` close these gaps while staying inside the JVM.
+:func:`parse_document` closes the first gap, and :func:`has_long_number` tells where the second opens.
 """
 
 from dataclasses import dataclass
 
 from feedwarden.functions.text import quoted
 
-_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER_TOKEN = r"\d[\d.eE+-]*+"
 
 # 19 digits before a point, or 39 digits in a row. Every payload is tested for this, and hopping
@@ -19,9 +19,12 @@ _HAS_LONG_NUMBER = r"\A(?:(?>\D*)(?>\d*)(?<!\d{19}(?=\.))(?<!\d{39}))*+(?!\z)"
 # 20 characters of a number, or an exponent of three digits.
 _HAS_INEXACT_NUMBER = r"\A(?:(?>\D*)(?>[\d.]*)(?<![\d.]{20})(?![eE][+-]?\d{3}))*+(?!\z)"
 
-_SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_DIGITS = r"[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE = rf"\\u{_SURROGATE_DIGITS}"
 _SURROGATE_PAIR = r"\\u[dD][89abAB]..\\u[dD][c-fC-F].."
-_UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+_UP_TO_LONE_SURROGATE = (
+    rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+)\\u({_SURROGATE_DIGITS})"
+)
 
 
 def utf8_text(data: str) -> str:
@@ -36,7 +39,7 @@ def parse_document(text: str) -> str:
     hash. The hash ends up in second place only if the text was one value with nothing after it.
     """
     seal = f"xxhash64({text})"
-    sealed = f"try_parse_json(concat('[', {_without_lone_surrogates(text)}, ',', {seal}, ']'))"
+    sealed = f"try_parse_json(concat('[', {without_lone_surrogates(text)}, ',', {seal}, ']'))"
     is_whole = f"try_variant_get(sealed, '$[1]', 'bigint') = {seal}"
     return f"get(filter(array({sealed}), sealed -> {is_whole}), 0)"
 
@@ -46,19 +49,9 @@ def document(column: str) -> "Json":
     return Json(column, "$[0]")
 
 
-def exact_members(text: str, place: "Json") -> str:
-    """The members of the object at ``place`` in the document of ``text``, fit to be typed.
-
-    In the result, a decimal with 19 or more digits and no scale is always an integer beyond 64
-    bits, and every other decimal or double was written as a fraction. The rare text for which that
-    would not hold is parsed again with its numbers respelled: long fractions get an exponent, and
-    integers are cut to the 38 digits that a decimal can have.
-    """
-    respelled = _without_lone_surrogates(text)
-    respelled = _rewrite_numbers(respelled, r"\d{19,}+\.\d++", "(?![eE])", "{}e0")
-    respelled = _rewrite_numbers(respelled, r"\d{38}", r"\d++(?![.eE])", "{}")
-    again = Json(f"try_parse_json(concat('[', {respelled}, ']'))", place.path)
-    return f"IF({text} RLIKE {quoted(_HAS_LONG_NUMBER)}, {again.members}, {place.members})"
+def has_long_number(text: str) -> str:
+    """Whether parsing might mistake an integer for a fraction or the reverse; errs towards yes."""
+    return f"({text} RLIKE {quoted(_HAS_LONG_NUMBER)})"
 
 
 def may_lose_detail(text: str) -> str:
@@ -68,13 +61,17 @@ def may_lose_detail(text: str) -> str:
 
 def number_as_written(text: str, key: str) -> str:
     """The literal of the number under ``key`` in a JSON object, such as ``1.50`` or ``1e2``."""
-    with_quoted_numbers = _rewrite_numbers(text, _NUMBER_TOKEN, "", '"{}"')
+    pattern = quoted(rf'\G((?:{STRING_TOKEN}|[^"\d-])*+)(-?{_NUMBER_TOKEN})')
+    with_quoted_numbers = f"""regexp_replace({text}, {pattern}, '$1"$2"')"""
     return Json(f"try_parse_json({with_quoted_numbers})")[key].text
 
 
-def _without_lone_surrogates(text: str) -> str:
-    """Turn escapes of half a character into U+FFFD; as keys they would corrupt the VARIANT."""
-    replaced = rf"regexp_replace({text}, {quoted(_UP_TO_LONE_SURROGATE)}, r'$1\\ufffd')"
+def without_lone_surrogates(text: str) -> str:
+    """Turn each escape of half a character into U+FFFD followed by its four digits.
+
+    UTF-8 cannot hold such a half, and with the digits different keys stay different.
+    """
+    replaced = rf"regexp_replace({text}, {quoted(_UP_TO_LONE_SURROGATE)}, r'$1\\ufffd$2')"
     return f"IF({_has_surrogate(text)}, {replaced}, {text})"
 
 
@@ -82,16 +79,6 @@ def _has_surrogate(text: str) -> str:
     return rf"(contains({text}, r'\u') AND {text} RLIKE {quoted(_SURROGATE)})"
 
 
-def _rewrite_numbers(text: str, head: str, rest: str, template: str) -> str:
-    """Replace each number outside strings that matches ``head`` and then ``rest``.
-
-    The number's sign and head take the place of the braces in ``template``.
-    """
-    skipped = rf'(?:(?!-?{head}{rest})(?:{_STRING_TOKEN}|{_NUMBER_TOKEN}|[^"]))*+'
-    pattern = quoted(rf"\G({skipped})(-?{head}){rest}")
-    return f"regexp_replace({text}, {pattern}, {quoted('$1' + template.format('$2'))})"
-
-
 @dataclass(frozen=True)
 class Json:
     """A place inside a VARIANT column. Every property is a SQL expression.

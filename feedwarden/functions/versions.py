@@ -1,6 +1,6 @@
 """Contract versions: ``major.minor.patch``, compared as numbers of any length."""
 
-from feedwarden.functions.text import matches
+from feedwarden.functions.text import bind, matches
 from feedwarden.vocabulary import VERSION_PATTERN
 
 PARTS = ("major", "minor", "patch")
@@ -24,3 +24,20 @@ def version_order(version: str) -> str:
     digits = {part: version_part(version, part) for part in PARTS}
     key = ", ".join(f"length({d}) AS {part}_length, {d} AS {part}" for part, d in digits.items())
     return f"IF({is_version(version)}, struct({key}), NULL)"
+
+
+def bumped(version: str, majors: str, minors: str) -> str:
+    """A well-formed version after so many major bumps, and minor ones since the last of them."""
+    major = _plus(version_part(version, "major"), majors)
+    minor = _plus(f"IF({majors} = 0, {version_part(version, 'minor')}, '')", minors)
+    return f"concat({major}, '.', {minor}, '.0')"
+
+
+def _plus(digits: str, amount: str) -> str:
+    """Add to a number of any length: to its last 18 digits, with a carry into the others."""
+    stem = "trim(TRAILING '9' FROM head)"
+    raised = f"left({stem}, length({stem}) - 1) || (int(right({stem}, 1)) + 1)"
+    head = f"IF(low < {10**18}, head, rpad({raised}, length(head), '0'))"
+    total = f"regexp_replace({head} || lpad(string(low % {10**18}), 18, '0'), '^0+(?=.)', '')"
+    low = bind("low", f"bigint('0' || right(digits, 18)) + {amount}", total)
+    return bind("digits", digits, bind("head", "'0' || left(digits, length(digits) - 18)", low))

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwarden.operators.detection import detect_with_dead_letters, unchecked_vendors
 from feedwarden.operators.drift_topic import to_messages
 from feedwarden.operators.envelopes import days_of, within_days
+from feedwarden.scratch import materialize
 from feedwarden.session import run_together
+from feedwarden.sources import filesystem
 from feedwarden.sources.sinks import DailyTable, require_separate
 from feedwarden.sources.tables import FEED, REGISTRY
 
@@ -30,6 +32,9 @@ def detect_drift(
     deliveries = within_days(FEED.read(spark, feed), first_day, last_day)
     detection, dead_letters = detect_with_dead_letters(deliveries, stored)
     events, days = detection.events("detected_at"), days_of(deliveries)
+    if filesystem.exists(spark, output):
+        # Only a rerun needs the days, and then each table does.
+        days = materialize(days.distinct())
     skipped = detection.batches.where("NOT has_contract").select(
         *detection.keys, "message_count", "first_seen", "last_seen"
     )

@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.operators import healing
+from feedwarden.operators.frames import stack
+from feedwarden.operators.requests import (
+    REQUEST_COLUMNS,
+    REQUEST_KEY,
+    RESULT_SCHEMA,
+    outcomes,
+    received_requests,
+    refusals,
+    revisions,
+)
+from feedwarden.scratch import materialize
 from feedwarden.session import run_together
 from feedwarden.sources.journal import Journal
-from feedwarden.sources.sinks import replace_table, require_separate
+from feedwarden.sources.sinks import refused_changes_in, replace_table, require_separate
 from feedwarden.sources.tables import HEAL_REQUESTS, REGISTRY
 
-_REFUSAL_SCHEMA = f"{healing.REQUEST_SCHEMA}, status_code INT, reason STRING"
-
 
 def heal_contracts(spark: SparkSession, requests: str, registry: str, output: str) -> DataFrame:
     """Apply change requests to the contracts in the order received, with guards and version bumps.
@@ -17,42 +26,48 @@ def heal_contracts(spark: SparkSession, requests: str, registry: str, output: st
     Writes ``registry``, ``refused_changes`` and ``heal_ledger``. Returns every request's outcome.
     """
     require_separate(spark, output, requests, registry)
-    changes = healing.received_requests(HEAL_REQUESTS.read(spark, requests))
+    changes = received_requests(HEAL_REQUESTS.read(spark, requests))
     return heal_once(changes, REGISTRY.read(spark, registry), output)
 
 
-def heal_once(requests: DataFrame, registry: DataFrame, output: str) -> DataFrame:
+def heal_once(
+    requests: DataFrame,
+    registry: DataFrame,
+    output: str,
+    heal: healing.Healer = healing.apply_requests,
+) -> DataFrame:
     """Answer the change requests that ``output`` has not seen yet, and return all outcomes so far.
 
-    The outcomes of a run and the contracts they led to enter the ledger in one commit, so a
-    request is either answered and applied or neither. The written registry is derived from the
-    starting ``registry`` and the ledger, which is why a run may stop anywhere and be repeated.
+    The outcomes of a run and the versions they led to enter the ledger in one commit, so a request
+    is either answered and applied or neither. The written registry is ``registry`` with every
+    version of the ledger added, which is why a run may stop anywhere and be repeated.
+
+    If a contract in ``registry`` has changed under heals that it never took over, those are
+    applied again on top of it. One that no longer fits becomes a refusal, so none is lost unseen.
     """
     spark = requests.sparkSession
-    ledger = Journal(spark, f"{output}/heal_ledger", healing.RESULT_SCHEMA, ["request_key"])
-
-    def healed_registry() -> DataFrame:
-        return healing.revised_registry(registry, healing.revisions(ledger.history()))
-
-    if commits := ledger.commits():
-        unanswered = requests.join(ledger.history(), "request_key", "left_anti")
-        if not unanswered.isEmpty():
-            ledger.commit(healing.apply_requests(unanswered, healed_registry()), commits[-1] + 1)
-    else:
-        ledger.commit(healing.apply_requests(requests, registry), 0)
-
-    run_together(
-        spark,
-        lambda: replace_table(healed_registry(), f"{output}/registry"),
-        lambda: _copy_refusals(ledger, f"{output}/refused_changes"),
-    )
-    return healing.outcomes(ledger.history().drop("commit"))
-
-
-def _copy_refusals(ledger: Journal, location: str) -> None:
-    """Bring the table of refused requests up to the ledger, commit by commit."""
-    refusals = Journal(ledger.spark, location, _REFUSAL_SCHEMA, ledger.key)
-    refused = healing.outcomes(ledger.history()).where("status_code != 200")
-    for number in sorted(set(ledger.commits()) - set(refusals.commits())):
-        new = refused.where(f"commit = {number}").withColumnRenamed("outcome", "reason")
-        refusals.commit(new, number)
+    ledger = Journal(spark, f"{output}/heal_ledger", RESULT_SCHEMA, REQUEST_KEY)
+    if number := ledger.size():
+        earlier = materialize(healing.unadopted(ledger.current(), registry))
+        registry = materialize(
+            healing.revised_registry(registry, revisions(earlier.where("NOT is_stale")))
+        )
+        unanswered = requests.join(ledger.history(), REQUEST_KEY, "left_anti")
+        requests = materialize(stack([unanswered, earlier.where("is_stale").select(REQUEST_COLUMNS)]))
+    has_work = not number or not requests.isEmpty()
+    if has_work:
+        ledger.commit(heal(requests, registry), number)
+
+    def write_registry() -> None:
+        rows = registry
+        if has_work:
+            rows = healing.revised_registry(registry, revisions(ledger.rows_of(number)))
+        replace_table(rows, f"{output}/registry")
+
+    def copy_refusals() -> None:
+        refused = refused_changes_in(spark, output)
+        for missing in range(refused.size(), ledger.size()):
+            refused.commit(refusals(ledger.rows_of(missing)), missing)
+
+    run_together(spark, write_registry, copy_refusals)
+    return outcomes(ledger.current())

@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.operators import conformance, healing
+from feedwarden.operators.backfill import reshape_records
 from feedwarden.operators.envelopes import days_of, dead_letters, decode, within_days
 from feedwarden.operators.frames import with_columns
 from feedwarden.operators.registry import active_contracts
+from feedwarden.operators.requests import received_requests
 from feedwarden.scratch import materialize
 from feedwarden.sources.sinks import DailyTable, replace_table, require_separate
 from feedwarden.sources.tables import FEED, HEAL_REQUESTS, REGISTRY
@@ -28,10 +30,12 @@ def ingest_records(
     """
     require_separate(spark, output, feed, registry)
     deliveries = within_days(FEED.read(spark, feed), first_day, last_day)
-    checked = conformance.sort_records(deliveries, active_contracts(REGISTRY.read(spark, registry)))
+    days = materialize(days_of(deliveries).distinct())
+    contracts = active_contracts(REGISTRY.read(spark, registry))
+    checked = conformance.sort_records(deliveries, contracts, days.count())
     records = with_columns(checked, zone="IF(disposition = 'accepted', 'accepted', 'quarantine')")
     table = DailyTable(f"{output}/records", sections=("zone",))
-    table.replace_days(records, days_of(deliveries))
+    table.replace_laid_out(records, days)
     return table.read_like(records)
 
 
@@ -53,12 +57,30 @@ def replay_after_heal(
     """
     require_separate(spark, output, feed, registry, requests)
     stored = REGISTRY.read(spark, registry)
-    asked = healing.received_requests(HEAL_REQUESTS.read(spark, requests))
-    revisions = healing.revisions(healing.apply_requests(asked, stored))
-    changes = materialize(conformance.contract_changes(active_contracts(stored), revisions))
+    healed = healing.final_contracts(received_requests(HEAL_REQUESTS.read(spark, requests)), stored)
+    changes = materialize(conformance.contract_changes(active_contracts(stored), healed))
     checked = materialize(conformance.check_twice(FEED.read(spark, feed), changes))
     recovered = checked.where("passes_now AND NOT passed_before").drop(
         "passes_now", "passed_before"
     )
     replace_table(recovered, f"{output}/recovered_records")
     return conformance.heal_effects(checked, changes)
+
+
+def backfill_records(
+    spark: SparkSession, feed: str, registry: str, requests: str, output: str
+) -> DataFrame:
+    """Rewrite the healed vendors' past records in the shape of their newest contracts.
+
+    Renames are followed, so readers see one schema across the change. Writes ``records`` by day,
+    each message once; a rerun replaces its days. Returns the stored records.
+    """
+    require_separate(spark, output, feed, registry, requests)
+    asked = received_requests(HEAL_REQUESTS.read(spark, requests))
+    contracts = materialize(healing.final_contracts(asked, REGISTRY.read(spark, registry)))
+    deliveries = FEED.read(spark, feed)
+    days = materialize(days_of(deliveries).distinct())
+    records = reshape_records(deliveries, contracts, days.count())
+    table = DailyTable(f"{output}/records")
+    table.replace_laid_out(records, days)
+    return table.read_like(records)

@@ -1,6 +1,6 @@
 """Jobs that go all the way from the raw feed to decisions."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from feedwarden.operators import closed_loop
 from feedwarden.operators.detection import Detection, detect_with_dead_letters
 from feedwarden.operators.drift_log import approval_queues
 from feedwarden.operators.envelopes import days_of, within_days
-from feedwarden.operators.frames import project
+from feedwarden.operators.field_edits import apply_additions
+from feedwarden.operators.frames import project, stack
 from feedwarden.operators.healing import revised_registry
 from feedwarden.operators.resolution import auto_healed_changes
 from feedwarden.operators.run_audit import summarize_runs
@@ -19,6 +20,7 @@ from feedwarden.session import run_together
 from feedwarden.sources.sinks import (
     DailyTable,
     append_to_log,
+    log_in,
     replace_log,
     replace_table,
     require_separate,
@@ -45,15 +47,13 @@ def detect_resolve_heal(
         lambda: materialize(closed_loop.with_log_columns(decided)),
         lambda: quarantine.replace_days(dead_letters, days_of(deliveries)),
     )
-
-    def log_then_heal() -> DataFrame:
-        append_to_log(events, output)
-        return heal_once(auto_healed_changes(events, seq="event_seq"), stored, output)
-
+    append_to_log(events, output)
+    changes = auto_healed_changes(events, seq="event_seq")
+    whole_log = log_in(output).read(spark, DRIFT_LOG.schema)
     heals, _ = run_together(
         spark,
-        log_then_heal,
-        lambda: replace_table(approval_queues(events, stored), f"{output}/pending_approvals"),
+        lambda: heal_once(changes, stored, output, apply_additions),
+        lambda: replace_table(approval_queues(whole_log, stored), f"{output}/pending_approvals"),
     )
     results = project(heals, "version", event_id="request_key", heal_status="status_code")
     return events.join(results, "event_id", "left").select(*closed_loop.DECISION_COLUMNS)
@@ -69,9 +69,9 @@ def replay_self_healing(
     require_separate(spark, output, feed, registry, log)
     deliveries, stored = FEED.read(spark, feed), REGISTRY.read(spark, registry)
     detection = Detection.daily(deliveries, stored)
-    replayed = materialize(closed_loop.replay(detection, stored, DRIFT_LOG.read(spark, log)))
-    events = closed_loop.replayed_events(replayed)
-    healed = revised_registry(stored, closed_loop.replayed_revisions(replayed))
+    recent = closed_loop.recent_fields(DRIFT_LOG.read(spark, log), "detected_at", "event_id")
+    events = materialize(closed_loop.replay(detection, stored, recent))
+    healed = revised_registry(stored, closed_loop.replayed_revisions(events))
     days = project(days_of(deliveries), detected_date="batch_date")
     run_together(
         spark,
@@ -92,15 +92,33 @@ def build_run_audit(
 ) -> DataFrame:
     """Summarise each daily run per vendor: its messages, and what became of its drift.
 
-    Writes ``run_audit`` by day, replacing only the days in the range. Earlier days are read too,
-    since they decide which drift is a repeat; a day's rows are thus the same in any range.
+    Writes ``run_audit`` by day, replacing only the days in the range. Earlier days decide which
+    drift is a repeat, so each day's drift is kept in ``findings``, and an earlier day is parsed
+    only if it has none there yet. A day's rows are thus the same in any range.
     """
     require_separate(spark, output, feed, registry, log)
-    deliveries = within_days(FEED.read(spark, feed), None, last_day)
+    findings, deliveries = DailyTable(f"{output}/findings"), FEED.read(spark, feed)
+    start = first_day and _first_day_to_parse(deliveries, findings.stored_days(spark), first_day)
+    deliveries = within_days(deliveries, start, last_day)
     detection, dead_letters = detect_with_dead_letters(deliveries, REGISTRY.read(spark, registry))
-    decided = closed_loop.decide(detection.events(), DRIFT_LOG.read(spark, log))
+    events = detection.events().select(*detection.keys, "event_seq", "field_name", "severity")
+    # A row without event marks its day as parsed, however clean it was.
+    findings.replace_days(stack([events, days_of(deliveries).distinct()]))
+    if start:
+        earlier = findings.read_like(events).where(F.col("batch_date") < start).dropna()
+        events = stack([closed_loop.last_events(earlier, "batch_date", "event_seq"), events])
+    decided = closed_loop.decide(events, DRIFT_LOG.read(spark, log))
     runs = summarize_runs(detection, dead_letters, decided)
     runs = materialize(runs.where(F.col("run_date") >= first_day) if first_day else runs)
     table = DailyTable(f"{output}/run_audit", "run_date")
     table.replace_days(runs.select(*RUN_AUDIT.columns, "run_date"))
     return runs
+
+
+def _first_day_to_parse(feed: DataFrame, parsed: set[date], first_day: date) -> date:
+    """The earliest day of the feed that was never parsed, or ``first_day`` if that comes first."""
+    known_from = first_day
+    while known_from - timedelta(days=1) in parsed:
+        known_from -= timedelta(days=1)
+    before = days_of(within_days(feed, None, known_from - timedelta(days=1))).distinct()
+    return min({day for (day,) in before.collect()} - parsed, default=first_day)

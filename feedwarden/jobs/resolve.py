@@ -65,7 +65,8 @@ def ask_model(
 ) -> DataFrame:
     """Put each drift message to a language model, with its contract and last five events.
 
-    Writes ``verdicts``, which ``resolve-drift`` accepts as its replies.
+    Writes ``verdicts``, which ``resolve-drift`` accepts as its replies. The model's answers are
+    kept in ``replies``, so a rerun repeats no call that succeeded.
     """
     require_separate(spark, output, messages, registry, log)
     questions = adviser.questions(
@@ -73,8 +74,9 @@ def ask_model(
         active_contracts(REGISTRY.read(spark, registry)),
         DRIFT_LOG.read(spark, log),
     )
+    memory = adviser.reply_memory(spark, f"{output}/replies")
     verdicts = with_columns(
-        adviser.ask(materialize(questions), model),
+        adviser.ask(materialize(questions), model, memory=memory),
         reply_id="message_id",
         replied_at="current_timestamp()",
     )

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.functions.field_lists import stored_fields
 from feedwarden.functions.text import quoted
@@ -18,7 +18,8 @@ from feedwarden.operators.folding import map_batches
 from feedwarden.operators.frames import project
 from feedwarden.operators.resolution import parse_replies, with_logged_history
 from feedwarden.operators.skew import lookup, over_all_cores
-from feedwarden.scratch import materialize
+from feedwarden.scratch import scratch_folder
+from feedwarden.sources.journal import Journal
 
 Model = Callable[[str, str], str]
 
@@ -86,12 +87,13 @@ def ask(
     calls_per_task: int = 4,
     attempts: int = 3,
     pause_seconds: float = 1.0,
+    memory: Journal | None = None,
 ) -> DataFrame:
     """Add the model's ``reply``, its ``decision``, ``reasoning`` and ``route``, and any ``error``.
 
     The same drift is reported again and again, so each distinct question is asked only once, and
-    the replies are stored so that no later step asks again. A question on which the model keeps
-    failing gets no reply and is therefore escalated.
+    not at all if ``memory`` has this model's reply to it. A question on which the model keeps
+    failing gets no reply and is therefore escalated; a later run asks it again.
     """
 
     def answer(question: str) -> dict:
@@ -111,9 +113,18 @@ def ask(
                 for digest, result in zip(batch["digest"].to_pylist(), answers, strict=True):
                     yield {"digest": digest, **result}
 
-    keyed = project(asked, "*", digest="sha2(question, 256)")
-    distinct = over_all_cores(keyed.select("digest", "question").distinct())
-    replies = map_batches(distinct, answer_batches, "digest STRING, reply STRING, error STRING")
     name = getattr(model, "__name__", type(model).__name__)
-    verdicts = project(parse_replies(materialize(replies)), "*", model=quoted(name))
+    digest = f"sha2(to_json(array({quoted(name)}, {quoted(INSTRUCTIONS)}, question)), 256)"
+    keyed = project(asked, "*", digest=digest)
+    spark = asked.sparkSession
+    memory = memory or reply_memory(spark, scratch_folder(spark, "replies"))
+    answered = memory.history().where("error IS NULL")
+    new = keyed.select("digest", "question").distinct().join(answered, "digest", "left_anti")
+    memory.commit(map_batches(over_all_cores(new), answer_batches, memory.schema), memory.size())
+    verdicts = project(parse_replies(memory.current()), "*", model=quoted(name))
     return lookup(keyed, verdicts, ["digest"], spread_by="message_id").drop("question", "digest")
+
+
+def reply_memory(spark: SparkSession, location: str) -> Journal:
+    """Stored replies, by a digest of the model's name, the instructions and the question."""
+    return Journal(spark, location, "digest STRING, reply STRING, error STRING", ["digest"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from feedwarden.functions.text import is_email
 from feedwarden.operators.frames import first_per, project, with_columns
-from feedwarden.operators.healing import change_requests
+from feedwarden.operators.requests import change_requests
 from feedwarden.operators.skew import lookup
 from feedwarden.scratch import materialize
 from feedwarden.sources.tables import DRIFT_LOG
@@ -36,6 +36,18 @@ def settled_events(decisions: DataFrame, log: DataFrame) -> DataFrame:
     return decided.selectExpr(*DRIFT_LOG.columns, "request_id")
 
 
+def resettled_events(decisions: DataFrame, events: DataFrame) -> DataFrame:
+    """Like :func:`settled_events`, for a live log whose rows name the request that settled them.
+
+    A decision that was made before that request, but arrives after it, takes its place.
+    """
+    open_to_change = events.where(f"{_IS_PENDING} OR request_id IS NOT NULL")
+    matched = open_to_change.withColumnRenamed("request_id", "holder").join(decisions, "event_id")
+    is_earlier = "received_at < healed_at OR received_at = healed_at AND request_id < holder"
+    decided = with_columns(matched.where(f"holder IS NULL OR {is_earlier}"), **_DECIDED)
+    return decided.selectExpr(*events.columns)
+
+
 def merge_decisions(decisions: DataFrame, log: DataFrame) -> DataFrame:
     """The whole log with the decisions written into its pending events."""
     applies = f"{_IS_PENDING} AND request_id IS NOT NULL"
@@ -71,4 +83,4 @@ def approved_changes(settled: DataFrame) -> DataFrame:
         old_type="nullif(old_type, '')",
         new_type="nullif(new_type, '')",
     )
-    return change_requests(approved, key="event_id", at="healed_at", seq="request_id")
+    return change_requests(approved, "approval", key="event_id", at="healed_at", seq="request_id")

@@ -7,20 +7,21 @@ the contract that the following days are compared with.
 
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
-from feedwarden.functions.field_lists import FIELD_LIST_TYPE
 from feedwarden.functions.text import first_label, stable_id
 from feedwarden.operators.contract_editor import STATUS_BY_OUTCOME, ContractEditor
 from feedwarden.operators.detection import Detection
 from feedwarden.operators.drift_log import as_log_rows, recent_history
 from feedwarden.operators.folding import fold_in_order
 from feedwarden.operators.frames import project, stack, summarize, with_columns
-from feedwarden.operators.healing import EDITABLE_FIELDS
+from feedwarden.operators.ordering import with_preceding
 from feedwarden.operators.registry import active_contracts
+from feedwarden.operators.requests import EDITABLE_FIELDS, HEALED_FIELD
 from feedwarden.vocabulary import (
     DRIFT_TYPES,
     HISTORY_LENGTH,
@@ -47,39 +48,39 @@ DECISION_COLUMNS = [
     "version",
 ]
 
-# The id follows what drifted, not event_seq, which shifts when a late message changes a batch.
-DETECTED_EVENT_ID = stable_id(
-    "detected", "batch_date", "vendor_id", "drift_type", "field_name", "old_type", "new_type"
-)
-
-# One row per event and, for each healed vendor, a last row without event that has its fields.
+# One row per event, after the column that orders the batches. A heal has its resulting fields.
 _REPLAY_SCHEMA = (
-    "batch_date DATE, vendor_id STRING, event_seq INT, drift_type STRING, field_name STRING,"
-    " old_type STRING, new_type STRING, severity STRING, is_repeat BOOLEAN,"
-    " resolution_status STRING, heal_status INT, version STRING, detected_at TIMESTAMP,"
-    f" fields {FIELD_LIST_TYPE}"
+    "vendor_id STRING, event_seq INT, drift_type STRING, field_name STRING, old_type STRING,"
+    " new_type STRING, severity STRING, is_repeat BOOLEAN, resolution_status STRING,"
+    f" heal_status INT, version STRING, detected_at TIMESTAMP, fields ARRAY<{HEALED_FIELD}>"
 )
 
 
 def decide(events: DataFrame, log: DataFrame) -> DataFrame:
-    """Add ``is_repeat`` and ``resolution_status`` to daily events, which follow the logged ones.
-
-    Only the end of each vendor's log matters, and its new events number at most one per day and
-    field, so the window stays small however much the vendor sends or has logged.
-    """
+    """Add ``is_repeat`` and ``resolution_status`` to daily events, which follow the logged ones."""
     logged = recent_history(log, HISTORY_LENGTH)
     timeline = stack([events, project(logged, "vendor_id", "field_name", event_seq="-position")])
-    recent = (
-        "collect_list(field_name) OVER (PARTITION BY vendor_id"
-        " ORDER BY batch_date NULLS FIRST, event_seq"
-        f" ROWS BETWEEN {HISTORY_LENGTH} PRECEDING AND 1 PRECEDING)"
-    )
-    flagged = with_columns(timeline, is_repeat=f"array_contains({recent}, field_name)")
+    order = ["batch_date", "event_seq"]
+    entries = with_preceding(timeline, ["vendor_id"], order, "field_name", HISTORY_LENGTH, "recent")
+    flagged = with_columns(entries, is_repeat="array_contains(recent, field_name)").drop("recent")
     status = "IF(severity = 'LOW' AND NOT is_repeat, 'AUTO_HEALED', 'PENDING_APPROVAL')"
     return with_columns(flagged.where("batch_date IS NOT NULL"), resolution_status=status)
 
 
-def with_log_columns(decisions: DataFrame) -> DataFrame:
+def last_events(events: DataFrame, *order: str) -> DataFrame:
+    """Each vendor's last few events, which are all that later decisions depend on."""
+    newest_first = ", ".join(f"{column} DESC" for column in order)
+    position = f"row_number() OVER (PARTITION BY vendor_id ORDER BY {newest_first})"
+    return with_columns(events, position=position).where(f"position <= {HISTORY_LENGTH}")
+
+
+def recent_fields(events: DataFrame, *order: str) -> DataFrame:
+    """Per vendor, the ``recent`` field names of its :func:`last_events`, oldest first."""
+    names = "sort_array(collect_list(struct(position, field_name)), false).field_name"
+    return summarize(last_events(events, *order), ["vendor_id"], recent=names)
+
+
+def with_log_columns(decisions: DataFrame, batch: str = "batch_date") -> DataFrame:
     """Complete decided events to drift log rows with a stable id and a verdict in words."""
     verdict = first_label(
         {
@@ -90,50 +91,45 @@ def with_log_columns(decisions: DataFrame) -> DataFrame:
         },
         otherwise="ESCALATED: The same field drifted a short while ago.",
     )
-    return as_log_rows(decisions, event_id=DETECTED_EVENT_ID, agent_verdict=verdict)
+    # The id follows what drifted, not event_seq, which shifts when a late message changes a batch.
+    drift = ("vendor_id", "drift_type", "field_name", "old_type", "new_type")
+    return as_log_rows(decisions, event_id=stable_id("detected", batch, *drift), agent_verdict=verdict)
 
 
-def replay(detection: Detection, registry: DataFrame, log: DataFrame) -> DataFrame:
-    """Walk through each vendor's days, healing as it goes; split the result with the two below.
+def replay(detection: Detection, registry: DataFrame, recent: DataFrame) -> DataFrame:
+    """Walk through each vendor's batches, healing as it goes, from its :func:`recent_fields` on.
 
     ``detection`` has reduced the feed to each batch's drift from the starting contract. The fold
-    sees only that, and corrects it for the few fields it has healed so far.
+    sees only that, and corrects it for the few fields it has healed so far. It cannot be split by
+    field: whether one field heals depends on the events of all others just before.
     """
-    recent = summarize(
-        recent_history(log, HISTORY_LENGTH),
-        ["vendor_id"],
-        recent="sort_array(collect_list(struct(position, field_name)), false).field_name",
-    )
+    batch = detection.findings.schema[detection.keys[0]]
     contracts = project(active_contracts(registry), "vendor_id", "version", fields=EDITABLE_FIELDS)
     findings = detection.findings.where("has_contract AND has_fields").select(
         *detection.keys, "detected_at", "subject", "new_name", "old_type", "new_type"
     )
     steps = stack([contracts.join(recent, "vendor_id", "left"), findings])
-    return fold_in_order(steps, "vendor_id", ["batch_date"], _replay_vendor, _REPLAY_SCHEMA)
-
-
-def replayed_events(replayed: DataFrame) -> DataFrame:
-    """The decided events of a replay."""
-    return replayed.where("event_seq IS NOT NULL").drop("fields")
+    schema = f"{batch.name} {batch.dataType.simpleString()}, {_REPLAY_SCHEMA}"
+    fold = partial(_replay_vendor, batch=batch.name)
+    return fold_in_order(steps, "vendor_id", [batch.name], fold, schema)
 
 
 def replayed_revisions(replayed: DataFrame) -> DataFrame:
-    """The final contract of each vendor that a replay healed."""
-    healed = replayed.where("event_seq IS NULL")
+    """Every version that a replay issued."""
+    healed = replayed.where("version IS NOT NULL")
     return healed.selectExpr("vendor_id", "version", "detected_at AS updated_at", "fields")
 
 
-def _replay_vendor(rows: Iterator[dict]) -> Iterator[dict]:
+def _replay_vendor(rows: Iterator[dict], batch: str) -> Iterator[dict]:
     start = next(rows)
-    vendor = {"vendor_id": start["vendor_id"]}
     editor = ContractEditor(start["version"], start["fields"])
     recent = deque(start["recent"] or [], maxlen=HISTORY_LENGTH)
     healed: TypePairs = {}
-    last_healed_at = None
-    for (day, detected_at), findings in groupby(rows, itemgetter("batch_date", "detected_at")):
+    origin = ("vendor_id", batch, "detected_at")
+    for values, findings in groupby(rows, itemgetter(*origin)):
         for event in _classify(_differences(findings, healed)):
             name = event["field_name"]
-            event.update(vendor, batch_date=day, detected_at=detected_at, is_repeat=name in recent)
+            event.update(zip(origin, values), is_repeat=name in recent)
             recent.append(name)
             event["resolution_status"] = "PENDING_APPROVAL"
             if event["severity"] == "LOW" and not event["is_repeat"]:
@@ -143,10 +139,8 @@ def _replay_vendor(rows: Iterator[dict]) -> Iterator[dict]:
                 if outcome == "applied":
                     starting_type = healed[name][1] if name in healed else event["old_type"]
                     healed[name] = (event["new_type"], starting_type)
-                    event["version"], last_healed_at = editor.version, detected_at
+                    event.update(version=editor.version, fields=editor.fields)
             yield event
-    if healed:
-        yield dict(vendor, detected_at=last_healed_at, version=editor.version, fields=editor.fields)
 
 
 def _differences(findings: Iterator[dict], healed: TypePairs) -> TypePairs:

@@ -9,15 +9,9 @@ from pyspark.sql import DataFrame
 
 from feedwarden.functions.text import first_label
 from feedwarden.functions.value_types import Bit, misfit_bits
-from feedwarden.functions.variants import may_lose_detail
-from feedwarden.operators.envelopes import (
-    decode,
-    valid_messages,
-    with_header,
-    without_redeliveries,
-)
+from feedwarden.operators.envelopes import decode, once_by_day, valid_messages, with_header
 from feedwarden.operators.frames import evaluate_once, project, summarize, with_columns
-from feedwarden.operators.inference import BATCH, with_field_types
+from feedwarden.operators.inference import BATCH, with_field_types, with_value_texts
 from feedwarden.operators.skew import lookup
 
 # Parsing this share of the feed is enough to tell which vendors need salting.
@@ -27,7 +21,7 @@ _HOT_VENDOR_SAMPLE = 0.01
 def violations(feed: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per batch, field and rule: how many distinct messages break it, and the first to do so."""
     rules = project(contracts, "vendor_id", rules=_rules("fields"))
-    messages = _with_rules(with_field_types(valid_messages(feed)), rules, "inner", feed)
+    messages = with_vendor_rules(with_field_types(valid_messages(feed)), rules, "inner", feed)
     by_rule = (
         f"map('missing_required', {_missing('rules')}, 'wrong_type', {_mistyped('rules')},"
         f" 'undeclared_field', {_undeclared('rules')})"
@@ -43,22 +37,17 @@ def violations(feed: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
-def sort_records(feed: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Every distinct message with its ``disposition``, ready to be landed.
+def sort_records(feed: DataFrame, contracts: DataFrame, days: int) -> DataFrame:
+    """Every distinct message of a feed of so many ``days`` with its ``disposition``, laid out by day.
 
-    Accepted records have their ``declared`` and ``undeclared`` fields as two maps to VARIANT.
-    All others keep their bytes in ``data`` and say why in ``reason``. The rare accepted record
-    whose values the maps might not hold to the last digit keeps its bytes too.
+    Accepted records have their ``declared`` and ``undeclared`` fields as two maps to JSON text,
+    which lose no digit. All others keep their bytes in ``data`` and say why in ``reason``.
     """
     rules = project(contracts, "vendor_id", "version", rules=_rules("fields"))
-    decoded = with_field_types(with_header(decode(without_redeliveries(feed))))
-    messages = with_columns(
-        decoded,
-        vendor_id="IF(reason IS NULL, vendor_id, NULL)",
-        may_lose_detail=may_lose_detail("json_text"),
-    )
+    decoded = with_value_texts(with_field_types(with_header(decode(once_by_day(feed, days)))))
+    messages = with_columns(decoded, vendor_id="IF(reason IS NULL, vendor_id, NULL)")
     checked = evaluate_once(
-        _with_rules(messages, rules, "left", feed),
+        with_vendor_rules(messages, rules, "left", feed),
         bad_fields=f"sort_array({_rejecting('rules')})",
         extra_fields=f"sort_array({_undeclared('rules')})",
     )
@@ -72,7 +61,7 @@ def sort_records(feed: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
     def if_accepted(test: str) -> str:
-        members = f"map_filter(members, (name, value) -> {test})"
+        members = f"map_filter(texts, (name, value) -> {test})"
         return f"IF(disposition = 'accepted', {members}, NULL)"
 
     return project(
@@ -94,7 +83,7 @@ def sort_records(feed: DataFrame, contracts: DataFrame) -> DataFrame:
             "CASE disposition WHEN 'no_contract' THEN 'no_contract'"
             " WHEN 'quarantined' THEN 'breaks_contract' ELSE reason END"
         ),
-        data="IF(disposition != 'accepted' OR may_lose_detail, data, NULL)",
+        data="IF(disposition != 'accepted', data, NULL)",
     )
 
 
@@ -110,7 +99,7 @@ def check_twice(feed: DataFrame, changes: DataFrame) -> DataFrame:
 
     Only the records that the heal recovers keep their ``data``.
     """
-    messages = _with_rules(with_field_types(valid_messages(feed)), changes, "inner", feed)
+    messages = with_vendor_rules(with_field_types(valid_messages(feed)), changes, "inner", feed)
     checked = evaluate_once(
         messages,
         passed_before=f"size({_rejecting('old_rules')}) = 0",
@@ -141,7 +130,8 @@ def heal_effects(checked: DataFrame, changes: DataFrame) -> DataFrame:
     return totals.fillna(0, list(counts))
 
 
-def _with_rules(messages: DataFrame, rules: DataFrame, how: str, feed: DataFrame) -> DataFrame:
+def with_vendor_rules(messages: DataFrame, rules: DataFrame, how: str, feed: DataFrame) -> DataFrame:
+    """Join the messages decoded from ``feed`` to a table with one row per vendor."""
     return lookup(
         messages,
         rules,
@@ -162,18 +152,18 @@ def _rules(fields: str) -> str:
     )"""
 
 
-def _bit_of(name: str) -> str:
+def bit_of(name: str) -> str:
     """The type bit of a record's field; an absent field counts as null."""
     place = f"CAST(array_position(field_names, {name}) AS INT) - 1"
     return f"coalesce(get(type_bits, {place}), {Bit.NULL})"
 
 
 def _missing(rules: str) -> str:
-    return f"filter({rules}.required, name -> {_bit_of('name')} = {Bit.NULL})"
+    return f"filter({rules}.required, name -> {bit_of('name')} = {Bit.NULL})"
 
 
 def _mistyped(rules: str) -> str:
-    return f"filter({rules}.typed, f -> ({_bit_of('f.name')} & f.misfits) != 0).name"
+    return f"filter({rules}.typed, f -> ({bit_of('f.name')} & f.misfits) != 0).name"
 
 
 def _undeclared(rules: str) -> str:

@@ -27,6 +27,9 @@ STATUS_BY_OUTCOME = {
     "no_fields_left": 422,
     "repeated_name": 422,
     "bad_name": 422,
+    "registered": 201,
+    "already_registered": 409,
+    "invalid_registration": 422,
 }
 
 
@@ -47,6 +50,10 @@ class ContractEditor:
     def fields(self) -> list[dict]:
         return list(self._fields.values())
 
+    def field(self, name: str) -> dict | None:
+        """The first entry of that name, if there is one."""
+        return self._fields[self._places[name][0]] if name in self._places else None
+
     def apply(self, drift_type: str, field_name: str, new_type: str | None) -> str:
         """Try one change and return its outcome, a key of :data:`STATUS_BY_OUTCOME`."""
         if self._is_corrupt:
@@ -103,6 +110,9 @@ class ContractEditor:
             self._places[name] = other_places
         self._places[new_name] = [place]
         field = self._fields.get(place, {"nullable": True, "description": ADDED_FIELD_DESCRIPTION})
+        if new_name != name:
+            former = dict.fromkeys([name, *(field.get("former_names") or ())])
+            field = {**field, "former_names": list(former)}
         field_type = new_type or field["field_type"]
         self._fields[place] = {**field, "name": new_name, "field_type": field_type}
 

@@ -41,12 +41,16 @@ class Detection:
     @classmethod
     def per_pull(cls, feed: DataFrame, registry: DataFrame, pull_size: int = 1000) -> "Detection":
         """Compare what each vendor has in each pull of ``pull_size`` deliveries."""
-        keys = ("pull_number", "vendor_id")
         shapes = message_shapes(valid_messages(feed))
         placed = shapes.join(pull_numbers(feed, pull_size), "message_id")
-        pulled = with_columns(placed, pull_number="explode(pull_numbers)")
+        return cls.of_pulls(with_columns(placed, pull_number="explode(pull_numbers)"), registry)
+
+    @classmethod
+    def of_pulls(cls, shapes: DataFrame, registry: DataFrame) -> "Detection":
+        """Compare messages that are reduced to their shapes and have a ``pull_number``."""
+        keys = ("pull_number", "vendor_id")
         # Batches are small here, so moving whole messages is cheaper than moving their fields.
-        values = shape_values(pulled.repartition(*keys), *keys, "published_at")
+        values = shape_values(shapes.repartition(*keys), *keys, "published_at")
         return cls.of(observe_values(values, keys), registry, keys)
 
     @classmethod
@@ -157,16 +161,20 @@ def _both_sides(observations: DataFrame, contracts: DataFrame, keys: Sequence[st
     )
 
 
+def observe_deliveries(feed: DataFrame) -> DataFrame:
+    """The daily observations, among which each distinct dead ``letter`` is a batch of its own."""
+    letter = "IF(reason IS NULL, NULL, struct(message_id, published_at, reason, data))"
+    return observe(with_columns(decode(feed), letter=letter), (*BATCH, "letter"))
+
+
 def detect_with_dead_letters(feed: DataFrame, registry: DataFrame) -> tuple[Detection, DataFrame]:
     """The stored daily detection and the distinct dead letters, from one parse of the feed.
 
     Each dead letter passes through the detection as a batch of its own that has no fields, and so
     gets the ``contract_version`` of its vendor, if it names one.
     """
-    letter = "IF(reason IS NULL, NULL, struct(message_id, published_at, reason, data))"
-    keys = (*BATCH, "letter")
-    observations = observe(with_columns(decode(feed), letter=letter), keys)
-    findings = Detection.of(observations, registry, keys).stored().findings
+    detection = Detection.of(observe_deliveries(feed), registry, (*BATCH, "letter"))
+    findings = detection.stored().findings
     dead = findings.where("letter.reason IS NOT NULL").selectExpr("*", "letter.*")
     return (
         Detection(findings.where("letter.reason IS NULL").drop("letter")),

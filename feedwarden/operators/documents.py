@@ -2,17 +2,39 @@
 
 from pyspark.sql import DataFrame
 
-from feedwarden.functions.variants import document, parse_document
+from feedwarden.functions import json_text
+from feedwarden.functions.text import bind
+from feedwarden.functions.variants import document, has_long_number, parse_document
 from feedwarden.operators.frames import evaluate_once, with_columns
 from feedwarden.operators.skew import spread_if_small
 
 DOCUMENT = document("document")
 
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
+def with_document(rows: DataFrame, text: str, **second_reading: str) -> DataFrame:
     """Add ``json_text`` and its parsed form ``document``, to be read through :data:`DOCUMENT`.
 
-    ``document`` is null unless the text is one strict JSON value.
+    ``document`` is null unless the text is one strict JSON value. If it exceeds a limit of the
+    parser or has a very long number, ``document`` is not exact. Only for such rows are the columns
+    ``second_reading`` computed, from ``written``, the map of the top-level members' texts.
     """
     texts = with_columns(spread_if_small(rows), json_text=text)
-    return evaluate_once(texts, document=parse_document("json_text"))
+    is_beyond_limits = (
+        f"octet_length(json_text) > {json_text.SHORTEST_BEYOND_LIMITS}"
+        f" AND {json_text.is_one_value('json_text')}"
+    )
+    parsed, outline = parse_document("json_text"), json_text.outline("json_text")
+    if not second_reading:
+        salvaged = f"IF({is_beyond_limits}, {outline}, NULL)"
+        return evaluate_once(texts, document=f"coalesce({parsed}, {salvaged})")
+
+    def columns(**expressions: str) -> str:
+        return f"struct({', '.join(f'{sql} AS {name}' for name, sql in expressions.items())})"
+
+    exact = columns(document=f"coalesce(parsed, {outline})", **second_reading)
+    either = f"""IF(
+        IF(parsed IS NULL, {is_beyond_limits}, {has_long_number("json_text")}),
+        {bind("written", json_text.member_texts("json_text"), exact)},
+        {columns(document="parsed", **dict.fromkeys(second_reading, "NULL"))}
+    )"""
+    return texts.selectExpr("*", f"inline(transform(array({parsed}), parsed -> {either}))")

@@ -26,10 +26,10 @@ _JSON_OPTIONS = {
 }
 
 
-def to_messages(timed_events: DataFrame) -> DataFrame:
-    """One message per daily event, with the columns that the resolver reads from the topic.
+def to_messages(timed_events: DataFrame, batch: str = "batch_date") -> DataFrame:
+    """One message per event, with the columns that the resolver reads from the topic.
 
-    The ``message_id`` is a hash of the drift and its day, so publishing again is a redelivery.
+    The ``message_id`` is a hash of the drift and its ``batch``, so publishing again is a redelivery.
     """
     options = ", ".join(f"{quoted(key)}, {quoted(value)}" for key, value in _JSON_OPTIONS.items())
     body = f"struct({_DRIFT}, severity, is_safe_to_auto_heal, detected_at)"
@@ -37,7 +37,7 @@ def to_messages(timed_events: DataFrame) -> DataFrame:
         timed_events,
         "batch_date",
         "event_seq",
-        message_id=f"xxhash64(batch_date, {_DRIFT})",
+        message_id=f"xxhash64({batch}, {_DRIFT})",
         published_at="detected_at",
         attributes=(
             "struct(vendor_id, drift_type, severity,"

@@ -4,21 +4,27 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from feedwarden.functions.json_text import member_texts, typed_members
 from feedwarden.functions.text import first_label
 from feedwarden.functions.times import day_start, parse_instant, utc_day
-from feedwarden.functions.variants import exact_members, number_as_written, utf8_text
+from feedwarden.functions.variants import number_as_written, utf8_text
 from feedwarden.operators.documents import DOCUMENT, with_document
 from feedwarden.operators.frames import evaluate_once, project, summarize, with_columns
 from feedwarden.operators.ordering import with_running_total
+from feedwarden.operators.skew import shuffle_partitions
 
 DEAD_LETTER_COLUMNS = ["batch_date", "message_id", "published_at", "reason", "vendor_id", "data"]
 PREVIEW_BYTES = 100
 
+# Hashing stacks some shares of days up, so each is smaller than a partition.
+_SHARES_PER_PARTITION = 4
+
 # A non-empty string, or the JSON text of true or of a number other than zero.
 _VENDOR_ID = f"""CASE
     WHEN vendor_kind = 'STRING' THEN nullif(vendor_text, '')
     WHEN vendor_kind = 'BOOLEAN' THEN nullif(vendor_text, 'false')
-    WHEN try_cast(vendor_text AS DOUBLE) != 0 THEN {number_as_written("json_text", "vendor_id")}
+    WHEN try_cast(vendor_text AS DOUBLE) != 0
+        THEN coalesce(exact_vendor, {number_as_written("json_text", "vendor_id")})
 END"""
 
 
@@ -30,7 +36,12 @@ def decode(feed: DataFrame) -> DataFrame:
     dead letter. Only the envelope names the vendor: the sender's attributes may be wrong.
     """
     payload = DOCUMENT["payload"]
-    parsed = with_document(feed, utf8_text("data"))
+    parsed = with_document(
+        feed,
+        utf8_text("data"),
+        exact_vendor="try_element_at(written, 'vendor_id')",
+        exact_payload=typed_members(member_texts("try_element_at(written, 'payload')")),
+    )
     vendor = DOCUMENT["vendor_id"]
     named = with_columns(parsed, vendor_kind=vendor.kind, vendor_text=vendor.text)
     opened = evaluate_once(named, vendor_id=_VENDOR_ID).drop("vendor_kind", "vendor_text")
@@ -47,8 +58,8 @@ def decode(feed: DataFrame) -> DataFrame:
     return with_columns(
         checked,
         batch_date=utc_day("published_at"),
-        payload=f"IF(reason IS NULL, {exact_members('json_text', payload)}, NULL)",
-        payload_keys=f"coalesce({payload.keys}, array())",
+        payload=f"IF(reason IS NULL, coalesce(exact_payload, {payload.members}), NULL)",
+        payload_keys=f"coalesce(map_keys(exact_payload), {payload.keys}, array())",
     )
 
 
@@ -82,9 +93,20 @@ def envelopes(feed: DataFrame) -> DataFrame:
     )
 
 
-def without_redeliveries(feed: DataFrame) -> DataFrame:
-    """One row per message. Copies are equal in every column, so they merge before the shuffle."""
-    return feed.selectExpr("message_id", "published_at", "data").distinct()
+def once_by_day(feed: DataFrame, days: int) -> DataFrame:
+    """One row per message, in partitions that each hold a share of few of the feed's ``days``.
+
+    Copies of a message meet in this one shuffle, and a table kept by day can be written from it.
+    """
+    partitions = shuffle_partitions(feed)
+    shares = -(-_SHARES_PER_PARTITION * partitions // max(days, 1))
+    share = f"struct({utc_day('published_at')}, pmod(xxhash64(message_id), {shares}))"
+    dealt = project(feed, "message_id", "published_at", "data", share=share)
+    in_order = "PARTITION BY share ORDER BY message_id"
+    marked = with_columns(
+        dealt.repartition(partitions, "share"), previous=f"lag(message_id) OVER ({in_order})"
+    )
+    return marked.where("NOT previous <=> message_id").drop("share", "previous")
 
 
 def pull_numbers(feed: DataFrame, pull_size: int) -> DataFrame:

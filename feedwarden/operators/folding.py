@@ -7,6 +7,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,7 +52,7 @@ def fold_in_order(
         for _, group in groupby(records, itemgetter(key)):
             yield from fold(group)
 
-    ordered = rows.repartition(key).sortWithinPartitions(key, *order)
+    ordered = rows.repartition(key).sortWithinPartitions(key, *map(F.expr, order))
     return map_batches(ordered, fold_partition, schema)
 
 

@@ -1,125 +1,96 @@
-"""Healing: applying ordered change requests to contracts, and the registry that results.
+"""Healing: applying ordered change requests to contracts, and the registry that results."""
 
-A change request has a unique ``request_key``, a ``vendor_id``, the change (``drift_type``,
-``field_name``, ``old_type``, ``new_type``), and its place in line: ``requested_at``, then the
-number ``request_seq``.
-"""
-
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feedwarden.functions import field_lists
-from feedwarden.functions.text import first_label, one_of
+from feedwarden.functions.field_lists import encode_fields
+from feedwarden.functions.text import first_label
 from feedwarden.functions.versions import version_order
-from feedwarden.operators.contract_editor import STATUS_BY_OUTCOME, ContractEditor
+from feedwarden.operators.contract_editor import ContractEditor
+from feedwarden.operators.field_edits import apply_by_name_groups
 from feedwarden.operators.folding import fold_in_order
-from feedwarden.operators.frames import project, stack, with_columns
-from feedwarden.operators.registry import active_rows, active_vendors, with_entries
+from feedwarden.operators.frames import last_per, project, stack, summarize, with_columns
+from feedwarden.operators.registry import active_rows, active_vendors
+from feedwarden.operators.requests import (
+    IS_WELL_FORMED,
+    REQUEST_COLUMNS,
+    REQUEST_ORDER,
+    RESULT_SCHEMA,
+    addressed_contracts,
+    contract_digest,
+    revisions,
+)
 from feedwarden.operators.skew import lookup
+from feedwarden.scratch import materialize
 from feedwarden.sources.tables import REGISTRY
-from feedwarden.vocabulary import CONTRACT_TYPES, DRIFT_TYPES
-
-REQUEST_SCHEMA = (
-    "vendor_id STRING, request_key STRING, requested_at TIMESTAMP, request_seq BIGINT,"
-    " drift_type STRING, field_name STRING, old_type STRING, new_type STRING"
-)
 
-# One row per request with its outcome. After a vendor's requests follows, if any was applied, a
-# revision: a row without request that holds the resulting version and fields.
-RESULT_SCHEMA = (
-    f"{REQUEST_SCHEMA}, outcome STRING, version STRING, fields {field_lists.FIELD_LIST_TYPE}"
-)
+# A vendor with more requests than this is spread over several tasks.
+REQUESTS_PER_TASK = 20_000
 
-# The stored entries as an editor takes them: null if they are unreadable or break a rule.
-EDITABLE_FIELDS = (
-    f"IF({field_lists.has_broken_entry('entries')}, NULL, {field_lists.stored_fields('entries')})"
-)
+# What a new version takes over from the vendor's active row.
+VENDOR_DETAILS = ["vendor_name", "description", "owner_email", "contact_email"]
 
+# From requests and a registry to results, like :func:`apply_requests`.
+Healer = Callable[[DataFrame, DataFrame], DataFrame]
 
-def change_requests(changes: DataFrame, key: str, at: str, seq: str) -> DataFrame:
-    """Rows that describe a drift as change requests, identified and ordered by given columns."""
-    return changes.selectExpr(
-        "vendor_id",
-        f"CAST({key} AS STRING) AS request_key",
-        f"{at} AS requested_at",
-        f"CAST({seq} AS BIGINT) AS request_seq",
-        "drift_type",
-        "field_name",
-        "old_type",
-        "new_type",
-    )
 
+def apply_requests(
+    requests: DataFrame, registry: DataFrame, every_version: bool = True
+) -> DataFrame:
+    """Answer every request; without ``every_version``, only a vendor's last needs its ``fields``.
 
-def received_requests(heal_requests: DataFrame) -> DataFrame:
-    """The rows of the heal request table as change requests, in the order received."""
-    return change_requests(heal_requests, key="request_id", at="received_at", seq="request_id")
-
-
-def apply_requests(requests: DataFrame, registry: DataFrame) -> DataFrame:
-    """Answer every request, in :data:`RESULT_SCHEMA`.
-
-    Whether a change can be applied depends on all changes to the contract before it, so each
-    vendor's requests pass through one streaming fold. Requests that fail regardless of order,
-    being malformed or naming no active vendor, are answered beforehand and never reach it.
+    Requests that fail regardless of order are answered first. The others stream through one fold
+    per vendor, or for a busy vendor through one per group of names that its renames link.
     """
-    is_well_formed = " AND ".join(
-        [
-            one_of("drift_type", DRIFT_TYPES),
-            "field_name IS NOT NULL",
-            f"(old_type IS NULL OR {one_of('old_type', CONTRACT_TYPES)})",
-            f"(new_type IS NULL OR {one_of('new_type', CONTRACT_TYPES)})",
-        ]
-    )
-    early_outcome = first_label(
-        {"invalid_request": f"NOT ({is_well_formed})", "no_active_contract": "is_active IS NULL"}
-    )
     known = lookup(
         requests, active_vendors(registry), ["vendor_id"], "left", spread_by="request_key"
     )
-    screened = project(known, *requests.columns, outcome=early_outcome)
+    screened = screen(known, is_active="is_active IS NOT NULL")
+    waiting, contracts = screened.where("outcome IS NULL"), addressed_contracts(requests, registry)
+    answered = [screened.where("outcome IS NOT NULL")]
+
+    counts = summarize(requests, ["vendor_id"], requests="count(*)")
+    busy = counts.where(f"requests > {REQUESTS_PER_TASK}")
+    if not busy.isEmpty():
+        theirs = materialize(contracts.join(busy, "vendor_id", "left_semi"))
+        answered.append(materialize(apply_by_name_groups(waiting, theirs)))
+        done = materialize(answered[-1].select("vendor_id").distinct())
+        waiting = lookup(waiting, done, ["vendor_id"], "left_anti", spread_by="request_key")
+
+    heal = partial(_heal_vendor, every_version=every_version)
+    in_line = stack([contracts, waiting])
+    return stack([fold_in_order(in_line, "vendor_id", REQUEST_ORDER, heal, RESULT_SCHEMA), *answered])
 
-    vendors = requests.select("vendor_id").distinct()
-    targets = with_entries(active_rows(registry).join(vendors, "vendor_id", "left_semi"))
-    contracts = project(targets, "vendor_id", "version", fields=EDITABLE_FIELDS)
-    in_line = stack([contracts, screened.where("outcome IS NULL")])
-    order = ["requested_at", "request_seq"]
-    folded = fold_in_order(in_line, "vendor_id", order, _heal_vendor, RESULT_SCHEMA)
-    return stack([folded, screened.where("outcome IS NOT NULL")])
 
+def screen(requests: DataFrame, is_active: str) -> DataFrame:
+    """The requests, with an ``outcome`` if they are malformed or their vendor is not active."""
+    early = {"invalid_request": f"NOT ({IS_WELL_FORMED})", "no_active_contract": f"NOT {is_active}"}
+    return project(requests, *REQUEST_COLUMNS, outcome=first_label(early))
 
-def _heal_vendor(rows: Iterator[dict]) -> Iterator[dict]:
+
+def _heal_vendor(rows: Iterator[dict], every_version: bool) -> Iterator[dict]:
     contract = next(rows)
     editor = ContractEditor(contract["version"], contract["fields"])
-    last_applied_at = None
+    newest = None
     for request in rows:
         outcome = editor.apply(request["drift_type"], request["field_name"], request["new_type"])
         request["outcome"] = outcome
         if outcome == "applied":
-            request["version"] = editor.version
-            last_applied_at = request["requested_at"]
-        yield request
-    if last_applied_at:
-        yield {
-            "vendor_id": contract["vendor_id"],
-            "requested_at": last_applied_at,
-            "version": editor.version,
-            "fields": editor.fields,
-        }
-
+            fields = editor.fields if every_version else None
+            request.update(version=editor.version, fields=fields, base=contract["base"])
+            request, newest = newest, request
+        if request:
+            yield request
+    if newest:
+        yield {**newest, "fields": editor.fields}
 
-def outcomes(results: DataFrame) -> DataFrame:
-    """The requests with their ``outcome``, ``status_code`` and, if applied, new ``version``."""
-    codes = " ".join(f"WHEN '{name}' THEN {code}" for name, code in STATUS_BY_OUTCOME.items())
-    answered = results.where("outcome IS NOT NULL").drop("fields")
-    return with_columns(answered, status_code=f"CASE outcome {codes} END")
 
-
-def revisions(results: DataFrame) -> DataFrame:
-    """The healed contracts: ``vendor_id``, ``version``, ``updated_at`` and ``fields``."""
-    healed = results.where("outcome IS NULL")
-    return healed.selectExpr("vendor_id", "version", "requested_at AS updated_at", "fields")
+def final_contracts(requests: DataFrame, registry: DataFrame) -> DataFrame:
+    """The last revision of each vendor that the requests heal."""
+    healed = revisions(apply_requests(requests, registry, every_version=False))
+    return last_per(healed, ["vendor_id"], [version_order("version")])
 
 
 def revised_fields(healed: DataFrame) -> DataFrame:
@@ -140,25 +111,54 @@ def revised_registry(registry: DataFrame, healed: DataFrame) -> DataFrame:
     """The registry with one more row per revision; all other vendors' rows stay as they are.
 
     A healed vendor's highest revision is its only ACTIVE row. The rows it supersedes, stored or
-    revised earlier, are kept as DEPRECATED. Revisions that the registry's active version has
-    reached by itself are left out, so a registry that has moved on is never set back.
+    revised earlier, are kept as DEPRECATED.
     """
-    details = ["vendor_name", "description", "owner_email", "contact_email"]
-    current = project(active_rows(registry), *details, vendor="vendor_id", reached="version")
-    is_ahead = F.expr(
-        f"vendor_id = vendor AND {version_order('version')} > {version_order('reached')}"
-    )
-    superseded = current.join(healed, is_ahead, "left_semi")
-    healed_vendors = project(superseded, vendor_id="vendor", is_healed="true")
+    vendors = _healed_vendors(registry, healed)
     stored = with_columns(
-        lookup(registry, healed_vendors, ["vendor_id"], "left", spread_by="version, updated_at"),
-        status="IF(is_healed AND status = 'ACTIVE', 'DEPRECATED', status)",
+        lookup(registry, vendors, ["vendor_id"], "left", spread_by="version, updated_at"),
+        status="IF(newest IS NOT NULL AND status = 'ACTIVE', 'DEPRECATED', status)",
     )
-    highest_first = f"PARTITION BY vendor_id ORDER BY {version_order('version')} DESC"
-    added = with_columns(
-        healed.join(current, is_ahead),
-        status=f"IF(row_number() OVER ({highest_first}) = 1, 'ACTIVE', 'DEPRECATED')",
-        contract_json="to_json(fields)",
+    return stack([stored.selectExpr(*REGISTRY.columns), _version_rows(healed, vendors)])
+
+
+def version_rows(registry: DataFrame, healed: DataFrame) -> DataFrame:
+    """Just the rows that :func:`revised_registry` adds."""
+    return _version_rows(healed, _healed_vendors(registry, healed))
+
+
+def _healed_vendors(registry: DataFrame, healed: DataFrame) -> DataFrame:
+    newest = summarize(healed, ["vendor_id"], newest=f"max_by(version, {version_order('version')})")
+    details = f"struct({', '.join(VENDOR_DETAILS)})"
+    return materialize(
+        project(active_rows(registry), "vendor_id", details=details).join(newest, "vendor_id")
+    )
+
+
+def _version_rows(healed: DataFrame, vendors: DataFrame) -> DataFrame:
+    return with_columns(
+        lookup(healed, vendors, ["vendor_id"], spread_by="version").selectExpr("*", "details.*"),
+        status="IF(version = newest, 'ACTIVE', 'DEPRECATED')",
+        contract_json=encode_fields("fields"),
         created_at="updated_at",
+    ).selectExpr(*REGISTRY.columns)
+
+
+def unadopted(results: DataFrame, registry: DataFrame) -> DataFrame:
+    """The applied requests of earlier runs whose versions ``registry`` has not taken over.
+
+    One ``is_stale`` if its vendor's active row is no longer what those versions were built on.
+    """
+    applied = with_columns(
+        results.where("outcome = 'applied'"), digest=contract_digest(encode_fields("fields"))
     )
-    return stack(part.selectExpr(*REGISTRY.columns) for part in (stored, added))
+    version = ["vendor_id", "digest"]
+    adopted = applied.join(project(registry, "vendor_id", digest=contract_digest()), version, "semi")
+    reached = summarize(adopted, ["vendor_id"], reached=f"max({version_order('version')})")
+    ahead = lookup(applied, reached, ["vendor_id"], "left", spread_by="request_key")
+    ahead = materialize(ahead.where(f"reached IS NULL OR {version_order('version')} > reached"))
+    current = project(active_rows(registry), "vendor_id", digest=contract_digest())
+    foundations = project(stack([current, ahead.select(version)]), "vendor_id", base="digest")
+    stale = ahead.join(foundations, ["vendor_id", "base"], "left_anti")
+    stale = project(stale, "vendor_id", is_stale="true").distinct()
+    marked = lookup(ahead, stale, ["vendor_id"], "left", spread_by="request_key")
+    return project(marked, *results.columns, is_stale="is_stale IS NOT NULL")

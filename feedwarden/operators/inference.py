@@ -8,9 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from feedwarden.functions.json_text import member_texts, typed_members
 from feedwarden.functions.text import first_label
 from feedwarden.functions.value_types import Bit, merged_type, type_bit, type_name
-from feedwarden.functions.variants import exact_members
+from feedwarden.functions.variants import may_lose_detail
 from feedwarden.operators.documents import DOCUMENT, with_document
 from feedwarden.operators.frames import evaluate_once, project, summarize, with_columns
 from feedwarden.scratch import materialize
@@ -40,6 +41,22 @@ def with_field_types(messages: DataFrame) -> DataFrame:
     return evaluate_once(opened, field_names="map_keys(members)", type_bits=bits)
 
 
+def with_value_texts(typed: DataFrame) -> DataFrame:
+    """To the result of :func:`with_field_types`, add ``texts``: each field's value as JSON text.
+
+    No digit is lost and a fraction stays one, but notation may change, as from 1.50 to 1.5.
+    """
+    printed = "transform(map_values(members), value -> to_json(value))"
+    needs_point = f"bit = {Bit.DOUBLE} AND NOT contains(text, '.')"
+    respelled = f"zip_with({printed}, type_bits, (text, bit) -> IF({needs_point}, text || '.0', text))"
+    written = member_texts(f"try_element_at({member_texts('json_text')}, 'payload')")
+    is_delicate = f"exact_payload IS NOT NULL OR {may_lose_detail('json_text')}"
+    texts = f"""IF(
+        size(field_names) > 0 AND ({is_delicate}), {written}, map_from_arrays(field_names, {respelled})
+    )"""
+    return evaluate_once(typed, texts=texts)
+
+
 def message_shapes(messages: DataFrame) -> DataFrame:
     """Each distinct message reduced to its field names and value types, before it is shuffled."""
     columns = [*BATCH, "message_id", "published_at", "field_names", "type_bits"]
@@ -176,11 +193,12 @@ def batch_statistics(decoded: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def json_column_schema(records: DataFrame, producer: str, column: str) -> DataFrame:
     """The flat schema of a column of bare JSON objects, per producer; null is a producer too."""
-    parsed = with_document(records.selectExpr(producer, column), column)
+    texts = records.selectExpr(producer, column)
+    parsed = with_document(texts, column, exact=typed_members("written"))
     payloads = project(
         parsed,
         source=f"struct({producer})",
-        payload=f"IF({DOCUMENT.is_object}, {exact_members('json_text', DOCUMENT)}, NULL)",
+        payload=f"coalesce(exact, {DOCUMENT.members})",
         is_parsed=DOCUMENT.is_object,
     )
     fields = materialize(

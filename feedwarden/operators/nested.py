@@ -1,63 +1,71 @@
 """Looking inside the objects and arrays that flat inference treats as opaque strings."""
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from feedwarden.functions import json_text
 from feedwarden.functions.value_types import Bit, merged_type, type_bit
-from feedwarden.functions.variants import Json
-from feedwarden.operators.frames import project, stack, summarize, with_columns
+from feedwarden.functions.variants import Json, without_lone_surrogates
+from feedwarden.operators.folding import map_batches
+from feedwarden.operators.frames import evaluate_once, project, stack, summarize, with_columns
 from feedwarden.scratch import materialize
 
-# Every level costs each row a step, so the first pass, which sees all rows, opens only a few.
-_FIRST_PASS_LEVELS = 5
-_LATER_PASS_LEVELS = 20
+# Every level costs each nested value a step, so only this many are opened in SQL.
+_SQL_LEVELS = 5
 
 _VALUE = Json("value")
-_IS_CONTAINER = f"({_VALUE.is_object} OR {_VALUE.is_array})"
-_SOURCE = ["vendor_id", "published_at"]
+_SOURCE = ["vendor_id", "published_at", "unopened"]
+_SEEN = {"first_seen": "min(first_seen)", "last_seen": "max(last_seen)"}
 
 
 def nested_paths(messages: DataFrame) -> DataFrame:
     """One row per vendor and path, such as ``order.items[].sku``, with what was found there.
 
-    A pass opens several levels without a shuffle. Containers still closed after it go into the
-    next pass, so depth has no limit, and ordinary payloads need just one.
+    Ordinary payloads are opened in SQL and counted before anything is shuffled or stored. Deeper
+    ones, and those that the parser cannot hold exactly, are walked token by token to any depth.
     """
-    members = messages.selectExpr(*_SOURCE, "explode_outer(payload) AS (path, value)")
-    closed = members.where(_IS_CONTAINER)
-    passes: list[DataFrame] = []
-    while not passes or not closed.isEmpty():
-        levels = _LATER_PASS_LEVELS if passes else _FIRST_PASS_LEVELS
-        passes.append(materialize(_descend(closed, levels)))
-        closed = passes[-1].where("NOT is_counted").select(*_SOURCE, "path", "value")
+    tallies = materialize(_tally(_shallow_values(messages), "unopened"))
+    deep = tallies.where("unopened IS NOT NULL")
+    parts = [tallies.where("unopened IS NULL")]
+    if not deep.isEmpty():
+        parts.append(_tally(_deep_values(deep)))
     paths = summarize(
-        stack(passes).where("is_counted"),
+        stack(parts),
         ["vendor_id", "path"],
-        value_count="count(*)",
-        object_count="count_if(container = 'object')",
-        array_count="count_if(container = 'array')",
-        scalar_type=f"bit_or(type_bit) FILTER (WHERE type_bit != {Bit.NULL})",
-        first_seen="min(published_at)",
-        last_seen="max(published_at)",
+        value_count="sum(copies)",
+        object_count="sum(IF(container = 'object', copies, 0))",
+        array_count="sum(IF(container = 'array', copies, 0))",
+        scalar_type=f"bit_or(type_bit) FILTER (WHERE container IS NULL AND type_bit != {Bit.NULL})",
+        **_SEEN,
     )
     merged = f"IF(scalar_type IS NULL, NULL, {merged_type('scalar_type')})"
     return with_columns(paths, scalar_type=merged)
 
 
-def _descend(closed: DataFrame, levels: int) -> DataFrame:
-    """Every value within ``levels`` of the given containers; only closed ones keep ``value``."""
-    nodes = with_columns(closed, container="CAST(NULL AS STRING)")
-    for _ in range(levels):
-        nodes = nodes.selectExpr(*_SOURCE, f"inline({_opened()})")
-    nodes = with_columns(nodes, is_closed=_IS_CONTAINER, kind=_VALUE.kind)
-    return project(
-        nodes,
+def _tally(values: DataFrame, *extra: str) -> DataFrame:
+    typed = with_columns(with_columns(values, kind=_VALUE.kind), type_bit=type_bit("value", "kind"))
+    keys = ["vendor_id", "path", "container", "type_bit", *extra]
+    return summarize(typed, keys, copies="sum(copies)", **_SEEN)
+
+
+def _shallow_values(messages: DataFrame) -> DataFrame:
+    """Every nested value of ordinary messages, and each other message as its ``unopened`` text."""
+    is_shallow = json_text.nests_at_most("json_text", _SQL_LEVELS + 2)
+    sorted_out = evaluate_once(
+        messages, unopened=f"IF(exact_payload IS NULL AND {is_shallow}, NULL, json_text)"
+    )
+    members = sorted_out.selectExpr(
         *_SOURCE,
-        "path",
-        "container",
-        is_counted="NOT is_closed",
-        type_bit=f"IF(container IS NULL, {type_bit('value', 'kind')}, NULL)",
-        value="IF(is_closed, value, NULL)",
+        "explode_outer(IF(unopened IS NULL, payload, NULL)) AS (path, value)",
+        "CAST(NULL AS STRING) AS container",
     )
+    nodes = members.where(f"unopened IS NOT NULL OR {_VALUE.is_object} OR {_VALUE.is_array}")
+    for _ in range(_SQL_LEVELS):
+        nodes = nodes.selectExpr(*_SOURCE, f"inline({_opened()})")
+    return with_columns(nodes, copies="1L", first_seen="published_at", last_seen="published_at")
 
 
 def _opened() -> str:
@@ -79,3 +87,45 @@ def _opened() -> str:
         WHEN {_VALUE.is_array} THEN {emptied("array", elements)}
         ELSE array({node("path", "value", "container")})
     END"""
+
+
+def _deep_values(deep: DataFrame) -> DataFrame:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for message in (row for batch in batches for row in batch.to_pylist()):
+            payload = _tree(message.pop("tokens")).get("payload", {})
+            yield from (message | value for value in _nested_values(payload))
+
+    tokens = json_text.tokens(without_lone_surrogates("unopened"))
+    schema = """vendor_id STRING, copies BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP,
+        path STRING, container STRING, literal STRING"""
+    values = map_batches(project(deep, "vendor_id", "copies", *_SEEN, tokens=tokens), walk, schema)
+    return with_columns(values, value=json_text.typed_value("literal"))
+
+
+def _tree(tokens: list[str]) -> dict:
+    """Valid JSON as dicts, lists and the literals of scalars, built without recursion."""
+    unfinished: list[list] = [[]]
+    for token in tokens:
+        if token in ("[", "{"):
+            unfinished.append([])
+        elif token in ("]", "}"):
+            items = unfinished.pop()
+            finished = items if token == "]" else dict(zip(map(json.loads, items[::2]), items[1::2]))
+            unfinished[-1].append(finished)
+        elif token not in (",", ":"):
+            unfinished[-1].append(token)
+    return unfinished[0][0]
+
+
+def _nested_values(payload: dict) -> Iterator[dict]:
+    waiting = [(key, value) for key, value in payload.items() if not isinstance(value, str)]
+    while waiting:
+        path, value = waiting.pop()
+        if isinstance(value, dict):
+            waiting += ((f"{path}.{key}", member) for key, member in value.items())
+            yield {"path": path, "container": "object"}
+        elif isinstance(value, list):
+            waiting += ((f"{path}[]", element) for element in value)
+            yield {"path": path, "container": "array"}
+        else:
+            yield {"path": path, "literal": value}

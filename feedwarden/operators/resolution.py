@@ -6,8 +6,8 @@ from feedwarden.functions.text import first_label, quoted, stable_id, stripped
 from feedwarden.operators.documents import DOCUMENT, with_document
 from feedwarden.operators.drift_log import as_log_rows
 from feedwarden.operators.frames import evaluate_once, first_per, project, stack, with_columns
-from feedwarden.operators.healing import change_requests
 from feedwarden.operators.ordering import with_preceding
+from feedwarden.operators.requests import change_requests
 from feedwarden.operators.skew import lookup
 from feedwarden.sources.tables import DRIFT_LOG
 from feedwarden.vocabulary import HISTORY_LENGTH
@@ -88,7 +88,7 @@ def resolve(messages: DataFrame, replies: DataFrame) -> DataFrame:
 def auto_healed_changes(log_rows: DataFrame, seq: str) -> DataFrame:
     """The AUTO_HEALED rows as change requests, in the order of detection and then of ``seq``."""
     healed = log_rows.where("resolution_status = 'AUTO_HEALED'")
-    return change_requests(healed, key="event_id", at="detected_at", seq=seq)
+    return change_requests(healed, "auto_heal", key="event_id", at="detected_at", seq=seq)
 
 
 def logged_history(log: DataFrame) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwarden.jobs import heal, onboard
+from feedwarden.jobs import heal, onboard, shared_registry
 from feedwarden.operators import contract_files, contract_history, healing, registry, similarity
 from feedwarden.operators.frames import project
+from feedwarden.operators.requests import received_requests
 from feedwarden.scratch import scratch_folder
 from feedwarden.sources.tables import (
+    AGENT_REPLIES,
+    APPROVAL_REQUESTS,
     CONTRACT_FILES,
+    DRIFT_LOG,
+    DRIFT_MESSAGES,
     FEED,
     HEAL_REQUESTS,
     REGISTRATION_REQUESTS,
@@ -132,9 +137,26 @@ def heal_contracts(spark: SparkSession, folder: str) -> DataFrame:
 
 def healed_contract_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The fields of the contracts that result once all change requests are applied."""
-    requests = healing.received_requests(HEAL_REQUESTS.load(spark, folder))
-    results = healing.apply_requests(requests, REGISTRY.load(spark, folder))
-    return healing.revised_fields(healing.revisions(results))
+    requests = received_requests(HEAL_REQUESTS.load(spark, folder))
+    return healing.revised_fields(healing.final_contracts(requests, REGISTRY.load(spark, folder)))
+
+
+def maintain_shared_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """The answer to every registration, heal, auto-heal and approval when all share one registry."""
+    requests = locations(folder, REGISTRY, REGISTRATION_REQUESTS, HEAL_REQUESTS)
+    drift = locations(folder, DRIFT_MESSAGES, AGENT_REPLIES, APPROVAL_REQUESTS, DRIFT_LOG)
+    shared = scratch_folder(spark, "registry")
+    return shared_registry.maintain_registry(spark, shared, *requests, *drift).selectExpr(
+        "source",
+        "request_seq AS source_id",
+        "requested_at",
+        "vendor_id",
+        "status_code",
+        "version",
+        "fields.name AS field_names",
+        "fields.field_type AS field_types",
+        "final_status",
+    )
 
 
 def _contracts(spark: SparkSession, folder: str) -> DataFrame:

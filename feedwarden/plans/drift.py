@@ -126,6 +126,13 @@ def replay_after_heal(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.replay_after_heal(spark, *inputs, scratch_folder(spark, "release"))
 
 
+def backfill_healed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The healed vendors' past records, rewritten in the shape of their newest contracts."""
+    inputs = locations(folder, FEED, REGISTRY, HEAL_REQUESTS)
+    records = ingest.backfill_records(spark, *inputs, scratch_folder(spark, "backfill"))
+    return records.drop("batch_date", "published_at", "set_aside")
+
+
 def detect_resolve_heal(spark: SparkSession, folder: str) -> DataFrame:
     """Each detected event with its decision by the rules and the outcome of its heal."""
     inputs = locations(folder, FEED, REGISTRY, DRIFT_LOG)

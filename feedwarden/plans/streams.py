@@ -16,7 +16,9 @@ from feedwarden.sources.tables import (
 from feedwarden.streaming.archiver import FeedArchiver
 from feedwarden.streaming.detector import DriftDetector
 from feedwarden.streaming.feed_watchers import DeadLetterRates, SchemaCatalog, WindowedSchema
-from feedwarden.streaming.resolvers import ApprovalApplier, DriftResolver, RuleResolver
+from feedwarden.streaming.heal_loop import HealLoop
+from feedwarden.streaming.live_log import ApprovalApplier, SharedDriftLog
+from feedwarden.streaming.resolvers import DriftResolver, RuleResolver
 from feedwarden.streaming.subscriber import Pacing, Subscriber
 from feedwarden.streaming.topic_watchers import DriftAlerts, ReplyTimeouts
 
@@ -61,6 +63,17 @@ def stream_apply_approvals(spark: SparkSession, folder: str) -> DataFrame:
     return _catch_up(ApprovalApplier, spark, folder, APPROVAL_REQUESTS, DRIFT_LOG)
 
 
+def stream_heal_loop(spark: SparkSession, folder: str) -> DataFrame:
+    """The drift of each pull of 1000 deliveries, against contracts healed by the pulls before."""
+    return _catch_up(HealLoop, spark, folder, FEED, REGISTRY, DRIFT_LOG)
+
+
+def stream_shared_drift_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The one log that the streams of drift messages and of approvals both end up in."""
+    tables = (DRIFT_MESSAGES, APPROVAL_REQUESTS, AGENT_REPLIES, DRIFT_LOG)
+    return _catch_up(SharedDriftLog, spark, folder, *tables)
+
+
 def stream_drift_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Bursts of identical drift messages folded into single alerts."""
     return _catch_up(DriftAlerts, spark, folder, DRIFT_MESSAGES)

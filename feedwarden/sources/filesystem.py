@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +36,23 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(path) or []]
 
 
+def move_unless_taken(spark: SparkSession, location: str, target: str) -> bool:
+    """Rename a folder to ``target``; false if another writer has put something there first."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    storage, path = _resolve(spark, target)
+    storage.mkdirs(path.getParent())
+    # A FileSystem would move the folder into an existing target, whereas a FileContext refuses.
+    context = hadoop.FileContext.getFileContext(storage.getUri(), storage.getConf())
+    no_options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        context.rename(hadoop.Path(location), path, no_options)
+    except Py4JJavaError:
+        if storage.exists(path):
+            return False
+        raise
+    return True
+
+
 def create_until_exit(spark: SparkSession, location: str) -> None:
     """Create a folder that lasts until the application ends; an existing one is left alone."""
     storage, path = _resolve(spark, location)

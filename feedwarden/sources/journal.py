@@ -1,21 +1,26 @@
 """Tables that are kept up to date by adding numbered commits of changed rows.
 
 Plain Parquet cannot update a row, and rewriting a table for every pull of a stream costs as much
-as the table is large. A journal writes only what changed, to ``commit=<number>``. Readers see a
-commit once Spark has marked it complete, and writing the same number again replaces it, so a
-replayed pull doubles nothing.
+as the table is large. A journal writes only what changed, to ``commit=<number>``, counting from 0
+without gaps. Readers see a commit once it is complete.
+
+Every four commits are merged, then every four of these runs, and so on. So a reader of a million
+commits opens at most thirty folders, and those that a run covers can be left to a retention policy.
 """
 
-import re
-from collections.abc import Sequence
+import math
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedwarden.operators.frames import with_columns
+from feedwarden.operators.frames import stack, with_columns
 from feedwarden.sources import filesystem
-from feedwarden.sources.sinks import partitioned_writer
+from feedwarden.sources.layout import by_folder
+
+RUNS_PER_MERGE = 4
 
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
@@ -23,12 +28,18 @@ _WRITE_OPTIONS = {
 }
 
 
+def is_journal(spark: SparkSession, location: str) -> bool:
+    """Whether a journal is kept at ``location``, or its first commit is being written."""
+    signs = ("commit=0", "_merged", "_staged")
+    return any(filesystem.exists(spark, f"{location}/{sign}") for sign in signs)
+
+
 @dataclass(frozen=True)
 class Journal:
     """A table in which the rows of a later commit replace the earlier rows with the same key.
 
-    Where rows are replaced often, commits numbered by a multiple of ``whole_every`` hold the whole
-    table. Readers start at the last of these, and earlier ones can be left to a retention policy.
+    Files are sorted by ``ordered_by``, so that filters on it skip most of them. A table that is
+    only ever read whole, such as an archive, need not be ``merged``.
     """
 
     spark: SparkSession
@@ -36,59 +47,109 @@ class Journal:
     schema: str
     key: Sequence[str]
     partition_by: str | None = None
-    whole_every: int | None = None
+    ordered_by: str | None = None
+    merged: bool = True
 
-    def commits(self) -> list[int]:
-        """The numbers of the complete commits, ascending."""
-        markers = filesystem.matching(self.spark, f"{self.location}/commit=*/_SUCCESS")
-        return sorted(int(re.findall(r"commit=(\d+)", marker)[-1]) for marker in markers)
+    def size(self) -> int:
+        """The number of complete commits, which is also the number of the next."""
+        return sum(map(len, self._runs()))
 
     def commit(self, rows: DataFrame, number: int) -> None:
-        """Store the journal's columns of ``rows`` as commit ``number``."""
-        rows = self._own_columns(rows)
-        if number and self._is_whole(number):
-            newest = with_columns(rows, commit=str(number))
-            rows = self.latest(newest.unionByName(self.history(before=number)))
-        writer = partitioned_writer(rows, [self.partition_by]) if self.partition_by else rows.write
-        writer.mode("overwrite").options(**_WRITE_OPTIONS).parquet(self._folder(number))
+        """Store the journal's columns of ``rows``; a repeated pull replaces its own commit."""
+        self._merge_before(number)
+        self._write(self._own_columns(rows), self._folder(range(number, number + 1)))
 
     def commit_distinct(self, rows: DataFrame, number: int) -> None:
         """Like :meth:`commit`, for rows that may repeat."""
         self.commit(self._own_columns(rows).distinct(), number)
 
+    def claim(self, rows: DataFrame, number: int) -> bool:
+        """Like :meth:`commit`, for tables that others read or write at the same time.
+
+        The commit appears by one rename and is never replaced. Returns false if it existed.
+        """
+        self._merge_before(number)
+        return self._write_once(self._own_columns(rows), range(number, number + 1))
+
+    def rows_of(self, number: int) -> DataFrame:
+        """The rows of one commit."""
+        return self._scan([range(number, number + 1)]).drop("commit")
+
     def history(self, before: int | None = None) -> DataFrame:
         """The rows that make up the table, now or before a commit, replaced ones among them."""
-        return self._scan(self._needed(before))
+        return self._scan(self._runs(before))
 
-    def current(self) -> DataFrame:
-        """The table as of its last commit."""
-        numbers = self._needed()
-        rows = self._scan(numbers)
-        return self.latest(rows) if len(numbers) > 1 else rows.drop("commit")
+    def current(
+        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table, now or before a commit; ``only`` picks keys before anything is shuffled."""
+        runs = self._runs(before)
+        rows = only(self._scan(runs)) if only else self._scan(runs)
+        return (self._surviving(rows) if len(runs) > 1 else rows).drop("commit")
 
-    def latest(self, history: DataFrame) -> DataFrame:
-        """Reduce a part of the history to the rows that no later ``commit`` has replaced."""
+    def _surviving(self, history: DataFrame) -> DataFrame:
         last = f"max(commit) OVER (PARTITION BY {', '.join(self.key)})"
         marked = with_columns(history, is_latest=f"commit = {last}")
-        return marked.where("is_latest").drop("is_latest", "commit")
-
-    def _is_whole(self, number: int) -> bool:
-        return self.whole_every is not None and number % self.whole_every == 0
-
-    def _needed(self, before: int | None = None) -> list[int]:
-        numbers = [number for number in self.commits() if before is None or number < before]
-        start = max(filter(self._is_whole, numbers), default=0)
-        return [number for number in numbers if number >= start]
-
-    def _folder(self, number: int) -> str:
-        return f"{self.location}/commit={number}"
+        return marked.where("is_latest").drop("is_latest")
+
+    def _runs(self, before: int | None = None) -> list[range]:
+        """The fewest stored runs of commits that make up the table, found without listing all."""
+        levels = filesystem.matching(self.spark, f"{self.location}/_merged/run_length=*")
+        lengths = sorted((int(level.rpartition("=")[2]) for level in levels), reverse=True)
+        runs, start, end = [], 0, math.inf if before is None else before
+        for length in [*lengths, 1]:
+            while (run := range(start, start + length)).stop <= end and self._is_stored(run):
+                runs.append(run)
+                start = run.stop
+        return runs
+
+    def _merge_before(self, number: int) -> None:
+        """Merge the longest run that ends before a commit, since no pull can repeat those."""
+        length = 1
+        while self.merged and number and number % (length * RUNS_PER_MERGE) == 0:
+            length *= RUNS_PER_MERGE
+        if length > 1:
+            parts = [run for run in self._runs(number) if run.start >= number - length]
+            rows = self._surviving(self._scan(parts))
+            if self.ordered_by and not self.partition_by:
+                rows = rows.repartitionByRange(self.ordered_by)
+            self._write_once(rows, range(number - length, number))
+
+    def _write_once(self, rows: DataFrame, run: range) -> bool:
+        if self._is_stored(run):
+            return False
+        staging = f"{self.location}/_staged/{uuid.uuid4().hex}"
+        with filesystem.temporary_folder(self.spark, staging):
+            self._write(rows, f"{staging}/rows")
+            return filesystem.move_unless_taken(self.spark, f"{staging}/rows", self._folder(run))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        levels = [self.partition_by] if self.partition_by else []
+        rows = by_folder(rows, levels) if levels else rows
+        if self.ordered_by:
+            rows = rows.sortWithinPartitions(*levels, self.ordered_by)
+        rows.write.partitionBy(*levels).mode("overwrite").options(**_WRITE_OPTIONS).parquet(folder)
+
+    def _is_stored(self, run: range) -> bool:
+        return filesystem.exists(self.spark, f"{self._folder(run)}/_SUCCESS")
+
+    def _folder(self, run: range) -> str:
+        if len(run) == 1:
+            return f"{self.location}/commit={run.start}"
+        return f"{self.location}/_merged/run_length={len(run)}/run_start={run.start}"
 
     def _own_columns(self, rows: DataFrame, *extra: str) -> DataFrame:
         return rows.selectExpr(*StructType.fromDDL(self.schema).names, *extra)
 
-    def _scan(self, numbers: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, commit BIGINT")
-        if not numbers:
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", self.location).parquet(*map(self._folder, numbers))
-        return self._own_columns(rows, "commit")
+    def _scan(self, runs: list[range]) -> DataFrame:
+        def read(folders: list[str], **options: str) -> DataFrame:
+            reader = self.spark.read.schema(f"{self.schema}, commit BIGINT").options(**options)
+            return self._own_columns(reader.parquet(*folders), "commit")
+
+        if not runs:
+            return read([]).limit(0)
+        kinds = {
+            self.location: [self._folder(run) for run in runs if len(run) == 1],
+            f"{self.location}/_merged": [self._folder(run) for run in runs if len(run) > 1],
+        }
+        return stack(read(folders, basePath=base) for base, folders in kinds.items() if folders)

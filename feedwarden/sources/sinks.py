@@ -5,20 +5,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedwarden.functions.times import utc_day
 from feedwarden.operators.frames import project
-from feedwarden.operators.skew import scanned_bytes
+from feedwarden.operators.pruning import within_range
+from feedwarden.operators.requests import REQUEST_KEY, REQUEST_SCHEMA
 from feedwarden.sources import filesystem
+from feedwarden.sources.journal import Journal
+from feedwarden.sources.layout import by_folder
 from feedwarden.sources.tables import DRIFT_LOG
 
 logger = logging.getLogger(__name__)
 
-ONE_TASK_BYTES = 32 * 2**20
-
 
 def require_separate(spark: SparkSession, output: str, *inputs: str) -> None:
     """Refuse an output folder that holds one of the inputs, or lies inside one.
@@ -56,9 +56,17 @@ class DailyTable:
 
         ``covered`` holds the days the run looked at: one that has no rows any more is emptied.
         """
-        stale = set() if covered is None else self._stale_folders(rows, covered)
-        writer = partitioned_writer(rows, self._levels).mode("overwrite")
+        self.replace_laid_out(by_folder(rows, self._levels), covered)
+
+    def replace_laid_out(self, rows: DataFrame, covered: DataFrame | None = None) -> None:
+        """Like :meth:`replace_days`, without a shuffle, for rows that are in tasks by day."""
+        spark = rows.sparkSession
+        folders = self._folders(spark)
+        days = self.days_of(covered) if folders and covered is not None else set()
+        redone = {folder: self._files(spark, folder) for folder in folders if folders[folder] in days}
+        writer = rows.write.partitionBy(*self._levels).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.location)
+        stale = [folder for folder, files in redone.items() if self._files(spark, folder) == files]
         for folder in stale:
             nothing = rows.drop(*self._levels).limit(0)
             nothing.write.mode("overwrite").parquet(f"{self.location}/{folder}")
@@ -73,13 +81,19 @@ class DailyTable:
         """The whole table, with the columns of ``rows``."""
         return self.read(rows.sparkSession, rows.schema).selectExpr(*rows.columns)
 
-    def append_new(self, rows: DataFrame, key: str) -> None:
-        """Append the rows whose ``key`` is not stored yet; only their own days are searched."""
-        if self.stored_days(rows.sparkSession):
-            same_days = F.col(self.day).isin(*self.days_of(rows))
-            stored = self.read_like(rows).where(same_days)
+    def append_new(self, rows: DataFrame, key: str, time: str | None = None) -> None:
+        """Append the rows whose ``key`` is not stored yet.
+
+        Only their own days are searched, and if a key always has the same ``time``, only that span.
+        """
+        if stored_days := self.stored_days(rows.sparkSession):
+            days = stored_days & self.days_of(rows)
+            folders = [f"{self.location}/{self.day}={day}" for day in days]
+            stored = rows.sparkSession.read.schema(rows.drop(self.day).schema).parquet(*folders)
+            stored = within_range(stored, rows, time) if time else stored
             rows = rows.join(stored, key, "left_anti").select(*rows.columns)
-        partitioned_writer(rows, self._levels).mode("append").parquet(self.location)
+        writer = by_folder(rows, self._levels).write.partitionBy(*self._levels)
+        writer.mode("append").parquet(self.location)
         logger.info("Appended to %s", self.location)
 
     def stored_days(self, spark: SparkSession) -> set[date]:
@@ -88,7 +102,7 @@ class DailyTable:
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The distinct days of ``rows``."""
-        return _distinct_values(rows, self.day)
+        return {day for (day,) in rows.select(self.day).distinct().collect()}
 
     @property
     def _levels(self) -> list[str]:
@@ -103,29 +117,14 @@ class DailyTable:
         )
         return {"/".join(path): date.fromisoformat(path[-1].partition("=")[2]) for path in paths}
 
-    def _stale_folders(self, rows: DataFrame, covered: DataFrame) -> set[str]:
-        folders = self._folders(rows.sparkSession)
-        days = self.days_of(covered) if folders else set()
-        redone = {folder for folder, day in folders.items() if day in days}
-        if not redone:
-            return set()
-        steps = ", ".join(f"concat('{level}=', {level})" for level in self._levels)
-        return redone - _distinct_values(rows, f"concat_ws('/', {steps})")
-
-
-def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
-    """A writer of few files per partition folder that still spreads a large folder over tasks."""
-    if scanned_bytes(rows) <= ONE_TASK_BYTES:
-        # Rebalancing would leave one task to open the files of all folders in turn.
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
-    else:
-        rows = rows.hint("rebalance", *columns)
-    return rows.write.partitionBy(*columns)
+    def _files(self, spark: SparkSession, folder: str) -> set[str]:
+        """Every write names its files anew, so these tell whether a folder was replaced."""
+        return set(filesystem.matching(spark, f"{self.location}/{folder}/*"))
 
 
 def append_to_log(events: DataFrame, output: str, *extra: str) -> None:
     """Add the events that the output folder's drift log lacks, with any ``extra`` columns."""
-    log_in(output).append_new(_by_detection_day(events, *extra), "event_id")
+    log_in(output).append_new(_by_detection_day(events, *extra), "event_id", "detected_at")
 
 
 def replace_log(events: DataFrame, output: str, covered: DataFrame | None = None) -> None:
@@ -138,9 +137,11 @@ def log_in(output: str) -> DailyTable:
     return DailyTable(f"{output}/drift_log", "detected_date")
 
 
-def _by_detection_day(events: DataFrame, *extra: str) -> DataFrame:
-    return project(events, *DRIFT_LOG.columns, *extra, detected_date=utc_day("detected_at"))
+def refused_changes_in(spark: SparkSession, output: str) -> Journal:
+    """The requests to change the registry that were refused, each with its reason."""
+    schema = f"{REQUEST_SCHEMA}, status_code INT, reason STRING"
+    return Journal(spark, f"{output}/refused_changes", schema, REQUEST_KEY)
 
 
-def _distinct_values(rows: DataFrame, expression: str) -> set:
-    return {value for (value,) in rows.selectExpr(expression).distinct().collect()}
+def _by_detection_day(events: DataFrame, *extra: str) -> DataFrame:
+    return project(events, *DRIFT_LOG.columns, *extra, detected_date=utc_day("detected_at"))

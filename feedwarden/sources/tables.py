@@ -1,19 +1,27 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.session import configure
 from feedwarden.sources import filesystem
+from feedwarden.sources.journal import Journal, is_journal
+from feedwarden.sources.version_journal import VersionJournal
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A Parquet table: one file or a folder of files, partitioned or not."""
+    """A Parquet table: one file or a folder of files, partitioned or not.
+
+    A table that several jobs share may instead be kept as a ``journal``.
+    """
 
     name: str
     columns: dict[str, str]
+    journal: Callable[[SparkSession, str, str], Journal] | None = None
 
     @property
     def schema(self) -> str:
@@ -25,7 +33,22 @@ class Table:
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """The declared columns of the table at ``location``."""
-        return configure(spark).read.schema(self.schema).parquet(location).selectExpr(*self.columns)
+        if journal := self.journal_at(configure(spark), location):
+            return journal.current().selectExpr(*self.columns)
+        return spark.read.schema(self.schema).parquet(location).selectExpr(*self.columns)
+
+    def journal_at(self, spark: SparkSession, location: str) -> Journal | None:
+        """The journal at ``location``, if the table is kept as one there."""
+        if not self.journal or not is_journal(spark, location):
+            return None
+        journal = self.journal(spark, location, self.schema)
+        if not journal.size():
+            raise FileNotFoundError(f"The first commit of {location} is not complete yet.")
+        return journal
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The declared columns without any row."""
+        return configure(spark).read.schema(self.schema).parquet().limit(0)
 
     def load(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table from a folder that holds every table under its own name."""
@@ -40,6 +63,8 @@ class Table:
         reader = configure(spark).readStream.schema(self.schema)
         # By default the source ignores files a week older than the newest one it has seen.
         reader = reader.options(maxFilesPerTrigger=files_per_pull, maxFileAge="36500d")
+        # Folders by day that appear later must not change the stream's columns.
+        reader = reader.option("recursiveFileLookup", True)
         return reader.parquet(location).selectExpr(*self.columns)
 
 
@@ -73,6 +98,7 @@ REGISTRY = Table(
         "created_at": "TIMESTAMP",
         "updated_at": "TIMESTAMP",
     },
+    VersionJournal.at,
 )
 
 CONTRACT_FILES = Table(
@@ -132,6 +158,7 @@ DRIFT_LOG = Table(
         "approval_notes": "STRING",
         "healed_at": "TIMESTAMP",
     },
+    partial(Journal, key=["event_id"]),
 )
 
 APPROVAL_REQUESTS = Table(

@@ -2,58 +2,65 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwarden.functions.times import utc_day
 from feedwarden.operators.envelopes import valid_messages, with_header
-from feedwarden.operators.frames import first_per, project, summarize, with_columns
+from feedwarden.operators.frames import project, stack, summarize, with_columns
 from feedwarden.scratch import materialize
 from feedwarden.sources.tables import FEED
 from feedwarden.streaming.subscriber import Source, Subscriber
 
 _SCHEMA = (
     "message_id BIGINT, vendor_id STRING, sequence BIGINT, published_at TIMESTAMP,"
-    " emitted_at TIMESTAMP, data BINARY, replaces BIGINT, batch_date DATE"
+    " emitted_at TIMESTAMP, data BINARY, replaces BOOLEAN, batch_date DATE"
 )
 
 # Messages are copies if vendor and sequence agree; without a sequence, only if the id does.
-_COPIES = "struct(vendor_id, sequence, IF(sequence IS NULL, message_id, NULL) AS message_id)"
+_COPIES = ["vendor_id", "sequence", "IF(sequence IS NULL, message_id, NULL) AS only_id"]
 
 
 class FeedArchiver(Subscriber):
     """Keep the earliest of each group of copies, bytes unchanged, in ``archive`` by day.
 
-    The archive's key columns are the state, so a copy is recognised however late it comes, and no
-    message bytes sit in a state store. Should an earlier copy arrive after a later one, it names
-    the message that it ``replaces``; nothing archived is ever rewritten.
+    The state store knows each group's earliest message and the pull that brought it, but none of
+    its bytes. So a copy is recognised however late it comes, and no pull reads the archive. Should
+    an earlier copy arrive after a later one, it ``replaces`` it; nothing archived is rewritten.
     """
 
     def __init__(self, spark: SparkSession, feed: Source, output: str):
         super().__init__(spark, output, feed)
         self.feed = feed
-        self.archive = self._journal("archive", _SCHEMA, ["message_id"], partition_by="batch_date")
+        self.archive = self._journal(
+            "archive", _SCHEMA, ["message_id"], partition_by="batch_date", merged=False
+        )
 
     def result(self) -> DataFrame:
         return self.messages().drop("data", "batch_date")
 
     def messages(self) -> DataFrame:
         """The surviving messages with their bytes."""
-        archived = self.archive.history()
-        replaced = project(archived.where("replaces IS NOT NULL"), message_id="replaces")
-        return archived.join(replaced, "message_id", "left_anti").drop("replaces", "commit")
+        archived, group = self.archive.history(), ["vendor_id", "sequence"]
+        replaced = summarize(archived.where("replaces"), group, replaced_in="max(commit)")
+        marked = archived.join(replaced, group, "left")
+        surviving = marked.where("replaced_in IS NULL OR commit = replaced_in")
+        return surviving.select(archived.drop("replaces", "commit").columns)
 
     def _subscribe(self) -> None:
-        self._consume("archive", self._stream(FEED, self.feed), self._archive_new)
-
-    def _archive_new(self, pull: DataFrame, number: int) -> None:
-        kept = ["message_id", "vendor_id", "sequence", "published_at", "emitted_at", "batch_date"]
-        messages = project(with_header(valid_messages(pull)), *kept, "data", copies=_COPIES)
-        arrivals = first_per(messages, ["copies"], ["published_at", "message_id"])
-        arrivals = materialize(arrivals, self.spark)
-        archived = with_columns(self.archive.history(before=number), copies=_COPIES)
-        holders = summarize(
-            archived.join(arrivals, "copies", "left_semi"),
-            ["copies"],
-            holder="min(struct(published_at, message_id))",
+        # In a stream the current time is that of the pull, and stays the same if it is repeated.
+        feed = with_columns(self._stream(FEED, self.feed), pulled_at="current_timestamp()")
+        groups = summarize(
+            with_header(valid_messages(feed)),
+            _COPIES,
+            earliest="min(struct(published_at, message_id, pulled_at, emitted_at))",
+            known_since="min(pulled_at)",
         )
-        survivors = arrivals.join(holders, "copies", "left").where(
-            "holder IS NULL OR struct(published_at, message_id) < holder"
+        leaders = project(
+            groups, "vendor_id", "sequence", "earliest.*", replaces="earliest.pulled_at > known_since"
         )
-        self.archive.commit(with_columns(survivors, replaces="holder.message_id"), number)
+        contents = feed.select("message_id", "pulled_at", "data")
+        self._consume("archive", stack([leaders, contents]), self._archive_new)
+
+    def _archive_new(self, pull: DataFrame, number: int) -> None:
+        both, delivery = materialize(pull, self.spark), ["message_id", "pulled_at"]
+        contents = both.where("data IS NOT NULL").select(*delivery, "data").dropDuplicates(delivery)
+        new = both.where("data IS NULL").drop("data").join(contents, delivery)
+        self.archive.commit(with_columns(new, batch_date=utc_day("published_at")), number)

@@ -1,20 +1,26 @@
 """Drift detection as a long-running subscriber to the feed."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.jobs.detect import publish, topic_in
-from feedwarden.operators.detection import Detection
-from feedwarden.operators.envelopes import decode
-from feedwarden.operators.frames import summarize
-from feedwarden.operators.inference import BATCH, field_values
+from feedwarden.jobs.detect import topic_in
+from feedwarden.operators.detection import Detection, observe_deliveries
+from feedwarden.operators.drift_topic import to_messages
+from feedwarden.operators.frames import project, stack
+from feedwarden.operators.inference import BATCH
 from feedwarden.scratch import materialize
+from feedwarden.session import run_together
 from feedwarden.sources.tables import FEED, REGISTRY
 from feedwarden.streaming.subscriber import Pacing, Source, Subscriber
 
-_DEAD_LETTER_SCHEMA = (
+DEAD_LETTER_SCHEMA = (
     "message_id BIGINT, published_at TIMESTAMP, reason STRING, vendor_id STRING, data BINARY"
 )
+_FIELD_SCHEMA = (
+    "batch_date DATE, vendor_id STRING, field_name STRING, type_mask INT, leading_count BIGINT"
+)
 _EVENT_SCHEMA = (
     "batch_date DATE, vendor_id STRING, event_seq INT, drift_type STRING, field_name STRING,"
     " old_type STRING, new_type STRING, severity STRING, is_safe_to_auto_heal BOOLEAN,"
@@ -25,69 +31,93 @@ _EVENT_SCHEMA = (
 class DriftDetector(Subscriber):
     """Keep the drift events of every daily batch current as the feed arrives, and publish them.
 
-    The state of a batch is the set of its (field, value type) pairs. A pull compares only the
-    batches it touched, against the registry as it is then, and their events replace the earlier
-    ones in ``events``. Each batch also has a row without event, so a clean one retracts them too.
+    A pull is parsed once and reduced to one row per batch and field. ``fields`` gains a row only
+    when a batch shows a field with other types than before. A pull compares the batches it touched
+    against the registry as it is then, and their events replace the earlier ones in ``events``.
+    Each batch also has a row without event, so a clean one retracts them too.
 
-    A day goes to ``drift_topic`` once a later day has begun, and again if late messages change it.
-    The days still open are published when the subscriber ends.
+    A day goes to ``drift_topic`` once a later day has begun or the subscriber ends, and again if
+    late messages change it. With ``publish_early``, each event is instead appended in the pull that
+    first finds it and is never retracted, which is what a resolver running alongside needs.
     """
 
-    def __init__(self, spark: SparkSession, feed: Source, registry: str, output: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        feed: Source,
+        registry: str,
+        output: str,
+        publish_early: bool = False,
+    ):
         super().__init__(spark, output, feed, registry)
-        self.feed, self.registry = feed, registry
-        self.events = self._live_table("events", _EVENT_SCHEMA, BATCH)
-        self.dead_letters = self._journal("dead_letters", _DEAD_LETTER_SCHEMA, ["message_id"])
+        self.feed, self.registry, self.publish_early = feed, registry, publish_early
+        self.events = self._journal("events", _EVENT_SCHEMA, BATCH, ordered_by="detected_at")
+        self.fields = self._journal(
+            "fields", _FIELD_SCHEMA, [*BATCH, "field_name", "type_mask"], ordered_by="batch_date"
+        )
+        self.dead_letters = self._journal("dead_letters", DEAD_LETTER_SCHEMA, ["message_id"])
+        self.topic = topic_in(output)
+        self._unpublished: set[date] = set()
 
     def result(self) -> DataFrame:
         return self.events.current().where("event_seq IS NOT NULL")
 
     def run(self, pacing: Pacing) -> DataFrame:
         events = super().run(pacing)
-        self._publish(self.events.current())
+        self._publish(self._unpublished)
         return events
 
     def _subscribe(self) -> None:
-        decoded = decode(self._stream(FEED, self.feed))
-        batches = summarize(
-            field_values(decoded.where("reason IS NULL"), *BATCH, "published_at"),
-            BATCH,
-            seen="collect_set(IF(field_name IS NULL, NULL, struct(field_name, type_bit)))",
-            message_count="count_if(is_leading)",
-            first_seen="min(published_at)",
-            last_seen="max(published_at)",
-        )
-        self._consume("events", batches, self._compare)
-        self._consume(
-            "dead_letters", decoded.where("reason IS NOT NULL"), self.dead_letters.commit_distinct
-        )
+        if self.events.size() and not self.publish_early:
+            drifted = self.topic.days_of(self.events.history().where("event_seq IS NOT NULL"))
+            self._unpublished = drifted - self.topic.stored_days(self.spark)
+        self._consume("detector", self._stream(FEED, self.feed), self._detect)
+
+    def _detect(self, pull: DataFrame, number: int) -> None:
+        seen = materialize(observe_deliveries(pull), self.spark)
+        letters = seen.where("letter.reason IS NOT NULL").select("vendor_id", "letter.*")
+        observed = seen.where("letter.reason IS NULL").drop("letter")
+        days = self.topic.days_of(observed)
+        known = self.fields.history(before=number).where(F.col("batch_date").isin(*days))
+        new = observed.where("field_name IS NOT NULL").join(known, self.fields.key, "left_anti")
 
-    def _compare(self, pull: DataFrame, number: int) -> None:
-        batches = materialize(pull, self.spark)
-        seen = batches.selectExpr("*", "posexplode_outer(seen) AS (place, field)")
-        observations = seen.selectExpr(
-            *BATCH,
-            "field.field_name",
-            "field.type_bit AS type_mask",
-            "IF(place > 0, 0, message_count) AS leading_count",
-            "first_seen",
-            "last_seen",
+        def compare() -> None:
+            earlier = stack([known, self._later_ends(observed, number)])
+            batches = stack([observed, earlier.join(observed, list(BATCH), "left_semi")])
+            self.events.commit(Detection.of(batches, self._active_rows()).findings, number)
+            self._pass_on(days, number)
+
+        run_together(
+            self.spark,
+            compare,
+            lambda: self.fields.commit(new, number),
+            lambda: self.dead_letters.commit(letters, number),
         )
-        detection = Detection.of(observations, REGISTRY.read(self.spark, self.registry))
-        self.events.commit(detection.findings, number)
-        if not self.pacing.until_caught_up:
-            self._publish_closed_days(batches)
-
-    def _publish_closed_days(self, touched_batches: DataFrame) -> None:
-        topic, history = topic_in(self.output), self.events.history()
-        touched, published = topic.days_of(touched_batches), topic.stored_days(self.spark)
-        if not touched:
+
+    def _later_ends(self, observed: DataFrame, number: int) -> DataFrame:
+        """An observation without field for each batch that has gone on past some of this pull."""
+        batches = self.events.history(before=number).where("event_seq IS NULL")
+        if number:
+            [since] = observed.selectExpr("coalesce(unix_micros(min(last_seen)), 0)").first()
+            batches = batches.where(f"detected_at > timestamp_micros({since})")
+        return project(batches, *BATCH, leading_count="1L", last_seen="detected_at")
+
+    def _active_rows(self) -> DataFrame:
+        shared = REGISTRY.journal_at(self.spark, self.registry)
+        return shared.active() if shared else REGISTRY.read(self.spark, self.registry)
+
+    def _pass_on(self, touched: set[date], number: int) -> None:
+        if self.publish_early:
+            found = self.events.rows_of(number).where("event_seq IS NOT NULL")
+            self.topic.append_new(to_messages(found), "message_id")
             return
-        day = F.col("batch_date")
-        unpublished = history.where((day < max(touched)) & ~day.isin(*published))
-        due = topic.days_of(unpublished.where("event_seq IS NOT NULL")) | (touched & published)
-        if due:
-            self._publish(self.events.latest(history.where(day.isin(*due))))
-
-    def _publish(self, rows: DataFrame) -> None:
-        publish(rows.where("event_seq IS NOT NULL"), self.output, covered=rows)
+        self._unpublished |= touched
+        published = self.topic.stored_days(self.spark)
+        open_day = {max(self._unpublished | published, default=None)} - published
+        self._publish(self._unpublished - (set() if self.pacing.until_caught_up else open_day))
+
+    def _publish(self, days: set[date]) -> None:
+        if days:
+            rows = self.events.current().where(F.col("batch_date").isin(*days))
+            self.topic.replace_days(to_messages(rows.where("event_seq IS NOT NULL")), covered=rows)
+            self._unpublished = self._unpublished - days

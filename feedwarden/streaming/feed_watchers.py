@@ -1,4 +1,4 @@
-"""Subscribers that keep running aggregates of the feed in Spark's state store.
+"""Subscribers that keep running aggregates of the feed.
 
 Every aggregate has a fixed size and combines before the shuffle. A pull writes only the rows it
 changed, so its cost does not grow with the history.
@@ -10,9 +10,12 @@ from feedwarden.functions.text import first_label
 from feedwarden.functions.times import seconds_between, utc_hour
 from feedwarden.functions.value_types import Bit, merged_type
 from feedwarden.operators.envelopes import decode, valid_messages, with_header
-from feedwarden.operators.frames import evaluate_once, project, summarize, with_columns
+from feedwarden.operators.frames import evaluate_once, project, stack, summarize, with_columns
 from feedwarden.operators.inference import field_values
+from feedwarden.operators.pruning import within_range
 from feedwarden.operators.registry import active_contracts, contract_fields
+from feedwarden.scratch import materialize
+from feedwarden.session import run_together
 from feedwarden.sources.tables import FEED, REGISTRY
 from feedwarden.streaming.subscriber import Source, Subscriber
 
@@ -25,7 +28,7 @@ class SchemaCatalog(Subscriber):
     def __init__(self, spark: SparkSession, feed: Source, registry: str, output: str):
         super().__init__(spark, output, feed, registry)
         self.feed, self.registry = feed, registry
-        self.catalog = self._live_table(
+        self.catalog = self._journal(
             "catalog",
             "vendor_id STRING, field_name STRING, field_type STRING, has_nulls BOOLEAN,"
             " first_seen TIMESTAMP, last_seen TIMESTAMP, contract_type STRING",
@@ -66,11 +69,12 @@ class WindowedSchema(Subscriber):
     ):
         super().__init__(spark, output, feed)
         self.feed, self.tolerance_seconds = feed, tolerance_seconds
-        self.windows = self._live_table(
+        self.windows = self._journal(
             "windows",
             "window_start TIMESTAMP, vendor_id STRING, field_name STRING, field_type STRING,"
-            " last_emitted_at TIMESTAMP",
+            " last_emitted_at TIMESTAMP, type_mask INT",
             ["window_start", "vendor_id", "field_name"],
+            ordered_by="window_start",
         )
         self.left_out = self._journal(
             "left_out",
@@ -79,10 +83,32 @@ class WindowedSchema(Subscriber):
         )
 
     def result(self) -> DataFrame:
-        return self.windows.current()
+        return self.windows.current().drop("type_mask")
 
     def _subscribe(self) -> None:
-        decoded = with_header(decode(self._stream(FEED, self.feed)))
+        self._consume("windows", self._stream(FEED, self.feed), self._infer)
+
+    def _infer(self, pull: DataFrame, number: int) -> None:
+        seen, key = materialize(self._observe(pull), self.spark), self.windows.key
+        fields = seen.where("aside IS NULL AND field_name IS NOT NULL")
+        if number:
+            same_hours = within_range(self.windows.history(before=number), fields, "window_start")
+            fields = summarize(
+                stack([fields, same_hours.join(fields, key, "left_semi")]),
+                key,
+                type_mask="bit_or(type_mask)",
+                last_emitted_at="max(last_emitted_at)",
+            )
+        typed = with_columns(fields, field_type=merged_type("type_mask"))
+        run_together(
+            self.spark,
+            lambda: self.windows.commit(typed, number),
+            lambda: self.left_out.commit(seen.where("aside IS NOT NULL").select("aside.*"), number),
+        )
+
+    def _observe(self, pull: DataFrame) -> DataFrame:
+        """From one parse, a row per window and field, and one per message that is set ``aside``."""
+        decoded = with_header(decode(pull))
         timed = with_columns(
             evaluate_once(decoded, sent_at="emitted_at"), window_start=utc_hour("sent_at")
         )
@@ -95,20 +121,17 @@ class WindowedSchema(Subscriber):
                 "early": f"{seconds_between('published_at', 'sent_at')} > {self.tolerance_seconds}",
             }
         )
-        sorted_out = with_columns(timed, left_out_as=left_out_as)
-        values = field_values(
-            sorted_out.where("left_out_as IS NULL"), "window_start", "vendor_id", "sent_at"
+        sorted_out = with_columns(
+            with_columns(timed, left_out_as=left_out_as),
+            aside="nvl2(left_out_as, struct(message_id, published_at, left_out_as, data), NULL)",
+            payload="nvl2(left_out_as, NULL, payload)",
         )
-        schemas = summarize(
-            values.where("field_name IS NOT NULL"),
-            self.windows.key,
-            field_type=merged_type("bit_or(type_bit)"),
+        return summarize(
+            field_values(sorted_out, "window_start", "vendor_id", "sent_at", "aside"),
+            [*self.windows.key, "aside"],
+            type_mask="bit_or(type_bit)",
             last_emitted_at="max(sent_at)",
         )
-        self._consume("windows", schemas, self.windows.commit)
-        self._consume(
-            "left_out", sorted_out.where("left_out_as IS NOT NULL"), self.left_out.commit_distinct
-        )
 
 
 class DeadLetterRates(Subscriber):
@@ -120,7 +143,7 @@ class DeadLetterRates(Subscriber):
     def __init__(self, spark: SparkSession, feed: Source, output: str):
         super().__init__(spark, output, feed)
         self.feed = feed
-        self.rates = self._live_table(
+        self.rates = self._journal(
             "rates",
             "window_start TIMESTAMP, attr_vendor_id STRING, deliveries BIGINT, dead_count BIGINT,"
             " dead_rate DOUBLE",

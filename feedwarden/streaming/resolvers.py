@@ -1,37 +1,43 @@
-"""Subscribers that decide drift: by the model's replies, by the written rules, or by people."""
+"""Subscribers that decide drift, by the model's replies or by the written rules."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwarden.jobs.heal import heal_once
 from feedwarden.jobs.resolve import log_messages
-from feedwarden.operators import approvals, resolution
+from feedwarden.jobs.shared_registry import SharedRegistry
+from feedwarden.operators import resolution
+from feedwarden.operators.closed_loop import last_events
 from feedwarden.operators.drift_log import APPROVAL_COLUMNS
 from feedwarden.operators.drift_topic import (
     UNREADABLE_SCHEMA,
     readable_messages,
     unreadable_messages,
 )
-from feedwarden.operators.frames import project, stack, summarize, with_columns
+from feedwarden.operators.frames import stack, summarize, with_columns
+from feedwarden.operators.pruning import within_range
 from feedwarden.operators.skew import lookup
 from feedwarden.scratch import materialize
 from feedwarden.session import run_together
 from feedwarden.sources.sinks import log_in
-from feedwarden.sources.tables import (
-    AGENT_REPLIES,
-    APPROVAL_REQUESTS,
-    DRIFT_LOG,
-    DRIFT_MESSAGES,
-    REGISTRY,
-)
+from feedwarden.sources.tables import AGENT_REPLIES, DRIFT_LOG, DRIFT_MESSAGES
 from feedwarden.streaming.subscriber import Source, Subscriber
-from feedwarden.vocabulary import HISTORY_LENGTH
+
+_TIMELINE_ORDER = ("published_at", "message_id", "event_id")
+
+
+def replies_to(messages: DataFrame, location: str) -> DataFrame:
+    """The stored replies to some messages; only files in the range of their ids are read."""
+    replies = AGENT_REPLIES.read(messages.sparkSession, location)
+    ids = messages.select("message_id").distinct()
+    nearby = within_range(replies, messages, "message_id")
+    return lookup(nearby, ids, ["message_id"], "left_semi", spread_by="reply_id")
 
 
 class DriftResolver(Subscriber):
     """Log each drift message once as the model decided it, and heal contracts along the way.
 
-    Every pull is a run of the batch resolver: it appends to ``drift_log`` first and then updates
-    ``registry``. Both skip what they have seen, which covers redeliveries and repeated pulls alike.
+    Every pull appends to ``drift_log`` first and then commits the new versions. Both skip what they
+    have seen, which covers redeliveries and repeated pulls alike. A shared ``registry`` is healed
+    in place. Any other is the start of a shared one in the output folder, which a detector can read.
     """
 
     def __init__(
@@ -47,123 +53,87 @@ class DriftResolver(Subscriber):
         return rows.drop(log.day, *APPROVAL_COLUMNS)
 
     def _subscribe(self) -> None:
-        self._consume("resolver", self._stream(DRIFT_MESSAGES, self.messages), self._resolve)
+        shared = SharedRegistry.for_writer(self.spark, self.registry, self.output)
 
-    def _resolve(self, pull: DataFrame, number: int) -> None:
-        replies = AGENT_REPLIES.read(self.spark, self.replies)
-        ids = pull.select("message_id").distinct()
-        relevant = lookup(replies, ids, ["message_id"], "left_semi", spread_by="reply_id")
-        log_rows, _ = run_together(
-            self.spark,
-            lambda: log_messages(pull, relevant, self.output),
-            lambda: self.unreadable.commit(unreadable_messages(pull), number),
-        )
-        changes = resolution.auto_healed_changes(log_rows, seq="message_id")
-        if number == 0 or not changes.isEmpty():
-            heal_once(changes, REGISTRY.read(self.spark, self.registry), self.output)
+        def resolve(pull: DataFrame, number: int) -> None:
+            pull = materialize(pull, self.spark)
+            log_rows, _ = run_together(
+                self.spark,
+                lambda: log_messages(pull, replies_to(pull, self.replies), self.output),
+                lambda: self.unreadable.commit(unreadable_messages(pull), number),
+            )
+            shared.submit(resolution.auto_healed_changes(log_rows, seq="message_id"))
+
+        self._consume("resolver", self._stream(DRIFT_MESSAGES, self.messages), resolve)
 
 
 class RuleResolver(Subscriber):
     """Keep ``decisions`` by the written rules current, with history in the order of publication.
 
-    A late message can make the ones after it repeats, or push a repeat out of their view. So each
-    pull decides its vendors again from their earliest new message on, starting from the five
-    entries before it. When messages arrive in order, that is just the new ones.
+    ``tails`` has the last five entries of each vendor's history, which is all that messages in
+    order need. A late message can make the ones after it repeats, or push a repeat out of their
+    view. Only for its vendor is the whole history read, and decided again from that message on.
     """
 
     def __init__(self, spark: SparkSession, messages: Source, log: str, output: str):
         super().__init__(spark, output, messages, log)
         self.messages, self.log = messages, log
         self.unreadable = self._journal("unreadable_messages", UNREADABLE_SCHEMA, ["message_id"])
-        self.decisions = self._live_table(
+        self.decisions = self._journal(
             "decisions",
             "message_id BIGINT, vendor_id STRING, field_name STRING, is_repeat BOOLEAN,"
             " reason STRING, resolution_status STRING, published_at TIMESTAMP, objection STRING",
             ["message_id"],
+            ordered_by="published_at",
+        )
+        self.tails = self._journal(
+            "tails",
+            "vendor_id STRING, published_at TIMESTAMP, message_id BIGINT, event_id STRING,"
+            " field_name STRING, objection STRING",
+            ["vendor_id"],
         )
 
     def result(self) -> DataFrame:
         return self.decisions.current().drop("published_at", "objection")
 
     def _subscribe(self) -> None:
+        if not self.tails.size():
+            logged = stack([self.tails.history(), self._logged()])
+            self.tails.commit(last_events(logged, *_TIMELINE_ORDER), 0)
         self._consume("decisions", self._stream(DRIFT_MESSAGES, self.messages), self._decide)
 
     def _decide(self, pull: DataFrame, number: int) -> None:
-        facts = ["message_id", "published_at", "vendor_id", "field_name", "objection"]
-        messages = resolution.with_objection(readable_messages(pull)).select(*facts)
-        arrivals, _ = run_together(
-            self.spark,
-            lambda: materialize(messages, self.spark),
-            lambda: self.unreadable.commit(unreadable_messages(pull), number),
-        )
-        known = self.decisions.history(before=number).select(*facts)
-        logged = resolution.logged_history(DRIFT_LOG.read(self.spark, self.log))
-        entries = lookup(
-            stack([arrivals, known, logged]),
-            summarize(arrivals, ["vendor_id"], since="min(published_at)"),
-            ["vendor_id"],
-            spread_by="message_id, event_id",
-        )
-        # Unlike row_number, dense_rank is not misled by messages that were decided several times.
-        distance = (
-            "dense_rank() OVER (PARTITION BY vendor_id"
-            " ORDER BY published_at DESC, message_id DESC, event_id DESC)"
-        )
-        lead_in = with_columns(entries.where("published_at < since"), distance=distance)
-        timeline = stack(
-            [lead_in.where(f"distance <= {HISTORY_LENGTH}"), entries.where("published_at >= since")]
-        )
-        decided = resolution.decide_on_timeline(timeline.distinct()).where("published_at >= since")
-        status = "IF(decision = 'AUTO_HEAL', 'AUTO_HEALED', 'PENDING_APPROVAL')"
-        self.decisions.commit(with_columns(decided, resolution_status=status), number)
-
+        timeline = materialize(self._timeline(pull, number))
 
-class ApprovalApplier(Subscriber):
-    """Write people's decisions into a copy of the drift log as they arrive.
-
-    ``drift_log`` starts as the given log, and each pull adds the events that it settled. The state
-    store holds every event's earliest valid request, so one that arrives late still wins. Invalid
-    requests and those for unknown events go to ``refused_requests``.
-    """
-
-    def __init__(self, spark: SparkSession, requests: Source, log: str, output: str):
-        super().__init__(spark, output, requests, log)
-        self.requests, self.log = requests, log
-        self.log_copy = self._journal(
-            "drift_log", f"{DRIFT_LOG.schema}, request_id BIGINT", ["event_id"]
-        )
-        self.refused = self._journal(
-            "refused_requests", f"{APPROVAL_REQUESTS.schema}, status_code INT", ["request_id"]
-        )
+        def write_decisions() -> None:
+            decided = resolution.decide_on_timeline(timeline).where("published_at >= since")
+            status = "IF(decision = 'AUTO_HEAL', 'AUTO_HEALED', 'PENDING_APPROVAL')"
+            self.decisions.commit(with_columns(decided, resolution_status=status), number)
 
-    def result(self) -> DataFrame:
-        return self.log_copy.latest(self.log_copy.history().where("commit > 0")).select(
-            "event_id",
-            "vendor_id",
-            "request_id",
-            "resolution_status",
-            "approved_by",
-            "approval_notes",
-            "healed_at",
+        run_together(
+            self.spark,
+            write_decisions,
+            lambda: self.tails.commit(last_events(timeline, *_TIMELINE_ORDER), number + 1),
+            lambda: self.unreadable.commit(unreadable_messages(pull), number),
         )
 
-    def _subscribe(self) -> None:
-        if not self.log_copy.commits():
-            self.log_copy.commit(with_columns(self._events(), request_id="CAST(NULL AS BIGINT)"), 0)
-        requests = self._stream(APPROVAL_REQUESTS, self.requests)
-        self._consume("decisions", approvals.earliest_decisions(requests), self._settle)
-        self._consume("refusals", requests, self._set_aside)
-
-    def _settle(self, decisions: DataFrame, number: int) -> None:
-        settled = approvals.settled_events(materialize(decisions, self.spark), self._events())
-        self.log_copy.commit(settled, number + 1)
-
-    def _set_aside(self, pull: DataFrame, number: int) -> None:
-        known = project(self._events(), "event_id", is_known="true")
-        status_code = f"IF(NOT {approvals.IS_VALID_REQUEST}, 422, IF(is_known, NULL, 404))"
-        matched = lookup(pull, known, ["event_id"], "left", spread_by="request_id")
-        answers = with_columns(matched, status_code=status_code)
-        self.refused.commit(answers.where("status_code IS NOT NULL"), number)
-
-    def _events(self) -> DataFrame:
-        return DRIFT_LOG.read(self.spark, self.log)
+    def _timeline(self, pull: DataFrame, number: int) -> DataFrame:
+        """Each vendor's entries ``since`` its earliest new message, and the five before."""
+        facts = ["message_id", "published_at", "vendor_id", "field_name", "objection"]
+        messages = resolution.with_objection(readable_messages(pull)).select(*facts)
+        messages = materialize(messages, self.spark)
+        known = self.decisions.history(before=number).select(*facts)
+        new = messages.join(within_range(known, messages, "published_at"), "message_id", "left_anti")
+        starts = materialize(summarize(new, ["vendor_id"], since="min(published_at)"))
+        tails = self.tails.current(before=number + 1)
+        parts = [new, tails]
+        late = tails.join(starts, "vendor_id").where("published_at >= since").select("vendor_id")
+        if not late.isEmpty():
+            history, entry = stack([known, self._logged()]), "message_id, event_id"
+            parts.append(lookup(history, late.distinct(), ["vendor_id"], spread_by=entry))
+        entries = lookup(stack(parts).distinct(), starts, ["vendor_id"], spread_by="published_at")
+        lead_in = last_events(entries.where("published_at < since"), *_TIMELINE_ORDER)
+        return stack([lead_in.drop("position"), entries.where("published_at >= since")])
+
+    def _logged(self) -> DataFrame:
+        return resolution.logged_history(DRIFT_LOG.read(self.spark, self.log))

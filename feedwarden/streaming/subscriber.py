@@ -17,8 +17,6 @@ from feedwarden.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-PULLS_PER_WHOLE_COMMIT = 120
-
 # A location of arriving Parquet files, or any stream with the table's columns, such as a broker's.
 Source = str | DataFrame
 
@@ -90,13 +88,9 @@ class Subscriber(ABC):
         return stream
 
     def _journal(self, name: str, schema: str, key: Sequence[str], **options) -> Journal:
-        """A table of the output folder that mostly grows."""
+        """A table of the output folder."""
         return Journal(self.spark, f"{self.output}/{name}", schema, key, **options)
 
-    def _live_table(self, name: str, schema: str, key: Sequence[str]) -> Journal:
-        """A table of the output folder whose rows keep changing."""
-        return self._journal(name, schema, key, whole_every=PULLS_PER_WHOLE_COMMIT)
-
     def _consume(
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> None:

@@ -25,7 +25,7 @@ class DriftAlerts(Subscriber):
     def __init__(self, spark: SparkSession, messages: Source, output: str):
         super().__init__(spark, output, messages)
         self.messages = messages
-        self.bursts = self._live_table(
+        self.bursts = self._journal(
             "bursts",
             "vendor_id STRING, drift_type STRING, field_name STRING, hour TIMESTAMP,"
             " id_word BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, message_count INT,"
@@ -81,6 +81,7 @@ class ReplyTimeouts(Subscriber):
             "arrivals",
             "message_id BIGINT, reply_id BIGINT, vendor_id STRING, at TIMESTAMP",
             ["message_id", "reply_id"],
+            ordered_by="at",
         )
         self.latencies = self._journal(
             "latencies",
@@ -124,15 +125,14 @@ class ReplyTimeouts(Subscriber):
         self.latencies.commit(matched, number)
 
     def _related_to_pull(self, number: int) -> DataFrame:
-        """The arrivals that share a message with the pull and are close to it in time."""
-        arrivals = self.arrivals.history()
-        pull = arrivals.where(f"commit = {number}")
+        """The messages whose match the pull may change, each with its whole window of replies."""
+        pull, timeout = self.arrivals.rows_of(number), self._timeout_micros
         first, last = pull.selectExpr("min(unix_micros(at))", "max(unix_micros(at))").first()
         if first is None:
             return pull
-        nearby = arrivals.where(
-            f"at BETWEEN timestamp_micros({first - self._timeout_micros})"
-            f" AND timestamp_micros({last + self._timeout_micros})"
+        nearby = self.arrivals.history().where(
+            f"at BETWEEN timestamp_micros({first - timeout}) AND timestamp_micros({last + timeout})"
+            f" AND (reply_id IS NOT NULL OR at <= timestamp_micros({last}))"
         )
         touched = pull.select("message_id").distinct()
         return lookup(nearby, touched, ["message_id"], "left_semi", spread_by="reply_id")
