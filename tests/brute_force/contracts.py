@@ -29,6 +29,9 @@ SLUG = r"[a-z0-9][a-z0-9_-]*"
 EMAIL = r"[^@\s]+@[^@\s]+\.[^@\s]+"
 ADDED = "Auto-added by heal (detected as new_column drift)."
 
+# Under this key, which no JSON object can have, an entry lists the names it had before.
+FORMER = object()
+
 
 class Healer:
     """Applies requests one by one, rebuilding the whole field list each time."""
@@ -66,6 +69,8 @@ class Healer:
         elif kind == "dropped_column":
             entries = [entry for entry in entries if entry["name"] != name]
         else:
+            if kind == "column_rename":
+                change[FORMER] = (name, *named[0].get(FORMER, ()))
             named[0].update(change)
         if not entries or any(map(broken_field_rules, entries)) or repeats_a_name(entries):
             return 422, None

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from types import SimpleNamespace
 
-from tests.brute_force.contracts import EMAIL, Healer, in_order_received
+from tests.brute_force.contracts import EMAIL, Healer, in_order_received, register_vendors
 from tests.brute_force.terms import (
     ARROW,
     DRIFT_TYPES,
@@ -137,15 +137,65 @@ def agent_context(tables):
         ], same
 
 
-def apply_approved_drift(tables):
+def settlements(tables):
     pending = {e.event_id: e for e in tables.log if e.resolution_status == "PENDING_APPROVAL"}
-    healer = Healer(tables)
     for request in in_order_received(tables.rows("approval_requests")):
         is_valid = request.approved is not None and matches(EMAIL, request.approved_by)
-        if is_valid and (e := pending.pop(request.event_id, None)) and request.approved:
+        if is_valid and (e := pending.pop(request.event_id, None)):
             types = {"old_type": e.old_type or None, "new_type": e.new_type or None}
-            outcome = healer.apply(e.vendor_id, SimpleNamespace(**vars(e) | types))
-            yield e.event_id, e.vendor_id, e.drift_type, e.field_name, *outcome
+            yield request, SimpleNamespace(**vars(e) | types)
+
+
+def apply_approved_drift(tables):
+    healer = Healer(tables)
+    for request, e in settlements(tables):
+        if request.approved:
+            yield e.event_id, e.vendor_id, e.drift_type, e.field_name, *healer.apply(e.vendor_id, e)
+
+
+def maintain_shared_registry(tables):
+    sources = {
+        "register": [(r.received_at, r.request_id, r) for r in tables.rows("registration_requests")],
+        "heal": [(r.received_at, r.request_id, r) for r in tables.rows("heal_requests")],
+        "auto_heal": [(m.published_at, m.message_id, m) for m in answered(tables) if m.heals],
+        "approval": [(r.received_at, r.request_id, e) for r, e in settlements(tables) if r.approved],
+    }
+    line = sorted(
+        (at, rank, number, source, request)
+        for rank, source in enumerate(sources)
+        for at, number, request in sources[source]
+    )
+    registrations = {row[0]: row[1:4] for row in register_vendors(tables)}
+    healer, rows, last = Healer(tables), [], {}
+    for at, _, number, source, request in line:
+        if source != "register":
+            vendor, status, version = request.vendor_id, *healer.apply(request.vendor_id, request)
+        else:
+            vendor, status, version = registrations[number]
+            if status == 201:
+                entries = parse(request.body)["fields"]
+                healer.contracts[vendor] = SimpleNamespace(version=version, entries=entries)
+        rows.append([source, number, at, vendor, status, version, None, None, None])
+        if version:
+            entries = healer.contracts[vendor].entries
+            lists = ([entry[key] for entry in entries] for key in ("name", "field_type"))
+            rows[-1][-3:], last[vendor] = [*lists, "DEPRECATED"], rows[-1]
+    for row in last.values():
+        row[-1] = "ACTIVE"
+    return rows
+
+
+def stream_shared_drift_log(tables):
+    decisions = {e.event_id: request for request, e in settlements(tables)}
+    for e in tables.rows("drift_events"):
+        event_id, *values = vars(e).values()
+        if r := decisions.get(event_id):
+            status = "APPROVED" if r.approved else "REJECTED"
+            verdict = f"Human decision: {status}"
+            values[-5:] = status, verdict, r.approved_by, r.notes or "", r.received_at
+        yield "stored", event_id, *values
+    for message_id, *values in resolve_drift(tables):
+        yield "resolver", str(message_id), *values, None, None, None
 
 
 def stream_drift_alerts(tables):

@@ -4,7 +4,7 @@ import json
 from collections import Counter, defaultdict
 from itertools import groupby
 
-from tests.brute_force.contracts import Healer, healed
+from tests.brute_force.contracts import FORMER, Healer, healed
 from tests.brute_force.terms import (
     NUMBERS,
     comparable_text,
@@ -34,12 +34,16 @@ def stream_detect_drift(tables):
         yield *row, seen(tables.batches[row[:2]])[1]
 
 
-def detect_drift_per_pull(tables, pull_size=1000):
+def pulls_of(tables, pull_size):
     pulls = defaultdict(list)
     for place, m in enumerate(tables.deliveries):
         if not m.reason:
             pulls[place // pull_size + 1, m.vendor].append(m)
-    for pull, events in tables.detect(pulls).items():
+    return pulls
+
+
+def detect_drift_per_pull(tables, pull_size=1000):
+    for pull, events in tables.detect(pulls_of(tables, pull_size)).items():
         yield from ((*pull, e.seq, *e.values, e.severity == "LOW") for e in events)
 
 
@@ -191,7 +195,7 @@ def replay_after_heal(tables):
     for vendor, contract in healed(tables)[1].items():
         both = (
             tables.contracts[vendor],
-            declared_fields(json.dumps(contract.entries, default=str)),
+            declared_fields(json.dumps(contract.entries, default=str, skipkeys=True)),
         )
         messages = distinct(tables.by_vendor.get(vendor, []))
         fails = Counter(tuple(bool(bad_fields(m, fields)) for fields in both) for m in messages)
@@ -199,12 +203,12 @@ def replay_after_heal(tables):
         yield vendor, tables.active_rows[vendor].version, contract.version, *counts
 
 
-def run_loop(tables, contracts_evolve):
+def run_loop(tables, batches, contracts_evolve):
     healer = Healer(tables)
     types = {vendor: types_of(fields) for vendor, fields in tables.contracts.items()}
     history = {v: [e.field_name for e in tables.log_by_vendor.get(v, [])] for v in types}
-    for day, vendor in tables.detected:
-        for e in compare(types[vendor], schema_of(tables.batches[day, vendor])):
+    for day, vendor in tables.detect(batches):
+        for e in compare(types[vendor], schema_of(batches[day, vendor])):
             is_repeat = e.field_name in history[vendor][-5:]
             history[vendor].append(e.field_name)
             outcome = ("PENDING_APPROVAL", None, None)
@@ -218,11 +222,39 @@ def run_loop(tables, contracts_evolve):
 
 
 def detect_resolve_heal(tables):
-    return run_loop(tables, contracts_evolve=False)
+    return run_loop(tables, tables.batches, contracts_evolve=False)
 
 
 def self_healing_replay(tables):
-    return run_loop(tables, contracts_evolve=True)
+    return run_loop(tables, tables.batches, contracts_evolve=True)
+
+
+def stream_heal_loop(tables, pull_size=1000):
+    return run_loop(tables, pulls_of(tables, pull_size), contracts_evolve=True)
+
+
+def backfilled(tables):
+    """Each rewritten message with its record, the values set aside, and its row."""
+    contracts = healed(tables)[1]
+    for m in distinct(tables.valid):
+        if m.vendor in contracts:
+            record, keys, unfit = {}, {}, []
+            for entry in contracts[m.vendor].entries:
+                name = entry["name"]
+                sent = [key for key in (name, *entry.get(FORMER, ())) if key in m.payload]
+                keys |= dict(zip([name], sent))
+                record[name] = m.payload[sent[0]] if sent else None
+                if misfits(entry["field_type"], record[name]):
+                    record[name] = None
+                    unfit.append(name)
+            unused = sorted(m.payload.keys() - keys.values())
+            aside = {key: m.payload[key] for key in [*unused, *map(keys.get, unfit)]}
+            lists = sorted(name for name in keys if keys[name] != name), sorted(unfit), unused
+            yield record, aside, (m.message_id, m.vendor, contracts[m.vendor].version, *lists)
+
+
+def backfill_healed_records(tables):
+    return [row for _, _, row in backfilled(tables)]
 
 
 def build_run_audit(tables):

@@ -9,10 +9,12 @@ from feedwarden.plans import sql
 from tests.brute_force import contracts, decisions, drift, feed
 from tests.brute_force.terms import Tables
 
-# Identifiers that only have to be stable; tests of the jobs look at them.
+# Identifiers that only have to be stable, and free notation; tests of the jobs look at them.
 OPEN_COLUMNS = {
     "resolve_drift": ["event_id"],
     "stream_resolve_drift": ["event_id"],
+    "stream_shared_drift_log": ["event_id"],
+    "backfill_healed_records": ["record"],
     "build_run_audit": ["run_id"],
 }
 

@@ -83,6 +83,11 @@ def tuples(rows) -> list[tuple]:
     return [_plain(row) for row in rows]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual, expected) -> None:
     """Compare as multisets; fractions may differ in their last digits."""
     actual, expected = Counter(tuples(actual)), Counter(tuples(expected))

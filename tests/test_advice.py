@@ -61,6 +61,27 @@ def test_each_question_is_asked_once_and_failures_escalate(spark, tmp_path):
     assert sorted(calls.read_text().split()) == ["easy", "hard", "hard"]
 
 
+def test_a_rerun_asks_only_what_is_new_or_has_failed(spark, tmp_path):
+    calls = tmp_path / "calls"
+
+    def model(_instructions, question):
+        with calls.open("a") as file:
+            file.write(question + "\n")
+        if calls.read_text().count("hard") == 1 and question == "hard":
+            raise TimeoutError
+        return "{}"
+
+    def errors(*questions):
+        asked = frame(spark, "message_id BIGINT, question STRING", enumerate(questions))
+        memory = adviser.reply_memory(spark, f"{tmp_path}/replies")
+        verdicts = adviser.ask(asked, model, attempts=1, memory=memory)
+        return tuple(verdicts.selectExpr("count(*)", "count(error)").first())
+
+    assert errors("easy", "hard") == (2, 1)
+    assert errors("easy", "hard", "new") == errors("easy", "hard", "new") == (3, 0)
+    assert sorted(calls.read_text().split()) == ["easy", "hard", "hard", "new"]
+
+
 def test_offline_verdicts_heal_only_safe_drift_and_feed_the_resolver(
     spark, awkward_folder, tmp_path
 ):
@@ -70,6 +91,9 @@ def test_offline_verdicts_heal_only_safe_drift_and_feed_the_resolver(
     by_rules = slow.decide_by_rules(load_tables(awkward_folder))
     assert healed and healed <= {row[0] for row in by_rules if row[4] in ("safe", "repeat")}
 
+    ask_model(spark, messages, registry, log, f"{tmp_path}/asked")
+    assert adviser.reply_memory(spark, f"{tmp_path}/asked/replies").rows_of(1).isEmpty()
+
     resolved = resolve_drift(
         spark, messages, f"{tmp_path}/asked/verdicts", registry, f"{tmp_path}/out"
     )
@@ -81,7 +105,12 @@ def test_rename_verdicts(spark):
         "order_amt → orderAmount_v2": ("cosmetic", "same_words"),
         "city -> city_new": ("cosmetic", "same_words"),
         "net_price → gross_price": ("meaning_changed", "both_names_declared"),
-        "city → zone": ("meaning_changed", "no_word_in_common"),
+        "city → zone": ("unclear", "no_word_in_common"),
+        "phone → telephone": ("unclear", "no_word_in_common"),
+        "old_price → new_price": ("meaning_changed", "contrasting_words"),
+        "usd_to_eur → eur_to_usd": ("meaning_changed", "direction_changed"),
+        "eur_usd → usd_eur": ("unclear", "words_reordered"),
+        "rate → rate_v2": ("meaning_changed", "rejected_before"),
         "net_price → net_code": ("meaning_changed", "name_implies_other_type"),
         "ship_date → order_date": ("meaning_changed", "rejected_before"),
         "city → city_name": ("cosmetic", "approved_before"),
@@ -90,6 +119,7 @@ def test_rename_verdicts(spark):
     }
     statuses = [(label, "PENDING_APPROVAL") for label in expected]
     statuses += [("ship_date → order_date", "REJECTED"), ("city → city_name", "APPROVED")] * 3
+    statuses += [("rate → rate_v2", "REJECTED")] * 5
     log = frame(spark, "field_name STRING, resolution_status STRING", statuses).selectExpr(
         "*", "field_name AS event_id", "'shop' AS vendor_id", "'column_rename' AS drift_type"
     )
@@ -102,6 +132,23 @@ def test_rename_verdicts(spark):
     assert {row[0]: row[1:] for row in rows} == expected
 
 
+def test_clear_rename_verdicts_agree_with_people(spark, test_data):
+    opinions = spark.read.parquet(f"{test_data}/sf0.1/rename_reviews.parquet").selectExpr(
+        "string(review_id) AS event_id",
+        "vendor_id",
+        "'column_rename' AS drift_type",
+        "'PENDING_APPROVAL' AS resolution_status",
+        "concat(old_name, ' → ', new_name) AS field_name",
+        "label",
+    )
+    judged = assess_renames(opinions, active_contracts(REGISTRY.empty(spark)))
+    judged = judged.join(opinions, "event_id").where("label IN ('cosmetic', 'meaning_changed')")
+    decided, agreed = judged.selectExpr(
+        "avg(int(verdict != 'unclear'))", "avg(int(nullif(verdict, 'unclear') = label))"
+    ).first()
+    assert decided > 0.4 and agreed > 0.9
+
+
 def test_every_pending_rename_is_assessed_once(spark, awkward_folder, as_if_large):
     pending = [
         (e.event_id,)

@@ -1,7 +1,9 @@
 """What the batch jobs write, and that reruns and restarts double nothing."""
 
 import json
+from collections import Counter
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -11,6 +13,8 @@ from feedwarden.plans.drift import publish_drift_events
 from feedwarden.sources import tables
 from feedwarden.sources.tables import DRIFT_LOG, FEED, HEAL_REQUESTS, REGISTRY, locations
 from tests.brute_force import contracts as slow
+from tests.brute_force import terms
+from tests.brute_force.drift import backfilled
 from tests.expectations import expected_rows, load_tables
 from tests.support import assert_same_rows, at, contract, delivery, tuples, write_rows
 
@@ -95,7 +99,12 @@ def test_healed_registry_keeps_history_and_other_vendors(spark, awkward_folder,
             row.status = "DEPRECATED"
     rows = tuples(REGISTRY.read(spark, f"{output}/registry"))
     added = [row for row in rows if row[0] in contracts and row[3] == "ACTIVE"]
-    assert_same_rows([row for row in rows if row not in added], map(vars, kept))
+    issued = Counter(rows) - Counter(tuples(map(vars, kept)))
+    assert len(rows) == len(kept) + issued.total()
+    assert_same_rows(
+        [(row[0], row[2]) for row in issued.elements()],
+        [(vendor, version) for _, vendor, status, version in outcomes if status == 200],
+    )
     assert_same_rows(
         [(row[0], row[2], json.loads(row[4]), row[9]) for row in added],
         [
@@ -131,7 +140,26 @@ def test_healing_goes_on_from_a_registry_that_has_moved_ahead(
     ahead = write_rows(REGISTRY, [contract("shop", "2.0.0", id="INT")], tmp_path / "ahead")
     heal.heal_contracts(spark, write_rows(HEAL_REQUESTS, requests, tmp_path / "all"), ahead, output)
     versions = sorted(tuples(stored("registry", "version", "status")))
-    assert versions == [("2.0.0", "DEPRECATED"), ("2.1.0", "ACTIVE")]
+    assert versions == [("2.0.0", "DEPRECATED"), ("2.1.0", "DEPRECATED"), ("2.2.0", "ACTIVE")]
+
+
+def test_a_heal_is_applied_again_or_refused_when_its_base_changes(spark, output, stored, tmp_path):
+    request = (1, at(5), "shop", "new_column", "a", None, "INT", None)
+    requests = write_rows(HEAL_REQUESTS, [request], tmp_path / "requests")
+
+    def run_on(name, rows):
+        registry = write_rows(REGISTRY, rows, tmp_path / name)
+        [answer] = heal.heal_contracts(spark, requests, registry, output).collect()
+        [active] = stored("registry").where("status = 'ACTIVE'").collect()
+        names = [field["name"] for field in json.loads(active.contract_json)]
+        return answer.status_code, answer.version, active.version, names
+
+    assert run_on("first", [contract("shop", id="INT")]) == (200, "1.1.0", "1.1.0", ["id", "a"])
+    rebased = (200, "1.2.0", "1.2.0", ["id", "b", "a"])
+    assert run_on("moved", [contract("shop", "1.1.0", id="INT", b="INT")]) == rebased
+    assert run_on("adopted", tuples(stored("registry"))) == rebased
+    assert run_on("clash", [contract("shop", "3.0.0", a="DATE")]) == (409, None, "3.0.0", ["a"])
+    assert tuples(stored("refused_changes", "reason")) == [("field_exists",)]
 
 
 def test_resolver_rerun_adds_no_row_and_no_version(spark, awkward_folder, output, stored):
@@ -168,6 +196,15 @@ def test_loop_restarts_after_any_stage(spark, shop, output, stored, tmp_path, mo
     assert stored("dead_letters").count() == 1
 
 
+def test_the_queue_holds_the_pending_events_of_all_runs(spark, shop, output, stored, tmp_path):
+    log = write_rows(DRIFT_LOG, [], tmp_path / "log")
+    for day in (3, 4):
+        feed = write_rows(FEED, [delivery(day, at(day), "shop", {"id": 0.5})], tmp_path / f"{day}")
+        loop.detect_resolve_heal(spark, feed, shop[1], log, output)
+    queue = stored("pending_approvals", "queue_position", "detected_at")
+    assert_same_rows(queue, [(1, at(3)), (2, at(4))])
+
+
 def test_replay_stops_reporting_what_it_healed(spark, shop, output, stored, tmp_path):
     loop.replay_self_healing(spark, *shop, write_rows(DRIFT_LOG, [], tmp_path / "log"), output)
     logged = stored("drift_log", "detected_at", "resolution_status")
@@ -182,6 +219,8 @@ def test_run_audit_of_one_day_equals_that_day_of_a_full_run(spark, shop, output,
     assert loop.build_run_audit(spark, *shop, log, output, day, day).count() == 3
     assert_same_rows(tables.RUN_AUDIT.read(spark, f"{output}/run_audit"), full)
     assert len({row[0] for row in full}) == 2
+    alone = loop.build_run_audit(spark, *shop, log, f"{output}2", day, day)
+    assert_same_rows(alone.select(*tables.RUN_AUDIT.columns), [r for r in full if r[2] == at(4)])
 
 
 def test_approvals_give_the_same_log_again_and_when_applied_twice(
@@ -268,8 +307,8 @@ def test_drafts_are_registry_rows(spark, shop, output):
 
 def test_each_record_lands_once_even_if_a_rerun_moves_it(spark, shop, output, stored, tmp_path):
     ingest.ingest_records(spark, *shop, output)
-    accepted = stored("records/zone=accepted", "to_json(declared) AS a", "to_json(undeclared) AS b")
-    assert_same_rows(accepted, [('{"id":1}', '{"tag":"a"}'), ('{"id":2}', '{"tag":"b"}')])
+    accepted = stored("records/zone=accepted", "declared", "undeclared")
+    assert_same_rows(accepted, [([("id", "1")], [("tag", '"a"')]), ([("id", "2")], [("tag", '"b"')])])
 
     stricter = write_rows(
         REGISTRY, [contract("shop", id="INT", city="STRING!")], tmp_path / "strict"
@@ -282,11 +321,47 @@ def test_each_record_lands_once_even_if_a_rerun_moves_it(spark, shop, output, st
     )
 
 
-def test_accepted_record_keeps_its_bytes_if_a_number_is_too_long(spark, shop, output, tmp_path):
-    message = delivery(1, at(3), "shop", {"id": 1, "serial": 10**50 + 1})
-    feed = write_rows(FEED, [message], tmp_path / "long")
-    records = ingest.ingest_records(spark, feed, shop[1], output)
-    assert tuples(records.select("zone", "data")) == [("accepted", message[-1])]
+def exactly(value):
+    """Parsed JSON in a form that compares numbers by their value."""
+    if isinstance(value, dict):
+        return {key: exactly(member) for key, member in value.items()}
+    if isinstance(value, list):
+        return [*map(exactly, value)]
+    return Decimal(value.text) if isinstance(value, terms.Number) else value
+
+
+def test_landed_values_lose_no_digit(spark, output, tmp_path):
+    literals = [
+        "1234567890" * 5,
+        "0." + "1234567890" * 5,
+        "1e400",
+        "7.0",
+        "9" * 1001,
+        r'"\ud800"',
+        "[" * 1001 + "]" * 1001,
+        '{"inner":[1.00000000000000000001e5]}',
+    ]
+    texts = (f'{{"vendor_id": "shop", "payload": {{"serial": {x}, "other": {x}}}}}' for x in literals)
+    rows = [(n, at(3), None, None, text.encode()) for n, text in enumerate(texts)]
+    registry = write_rows(REGISTRY, [contract("shop", serial="STRING")], tmp_path / "registry")
+    records = ingest.ingest_records(spark, write_rows(FEED, rows, tmp_path / "long"), registry, output)
+    assert_same_rows(
+        records.selectExpr("zone", "declared.serial", "undeclared.other"),
+        [("accepted", literal, literal) for literal in literals],
+    )
+
+
+@pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder"])
+def test_backfilled_records_lose_no_value_and_land_once(spark, request, output, tables):
+    folder = request.getfixturevalue(tables)
+    for _ in range(2):
+        inputs = locations(folder, FEED, REGISTRY, HEAL_REQUESTS)
+        records = ingest.backfill_records(spark, *inputs, output)
+    expected = {row[0]: exactly(values) for *values, row in backfilled(load_tables(folder))}
+    for message_id, record, aside in tuples(records.select("message_id", "record", "set_aside")):
+        aside = {key: terms.parse(text) for key, text in aside}
+        assert exactly([terms.parse(record), aside]) == expected.pop(message_id)
+    assert not expected
 
 
 def test_recovered_records_are_written_for_release(spark, shop, output, stored, tmp_path):

@@ -1,16 +1,24 @@
 """Strict parsing, value types and envelopes."""
 
 import json
+import random
+import sys
 from itertools import product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from feedwarden.functions.json_text import is_one_value, member_texts
 from feedwarden.functions.times import parse_instant
 from feedwarden.operators.envelopes import decode, valid_messages
 from feedwarden.operators.inference import Census, value_types
-from feedwarden.plans.feed import nested_schema_paths, payload_value_types
+from feedwarden.plans.feed import (
+    dead_letters,
+    nested_schema_paths,
+    parse_envelopes,
+    payload_value_types,
+)
 from feedwarden.sources.tables import FEED
 from tests.brute_force import terms
 from tests.expectations import expected_rows
@@ -96,10 +104,10 @@ def test_dead_letter_reasons_and_vendors(spark):
     assert dict(zip(expected, tuples(decoded), strict=True)) == expected
 
 
-def test_half_a_character_is_replaced_and_stops_nothing(spark):
-    payload = r'{"\ud800": {"a": 1, "\uDC00": 2}, "\ud83d\ude00\\ud800": 1}'
+def test_halves_of_characters_stay_apart_and_stop_nothing(spark):
+    payload = r'{"\ud800": {"a": 1, "\uDC00": 2}, "\ud801": 1.5, "\ud83d\ude00\\ud800": 1}'
     found = value_types(valid_messages(feed_of(spark, [envelope(payload)])))
-    expected = {"\ufffd": "STRING", "😀\\ud800": "INT"}
+    expected = {"\ufffdd800": "STRING", "\ufffdd801": "DOUBLE", "😀\\ud800": "INT"}
     assert dict(tuples(found.select("field_name", "value_type"))) == expected
 
 
@@ -116,6 +124,58 @@ def test_very_wide_long_and_deep_payloads(spark, tmp_path, query):
     assert_same_rows(query(spark, str(tmp_path)), expected_rows(query.__name__, str(tmp_path)))
 
 
+@pytest.fixture
+def deep_recursion():
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(5000)
+    yield
+    sys.setrecursionlimit(limit)
+
+
+@pytest.mark.parametrize(
+    "query", [parse_envelopes, dead_letters, payload_value_types, nested_schema_paths]
+)
+def test_messages_beyond_the_parsers_limits_are_read_exactly(spark, tmp_path, deep_recursion, query):
+    number, key = "7" * 1001, "k" * 50_001
+    deep = '[{"a": 1, "a": ' * 600 + f"[7.0, {number}, null]" + "}]" * 600
+    payloads = [
+        f'{{"whole": -{number}, "part": 0.{number}, "day": "2025-03-03", "n": 1, "\\u006e": 2.0}}',
+        f'{{"{key}": 1, "{key}x": {{"{key}": [true, "]"]}}, "empty": {{}}}}',
+        f'{{"deep": {deep}, "big": 2147483648}}',
+    ]
+    valid = [
+        *map(envelope, payloads),
+        envelope("{}", vendor=number),
+        f'{{"payload": 1, "junk": {deep}, "vendor_id": 1.50, "sequence": 4, "payload": {{"a": []}}}}',
+        f'{{"vendor_id": "v", "sequence": {number}}}',
+    ]
+    # The corrupted texts are made up for this test.
+    broken = [deep, envelope(deep), envelope("{}", "0." + "0" * 1001), envelope("{}", deep)]
+    broken += [valid[2][:-1], valid[2] + "x", valid[2].replace("null]", "null}"), valid[0] + ",1"]
+    rows = [(n, at(3), None, None, text.encode()) for n, text in enumerate(valid + broken)]
+    write_rows(FEED, rows + rows[:3], FEED.inside(tmp_path))
+    assert_same_rows(query(spark, str(tmp_path)), expected_rows(query.__name__, str(tmp_path)))
+    assert len(expected_rows("dead_letters", str(tmp_path))) == len(broken)
+
+
+def test_the_second_reading_agrees_with_a_strict_parser(spark):
+    chance = random.Random(0)
+    sound = '{"a": [1, -0.5e+3, {"b": null}, []], "": {}, "c\\n": "x,:}", "a": true}'
+
+    def mutated(text):
+        place = chance.randrange(len(text))
+        noise = chance.choice(["", *'[]{},:"\\ 0-.e\t\x0b'])
+        return text[:place] + noise + text[place + chance.randrange(3) :]
+
+    texts = [sound, "", " 1 ", *(mutated(sound) for _ in range(3000))]
+    members = f"IF({is_one_value('text')}, {member_texts('text')}, NULL) AS members"
+    found = frame(spark, "text STRING", zip(texts)).selectExpr("text", is_one_value("text"), members)
+    for text, is_json, written in found.collect():
+        assert is_json == (terms.parse(text) is not terms.NOT_JSON), text
+        if written is not None:
+            assert {key: json.loads(value) for key, value in written.items()} == json.loads(text)
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [

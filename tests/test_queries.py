@@ -6,6 +6,7 @@ import pytest
 
 from feedwarden.plans import named_queries
 from tests import awkward
+from tests.columns import COLUMNS, columns_of
 from tests.expectations import OPEN_COLUMNS, expected_rows, is_stated_exactly
 from tests.support import AS_IF_LARGE, assert_same_rows
 
@@ -32,6 +33,7 @@ def results(request, spark, folders):
 
     def run(name, tables):
         rows = QUERIES[name](sessions[tables], folders[tables])
+        assert columns_of(rows) == COLUMNS[name]
         return rows.drop(*OPEN_COLUMNS.get(name, [])).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.obj is test_query]
@@ -48,6 +50,11 @@ def test_query(results, folders, tables, name):
     assert_same_rows(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXACT))
+def test_columns_of_the_other_queries(spark, test_data, name):
+    assert columns_of(QUERIES[name](spark, f"{test_data}/sf0.001")) == COLUMNS[name]
+
+
 @pytest.mark.parametrize("other", [[], [(1, 0.5)] * 2, [(2, 0.5)], [(1, 0.5001)], [(1, None)]])
 def test_the_comparison_notices_differences(other):
     assert_same_rows([(1, 0.1 + 0.2)], [(1, 0.3)])

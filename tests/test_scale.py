@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from feedwarden.jobs import ingest, loop
 from feedwarden.operators import drift_log, graphs, similarity
 from feedwarden.operators.detection import Detection
 from feedwarden.operators.envelopes import within_days
@@ -18,13 +19,9 @@ from feedwarden.plans import named_queries
 from feedwarden.scratch import materialize, shared_folder, short_lived_scratch
 from feedwarden.session import run_together
 from feedwarden.sources import filesystem
-from feedwarden.sources.tables import DRIFT_LOG, FEED, REGISTRY
+from feedwarden.sources.tables import DRIFT_LOG, FEED, REGISTRY, locations
 from tests.brute_force import contracts as slow
-from tests.support import assert_same_rows, frame, settings, tuples
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import assert_same_rows, frame, plan_of, settings, tuples
 
 
 def largest_share(rows):
@@ -70,9 +67,10 @@ def test_salted_lookup_equals_a_join(spark, as_if_large, how):
     )
 
 
-def test_salted_lookup_spreads_a_hot_key(spark, as_if_large):
-    rows = spark.range(20000).selectExpr("IF(id % 10 = 0, id, 0) AS key", "id")
-    joined = lookup(rows, spark.range(20000).toDF("key"), ["key"], spread_by="id")
+@pytest.mark.parametrize(("hot", "how"), [("0", "inner"), ("NULL", "left")])
+def test_salted_lookup_spreads_a_hot_key(spark, as_if_large, hot, how):
+    rows = spark.range(20000).selectExpr(f"IF(id % 10 = 0, id, {hot}) AS key", "id")
+    joined = lookup(rows, spark.range(20000).toDF("key"), ["key"], how, spread_by="id")
     assert largest_share(joined) < 0.35
 
 
@@ -167,6 +165,45 @@ def test_day_range_and_status_reach_the_scans(spark, sample_folder):
     assert "ReadSchema: struct<published_at:timestamp,data:binary>" in plan
 
 
+def feed_plans(plans):
+    return [plan for plan in plans if re.search(r"FileScan.*\bdata#.*feed_messages", plan)]
+
+
+@pytest.fixture
+def full_locations(spark):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield
+
+
+def test_ingest_shuffles_the_feed_once(spark, sample_folder, tmp_path, stored_plans, full_locations):
+    ingest.ingest_records(spark, *locations(sample_folder, FEED, REGISTRY), str(tmp_path))
+    [plan] = feed_plans(stored_plans)
+    [shuffle] = re.findall(r"- Exchange (.*)", plan[: plan.index("feed_messages")])
+    assert "data#" not in shuffle
+
+
+def test_redoing_a_days_audit_parses_only_that_day(
+    spark, sample_folder, tmp_path, stored_plans, full_locations
+):
+    arguments, day = [*locations(sample_folder, FEED, REGISTRY, DRIFT_LOG), str(tmp_path)], date(2025, 3, 20)
+    full = tuples(loop.build_run_audit(spark, *arguments).where(f"run_date = '{day}'"))
+    stored_plans.clear()
+    assert_same_rows(loop.build_run_audit(spark, *arguments, day, day), full)
+    [plan] = feed_plans(stored_plans)
+    assert "GreaterThanOrEqual(published_at" in plan and "LessThan(published_at" in plan
+
+
+def test_nested_paths_are_counted_before_they_are_stored(spark, sample_folder, stored_plans):
+    named_queries()["nested_schema_paths"](spark, sample_folder)
+    [plan] = stored_plans
+    assert plan.splitlines()[1].startswith("+- HashAggregate") and "Arrow" not in plan
+
+
+def test_the_whole_loop_runs_without_python(spark, sample_folder, stored_plans):
+    result = named_queries()["detect_resolve_heal"](spark, sample_folder)
+    assert not re.search("Python|Arrow|Pandas", "".join([*stored_plans, plan_of(result)]))
+
+
 def test_recent_history_is_cut_before_the_shuffle(spark, sample_folder):
     plan = plan_of(drift_log.recent_history(DRIFT_LOG.load(spark, sample_folder)))
     assert re.search(r"WindowGroupLimit.*Partial", plan)

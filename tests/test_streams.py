@@ -24,7 +24,8 @@ from feedwarden.sources.tables import (
 from feedwarden.streaming.archiver import FeedArchiver
 from feedwarden.streaming.detector import DriftDetector
 from feedwarden.streaming.feed_watchers import DeadLetterRates, SchemaCatalog, WindowedSchema
-from feedwarden.streaming.resolvers import ApprovalApplier, DriftResolver, RuleResolver
+from feedwarden.streaming.live_log import ApprovalApplier, SharedDriftLog
+from feedwarden.streaming.resolvers import DriftResolver, RuleResolver
 from feedwarden.streaming.subscriber import Pacing, Subscriber
 from feedwarden.streaming.topic_watchers import DriftAlerts, ReplyTimeouts
 from tests.brute_force.feed import left_out_as
@@ -145,10 +146,10 @@ def test_any_stream_with_the_feeds_columns_can_be_the_source(spark, tmp_path):
     assert tuples(rates.select("deliveries", "dead_count")) == [(4, 1)]
 
 
-@pytest.fixture(params=[120, 2], ids=["changes", "whole"])
+@pytest.fixture(params=[4, 2], ids=["separate", "merged"])
 def last_commit(request, monkeypatch):
-    """Let the third pull commit just its changes, or the whole table."""
-    monkeypatch.setattr("feedwarden.streaming.subscriber.PULLS_PER_WHOLE_COMMIT", request.param)
+    """Let the third pull find the first two commits separate, or merge them."""
+    monkeypatch.setattr("feedwarden.sources.journal.RUNS_PER_MERGE", request.param)
 
 
 def test_catalog(survive, last_commit):
@@ -186,7 +187,7 @@ def test_resolver_heals_like_the_batch_job_if_messages_come_in_order(
         for folder in (output, f"{output}-batch")
     )
     assert_same_rows(streamed[0], batch[0])
-    assert_same_rows(streamed[1].where("status = 'ACTIVE'"), batch[1].where("status = 'ACTIVE'"))
+    assert_same_rows(streamed[1], batch[1])
 
 
 def test_resolver_logs_and_heals_late_redeliveries_once(spark, survive):
@@ -196,7 +197,7 @@ def test_resolver_logs_and_heals_late_redeliveries_once(spark, survive):
     log = DRIFT_LOG.read(spark, f"{resolver.output}/drift_log")
     assert_same_rows(log.drop(*APPROVAL_COLUMNS), resolver.result().drop("message_id"))
     assert set(tuples(log.select(*APPROVAL_COLUMNS))) == {(None, None, None)}
-    ledger = spark.read.parquet(f"{resolver.output}/heal_ledger").where("request_key IS NOT NULL")
+    ledger = spark.read.parquet(f"{resolver.output}/registry/ledger")
     healed = log.where("resolution_status = 'AUTO_HEALED'")
     assert_same_rows(ledger.select("request_key"), healed.select("event_id"))
 
@@ -218,6 +219,17 @@ def test_approval_applier(survive, awkward_folder):
     )
 
 
+def test_shared_log(spark, survive, awkward_folder):
+    streamed, static = [DRIFT_MESSAGES, APPROVAL_REQUESTS], [AGENT_REPLIES, DRIFT_LOG]
+    shared = survive("stream_shared_drift_log", SharedDriftLog, streamed, static)
+    log = DRIFT_LOG.read(spark, f"{shared.output}/drift_log")
+    assert_same_rows(log, shared.result().drop("source", "source_id"))
+    assert log.select("event_id").dropna().distinct().count() == log.count()
+    answers = tuples(expected_rows("approval_request_outcomes", awkward_folder))
+    for status, requests in ((404, shared.waiting_requests()), (422, shared.invalid.current())):
+        assert_same_rows(requests.select("request_id"), [a[:1] for a in answers if a[2] == status])
+
+
 def test_alerts(survive):
     survive("stream_drift_alerts", DriftAlerts, [DRIFT_MESSAGES])
 
@@ -226,6 +238,24 @@ def test_reply_timeouts(survive):
     survive("stream_reply_timeouts", ReplyTimeouts, [DRIFT_MESSAGES, AGENT_REPLIES])
 
 
+@pytest.mark.parametrize("pulls", [[(0, 1), (2,)], [(0,), (1,), (2,)], [(1,), (2,), (0,)]])
+def test_an_untimely_reply_does_not_undo_a_timely_one(spark, tmp_path, pulls):
+    arrivals = [
+        (DRIFT_MESSAGES, (7, at(3, 1), None, b"{}")),
+        (AGENT_REPLIES, (1, at(3, 1, 0, 50), 7, "")),
+        (AGENT_REPLIES, (2, at(3, 0, 59, 30), 7, "")),
+    ]
+    inboxes = [tmp_path / table.name for table in (DRIFT_MESSAGES, AGENT_REPLIES)]
+    for inbox in inboxes:
+        inbox.mkdir()
+    for pull in pulls:
+        for number in pull:
+            table, row = arrivals[number]
+            write_rows(table, [row], tmp_path / table.name / f"{number}.parquet")
+        result = ReplyTimeouts(spark, *map(str, inboxes), f"{tmp_path}/output").run(FILE_BY_FILE)
+    assert tuples(result.select("timed_out", "reply_id", "latency_ms")) == [(False, 1, 50_000)]
+
+
 @pytest.mark.parametrize("kind", SUBSCRIBERS.values())
 def test_subscriber_without_any_input_yet_has_an_empty_result(spark, tmp_path, kind):
     (tmp_path / "nothing").mkdir()
@@ -247,10 +277,21 @@ def test_journal_shows_only_the_latest_complete_commit_of_each_key(spark, tmp_pa
     assert_same_rows(journal.current(), [("a", 5), (None, 6), ("b", 4)])
 
 
-def test_journal_is_read_from_its_last_whole_commit(spark, tmp_path):
+def test_journal_is_read_from_few_merged_runs(spark, tmp_path):
     schema = "key INT, value INT"
-    journal = Journal(spark, str(tmp_path), schema, ["key"], whole_every=2)
-    for number in range(4):
+    journal = Journal(spark, str(tmp_path), schema, ["key"], ordered_by="value")
+    for number in range(22):
         journal.commit(frame(spark, schema, [(number % 3, number)]), number)
-    assert_same_rows(journal.current(), [(0, 3), (1, 1), (2, 2)])
-    assert_same_rows(journal.history().select("commit").distinct(), [(2,), (3,)])
+    assert journal.size() == 22
+    assert_same_rows(journal.current(), [(0, 21), (1, 19), (2, 20)])
+    assert_same_rows(journal.current(before=6), [(0, 3), (1, 4), (2, 5)])
+    assert len({Path(file).parent for file in journal.history().inputFiles()}) == 4
+
+
+def test_a_claimed_commit_is_never_replaced(spark, tmp_path, monkeypatch):
+    journal = Journal(spark, str(tmp_path), "id BIGINT", ["id"])
+    assert journal.claim(spark.range(1), 0) and not journal.claim(spark.range(2), 0)
+    with monkeypatch.context() as racing:
+        racing.setattr(Journal, "_is_stored", lambda *_: False)
+        assert not journal.claim(spark.range(3), 0)
+    assert tuples(journal.current()) == [(0,)]
