@@ -67,7 +67,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the group of texts that differ from it in white space at most."""
     copies = exact_dedup.find_exact_copies(DOCUMENTS.load(spark, folder))
-    return with_columns(copies, n_chunks="size(recipe)").drop("recipe", "key")
+    return copies.drop("recipe", "key")
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
