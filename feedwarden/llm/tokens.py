@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -122,12 +123,13 @@ class _WordEncoder(_TextEncoder):
 
     def _learn(self, new: pa.Array) -> None:
         spelled = new.to_numpy(zero_copy_only=False).tolist()
+        widths = pc.utf8_length(new).to_numpy() + 1
         ids, bounds = [self.ids], [self.bounds]
         for first in range(0, len(spelled), _WORDS_PER_CALL):
-            some = spelled[first : first + _WORDS_PER_CALL]
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
+            some = slice(first, first + _WORDS_PER_CALL)
+            encoded = self.tokenizer.encode(" ".join(spelled[some]), add_special_tokens=False)
+            starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
             ids.append(np.array(encoded.ids, TOKEN_ID))
-            bounds.append(bounds[-1][-1] + sizes.cumsum())
+            bounds.append(bounds[-1][-1] + np.searchsorted(starts, widths[some].cumsum()))
         self.words = pa.concat_arrays([self.words, new])
         self.ids, self.bounds = np.concatenate(ids), np.concatenate(bounds)
