@@ -11,7 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import xxhash
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from feedwarden.llm.corpus import DOCUMENT_KEY, texts_of
@@ -24,7 +26,7 @@ from feedwarden.scratch import materialize
 
 KEYS_PER_SHARD = 500_000
 PROBES_PER_TASK = 1_000_000
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_LOADED_BYTES = 64 * 2**20
 MAX_COUNT = np.iinfo(np.uint8).max
 
 # The arrays of a shard and the types of their elements.
@@ -46,7 +48,7 @@ class LineIndex:
 def build_line_index(
     docs: DataFrame, min_chars: int = 20, keys_per_shard: int = KEYS_PER_SHARD
 ) -> LineIndex:
-    """Count the distinct ``doc_id`` values of each key, up to ``MAX_COUNT``; the largest owns it."""
+    """Count the distinct ids that have each key, up to ``MAX_COUNT``; the largest owns it."""
     keys = summarize(
         _hashed_lines(texts_of(docs), min_chars),
         ["high", "low"],
@@ -67,13 +69,14 @@ def drop_repeated_lines(
     index: LineIndex | None = None,
     *,
     min_documents: int = 3,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    max_loaded_bytes: int = MAX_LOADED_BYTES,
 ) -> DataFrame:
     """Drop each line whose key at least ``min_documents`` documents have, except in its owner.
 
     One row per row of ``docs``: ``doc_id``, the remaining ``text``, ``n_lines`` before dropping and
-    ``n_dropped``. The ``index`` defaults to that of ``docs``. Within ``max_broadcast_bytes`` it is
-    sent to the documents; a larger one stays in its shards, and the probes travel to it instead.
+    ``n_dropped``. The ``index`` defaults to that of ``docs``. Within ``max_loaded_bytes``, each
+    task loads it from the shared folder. If it is larger, or on storage that only Spark can open,
+    the probes travel to its shards instead.
 
     A null or empty text is one empty line, and long texts count in full. Rows with one id are one
     document, so repeated rows count once and fare alike; a null id is the smallest. Other columns
@@ -84,10 +87,24 @@ def drop_repeated_lines(
     index = index or build_line_index(docs)
     sizes = " + ".join(f"bigint(length({name}))" for name in _ARRAYS)
     [size] = index.shards.selectExpr(f"coalesce(sum({sizes}), 0)").first()
-    probe = _probe_in_place if size <= max_broadcast_bytes else _probe_at_shards
+    is_loadable = size <= max_loaded_bytes and all(map(_can_open, index.shards.inputFiles()[:1]))
+    probe = _probe_in_place if is_loadable else _probe_at_shards
     return probe(texts_of(docs), index, min_documents)
 
 
+def _can_open(file: str) -> bool:
+    try:
+        _open(file).close(force=True)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _open(file: str) -> pq.ParquetFile:
+    storage, path = FileSystem.from_uri(file)
+    return pq.ParquetFile(storage.open_input_file(path))
+
+
 def _shard_of(shard_count: int) -> str:
     return f"int(pmod(high, {shard_count}))"
 
@@ -169,10 +186,10 @@ class _LoadedShards:
 
 
 def _probe_in_place(texts: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
-    shards, shard_count, min_chars = index.shards.toArrow(), index.shard_count, index.min_chars
+    files, shard_count, min_chars = index.shards.inputFiles(), index.shard_count, index.min_chars
 
     def cut(blocks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        loaded = _LoadedShards(shards, shard_count)
+        loaded = _LoadedShards(pa.concat_tables(_open(file).read() for file in files), shard_count)
         for block in blocks:
             found = _Lines(block, min_chars)
             stays = np.ones(len(found.lines), bool)
@@ -204,7 +221,8 @@ def _probe_at_shards(texts: DataFrame, index: LineIndex, min_documents: int) ->
     spread_by = ", ".join(origin)
     probes = lookup(probes, demand, ["shard"], spread_by=spread_by)
     probes = project(probes, "*", task=f"pmod(xxhash64({spread_by}), tasks)")
-    served = project(index.shards.join(demand, "shard"), "*", task="explode(sequence(0, tasks - 1))")
+    busy = index.shards.join(demand, "shard")
+    served = project(busy, "*", task="explode(sequence(0, tasks - 1))")
     answers = probes.groupBy("shard", "task").cogroup(served.drop("tasks").groupBy("shard", "task"))
     answers = answers.applyInArrow(answer, probes.select(origin).schema)
     key = f"struct(nullif(holder, {_NO_ID}L) AS doc_id, text_hash) AS key"

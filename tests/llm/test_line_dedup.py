@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 
 from feedwarden.llm import line_dedup, queries, sql
-from feedwarden.llm.line_dedup import MAX_BROADCAST_BYTES, build_line_index, drop_repeated_lines
+from feedwarden.llm.line_dedup import MAX_LOADED_BYTES, build_line_index, drop_repeated_lines
 from feedwarden.llm.perfect_hash import PerfectHash, build_shard
 from tests.llm.corpora import ascii_lower, assert_matches_sql, documents, odd_rows, prose
 from tests.support import assert_same_rows, plan_of
 
-BOTH_WAYS = pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, 0], ids=["in place", "at shards"])
+BOTH_WAYS = pytest.mark.parametrize("limit", [MAX_LOADED_BYTES, 0], ids=["in place", "at shards"])
 
 
 def cleaned(rows, counted=None):
@@ -31,7 +31,7 @@ def cleaned(rows, counted=None):
 
 @pytest.fixture
 def rows():
-    footer, twenty, twice = "All rights are reserved here.", "é" * 20, "A line in two documents only"
+    footer, twenty, twice = "All rights are reserved here.", "é" * 20, "A line of two documents"
     return [
         *((n, f"{prose(n % 150, 30)}\n{footer}") for n in range(400)),
         (401, f" \t{footer.upper()}\r\n\n{footer}\n"),
@@ -62,14 +62,14 @@ def test_probing_equals_counting_lines(spark, as_if_large, monkeypatch, rows, li
     docs = documents(spark, rows)
     index = build_line_index(docs, keys_per_shard=200)
     assert index.shard_count > 8
-    assert_same_rows(drop_repeated_lines(docs, index, max_broadcast_bytes=limit), cleaned(rows))
+    assert_same_rows(drop_repeated_lines(docs, index, max_loaded_bytes=limit), cleaned(rows))
 
 
 @BOTH_WAYS
 def test_fingerprints_protect_lines_that_the_index_never_saw(spark, rows, limit):
     known = [(n, "All rights are reserved here.") for n in range(3)]
     index = build_line_index(documents(spark, known))
-    found = drop_repeated_lines(documents(spark, rows), index, max_broadcast_bytes=limit)
+    found = drop_repeated_lines(documents(spark, rows), index, max_loaded_bytes=limit)
     assert_same_rows(found, cleaned(rows, counted=known))
 
 
