@@ -40,6 +40,17 @@ def overlap(one: np.ndarray, other: np.ndarray) -> int:
     return int(np.count_nonzero(merged[1:] == merged[:-1]))
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Four to eight bits a shingle, in 64-bit words; each says if an odd number fell on it.
+
+    Two sets differ in at least as many shingles as their sketches do in bits. The number of words
+    is a power of two, so a longer sketch folds onto a shorter one by exclusive or.
+    """
+    bits = max(4 << len(shingles).bit_length(), 64)
+    places = (shingles >> 32).astype(np.int64) % bits
+    return np.packbits(np.bincount(places, minlength=bits) % 2).view(np.uint64)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values.sort()
     return values[np.concatenate([[True], values[1:] != values[:-1]])]

@@ -4,13 +4,15 @@ Equal shingle sets first collapse into one node. Nodes then meet in the buckets
 where each is compared with the bucket's first node only, so a crowd costs no more than its size.
 That leaves some buckets with members in different components. Among those members, a positional
 prefix filter (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection") lists every
-pair that could still join two components. No bucket is capped, and each link is confirmed on the
-full sets.
+pair that could still join two components. If those are many, a share of them is tried first, since
+one link settles a node and spares it all its other pairs. No bucket is capped, the last pass tries
+every pair that is left, and each link is confirmed on the full sets.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,10 @@ from feedwarden.llm.corpus import (
     surviving_rows,
     texts_of,
 )
-from feedwarden.llm.minmax import Banding, overlap, shingle_sets
+from feedwarden.llm.minmax import Banding, overlap, parity_sketch, shingle_sets
 from feedwarden.llm.tasks import map_blocks, text_function
 from feedwarden.llm.words import bounds_of
-from feedwarden.operators.frames import project, summarize
+from feedwarden.operators.frames import project, summarize, with_columns
 from feedwarden.operators.graphs import connected_components
 from feedwarden.operators.skew import lookup
 from feedwarden.scratch import materialize
@@ -36,6 +38,9 @@ from feedwarden.scratch import materialize
 # The share of rows from which hot join keys are estimated. It affects balance, never results.
 _SKEW_SAMPLE = 0.05
 
+# The first pass tries this many pairs per unsettled node, and every later one twice as many.
+_PAIRS_PER_NODE = 16
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -131,9 +136,15 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     components = connected_components(_confirmed(pairs, suspects, likeness))
 
     unsettled = suspects.join(_unsettled(members, components), "node")
-    unsettled = materialize(unsettled.withColumn("shingles", _shingles(likeness)))
-    links = _confirmed(_possible_links(unsettled, likeness), unsettled, likeness)
-    return connected_components(links.unionByName(project(components, a="node", b="component")))
+    unsettled = materialize(_with_shingles(unsettled, likeness))
+    entries = materialize(_prefix_entries(unsettled, likeness))
+    budget = _PAIRS_PER_NODE * max(unsettled.count(), 1)
+    for number in count():
+        pairs, is_all = _possible_links(_with_standing(entries, components), budget << number)
+        links = _confirmed(_plausible(pairs, unsettled, likeness), unsettled, likeness)
+        components = connected_components(links.union(components))
+        if is_all:
+            return components
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -151,8 +162,29 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return materialize(members.where("node != pivot"))
 
 
+def _side_by_side(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """Add ``column`` of node ``a``, and that of node ``b``, which may be hot, as ``other``."""
+    one_sided = pairs.join(project(nodes, column, a="node"), "a")
+    others = project(nodes, b="node", other=column)
+    return lookup(one_sided, others, ["b"], spread_by="a", key_sample=lambda: pairs)
+
+
+def _plausible(pairs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs that their sketches do not prove too different, which spares moving most texts."""
+    part, whole = likeness.ratio
+    both = with_columns(
+        _side_by_side(pairs, project(nodes, "node", own="struct(size, sketch)"), "own"),
+        words="concat(own.sketch, other.sketch)",
+        width="least(size(own.sketch), size(other.sketch))",
+    )
+    folded = "aggregate(sequence(i, size(words) - 1, width), 0L, (word, j) -> word ^ words[j])"
+    differing = f"aggregate(sequence(0, width - 1), 0L, (bits, i) -> bits + bit_count({folded}))"
+    allowed = f"{differing} * {whole + part} <= (own.size + other.size) * {whole - part}"
+    return materialize(both.where(allowed).select("a", "b"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of nodes ``a`` and ``b`` whose full sets are alike enough; ``b`` may be hot."""
+    """The pairs of nodes ``a`` and ``b`` whose full sets are alike enough."""
     part, whole = likeness.ratio
 
     def alike(one: np.ndarray, other: np.ndarray) -> bool:
@@ -165,52 +197,63 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
             linked = pa.array(map(alike, *sets), pa.bool_())
             yield {end: block[end].filter(linked) for end in ("a", "b")}
 
-    one_sided = pairs.join(project(texts, "text", a="node"), "a")
-    others = project(texts, b="node", other="text")
-    both = lookup(one_sided, others, ["b"], spread_by="a", key_sample=lambda: pairs)
-    return map_blocks(both, confirm, "a BIGINT, b BIGINT")
+    return map_blocks(_side_by_side(pairs, texts, "text"), confirm, "a BIGINT, b BIGINT")
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with a node of another component than their own.
+def _with_component(rows: DataFrame, components: DataFrame, spread_by: str) -> DataFrame:
+    labelled = lookup(rows, components, ["node"], "left", spread_by=spread_by)
+    return with_columns(labelled, component="coalesce(component, node)")
 
-    ``standing`` orders their components by size, and is equal only within a component.
-    """
-    labelled = lookup(members, components, ["node"], "left", spread_by="bucket")
-    labelled = project(labelled, "bucket", "node", component="coalesce(component, node)")
+
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The nodes that share a bucket with a node of another ``component`` than their own."""
+    labelled = _with_component(members, components, spread_by="bucket")
     buckets = summarize(labelled, ["bucket"], mixed="min(component) != max(component)")
     mixed = materialize(buckets.where("mixed").drop("mixed"))
-    nodes = lookup(labelled, mixed, ["bucket"], spread_by="node").drop("bucket")
-    nodes = materialize(nodes.distinct())
-    sizes = materialize(summarize(nodes, ["component"], nodes="count(*)"))
-    sized = lookup(nodes, sizes, ["component"], spread_by="node")
-    return project(sized, "node", "component", standing="struct(nodes, component)")
+    nodes = lookup(labelled, mixed, ["bucket"], spread_by="node")
+    return nodes.select("node", "component").distinct()
+
+
+def _with_standing(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """Add ``standing``, which orders components by their entries and is equal only within one."""
+    labelled = _with_component(entries, components, spread_by="shingle")
+    sizes = materialize(summarize(labelled, ["component"], entries="count(*)"))
+    sized = lookup(labelled, sizes, ["component"], spread_by="node")
+    return materialize(project(sized, *entries.columns, standing="struct(entries, component)"))
 
 
-def _shingles(likeness: Likeness):
-    def shingle(texts: pa.Array) -> dict:
-        return {"shingles": _list_array(shingle_sets(texts, likeness.shingle_words))}
+def _with_shingles(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    def describe(texts: pa.Array) -> dict:
+        sets = shingle_sets(texts, likeness.shingle_words)
+        sketches = _list_array([*map(parity_sketch, sets)])
+        return {"shingles": _list_array(sets), "size": [*map(len, sets)], "sketch": sketches}
 
-    return text_function(shingle, "shingles ARRAY<BIGINT>")(F.col("text"))["shingles"]
+    described = text_function(describe, "shingles ARRAY<BIGINT>, size BIGINT, sketch ARRAY<BIGINT>")
+    return nodes.withColumn("set", described(F.col("text"))).select(*nodes.columns, "set.*")
 
 
-def _possible_links(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+def _possible_links(entries: DataFrame, budget: int) -> tuple[DataFrame, bool]:
     """Pairs from different components that share a rare shingle and are within each other's reach.
 
-    Nodes with the same shingle, size and reach form a cell. A node looks only at cells that hold a
-    component of higher standing, so the members of a crowd never look at one another.
+    Nodes with the same shingle, size and reach form a cell. A node visits only cells that hold a
+    component of higher standing, so the members of a crowd never look at one another. Beyond the
+    ``budget`` of pairs, cells are cut into random lanes, and a visit takes just one. Also returns
+    whether the pairs are all that there are.
     """
-    entries = materialize(_prefix_entries(nodes, likeness))
     cell = ["shingle", "other_size", "other_reach"]
     others = project(
         entries, "shingle", other_size="size", other_reach="reach", b="node", above="standing"
     )
-    cells = materialize(summarize(others, cell, highest="max(above)"))
-    visits = lookup(entries, cells, ["shingle"], spread_by="node").where(
-        "highest > standing AND other_size <= reach AND size <= other_reach"
+    cells = materialize(summarize(others, cell, highest="max(above)", members="count(*)"))
+    visits = lookup(entries, cells, ["shingle"], spread_by="node")
+    visits = materialize(
+        visits.where("highest > standing AND other_size <= reach AND size <= other_reach")
     )
-    pairs = lookup(visits, others, cell, spread_by="node").where("above > standing")
-    return materialize(project(pairs, "b", a="node").distinct())
+    [lanes] = visits.selectExpr(f"coalesce(ceil(sum(double(members)) / {budget}), 1)").first()
+    visits = with_columns(visits, lane=f"pmod(xxhash64(node, {budget}L), {lanes})")
+    others = with_columns(others, lane=f"pmod(xxhash64(b, {budget}L), {lanes})")
+    pairs = lookup(visits, others, [*cell, "lane"], spread_by="node").where("above > standing")
+    return materialize(project(pairs, "b", a="node").distinct()), lanes == 1
 
 
 def _prefix_entries(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -222,8 +265,7 @@ def _prefix_entries(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     part, whole = likeness.ratio
 
     def spread(some: DataFrame) -> DataFrame:
-        sized = project(some, "node", "component", "standing", "shingles", size="size(shingles)")
-        return project(sized, "*", shingle="explode(shingles)").drop("shingles")
+        return project(some, "node", "component", "size", shingle="explode(shingles)")
 
     counts = summarize(
         spread(nodes), ["shingle"], holders="count(*)", mixed="min(component) != max(component)"
@@ -234,16 +276,17 @@ def _prefix_entries(nodes: DataFrame, likeness: Likeness) -> DataFrame:
         spread(nodes), bridging, ["shingle"], spread_by="node", key_sample=lambda: spread(sample)
     )
     rest = "bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle))"
-    prefixes = project(counted, "*", rest=rest).where(f"rest * {whole} >= bigint(size) * {part}")
+    prefixes = project(counted, "*", rest=rest).where(f"rest * {whole} >= size * {part}")
     reach = f"rest * {whole + part} DIV {part} - size"
-    return project(prefixes, "shingle", "node", "standing", "size", reach=reach)
+    return project(prefixes, "shingle", "node", "size", reach=reach)
 
 
 def _keepers(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """For each ``digest`` whose rows are not alone, the first row of their component."""
     ends = components.selectExpr("explode(array(node, component)) AS node", "component").distinct()
     grouped = nodes.join(ends, "node", "left").where("copies > 1 OR component IS NOT NULL")
-    grouped = materialize(project(grouped, "digest", "first", component="coalesce(component, node)"))
+    grouped = with_columns(grouped, component="coalesce(component, node)")
+    grouped = materialize(grouped.select("digest", "first", "component"))
     firsts = materialize(summarize(grouped, ["component"], keeper="min(first)"))
     keepers = lookup(grouped, firsts, ["component"], spread_by="digest")
     return materialize(keepers.select("digest", "keeper"))
