@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often a lambda in ``body`` reads it."""
+    """``body(value)``, with ``value`` evaluated once however often ``body`` reads it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -39,10 +39,10 @@ def content_chunks(text: Column, chunk_words: int = CHUNK_WORDS) -> Column:
             return F.filter(anchors, lambda at, i: (i == 0) | (at - anchors[i - 1] >= shortest))
 
         def between(start: Column, end: Column) -> Column:
-            return F.transform(
-                F.sequence(start, end - 1, F.lit(longest)),
-                lambda at: F.concat_ws(" ", F.slice(words, at + 1, F.least(end - at, F.lit(longest)))),
-            )
+            def chunk(at: Column) -> Column:
+                return F.concat_ws(" ", F.slice(words, at + 1, F.least(end - at, F.lit(longest))))
+
+            return F.transform(F.sequence(start, end - 1, F.lit(longest)), chunk)
 
         def cut(starts: Column) -> Column:
             ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(words))

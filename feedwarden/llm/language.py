@@ -29,7 +29,7 @@ MAX_CENTROIDS = 1024
 _RADIUS_QUANTILE = 0.99
 _RADIUS_MARGIN = 0.25
 
-_CLUSTERING_ROUNDS = 10
+_CLUSTERING_PASSES = 10
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 SparseVector = tuple[np.ndarray, np.ndarray]
@@ -174,7 +174,7 @@ def _spherical_clusters(
     if not vectors:
         return
     members = np.arange(len(vectors)) % count
-    for _ in range(_CLUSTERING_ROUNDS):
+    for _ in range(_CLUSTERING_PASSES):
         clusters, members = np.unique(members, return_inverse=True)
         centroids = np.zeros((2**BUCKET_BITS, len(clusters)), np.float32)
         for (buckets, weights), cluster in zip(vectors, members):

@@ -31,7 +31,7 @@ def source_rates(
     """
     if temperature <= 0 or not all(0 <= x < math.inf for x in (epochs, *(weights or {}).values())):
         raise ValueError("The temperature must be positive, and epochs and weights not negative.")
-    sizes = materialize(summarize(docs, ["source"], size="sum(coalesce(octet_length(text), 0) + 1)"))
+    sizes = materialize(summarize(docs, ["source"], size="sum(nvl(octet_length(text), 0) + 1)"))
     weight = F.pow("size", 1 / temperature) if weights is None else _given_weight(weights)
     weighed = sizes.withColumn("weight", weight)
     totals = with_overall(weighed, weighed, all_sizes="sum(size)", all_weights="sum(weight)")

@@ -53,7 +53,7 @@ class Capacity:
 
 
 class Placement(NamedTuple):
-    """``sequences`` sequences from ``first`` on take ``each`` pieces of ``length`` at ``offset``."""
+    """So many ``sequences`` from ``first`` on take ``each`` pieces of ``length`` at ``offset``."""
 
     length: int
     first: int

@@ -18,7 +18,7 @@ from feedwarden.llm.corpus import texts_of
 
 @dataclass(frozen=True)
 class Shape:
-    """A match of ``pattern`` is a secret if its ``group`` has at least ``min_length`` characters."""
+    """A match of ``pattern`` is a secret if its ``group`` is at least ``min_length`` long."""
 
     kind: str
     pattern: str

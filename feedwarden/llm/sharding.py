@@ -1,6 +1,6 @@
 """Shard documents by balanced label propagation (Ugander and Backstrom, 2013), entirely in SQL.
 
-Documents start dealt round in hash order. In each pass a linked document asks for the shard that
+Documents start dealt out in hash order. In each pass a linked document asks for the shard that
 holds most of its neighbours, and is let in as far as that shard's quota allows. Documents without
 links cut no edge wherever they go, so they are placed last and fill every shard to its quota.
 """
@@ -60,7 +60,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
-    """Write a new Parquet table with a folder per shard, whose files hold runs of slots in order."""
+    """Write a new Parquet table with a folder per shard, whose files hold slots in order."""
     runs = assigned.repartition("shard", F.floor(F.col("slot") / rows_per_file))
     writer = runs.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
     writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)
@@ -86,8 +86,7 @@ def _propagate(
     arcs: DataFrame, quotas: Sequence[int], max_passes: int
 ) -> tuple[DataFrame, list[int]]:
     """The ``shard`` of every linked ``node``, and the room that they leave in each shard."""
-    dealt = project(arcs.select("node").distinct(), "node", shard=f"int((node - 1) % {len(quotas)})")
-    placed = materialize(dealt)
+    placed = materialize(project(arcs, "node", shard=f"int((node - 1) % {len(quotas)})").distinct())
     loads = Counter(dict(placed.groupBy("shard").count().collect()))
     room = [quota - loads[shard] for shard, quota in enumerate(quotas)]
     for number in range(max_passes):
@@ -106,7 +105,7 @@ def _propagate(
 
 def _wishes(arcs: DataFrame, placed: DataFrame) -> DataFrame:
     """Each node's ``shard`` and ``target``, where most neighbours are; a tie keeps it in place."""
-    seen = lookup(arcs, placed.withColumnRenamed("node", "neighbour"), ["neighbour"], spread_by="node")
+    seen = lookup(arcs, project(placed, "shard", neighbour="node"), ["neighbour"], spread_by="node")
     votes = stack([project(seen, "node", "shard", vote="2"), project(placed, "*", vote="1")])
     tally = summarize(votes, ["node", "shard AS option"], votes="sum(vote)", is_own="min(vote) = 1")
     return summarize(

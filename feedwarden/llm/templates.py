@@ -301,7 +301,8 @@ def _writer(node: Node) -> Writer:
 
             return write_marked
         case Choice():
-            test, then, otherwise = _evaluator(node.test), _writer(node.then), _writer(node.otherwise)
+            test = _evaluator(node.test)
+            then, otherwise = _writer(node.then), _writer(node.otherwise)
             return lambda scope, output: (then if test(scope) else otherwise)(scope, output)
     value = _evaluator(node)
     return lambda scope, output: output.write(str(value(scope)))

@@ -72,5 +72,6 @@ def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:
         connection.read_parquet(str(Path(folder, "documents.parquet"))).create_view("documents")
         expected = connection.sql(statement).to_arrow_table()
     actual = actual.toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

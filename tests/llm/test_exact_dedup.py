@@ -35,7 +35,8 @@ def chunks_of(spark, texts, chunk_words):
 @pytest.fixture
 def rows():
     text = prose(0, 900)
-    variants = [text, text.replace(" ", " \t\r\n"), f" {text}", f"\n\n{text}", f"{text} ", text.upper()]
+    variants = [text, text.replace(" ", " \t\r\n"), f" {text}", f"\n\n{text}"]
+    variants += [f"{text} ", text.upper()]
     others = [prose(n % 50, 3) if n % 3 else text for n in range(300)]
     return [*enumerate([*variants, text.replace(" ", " ", 1), *others]), *odd_rows()]
 

@@ -16,8 +16,8 @@ ADDED = ["copy", "copies", "rate", "shuffle_key"]
 
 @pytest.fixture
 def docs(spark):
-    source = "CASE WHEN id < 9000 THEN 'web' WHEN id < 10000 THEN 'books' WHEN id < 11000 THEN 'x' END"
-    return spark.range(12000).selectExpr("id AS doc_id", "'nine byte' AS text", f"{source} AS source")
+    source = "decode(id DIV 1000, 9, 'books', 10, 'x', 11, NULL, 'web') AS source"
+    return spark.range(12000).selectExpr("id AS doc_id", "'nine byte' AS text", source)
 
 
 def test_quantiles_invert_the_distribution(spark):
@@ -48,7 +48,8 @@ def test_temperature_evens_out_the_sources(docs):
 
 def test_order_is_global_and_depends_on_the_seed_alone(docs):
     mixed = tuples(mix_sources(docs))
-    assert mixed == sorted(mixed, key=lambda row: row[-1]) == tuples(mix_sources(docs.repartition(3)))
+    assert mixed == sorted(mixed, key=lambda row: row[-1])
+    assert mixed == tuples(mix_sources(docs.repartition(3)))
     assert len({row[2] for row in mixed[:100]}) == 4
     assert mixed != tuples(mix_sources(docs, seed=1))
 

@@ -42,8 +42,8 @@ def best_fit(lengths, capacity):
 
 def sequences_of(packed) -> list[list[int]]:
     """The lengths in each sequence, after checking that ids and offsets have no gaps."""
-    sequences = defaultdict(list)
-    for sequence, offset, length in sorted(tuples(packed.select("sequence_id", "offset", "length"))):
+    sequences, places = defaultdict(list), packed.select("sequence_id", "offset", "length")
+    for sequence, offset, length in sorted(tuples(places)):
         assert offset == sum(sequences[sequence])
         sequences[sequence].append(length)
     assert list(sequences) == list(range(len(sequences)))
@@ -55,7 +55,8 @@ def sequences_of(packed) -> list[list[int]]:
 )
 def test_pieces_hold_the_tokenizers_ids(spark, vocabulary, word_by_word):
     rows = [*odd_rows(), (1, "a " * 2047), (2, "a " * 2048)]
-    found = token_pieces(documents(spark, rows), tokenizer_file(vocabulary), word_by_word=word_by_word)
+    docs = documents(spark, rows)
+    found = token_pieces(docs, tokenizer_file(vocabulary), word_by_word=word_by_word)
     assert_same_rows(found, pieces_of(rows, vocabulary))
 
 
