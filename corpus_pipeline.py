@@ -5,11 +5,14 @@ the last return the columns that they were given. Nulls, empty and long texts, r
 empty tables fare as the docstring of the stage's operator says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.llm import exact_dedup, mixing, near_dedup, quality, queries
 from feedwarden.llm.corpus import DOCUMENTS, LABELS, boxed, unboxed
 from feedwarden.scratch import materialize
+from feedwarden.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packing manifest")
+    options = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
