@@ -78,25 +78,17 @@ def _bridges(
     components: DataFrame,
     threshold: Fraction,
 ) -> DataFrame:
-    """Links between families under crowded signatures, skipping pairs within the main family."""
+    """Links between families under crowded signatures, without pairing sets of one family."""
 
     def in_crowds(signed: DataFrame) -> DataFrame:
         kept = lookup(signed, crowded, ["signature"], "left_semi", spread_by="set_id")
         return materialize(_relabel(with_columns(kept, family_id="set_id"), components, "set_id"))
 
     probes, index = in_crowds(probes), in_crowds(index)
-    shares = summarize(index, ["signature", "family_id"], sets="count(*)")
-    main = summarize(shares, ["signature"], main="max_by(family_id, struct(sets, family_id))")
-    probes, index = (
-        lookup(side, main, ["signature"], spread_by="set_id") for side in (probes, index)
-    )
-    inside, outside = "family_id = main", "family_id != main"
-    return stack(
-        [
-            _matches(probes.where(outside), index, threshold, "family_id"),
-            _matches(probes.where(inside), index.where(outside), threshold, "family_id"),
-        ]
-    )
+    hosts = materialize(project(index, "signature", host="family_id").distinct())
+    visits = lookup(probes, hosts, ["signature"], spread_by="set_id").where("host != family_id")
+    residents = with_columns(index, host="family_id")
+    return _matches(visits, residents, threshold, "family_id", ("signature", "host"))
 
 
 def _relabel(rows: DataFrame, components: DataFrame, spread_by: str) -> DataFrame:
@@ -171,7 +163,11 @@ def _signed(sets: DataFrame, signatures: str) -> DataFrame:
 
 
 def _matches(
-    probes: DataFrame, index: DataFrame, threshold: Fraction, label: str = "set_id"
+    probes: DataFrame,
+    index: DataFrame,
+    threshold: Fraction,
+    label: str = "set_id",
+    keys: tuple[str, ...] = ("signature",),
 ) -> DataFrame:
     """The verified pairs of sets that share a signature, as ``a`` and ``b`` by their ``label``.
 
@@ -182,8 +178,8 @@ def _matches(
     def reaches_threshold(part: str, whole: str) -> str:
         return f"{part} * {threshold.denominator}L >= ({whole}) * {threshold.numerator}L"
 
-    smaller = project(index, "signature", other=f"struct(size, set_id, names, {label} AS label)")
-    candidates = lookup(probes, smaller, ["signature"], spread_by="set_id").where(
+    smaller = project(index, *keys, other=f"struct(size, set_id, names, {label} AS label)")
+    candidates = lookup(probes, smaller, keys, spread_by="set_id").where(
         f"other.label != {label} AND (other.size, other.set_id) < (size, set_id)"
         f" AND {reaches_threshold('other.size', 'size')}"
     )

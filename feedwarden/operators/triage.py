@@ -134,11 +134,22 @@ def rename_candidates(events: DataFrame, messages: DataFrame) -> DataFrame:
 
     Values are matched by joining on the value itself, which spreads even the largest field.
     """
-    events = materialize(events.where("drift_type IN ('dropped_column', 'new_column')"))
-    dropped = project(events, *BATCH, kind="old_type", old_name="field_name")
-    added = project(events, *BATCH, kind="new_type", new_name="field_name")
+
+    def names(drift_type: str) -> str:
+        return f"sort_array(collect_list(field_name) FILTER (WHERE drift_type = '{drift_type}'))"
+
+    sides = summarize(
+        events,
+        [*BATCH, "coalesce(old_type, new_type) AS kind"],
+        dropped=names("dropped_column"),
+        added=names("new_column"),
+    )
+    # The same drift is reported day after day, so repeats go before the names are paired.
+    sides = sides.select("vendor_id", "dropped", "added").distinct()
+    pairs = with_columns(sides, old_name="explode(dropped)")
+    pairs = with_columns(pairs, new_name="explode(added)")
     pair = ["vendor_id", "old_name", "new_name"]
-    candidates = materialize(dropped.join(added, [*BATCH, "kind"]).select(*pair).distinct())
+    candidates = materialize(pairs.select(*pair).distinct())
 
     field = ["vendor_id", "field_name"]
     roles = candidates.selectExpr(
