@@ -19,8 +19,8 @@ _TOKEN = (
     r"|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null"
 )
 
-# The JSON grammar. A key is what is expected next and the token found (s for a string, x for another
-# scalar); its value is what is expected from then on. V is a value, A and O follow an opening
+# The JSON grammar. A key is what is expected next and the token found (s for a string, x for any
+# other scalar); its value is what is expected from then on. V is a value, A and O follow an opening
 # bracket, a and o follow an element or a member, K is a key and C its colon.
 _VALUE_STARTS = {"s": "", "x": "", "[": "A", "{": "O"}
 _GRAMMAR = {
@@ -32,7 +32,7 @@ _GRAMMAR = {
 
 
 def tokens(text: str) -> str:
-    """The array of a text's tokens, which ends with an empty one where the text stops being JSON."""
+    """A text's tokens; they end with an empty one where the text stops being JSON."""
     pattern = quoted(rf"\G[ \t\n\r]*+(?:({_TOKEN})|(?s:.++))")
     return f"regexp_extract_all({text}, {pattern}, 1)"
 

@@ -2,7 +2,7 @@
 
 ``try_parse_json`` alone is too forgiving to tell what a vendor sent: it ignores whatever follows
 the first value, and it blurs integers and fractions once they have many digits.
-:func:`parse_document` closes the first gap, and :func:`has_long_number` tells where the second opens.
+:func:`parse_document` closes the first gap, and :func:`has_long_number` detects the second.
 """
 
 from dataclasses import dataclass
@@ -16,8 +16,8 @@ _NUMBER_TOKEN = r"\d[\d.eE+-]*+"
 # from one run of digits to the next takes a third of the time of searching at each position.
 _HAS_LONG_NUMBER = r"\A(?:(?>\D*)(?>\d*)(?<!\d{19}(?=\.))(?<!\d{39}))*+(?!\z)"
 
-# 20 characters of a number, or an exponent of three digits.
-_HAS_INEXACT_NUMBER = r"\A(?:(?>\D*)(?>[\d.]*)(?<![\d.]{20})(?![eE][+-]?\d{3}))*+(?!\z)"
+# Outside strings, a number of 38 characters or one with an exponent.
+_HAS_INEXACT_NUMBER = rf'\A(?:{STRING_TOKEN}|[^"\d]++|[\d.]{{1,37}}+(?![\d.eE]))*+(?!\z)'
 
 _SURROGATE_DIGITS = r"[dD][89a-fA-F]\p{XDigit}{2}"
 _SURROGATE = rf"\\u{_SURROGATE_DIGITS}"

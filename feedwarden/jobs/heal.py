@@ -53,7 +53,8 @@ def heal_once(
             healing.revised_registry(registry, revisions(earlier.where("NOT is_stale")))
         )
         unanswered = requests.join(ledger.history(), REQUEST_KEY, "left_anti")
-        requests = materialize(stack([unanswered, earlier.where("is_stale").select(REQUEST_COLUMNS)]))
+        stale = earlier.where("is_stale").select(REQUEST_COLUMNS)
+        requests = materialize(stack([unanswered, stale]))
     has_work = not number or not requests.isEmpty()
     if has_work:
         ledger.commit(heal(requests, registry), number)

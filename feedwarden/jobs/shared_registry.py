@@ -105,7 +105,8 @@ class SharedRegistry:
     def start(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the registry has begun already."""
         location = self.versions.location
-        if not is_journal(self.spark, location) and filesystem.matching(self.spark, f"{location}/*"):
+        content = filesystem.matching(self.spark, f"{location}/*")
+        if content and not is_journal(self.spark, location):
             raise ValueError(f"{location} holds a plain table; give it as the starting registry.")
         self.versions.claim(rows, 0)
 
@@ -124,10 +125,11 @@ class SharedRegistry:
         self._catch_up()
 
     def answers(self) -> DataFrame:
-        """Every request with its ``status_code`` and, if accepted, its version's ``final_status``."""
-        active = project(self.versions.active(), "vendor_id", "version", is_active="true").distinct()
+        """Every request with its ``status_code`` and the ``final_status`` of its version."""
+        version = ["vendor_id", "version"]
+        active = project(self.versions.active(), *version, is_active="true").distinct()
         answered = outcomes(self.ledger.history().drop("commit"))
-        matched = lookup(answered, active, ["vendor_id", "version"], "left", spread_by="request_key")
+        matched = lookup(answered, active, version, "left", spread_by="request_key")
         final_status = "IF(is_active, 'ACTIVE', IF(version IS NULL, NULL, 'DEPRECATED'))"
         return with_columns(matched, final_status=final_status).drop("is_active")
 
@@ -159,8 +161,8 @@ class SharedRegistry:
         def add_versions() -> None:
             for number in range(self.versions.size() - 1, size):
                 results = self.ledger.rows_of(number)
-                registered = with_columns(results.where("outcome = 'registered'"), status="'ACTIVE'")
-                known = stack([self.versions.active(number + 1), registered])
+                new = with_columns(results.where("outcome = 'registered'"), status="'ACTIVE'")
+                known = stack([self.versions.active(number + 1), new])
                 rows = healing.version_rows(known.select(*REGISTRY.columns), revisions(results))
                 self.versions.claim(rows, number + 1)
 

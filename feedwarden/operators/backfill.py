@@ -38,7 +38,7 @@ def reshape_records(feed: DataFrame, contracts: DataFrame, days: int) -> DataFra
         unfit="filter(taken, f -> f.is_unfit)",
         unused_keys="sort_array(array_except(field_names, taken.key))",
     )
-    member = "f.label || ':' || coalesce(IF(f.is_unfit, NULL, try_element_at(texts, f.key)), 'null')"
+    member = "f.label || ':' || nvl(IF(f.is_unfit, NULL, try_element_at(texts, f.key)), 'null')"
     is_set_aside = "array_contains(unused_keys, key) OR array_contains(unfit.key, key)"
     return project(
         matched,

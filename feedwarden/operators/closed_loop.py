@@ -92,8 +92,8 @@ def with_log_columns(decisions: DataFrame, batch: str = "batch_date") -> DataFra
         otherwise="ESCALATED: The same field drifted a short while ago.",
     )
     # The id follows what drifted, not event_seq, which shifts when a late message changes a batch.
-    drift = ("vendor_id", "drift_type", "field_name", "old_type", "new_type")
-    return as_log_rows(decisions, event_id=stable_id("detected", batch, *drift), agent_verdict=verdict)
+    drift = (batch, "vendor_id", "drift_type", "field_name", "old_type", "new_type")
+    return as_log_rows(decisions, event_id=stable_id("detected", *drift), agent_verdict=verdict)
 
 
 def replay(detection: Detection, registry: DataFrame, recent: DataFrame) -> DataFrame:

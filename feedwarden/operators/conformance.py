@@ -38,7 +38,7 @@ def violations(feed: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def sort_records(feed: DataFrame, contracts: DataFrame, days: int) -> DataFrame:
-    """Every distinct message of a feed of so many ``days`` with its ``disposition``, laid out by day.
+    """Each distinct message of a feed of so many ``days``, with its ``disposition``.
 
     Accepted records have their ``declared`` and ``undeclared`` fields as two maps to JSON text,
     which lose no digit. All others keep their bytes in ``data`` and say why in ``reason``.
@@ -130,7 +130,9 @@ def heal_effects(checked: DataFrame, changes: DataFrame) -> DataFrame:
     return totals.fillna(0, list(counts))
 
 
-def with_vendor_rules(messages: DataFrame, rules: DataFrame, how: str, feed: DataFrame) -> DataFrame:
+def with_vendor_rules(
+    messages: DataFrame, rules: DataFrame, how: str, feed: DataFrame
+) -> DataFrame:
     """Join the messages decoded from ``feed`` to a table with one row per vendor."""
     return lookup(
         messages,

@@ -29,7 +29,7 @@ _JSON_OPTIONS = {
 def to_messages(timed_events: DataFrame, batch: str = "batch_date") -> DataFrame:
     """One message per event, with the columns that the resolver reads from the topic.
 
-    The ``message_id`` is a hash of the drift and its ``batch``, so publishing again is a redelivery.
+    The ``message_id`` hashes the drift and its ``batch``, so publishing again is a redelivery.
     """
     options = ", ".join(f"{quoted(key)}, {quoted(value)}" for key, value in _JSON_OPTIONS.items())
     body = f"struct({_DRIFT}, severity, is_safe_to_auto_heal, detected_at)"

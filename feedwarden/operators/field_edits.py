@@ -66,7 +66,8 @@ def apply_additions(requests: DataFrame, registry: DataFrame) -> DataFrame:
     could_add = f"drift_type = 'new_column' AND {first_label(before | after)} IS NULL"
     same_name = f"PARTITION BY vendor_id, field_name ORDER BY {', '.join(REQUEST_ORDER)}"
     earlier = f"OVER ({same_name} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    placed = with_columns(matched, is_there=f"slot IS NOT NULL OR count_if({could_add}) {earlier} > 0")
+    was_added = f"count_if({could_add}) {earlier} > 0"
+    placed = with_columns(matched, is_there=f"slot IS NOT NULL OR {was_added}")
     presence = {
         "field_not_found": "drift_type = 'type_change' AND NOT is_there",
         "field_exists": "drift_type = 'new_column' AND is_there",
@@ -128,7 +129,7 @@ def apply_by_name_groups(requests: DataFrame, contracts: DataFrame) -> DataFrame
 
 
 def _edit_group(rows: Iterator[dict]) -> Iterator[dict]:
-    """Fold a group's stored fields, then its requests; an entry without name stands for the rest."""
+    """Fold a group's stored fields, then its requests; a nameless entry stands for the rest."""
     fields, editor = [{"name": None}], None
     for row in rows:
         if row["step"] is None:
@@ -177,4 +178,5 @@ def _results(answered: DataFrame, applied: DataFrame, contracts: DataFrame) -> D
         fields="filter(states, state -> number BETWEEN state.since AND state.until).field",
         base="base",
     )
-    return stack([accepted, answered.where(f"NOT {_IS_APPLIED}").select(*REQUEST_COLUMNS, "outcome")])
+    refused = answered.where(f"NOT {_IS_APPLIED}").select(*REQUEST_COLUMNS, "outcome")
+    return stack([accepted, refused])

@@ -61,7 +61,8 @@ def apply_requests(
 
     heal = partial(_heal_vendor, every_version=every_version)
     in_line = stack([contracts, waiting])
-    return stack([fold_in_order(in_line, "vendor_id", REQUEST_ORDER, heal, RESULT_SCHEMA), *answered])
+    folded = fold_in_order(in_line, "vendor_id", REQUEST_ORDER, heal, RESULT_SCHEMA)
+    return stack([folded, *answered])
 
 
 def screen(requests: DataFrame, is_active: str) -> DataFrame:
@@ -152,7 +153,8 @@ def unadopted(results: DataFrame, registry: DataFrame) -> DataFrame:
         results.where("outcome = 'applied'"), digest=contract_digest(encode_fields("fields"))
     )
     version = ["vendor_id", "digest"]
-    adopted = applied.join(project(registry, "vendor_id", digest=contract_digest()), version, "semi")
+    stored = project(registry, "vendor_id", digest=contract_digest())
+    adopted = applied.join(stored, version, "left_semi")
     reached = summarize(adopted, ["vendor_id"], reached=f"max({version_order('version')})")
     ahead = lookup(applied, reached, ["vendor_id"], "left", spread_by="request_key")
     ahead = materialize(ahead.where(f"reached IS NULL OR {version_order('version')} > reached"))

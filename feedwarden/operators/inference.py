@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from feedwarden.functions.json_text import member_texts, typed_members
 from feedwarden.functions.text import first_label
-from feedwarden.functions.value_types import Bit, merged_type, type_bit, type_name
+from feedwarden.functions.value_types import NUMBER_BITS, Bit, merged_type, type_bit, type_name
 from feedwarden.functions.variants import may_lose_detail
 from feedwarden.operators.documents import DOCUMENT, with_document
 from feedwarden.operators.frames import evaluate_once, project, summarize, with_columns
@@ -46,14 +46,17 @@ def with_value_texts(typed: DataFrame) -> DataFrame:
 
     No digit is lost and a fraction stays one, but notation may change, as from 1.50 to 1.5.
     """
-    printed = "transform(map_values(members), value -> to_json(value))"
-    needs_point = f"bit = {Bit.DOUBLE} AND NOT contains(text, '.')"
-    respelled = f"zip_with({printed}, type_bits, (text, bit) -> IF({needs_point}, text || '.0', text))"
+    plain = "CAST(value AS STRING)"
+    printed = f"""map_from_arrays(field_names, zip_with(map_values(members), type_bits,
+        (value, bit) -> CASE
+            WHEN bit = {Bit.DOUBLE} AND NOT contains({plain}, '.') THEN {plain} || '.0'
+            WHEN (bit & {NUMBER_BITS | Bit.BOOLEAN}) != 0 THEN {plain}
+            ELSE to_json(value)
+        END
+    ))"""
     written = member_texts(f"try_element_at({member_texts('json_text')}, 'payload')")
     is_delicate = f"exact_payload IS NOT NULL OR {may_lose_detail('json_text')}"
-    texts = f"""IF(
-        size(field_names) > 0 AND ({is_delicate}), {written}, map_from_arrays(field_names, {respelled})
-    )"""
+    texts = f"IF(size(field_names) > 0 AND ({is_delicate}), {written}, {printed})"
     return evaluate_once(typed, texts=texts)
 
 

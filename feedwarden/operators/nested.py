@@ -110,8 +110,8 @@ def _tree(tokens: list[str]) -> dict:
             unfinished.append([])
         elif token in ("]", "}"):
             items = unfinished.pop()
-            finished = items if token == "]" else dict(zip(map(json.loads, items[::2]), items[1::2]))
-            unfinished[-1].append(finished)
+            members = zip(map(json.loads, items[::2]), items[1::2])
+            unfinished[-1].append(items if token == "]" else dict(members))
         elif token not in (",", ":"):
             unfinished[-1].append(token)
     return unfinished[0][0]

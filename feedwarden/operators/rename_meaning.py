@@ -13,7 +13,7 @@ from feedwarden.scratch import materialize
 # Words that mark an edition of a field, or its being a field, and say nothing about its content.
 FILLER_WORDS = r"v\d+|std|ext|raw|tmp|val|value|field|col|is|"
 
-# Added or removed, one of these marks an edition too; exchanged for another, it changes the meaning.
+# Adding or removing one of these marks an edition too; exchanging it changes the meaning.
 AGE_WORDS = ("new", "old", "legacy")
 
 # Exchanging two words of one group changes what a field holds.

@@ -35,8 +35,8 @@ HEALED_FIELD = (
     " former_names: ARRAY<STRING>>"
 )
 
-# An applied request has the ``version`` and ``fields`` that it led to, and as ``base`` the digest of
-# the contract that its run started from.
+# An applied request has the ``version`` and ``fields`` that it led to, and as ``base`` the digest
+# of the contract that its run started from.
 RESULT_SCHEMA = (
     f"{REQUEST_SCHEMA}, outcome STRING, version STRING, fields ARRAY<{HEALED_FIELD}>, base BIGINT"
 )

@@ -142,7 +142,7 @@ def healed_contract_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def maintain_shared_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """The answer to every registration, heal, auto-heal and approval when all share one registry."""
+    """The answer to every registration, heal, auto-heal and approval on one shared registry."""
     requests = locations(folder, REGISTRY, REGISTRATION_REQUESTS, HEAL_REQUESTS)
     drift = locations(folder, DRIFT_MESSAGES, AGENT_REPLIES, APPROVAL_REQUESTS, DRIFT_LOG)
     shared = scratch_folder(spark, "registry")

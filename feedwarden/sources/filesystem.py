@@ -50,7 +50,8 @@ def move_unless_taken(spark: SparkSession, location: str, target: str) -> bool:
         if storage.exists(path):
             return False
         raise
-    return True
+    # A local disk checks and renames in two steps; a loser in between ends up inside the target.
+    return not storage.exists(hadoop.Path(path, hadoop.Path(location).getName()))
 
 
 def create_until_exit(spark: SparkSession, location: str) -> None:

@@ -120,8 +120,8 @@ class Journal:
             return False
         staging = f"{self.location}/_staged/{uuid.uuid4().hex}"
         with filesystem.temporary_folder(self.spark, staging):
-            self._write(rows, f"{staging}/rows")
-            return filesystem.move_unless_taken(self.spark, f"{staging}/rows", self._folder(run))
+            self._write(rows, f"{staging}/_rows")
+            return filesystem.move_unless_taken(self.spark, f"{staging}/_rows", self._folder(run))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         levels = [self.partition_by] if self.partition_by else []

@@ -63,7 +63,7 @@ class DailyTable:
         spark = rows.sparkSession
         folders = self._folders(spark)
         days = self.days_of(covered) if folders and covered is not None else set()
-        redone = {folder: self._files(spark, folder) for folder in folders if folders[folder] in days}
+        redone = {name: self._files(spark, name) for name, day in folders.items() if day in days}
         writer = rows.write.partitionBy(*self._levels).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.location)
         stale = [folder for folder, files in redone.items() if self._files(spark, folder) == files]

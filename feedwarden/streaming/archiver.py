@@ -53,9 +53,8 @@ class FeedArchiver(Subscriber):
             earliest="min(struct(published_at, message_id, pulled_at, emitted_at))",
             known_since="min(pulled_at)",
         )
-        leaders = project(
-            groups, "vendor_id", "sequence", "earliest.*", replaces="earliest.pulled_at > known_since"
-        )
+        came_late = "earliest.pulled_at > known_since"
+        leaders = project(groups, "vendor_id", "sequence", "earliest.*", replaces=came_late)
         contents = feed.select("message_id", "pulled_at", "data")
         self._consume("archive", stack([leaders, contents]), self._archive_new)
 

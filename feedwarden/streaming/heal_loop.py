@@ -12,7 +12,7 @@ from feedwarden.operators.detection import Detection
 from feedwarden.operators.drift_topic import to_messages
 from feedwarden.operators.envelopes import decode
 from feedwarden.operators.field_edits import apply_additions
-from feedwarden.operators.frames import project, stack, with_columns
+from feedwarden.operators.frames import stack, with_columns
 from feedwarden.operators.inference import with_field_types
 from feedwarden.operators.ordering import with_rank
 from feedwarden.operators.resolution import auto_healed_changes
@@ -25,6 +25,9 @@ from feedwarden.streaming.subscriber import Pacing, Source, Subscriber
 
 _ALL_FILES = 2**31 - 1
 
+# As a journal's key, this lets each commit replace all rows.
+_WHOLE_TABLE = ["true"]
+
 # A delivery reduced to what detection needs; a dead letter has no vendor but takes up a place.
 _SHAPE = {
     "message_id": "BIGINT",
@@ -33,6 +36,8 @@ _SHAPE = {
     "field_names": "ARRAY<STRING>",
     "type_bits": "ARRAY<INT>",
 }
+_SHAPE_SCHEMA = ", ".join(map(" ".join, _SHAPE.items()))
+_RECENT_SCHEMA = "vendor_id STRING, recent ARRAY<STRING>"
 _EVENT_SCHEMA = (
     "pull_number BIGINT, vendor_id STRING, event_seq INT, drift_type STRING, field_name STRING,"
     " old_type STRING, new_type STRING, severity STRING, is_repeat BOOLEAN,"
@@ -49,8 +54,8 @@ class HealLoop(Subscriber):
 
     A step is decided once its commit in ``progress`` exists. Its events then go to ``drift_topic``
     and ``drift_log``, and after that its heals to the registry; a restart finishes these writes.
-    A shared ``registry`` is healed in place, and any other starts a shared one in the output folder.
-    ``log`` is the earlier history.
+    A shared ``registry`` is healed in place, and any other starts a shared one in the output
+    folder. ``log`` is the earlier history.
     """
 
     def __init__(
@@ -68,9 +73,9 @@ class HealLoop(Subscriber):
         self.feed, self.registry, self.log, self.pull_size = feed, registry, log, pull_size
         self.events = self._journal("events", _EVENT_SCHEMA, ["pull_number", "vendor_id"])
         self.dead_letters = self._journal("dead_letters", DEAD_LETTER_SCHEMA, ["message_id"])
-        self.recent = self._journal("recent", "vendor_id STRING, recent ARRAY<STRING>", ["vendor_id"])
-        self.held = self._journal("held", ", ".join(map(" ".join, _SHAPE.items())), [], merged=False)
-        self.progress = self._journal("progress", "intakes BIGINT, pulls BIGINT", ["true"])
+        self.recent = self._journal("recent", _RECENT_SCHEMA, ["vendor_id"])
+        self.held = self._journal("held", _SHAPE_SCHEMA, _WHOLE_TABLE, merged=False)
+        self.progress = self._journal("progress", "intakes BIGINT, pulls BIGINT", _WHOLE_TABLE)
         self._shared: SharedRegistry | None = None
 
     def result(self) -> DataFrame:
@@ -122,8 +127,7 @@ class HealLoop(Subscriber):
             lambda: self.held.commit(ranked.where(f"pull_number > {pulls}"), step),
         )
         self.recent.commit(_after(recent, self.events.rows_of(step)), step + 1)
-        reached = project(self.spark.range(1, numPartitions=1), intakes=f"{intakes}L", pulls=f"{pulls}L")
-        self.progress.commit(reached, step)
+        self.progress.commit(self.spark.sql(f"SELECT {intakes}L intakes, {pulls}L pulls"), step)
         self._pass_on(step)
 
     def _pass_on(self, step: int) -> None:

@@ -36,9 +36,8 @@ class ApprovalApplier(Subscriber):
     def __init__(self, spark: SparkSession, requests: Source, log: str, output: str):
         super().__init__(spark, output, requests, log)
         self.requests, self.log = requests, log
-        self.log_copy = self._journal(
-            "drift_log", f"{DRIFT_LOG.schema}, request_id BIGINT", ["event_id"], ordered_by="event_id"
-        )
+        schema = f"{DRIFT_LOG.schema}, request_id BIGINT"
+        self.log_copy = self._journal("drift_log", schema, ["event_id"], ordered_by="event_id")
         self.refused = self._journal(
             "refused_requests", f"{APPROVAL_REQUESTS.schema}, status_code INT", ["request_id"]
         )
@@ -139,9 +138,10 @@ class SharedDriftLog(Subscriber):
         decisions = approvals.earliest_decisions(stack([valid, released]))
         settled = materialize(approvals.resettled_events(decisions, events))
         unmatched = _with_is_known(valid, events).where("NOT is_known")
+        changed = stack([settled, new.join(settled, "event_id", "left_anti")])
         run_together(
             self.spark,
-            lambda: self._commit(stack([settled, new.join(settled, "event_id", "anti")]), number + 1),
+            lambda: self._commit(changed, number + 1),
             lambda: self.unmatched.commit(
                 stack([unmatched, with_columns(released, is_known="true")]), number
             ),

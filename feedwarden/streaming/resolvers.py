@@ -37,7 +37,7 @@ class DriftResolver(Subscriber):
 
     Every pull appends to ``drift_log`` first and then commits the new versions. Both skip what they
     have seen, which covers redeliveries and repeated pulls alike. A shared ``registry`` is healed
-    in place. Any other is the start of a shared one in the output folder, which a detector can read.
+    in place. Any other starts a shared one in the output folder, which a detector can read.
     """
 
     def __init__(
@@ -123,7 +123,8 @@ class RuleResolver(Subscriber):
         messages = resolution.with_objection(readable_messages(pull)).select(*facts)
         messages = materialize(messages, self.spark)
         known = self.decisions.history(before=number).select(*facts)
-        new = messages.join(within_range(known, messages, "published_at"), "message_id", "left_anti")
+        same_times = within_range(known, messages, "published_at")
+        new = messages.join(same_times, "message_id", "left_anti")
         starts = materialize(summarize(new, ["vendor_id"], since="min(published_at)"))
         tails = self.tails.current(before=number + 1)
         parts = [new, tails]

@@ -154,11 +154,15 @@ def apply_approved_drift(tables):
 
 
 def maintain_shared_registry(tables):
+    def received(table):
+        return [(r.received_at, r.request_id, r) for r in tables.rows(table)]
+
+    approved = [(r.received_at, r.request_id, e) for r, e in settlements(tables) if r.approved]
     sources = {
-        "register": [(r.received_at, r.request_id, r) for r in tables.rows("registration_requests")],
-        "heal": [(r.received_at, r.request_id, r) for r in tables.rows("heal_requests")],
+        "register": received("registration_requests"),
+        "heal": received("heal_requests"),
         "auto_heal": [(m.published_at, m.message_id, m) for m in answered(tables) if m.heals],
-        "approval": [(r.received_at, r.request_id, e) for r, e in settlements(tables) if r.approved],
+        "approval": approved,
     }
     line = sorted(
         (at, rank, number, source, request)

@@ -25,14 +25,17 @@ AS_IF_LARGE = {
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def at(day: int, hour: int = 0, minute: int = 0, second: int = 0) -> datetime:

@@ -308,7 +308,9 @@ def test_drafts_are_registry_rows(spark, shop, output):
 def test_each_record_lands_once_even_if_a_rerun_moves_it(spark, shop, output, stored, tmp_path):
     ingest.ingest_records(spark, *shop, output)
     accepted = stored("records/zone=accepted", "declared", "undeclared")
-    assert_same_rows(accepted, [([("id", "1")], [("tag", '"a"')]), ([("id", "2")], [("tag", '"b"')])])
+    assert_same_rows(
+        accepted, [([("id", "1")], [("tag", '"a"')]), ([("id", "2")], [("tag", '"b"')])]
+    )
 
     stricter = write_rows(
         REGISTRY, [contract("shop", id="INT", city="STRING!")], tmp_path / "strict"
@@ -336,15 +338,19 @@ def test_landed_values_lose_no_digit(spark, output, tmp_path):
         "0." + "1234567890" * 5,
         "1e400",
         "7.0",
+        "-100.0",
+        "0.00000000012345678901234567",
         "9" * 1001,
         r'"\ud800"',
         "[" * 1001 + "]" * 1001,
         '{"inner":[1.00000000000000000001e5]}',
     ]
-    texts = (f'{{"vendor_id": "shop", "payload": {{"serial": {x}, "other": {x}}}}}' for x in literals)
+    payloads = (f'{{"serial": {literal}, "other": {literal}}}' for literal in literals)
+    texts = (f'{{"vendor_id": "shop", "payload": {payload}}}' for payload in payloads)
     rows = [(n, at(3), None, None, text.encode()) for n, text in enumerate(texts)]
     registry = write_rows(REGISTRY, [contract("shop", serial="STRING")], tmp_path / "registry")
-    records = ingest.ingest_records(spark, write_rows(FEED, rows, tmp_path / "long"), registry, output)
+    feed = write_rows(FEED, rows, tmp_path / "long")
+    records = ingest.ingest_records(spark, feed, registry, output)
     assert_same_rows(
         records.selectExpr("zone", "declared.serial", "undeclared.other"),
         [("accepted", literal, literal) for literal in literals],

@@ -135,7 +135,7 @@ def deep_recursion():
 @pytest.mark.parametrize(
     "query", [parse_envelopes, dead_letters, payload_value_types, nested_schema_paths]
 )
-def test_messages_beyond_the_parsers_limits_are_read_exactly(spark, tmp_path, deep_recursion, query):
+def test_messages_beyond_parser_limits_are_read_exactly(spark, tmp_path, deep_recursion, query):
     number, key = "7" * 1001, "k" * 50_001
     deep = '[{"a": 1, "a": ' * 600 + f"[7.0, {number}, null]" + "}]" * 600
     payloads = [
@@ -146,7 +146,7 @@ def test_messages_beyond_the_parsers_limits_are_read_exactly(spark, tmp_path, de
     valid = [
         *map(envelope, payloads),
         envelope("{}", vendor=number),
-        f'{{"payload": 1, "junk": {deep}, "vendor_id": 1.50, "sequence": 4, "payload": {{"a": []}}}}',
+        f'{{"payload": 1, "x": {deep}, "vendor_id": 1.50, "sequence": 4, "payload": {{"a": []}}}}',
         f'{{"vendor_id": "v", "sequence": {number}}}',
     ]
     # The corrupted texts are made up for this test.
@@ -169,8 +169,8 @@ def test_the_second_reading_agrees_with_a_strict_parser(spark):
 
     texts = [sound, "", " 1 ", *(mutated(sound) for _ in range(3000))]
     members = f"IF({is_one_value('text')}, {member_texts('text')}, NULL) AS members"
-    found = frame(spark, "text STRING", zip(texts)).selectExpr("text", is_one_value("text"), members)
-    for text, is_json, written in found.collect():
+    rows = frame(spark, "text STRING", zip(texts))
+    for text, is_json, written in rows.selectExpr("text", is_one_value("text"), members).collect():
         assert is_json == (terms.parse(text) is not terms.NOT_JSON), text
         if written is not None:
             assert {key: json.loads(value) for key, value in written.items()} == json.loads(text)

@@ -33,11 +33,23 @@ from feedwarden.streaming.subscriber import Pacing
 from feedwarden.streaming.topic_watchers import ReplyTimeouts
 from tests.brute_force.drift import stream_heal_loop
 from tests.expectations import load_tables
-from tests.support import assert_same_rows, at, contract, delivery, frame, settings, tuples, write_rows
+from tests.support import (
+    assert_same_rows,
+    at,
+    contract,
+    delivery,
+    frame,
+    settings,
+    tuples,
+    write_rows,
+)
 
 # The address is made up.
 APPROVER = "owner@intake.example"
 
+# A scan skips whole row groups, so tiny tables need tiny ones to behave like large tables.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "2", "spark.sql.shuffle.partitions": "1"}
+
 
 @pytest.fixture
 def folder(tmp_path):
@@ -78,7 +90,8 @@ def test_a_new_column_is_healed_and_the_next_batch_is_clean(spark, folder, monke
     feed, registry, log = locations(folder, FEED, REGISTRY, DRIFT_LOG)
     topic, shared = f"{folder}/detector/drift_topic", f"{folder}/resolver/registry"
     Path(topic).mkdir(parents=True)
-    resolver = DriftResolver(spark, topic, f"{folder}/model/verdicts", registry, f"{folder}/resolver")
+    replies = f"{folder}/model/verdicts"
+    resolver = DriftResolver(spark, topic, replies, registry, f"{folder}/resolver")
     detector = DriftDetector(spark, feed, shared, f"{folder}/detector", publish_early=True)
     read_replies = resolvers.replies_to
 
@@ -145,7 +158,7 @@ def test_the_loop_resumes_after_stops_in_mid_step(spark, sample_folder, folder):
 
 
 def test_decisions_settle_a_new_event_in_any_order_of_arrival(spark, folder):
-    message = drift_message(1, at(3), "tag")
+    message, other = drift_message(1, at(3), "tag"), drift_message(2, at(3), "city")
     readable = readable_messages(frame(spark, DRIFT_MESSAGES.schema, [message]))
     event_id = resolution.resolve(readable, AGENT_REPLIES.empty(spark)).first().event_id
     inputs = locations(folder, DRIFT_MESSAGES, APPROVAL_REQUESTS, AGENT_REPLIES, DRIFT_LOG)
@@ -154,7 +167,7 @@ def test_decisions_settle_a_new_event_in_any_order_of_arrival(spark, folder):
         (APPROVAL_REQUESTS, [(5, at(5), event_id, True, APPROVER, None)], [], 1),
         (DRIFT_MESSAGES, [message], ["APPROVED"], 0),
         (APPROVAL_REQUESTS, [(6, at(4), event_id, False, APPROVER, None)], ["REJECTED"], 0),
-        (DRIFT_MESSAGES, [message, drift_message(2, at(3), "x")], ["REJECTED", "PENDING_APPROVAL"], 0),
+        (DRIFT_MESSAGES, [message, other], ["REJECTED", "PENDING_APPROVAL"], 0),
     ]
     with running(shared) as catch_up:
         for table, rows, statuses, waiting in steps:
@@ -191,6 +204,18 @@ def merges_apart(spark, monkeypatch):
     monkeypatch.setattr(Journal, "_merge_before", merge_in_another_group)
 
 
+def traffic(day: int) -> dict:
+    """Ten made-up rows for each stream, replies first."""
+    numbers, now = range(day * 10, day * 10 + 10), at(day)
+    header = {"emitted_at": now.isoformat()}
+    return {
+        AGENT_REPLIES: [(n, now, n, '{"decision": "AUTO_HEAL"}') for n in numbers],
+        FEED: [delivery(n, now, "shop", {"x": 1}, sequence=n, **header) for n in numbers],
+        DRIFT_MESSAGES: [drift_message(n, now, f"f{n}") for n in numbers],
+        APPROVAL_REQUESTS: [(n, now, f"e{n:03}", True, APPROVER, "") for n in numbers],
+    }
+
+
 def test_a_pull_in_order_reads_no_more_after_twenty_than_after_two(spark, folder, merges_apart):
     inputs = {
         DriftDetector: [FEED, REGISTRY],
@@ -201,23 +226,18 @@ def test_a_pull_in_order_reads_no_more_after_twenty_than_after_two(spark, folder
         ApprovalApplier: [APPROVAL_REQUESTS, DRIFT_LOG],
         ReplyTimeouts: [DRIFT_MESSAGES, AGENT_REPLIES],
     }
-    pending = ("shop", "new_column", at(1), "x", None, "INT", "LOW", "PENDING_APPROVAL", *[None] * 4)
-    send(folder, DRIFT_LOG, *((f"e{number:03}", *pending) for number in range(250)))
+    pending = ("shop", "new_column", at(1), "x", None, "INT", "LOW", "PENDING_APPROVAL")
+    send(folder, DRIFT_LOG, *((f"e{number:03}", *pending, *[None] * 4) for number in range(250)))
     subscribers = [
         kind(spark, *locations(folder, *tables), f"{folder}/{kind.__name__}")
         for kind, tables in inputs.items()
     ]
     costs, counted = [], set()
-    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), running(*subscribers) as catch_up:
+    with settings(spark, SMALL_ROW_GROUPS), running(*subscribers) as catch_up:
         for day in range(2, 23):
-            numbers, now = range(day * 10, day * 10 + 10), at(day)
-            # The replies are made up.
-            send(folder, AGENT_REPLIES, *((n, now, n, '{"decision": "AUTO_HEAL"}') for n in numbers))
-            catch_up()
-            header = {"emitted_at": now.isoformat()}
-            send(folder, FEED, *(delivery(n, now, "shop", {"x": 1}, sequence=n, **header) for n in numbers))
-            send(folder, DRIFT_MESSAGES, *(drift_message(n, now, f"f{n}") for n in numbers))
-            send(folder, APPROVAL_REQUESTS, *((n, now, f"e{n:03}", True, APPROVER, "") for n in numbers))
-            catch_up()
+            for table, rows in traffic(day).items():
+                send(folder, table, *rows)
+                if table in (AGENT_REPLIES, APPROVAL_REQUESTS):
+                    catch_up()
             costs.append({type(s).__name__: rows_read_by(spark, s, counted) for s in subscribers})
     assert all(0 < costs[20][name] <= costs[2][name] for name in costs[2]), (costs[2], costs[20])

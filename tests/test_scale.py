@@ -175,7 +175,9 @@ def full_locations(spark):
         yield
 
 
-def test_ingest_shuffles_the_feed_once(spark, sample_folder, tmp_path, stored_plans, full_locations):
+def test_ingest_shuffles_the_feed_once(
+    spark, sample_folder, tmp_path, stored_plans, full_locations
+):
     ingest.ingest_records(spark, *locations(sample_folder, FEED, REGISTRY), str(tmp_path))
     [plan] = feed_plans(stored_plans)
     [shuffle] = re.findall(r"- Exchange (.*)", plan[: plan.index("feed_messages")])
@@ -185,7 +187,8 @@ def test_ingest_shuffles_the_feed_once(spark, sample_folder, tmp_path, stored_pl
 def test_redoing_a_days_audit_parses_only_that_day(
     spark, sample_folder, tmp_path, stored_plans, full_locations
 ):
-    arguments, day = [*locations(sample_folder, FEED, REGISTRY, DRIFT_LOG), str(tmp_path)], date(2025, 3, 20)
+    arguments = [*locations(sample_folder, FEED, REGISTRY, DRIFT_LOG), str(tmp_path)]
+    day = date(2025, 3, 20)
     full = tuples(loop.build_run_audit(spark, *arguments).where(f"run_date = '{day}'"))
     stored_plans.clear()
     assert_same_rows(loop.build_run_audit(spark, *arguments, day, day), full)
