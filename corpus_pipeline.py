@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, what the stage before it kept, and the folder of the tables. All but
-the last return the columns that they were given. Nulls, empty and long texts, repeated rows and
-empty tables fare as the docstring of the stage's operator says.
+the last return the columns that they were given. Whatever those are named, they pass unchanged;
+long texts count in full, and no rows give no rows.
 """
 
 import argparse
@@ -16,29 +16,45 @@ from feedwarden.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed rules reject, or the trees that the folder's labels train."""
-    model = quality.fit_quality_model(docs, LABELS.load(spark, sf_dir))
+    """Drop what the fixed rules reject, or the trees that the folder's labelled documents train.
+
+    Null and empty texts go. Repeated rows stay or go together.
+    """
+    model = quality.fit_quality_model(DOCUMENTS.load(spark, sf_dir), LABELS.load(spark, sf_dir))
     return quality.drop_low_quality(docs, model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ in white space at most, keep the one with the smallest id."""
+    """Of texts that differ in white space at most, keep the one with the smallest id.
+
+    Null texts equal empty ones, repeated rows become one, and a null id comes last.
+    """
     return exact_dedup.drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked on five-word shingles at a similarity of 0.8, keep the smallest id."""
+    """Of texts linked on five-word shingles at a similarity of 0.8, keep the smallest id.
+
+    Texts without words are linked with nothing, repeated rows become one, and a null id comes last.
+    """
     return near_dedup.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which a source's share follows the square root of its size."""
+    """Draw one shuffled epoch in which a source's share follows the square root of its size.
+
+    Null is a source like any other, null and empty texts weigh one byte, and repeated rows are each
+    drawn equally often.
+    """
     wrapped = boxed(docs, doc_id="doc_id", text="text", source="source")
     return unboxed(mixing.mix_sources(wrapped))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every copy in a sequence of 2048 tokens."""
+    """Place every piece of every copy in a sequence of 2048 tokens.
+
+    A null or empty text is one token, and each of repeated rows is placed.
+    """
     return queries.packing_manifest(docs)
 
 
