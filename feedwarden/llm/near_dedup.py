@@ -142,7 +142,8 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     for number in count():
         pairs, is_all = _possible_links(_with_standing(entries, components), budget << number)
         links = _confirmed(_plausible(pairs, unsettled, likeness), unsettled, likeness)
-        components = connected_components(links.union(components))
+        known = project(components, a="node", b="component")
+        components = connected_components(links.unionByName(known))
         if is_all:
             return components
 

@@ -19,6 +19,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     labels = [(n, int(n < 100), 0) for n in range(50, 120)]
     write_rows(LABELS, labels, LABELS.inside(tmp_path))
     docs = documents(spark, [*clean, *junk, *exact, *near, *odd_rows()])
+    docs.write.parquet(DOCUMENTS.inside(tmp_path))
     columns, ids = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -34,6 +35,17 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert Counter(doc_id for (doc_id,) in packed) == ids["source_mixing"]
 
 
+def test_every_stage_takes_odd_rows_directly(spark, tmp_path):
+    for table in (DOCUMENTS, LABELS):
+        write_rows(table, [], table.inside(tmp_path))
+    docs = documents(spark, odd_rows())
+    stages = dict(corpus_pipeline.STAGES).values()
+    *kept, mixed, packed = (stage(spark, docs, str(tmp_path)) for stage in stages)
+    assert [rows.count() for rows in kept] == [7, 8, 10]
+    assert set(tuples(mixed)) <= set(tuples(docs))
+    assert packed.where("piece = 0").count() == docs.count()
+
+
 @pytest.mark.parametrize("rows", [[], [(None,) * 5]])
 def test_a_corpus_without_usable_text_gives_no_pieces(spark, tmp_path, rows):
     write_rows(DOCUMENTS, rows, DOCUMENTS.inside(tmp_path))
