@@ -47,7 +47,7 @@ def detect_resolve_heal(
         lambda: materialize(closed_loop.with_log_columns(decided)),
         lambda: quarantine.replace_days(dead_letters, days_of(deliveries)),
     )
-    append_to_log(events, output)
+    append_to_log(events, output, are_final=False)
     changes = auto_healed_changes(events, seq="event_seq")
     whole_log = log_in(output).read(spark, DRIFT_LOG.schema)
     heals, _ = run_together(
@@ -94,7 +94,7 @@ def build_run_audit(
 
     Writes ``run_audit`` by day, replacing only the days in the range. Earlier days decide which
     drift is a repeat, so each day's drift is kept in ``findings``, and an earlier day is parsed
-    only if it has none there yet. A day's rows are thus the same in any range.
+    only if it has none there yet. A day whose messages or contracts have changed must be rerun.
     """
     require_separate(spark, output, feed, registry, log)
     findings, deliveries = DailyTable(f"{output}/findings"), FEED.read(spark, feed)

@@ -122,9 +122,13 @@ class DailyTable:
         return set(filesystem.matching(spark, f"{self.location}/{folder}/*"))
 
 
-def append_to_log(events: DataFrame, output: str, *extra: str) -> None:
-    """Add the events that the output folder's drift log lacks, with any ``extra`` columns."""
-    log_in(output).append_new(_by_detection_day(events, *extra), "event_id", "detected_at")
+def append_to_log(events: DataFrame, output: str, *extra: str, are_final: bool = True) -> None:
+    """Add the events that the output folder's drift log lacks, with any ``extra`` columns.
+
+    Unless their times ``are_final``, an event may be logged under an earlier time of its day.
+    """
+    time = "detected_at" if are_final else None
+    log_in(output).append_new(_by_detection_day(events, *extra), "event_id", time)
 
 
 def replace_log(events: DataFrame, output: str, covered: DataFrame | None = None) -> None:

@@ -178,7 +178,7 @@ def test_resolver_rerun_adds_no_row_and_no_version(spark, awkward_folder, output
     ("module", "step"), [(loop, "append_to_log"), (loop, "heal_once"), (heal, "replace_table")]
 )
 def test_loop_restarts_after_any_stage(spark, shop, output, stored, tmp_path, module, step):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     log = write_rows(DRIFT_LOG, [], tmp_path / "log")
@@ -196,10 +196,11 @@ def test_loop_restarts_after_any_stage(spark, shop, output, stored, tmp_path, mo
     assert stored("dead_letters").count() == 1
 
 
-def test_the_queue_holds_the_pending_events_of_all_runs(spark, shop, output, stored, tmp_path):
+def test_the_queue_holds_each_pending_event_of_all_runs_once(spark, shop, output, stored, tmp_path):
     log = write_rows(DRIFT_LOG, [], tmp_path / "log")
-    for day in (3, 4):
-        feed = write_rows(FEED, [delivery(day, at(day), "shop", {"id": 0.5})], tmp_path / f"{day}")
+    for number, when in enumerate([at(3), at(4), at(4, hour=9)]):
+        rows = [delivery(number, when, "shop", {"id": 0.5})]
+        feed = write_rows(FEED, rows, tmp_path / f"{number}")
         loop.detect_resolve_heal(spark, feed, shop[1], log, output)
     queue = stored("pending_approvals", "queue_position", "detected_at")
     assert_same_rows(queue, [(1, at(3)), (2, at(4))])

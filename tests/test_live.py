@@ -111,6 +111,20 @@ def test_a_new_column_is_healed_and_the_next_batch_is_clean(spark, folder, monke
     assert_same_rows(versions, [("1.0.0", "DEPRECATED"), ("1.1.0", "ACTIVE")])
 
 
+def test_a_pull_of_nothing_but_dead_letters_stops_no_subscriber(spark, folder):
+    feed, registry, log = locations(folder, FEED, REGISTRY, DRIFT_LOG)
+    detector = DriftDetector(spark, feed, registry, f"{folder}/detector")
+    loop = HealLoop(spark, feed, registry, log, f"{folder}/loop", pull_size=2)
+    windows = WindowedSchema(spark, feed, f"{folder}/windows")
+    with running(detector, loop, windows) as catch_up:
+        for number in range(2):
+            # A made-up corrupted message.
+            send(folder, FEED, (number, at(3), None, None, b"{"))
+            catch_up()
+    for table in (detector.dead_letters, loop.dead_letters, windows.left_out):
+        assert table.current().count() == 2
+
+
 def test_the_loop_starts_empty_and_heals_between_pulls(spark, folder):
     loop = HealLoop(spark, *locations(folder, FEED, REGISTRY, DRIFT_LOG), f"{folder}/loop", 1)
     payloads = [{"id": 1, "tag": "a"}, {"id": 2, "tag": "b"}, {"id": 3}]
