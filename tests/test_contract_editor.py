@@ -30,7 +30,8 @@ def test_changes_build_on_each_other_and_refusals_change_nothing():
     ]
     for request, outcome, version in steps:
         assert (editor.apply(*request), editor.version) == (outcome, version)
-    assert editor.fields == [field("a", "BIGINT", False), field("b", "STRING") | {"name": "bb"}]
+    renamed = field("b", "STRING") | {"name": "bb", "former_names": ["b"]}
+    assert editor.fields == [field("a", "BIGINT", False), renamed]
 
 
 @pytest.mark.parametrize(
