@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from feedwarden.functions import drift
 from feedwarden.functions.text import first_label
 from feedwarden.operators.frames import with_columns
+from feedwarden.operators.ordering import with_position
+from feedwarden.operators.skew import with_group_totals
 
 EVENT_COLUMNS = [
     "event_seq",
@@ -31,17 +33,17 @@ def classify(differences: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A field that vanished and one that appeared are one rename if they are the only two of their
     type. Anything more ambiguous stays a drop and an addition, because a wrong guess would hide a
-    lost column. The windows see only the differing fields of one schema, never its messages.
+    lost column. A schema may differ in any number of fields, as when a vendor uses ids as keys.
     """
-    schema = ", ".join(keys)
-    same_type = f"OVER (PARTITION BY {schema}, coalesce(old_type, new_type))"
-    paired = with_columns(
+    counted = with_group_totals(
         differences,
-        is_paired=(
-            f"count_if({_IS_DROPPED}) {same_type} = 1 AND count_if({_IS_ADDED}) {same_type} = 1"
-        ),
-        new_name=f"max(IF({_IS_ADDED}, field_name, NULL)) {same_type}",
+        [*keys, "coalesce(old_type, new_type)"],
+        spread_by="field_name",
+        dropped=f"count_if({_IS_DROPPED})",
+        added=f"count_if({_IS_ADDED})",
+        new_name=f"max(IF({_IS_ADDED}, field_name, NULL))",
     )
+    paired = with_columns(counted, is_paired="dropped = 1 AND added = 1").drop("dropped", "added")
     drift_type = first_label(
         {
             "type_change": "old_type != new_type",
@@ -52,11 +54,10 @@ def classify(differences: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     typed = with_columns(paired.where(f"NOT (is_paired AND {_IS_ADDED})"), drift_type=drift_type)
     is_rename = "drift_type = 'column_rename'"
-    in_report_order = f"ORDER BY {drift.report_order('drift_type')}, field_name"
-    number = f"count(field_name) OVER (PARTITION BY {schema} {in_report_order})"
+    report_order = ["field_name IS NULL", drift.report_order("drift_type"), "field_name"]
     events = with_columns(
-        typed,
-        event_seq=f"IF(field_name IS NULL, NULL, CAST({number} AS INT))",
+        with_position(typed, keys, report_order, "event_seq"),
+        event_seq="IF(field_name IS NULL, NULL, event_seq)",
         subject="field_name",
         new_name=f"IF({is_rename}, new_name, field_name)",
         field_name=f"IF({is_rename}, {drift.rename_label('field_name', 'new_name')}, field_name)",

@@ -20,8 +20,9 @@ from feedwarden.operators.inference import (
     observe_values,
     shape_values,
 )
+from feedwarden.operators.ordering import with_position
 from feedwarden.operators.registry import active_contracts, contract_fields
-from feedwarden.operators.skew import fits_broadcast, lookup
+from feedwarden.operators.skew import fits_broadcast, fits_one_task, lookup, with_group_totals
 from feedwarden.scratch import materialize
 from feedwarden.vocabulary import BECAME_REQUIRED, SEVERITY_BY_TYPE_CHANGE
 
@@ -59,10 +60,12 @@ class Detection:
     ) -> "Detection":
         """Compare batches that are already reduced to one row per field, as by ``observe``.
 
-        Matching fields, pairing renames and numbering events all share one shuffle by batch.
+        In a small feed, matching fields, pairing renames and numbering events all share one shuffle
+        by batch. A large one is matched field by field, so a batch of any width spans many tasks.
         """
+        sides = _both_sides(observations, active_contracts(registry), keys)
         matched = summarize(
-            _both_sides(observations, active_contracts(registry), keys).repartition(*keys),
+            sides.repartition(*keys) if fits_one_task(sides) else sides,
             [*keys, "has_contract", "contract_version", "field_name", "old_type"],
             new_type=f"IF(count(type_mask) = 0, NULL, {merged_type('bit_or(type_mask)')})",
             has_fields="bool_or(has_fields)",
@@ -73,8 +76,8 @@ class Detection:
         findings = classify(
             matched.where("field_name IS NULL OR old_type IS DISTINCT FROM new_type"), keys
         )
-        end_of_batch = f"max(last_seen) OVER (PARTITION BY {', '.join(keys)})"
-        return cls(with_columns(findings, detected_at=end_of_batch), keys)
+        dated = with_group_totals(findings, keys, spread_by="subject", detected_at="max(last_seen)")
+        return cls(dated, keys)
 
     def stored(self) -> "Detection":
         """The same findings, computed once for callers that use more than one part of them."""
@@ -141,7 +144,8 @@ def _both_sides(observations: DataFrame, contracts: DataFrame, keys: Sequence[st
     )
     if not fits_broadcast(declared):
         observations = materialize(observations)
-    joined = lookup(observations, declared, ["vendor_id"], "left", spread_by=", ".join(keys))
+    field = ", ".join([*keys, "field_name"])
+    joined = lookup(observations, declared, ["vendor_id"], "left", spread_by=field)
     is_compared = "field_name IS NOT NULL AND types IS NOT NULL"
     observed = row("field_name", "try_element_at(types, field_name)", "type_mask")
     rows = f"""concat(
@@ -170,16 +174,23 @@ def observe_deliveries(feed: DataFrame) -> DataFrame:
 def detect_with_dead_letters(feed: DataFrame, registry: DataFrame) -> tuple[Detection, DataFrame]:
     """The stored daily detection and the distinct dead letters, from one parse of the feed.
 
-    Each dead letter passes through the detection as a batch of its own that has no fields, and so
-    gets the ``contract_version`` of its vendor, if it names one.
+    A dead letter gets the ``contract_version`` of its vendor, if it names one. In a small feed it
+    passes through the detection for that, as a batch without fields, which saves a step. In a large
+    one it is set aside first, so that its bytes are shuffled only once.
     """
-    detection = Detection.of(observe_deliveries(feed), registry, (*BATCH, "letter"))
-    findings = detection.stored().findings
-    dead = findings.where("letter.reason IS NOT NULL").selectExpr("*", "letter.*")
-    return (
-        Detection(findings.where("letter.reason IS NULL").drop("letter")),
-        dead.selectExpr(*DEAD_LETTER_COLUMNS, "message_count AS deliveries", "contract_version"),
-    )
+    seen = observe_deliveries(feed)
+    is_dead, is_valid = "letter.reason IS NOT NULL", "letter.reason IS NULL"
+    if fits_one_task(feed):
+        findings = Detection.of(seen, registry, (*BATCH, "letter")).stored().findings
+        detection = Detection(findings.where(is_valid).drop("letter"))
+        dead = project(findings.where(is_dead), "*", "letter.*", deliveries="message_count")
+    else:
+        seen = materialize(seen)
+        detection = Detection.of(seen.where(is_valid).drop("letter"), registry).stored()
+        dead = project(seen.where(is_dead), "*", "letter.*", deliveries="leading_count")
+        versions = project(active_contracts(registry), "vendor_id", contract_version="version")
+        dead = lookup(dead, materialize(versions), ["vendor_id"], "left", spread_by="message_id")
+    return detection, dead.selectExpr(*DEAD_LETTER_COLUMNS, "deliveries", "contract_version")
 
 
 def tightened_nullability(census: Census, contracts: DataFrame) -> DataFrame:
@@ -203,12 +214,9 @@ def events_with_nullability(census: Census, registry: DataFrame) -> DataFrame:
     """All drift events, with each field that became required right after its own type change."""
     events = Detection.of(census.observations, registry, census.keys).events("subject")
     tightened = tightened_nullability(census, active_contracts(registry))
-    number = (
-        f"row_number() OVER (PARTITION BY {', '.join(census.keys)}"
-        f" ORDER BY {report_order('drift_type')}, subject, event_seq NULLS LAST)"
-    )
+    order = [report_order("drift_type"), "subject", "event_seq IS NULL"]
     both = stack([events, with_columns(tightened, subject="field_name")])
-    return with_columns(both, event_seq=number).select(*census.keys, *EVENT_COLUMNS)
+    return with_position(both, census.keys, order, "event_seq").select(*census.keys, *EVENT_COLUMNS)
 
 
 def unchecked_vendors(activity: DataFrame, registry: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from feedwarden.functions.value_types import NUMBER_BITS, Bit, merged_type, type
 from feedwarden.functions.variants import may_lose_detail
 from feedwarden.operators.documents import DOCUMENT, with_document
 from feedwarden.operators.frames import evaluate_once, project, summarize, with_columns
+from feedwarden.operators.skew import with_group_totals
 from feedwarden.scratch import materialize
 
 # A batch is what one vendor sent on one UTC day.
@@ -148,8 +149,9 @@ class Census:
     @property
     def live_schema(self) -> DataFrame:
         """The fields with their batch's ``message_count``, and whether any message lacks one."""
-        size = f"sum(leading_count) OVER (PARTITION BY {', '.join(self.keys)})"
-        sized = with_columns(self.observations, message_count=size)
+        sized = with_group_totals(
+            self.observations, self.keys, spread_by="field_name", message_count="sum(leading_count)"
+        )
         return self._typed(sized, "message_count", "non_null_count < message_count AS is_nullable")
 
     def _typed(self, observations: DataFrame, *extra: str) -> DataFrame:

@@ -7,6 +7,7 @@ from feedwarden.functions.text import first_label, is_email, matches, one_of
 from feedwarden.operators.documents import DOCUMENT, with_document
 from feedwarden.operators.frames import evaluate_once, project, summarize, with_columns
 from feedwarden.operators.inference import Census, observe
+from feedwarden.operators.ordering import with_position
 from feedwarden.operators.registry import active_vendors
 from feedwarden.operators.skew import lookup
 from feedwarden.scratch import materialize
@@ -92,11 +93,12 @@ def draft_fields(messages: DataFrame, registry: DataFrame) -> DataFrame:
     registered = registry.select("vendor_id").distinct()
     observations = observe(candidates, ["vendor_id"]).join(registered, "vendor_id", "left_anti")
     census = Census(materialize(observations), ["vendor_id"])
+    fields = lookup(census.fields, census.batches, ["vendor_id"], spread_by="field_name")
     return project(
-        census.fields.join(census.batches, "vendor_id"),
+        with_position(fields, ["vendor_id"], ["field_name"], "position"),
         "vendor_id",
         "field_name",
-        "row_number() OVER (PARTITION BY vendor_id ORDER BY field_name) AS position",
+        "position",
         "field_type",
         nullable="non_null_count < message_count",
         name_is_valid=field_lists.is_field_name("field_name"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.frames import project, with_columns
-from feedwarden.operators.skew import shuffle_partitions
+from feedwarden.operators.skew import fits_one_task, shuffle_partitions
 from feedwarden.scratch import materialize
 
 
@@ -24,6 +24,16 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str], name:
     return with_running_total(rows, group, order, "1", name)
 
 
+def with_position(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """:func:`with_rank` as an INT; a small input takes a plain window, which stores nothing."""
+    if fits_one_task(rows):
+        window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
+        return with_columns(rows, **{name: f"row_number() OVER ({window})"})
+    return with_columns(with_rank(rows, group, order, name), **{name: f"int({name})"})
+
+
 def with_running_total(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str
 ) -> DataFrame:

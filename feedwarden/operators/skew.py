@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from feedwarden.operators.frames import project, summarize, with_columns, with_overall
 from feedwarden.scratch import materialize
 
+# Whatever comes from so small an input may meet in a single task.
+ONE_TASK_BYTES = 32 * 2**20
+
 # How much larger rows are in memory than in files, to which Spark's broadcast threshold refers.
 _USUAL_EXPANSION = 16
 _EXTREME_EXPANSION = 256
@@ -34,6 +37,11 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the input is so small that no key of ``rows`` is worth splitting."""
+    return scanned_bytes(rows) <= ONE_TASK_BYTES
+
+
 @lru_cache(maxsize=16)
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table, unpacked, is within the budget that the broadcast threshold implies.
@@ -66,17 +74,33 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``table``; ``how`` is inner or a kind of left join.
 
-    A table that :func:`fits_broadcast` is broadcast, and ``rows`` do not move. Otherwise each
-    key that would fill more than one shuffle partition is salted over as many as it needs, by a
-    hash of the ``spread_by`` columns, and only its table rows are repeated. Rows with a null key
+    A table that :func:`fits_broadcast` is broadcast, and ``rows`` do not move. Otherwise this is a
+    :func:`salted_join`.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how, spread_by=spread_by, key_sample=key_sample)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    key_sample: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
+    """A :func:`lookup` that shuffles both sides.
+
+    Each key that would fill more than one shuffle partition is salted over as many as it needs, by
+    a hash of the ``spread_by`` columns, and only its table rows are repeated. Rows with a null key
     match nothing, so they are spread over all partitions.
 
     Hot keys are found by counting ``rows``. Where that pass is costly, ``key_sample`` supplies a
     cheaper frame with about the same shares; it affects only the balance, never the result.
     """
     keys = list(keys)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
     hot = F.broadcast(_hot_keys(key_sample() if key_sample else rows, keys))
     salts = "coalesce(_salts, 1)"
     has_null, draw = " OR ".join(f"{key} IS NULL" for key in keys), f"xxhash64({spread_by})"
@@ -94,6 +118,23 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     return project(shares, *keys, _salts=f"ceil(weight / total * {pieces})").where("_salts > 1")
 
 
+def with_group_totals(
+    rows: DataFrame, group: Sequence[str], /, *, spread_by: str, **aggregates: str
+) -> DataFrame:
+    """Add aggregates over each row's whole ``group``, in which null is a value like any other.
+
+    A window would hand a group to one task, so beyond :func:`fits_one_task` the totals combine
+    before the shuffle and come back by :func:`lookup`.
+    """
+    columns = ", ".join(group)
+    if fits_one_task(rows):
+        windows = {name: f"{sql} OVER (PARTITION BY {columns})" for name, sql in aggregates.items()}
+        return with_columns(rows, **windows)
+    stored = with_columns(materialize(rows), _group=f"struct({columns})")
+    totals = materialize(summarize(stored, ["_group"], **aggregates))
+    return lookup(stored, totals, ["_group"], spread_by=spread_by).drop("_group")
+
+
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """The rows dealt evenly over one partition per core."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

@@ -4,14 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from feedwarden.operators.skew import scanned_bytes
-
-ONE_TASK_BYTES = 32 * 2**20
+from feedwarden.operators.skew import fits_one_task
 
 
 def by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Gather each partition folder's rows into few files, yet spread a large folder over tasks."""
-    if scanned_bytes(rows) <= ONE_TASK_BYTES:
+    if fits_one_task(rows):
         # Rebalancing would leave one task to open the files of all folders in turn.
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
     return rows.hint("rebalance", *columns)
