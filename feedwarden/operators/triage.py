@@ -132,7 +132,8 @@ def _counts_by_value_type(messages: DataFrame) -> DataFrame:
 def rename_candidates(events: DataFrame, messages: DataFrame) -> DataFrame:
     """Pair dropped and new fields of one type and batch by the overlap of their values.
 
-    Values are matched by joining on the value itself, which spreads even the largest field.
+    Those fields form an ``offer``. Values are matched by joining on the offer and the value itself,
+    which spreads even the largest field and pairs no fields but candidates.
     """
 
     def names(drift_type: str) -> str:
@@ -145,22 +146,33 @@ def rename_candidates(events: DataFrame, messages: DataFrame) -> DataFrame:
         added=names("new_column"),
     )
     # The same drift is reported day after day, so repeats go before the names are paired.
-    sides = sides.select("vendor_id", "dropped", "added").distinct()
-    pairs = with_columns(sides, old_name="explode(dropped)")
+    offers = summarize(
+        sides.where("size(dropped) > 0 AND size(added) > 0"),
+        ["vendor_id", "dropped", "added"],
+        offer="min(struct(batch_date, kind))",
+    )
+    offers = materialize(offers)
+    pairs = with_columns(offers, old_name="explode(dropped)")
     pairs = with_columns(pairs, new_name="explode(added)")
     pair = ["vendor_id", "old_name", "new_name"]
-    candidates = materialize(pairs.select(*pair).distinct())
+    candidates = pairs.select(*pair).distinct()
 
     field = ["vendor_id", "field_name"]
-    roles = candidates.selectExpr(
-        "vendor_id", "stack(2, old_name, true, new_name, false) AS (field_name, is_old)"
-    ).distinct()
+    roles = offers.selectExpr("*", "stack(2, dropped, true, added, false) AS (names, is_old)")
+    roles = summarize(
+        with_columns(roles, field_name="explode(names)"),
+        [*field, "is_old"],
+        offers="sort_array(collect_list(offer))",
+    )
     values = materialize(
         lookup(comparable_values(messages), roles, field, spread_by="text").distinct()
     )
-    old_values = project(values.where("is_old"), "vendor_id", "text", old_name="field_name")
-    new_values = project(values.where("NOT is_old"), "vendor_id", "text", new_name="field_name")
-    shared = summarize(old_values.join(new_values, ["vendor_id", "text"]), pair, shared="count(*)")
+    value = ["vendor_id", "text", "offers"]
+    old_values = project(values.where("is_old"), *value, old_name="field_name")
+    new_values = project(values.where("NOT is_old"), *value, new_name="field_name")
+    old, new = (with_columns(side, offer="explode(offers)") for side in (old_values, new_values))
+    common = old.join(new, ["vendor_id", "offer", "text"])
+    shared = summarize(common, [*pair, "offer"], shared="count(*)").drop("offer").distinct()
 
     scored = candidates.join(shared, pair, "left")
     for side, side_values in (("old", old_values), ("new", new_values)):
