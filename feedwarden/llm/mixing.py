@@ -8,13 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.llm.corpus import boxed, unboxed
-from feedwarden.operators.frames import project, summarize, with_columns, with_overall
+from feedwarden.operators.frames import project, stack, summarize, with_columns, with_overall
 from feedwarden.operators.skew import lookup, shuffle_partitions
 from feedwarden.scratch import materialize
 
 # The bits of a hash that a double holds exactly.
 _FRACTION_BITS = 53
 
+# The copies of a source are made where its documents lie, unless they exceed both of these.
+_MODEST_RATE = 8
+MAX_LOCAL_BYTES = 256 * 2**20
+
+# A Poisson count lies within this many standard deviations of its mean, as far as a double tells.
+_DEVIATIONS = 9
+
+# From this count on, Stirling's series gives the logarithm of a factorial to twelve decimals.
+_STIRLING_FROM = 100
+
 
 def source_rates(
     docs: DataFrame,
@@ -47,6 +57,7 @@ def mix_sources(
     temperature: float = 2.0,
     epochs: float = 1.0,
     seed: int = 0,
+    max_local_bytes: int = MAX_LOCAL_BYTES,
 ) -> DataFrame:
     """Repeat each document a Poisson number of times, at its source's rate, and shuffle globally.
 
@@ -55,15 +66,22 @@ def mix_sources(
     then ``copy`` (from 0), ``copies``, ``rate`` and ``shuffle_key``, which replace columns of these
     names. Partitions, and the rows in them, ascend by that key.
 
+    A small source with a large weight lies in few tasks but makes much of the result. If it grows
+    many times over, to more than ``max_local_bytes``, all tasks share the copying. The rows are the
+    same either way.
+
     Null and empty texts weigh one byte and pass unchanged, as do texts of any length and null ids.
     Repeated rows each get the same count. No rows give no rows.
     """
     rates = source_rates(docs, weights, temperature=temperature, epochs=epochs)
-    rates = materialize(project(rates, "rate", origin="struct(source)"))
+    swells = f"rate > {_MODEST_RATE} AND rate * size > {int(max_local_bytes)}"
+    rates = materialize(project(rates, "rate", origin="struct(source)", swells=swells))
     drawn = boxed(docs, origin="struct(source)", draw=f"xxhash64({int(seed)}L, doc_id, text)")
-    rated = lookup(drawn, rates, ["origin"], spread_by="draw")
-    counted = rated.withColumn("copies", poisson_quantile(_fraction(F.col("draw")), F.col("rate")))
-    copies = counted.selectExpr("*", "posexplode(array_repeat(true, copies)) AS (copy, present)")
+    runs = [project(_counted(drawn, rates.where("NOT swells")), "*", first="0", length="copies")]
+    if not rates.where("swells").isEmpty():
+        runs.append(_dealt_in_runs(_counted(drawn, rates.where("swells"))))
+    numbers = "IF(copies > 0, sequence(first, least(first + length, copies) - 1), NULL)"
+    copies = project(stack(runs), "*", copy=f"explode({numbers})")
     keyed = copies.withColumn("shuffle_key", _fraction(F.xxhash64("draw", "copy")))
     return _in_key_order(unboxed(keyed, "copy", "copies", "rate", "shuffle_key"))
 
@@ -71,8 +89,8 @@ def mix_sources(
 def poisson_quantile(probability: Column, mean: Column) -> Column:
     """The least count whose cumulative Poisson probability exceeds ``probability``.
 
-    Terms are kept as logarithms, so large means do not underflow. The sum ends where the rest of
-    the distribution is below the precision of a double.
+    Terms are kept as logarithms, so large means do not underflow. The sum leaves out both tails
+    where they are below the precision of a double, so its length follows the root of the mean.
     """
 
     def add_term(state: Column, count: Column) -> Column:
@@ -83,11 +101,37 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
             (state["passed"] + (mass <= probability).cast("int")).alias("passed"),
         )
 
-    counts = F.sequence(F.lit(0), F.ceil(mean + 9 * F.sqrt(mean) + 12).cast("int"))
-    start = F.struct((-mean).alias("log_term"), F.lit(0.0).alias("mass"), F.lit(0).alias("passed"))
+    reach = _DEVIATIONS * F.sqrt(mean)
+    least = F.when(mean - reach >= _STIRLING_FROM, (mean - reach).cast("int")).otherwise(0)
+    log_term = F.when(least > 0, _log_mass(least, mean)).otherwise(-mean)
+    counts = F.sequence(least, F.ceil(mean + reach + 12).cast("int"))
+    start = F.struct(log_term.alias("log_term"), F.lit(0.0).alias("mass"), least.alias("passed"))
     return F.when(mean > 0, F.aggregate(counts, start, add_term)["passed"]).otherwise(0)
 
 
+def _log_mass(count: Column, mean: Column) -> Column:
+    """The logarithm of the Poisson probability of a large ``count``, by Stirling's series."""
+    gap = mean - count
+    series = F.log(2 * math.pi * count) / 2 + 1 / (12.0 * count) - 1 / (360 * F.pow(count, 3))
+    return count * F.log1p(gap / count) - gap - series
+
+
+def _counted(drawn: DataFrame, rates: DataFrame) -> DataFrame:
+    rated = lookup(drawn, rates, ["origin"], spread_by="draw")
+    return rated.withColumn("copies", poisson_quantile(_fraction(F.col("draw")), F.col("rate")))
+
+
+def _dealt_in_runs(counted: DataFrame) -> DataFrame:
+    """Cut the copies into runs of ``length`` from ``first`` on, and deal these over all tasks.
+
+    There are as many runs as each has copies, so neither step repeats a row very often.
+    """
+    sized = project(counted, "*", length="int(ceil(sqrt(copies)))")
+    firsts = "IF(copies > 0, sequence(0, copies - 1, length), NULL)"
+    runs = project(sized, "*", first=f"explode({firsts})")
+    return runs.repartition(shuffle_partitions(runs), "draw", "first")
+
+
 def _given_weight(weights: Mapping[str | None, float]) -> Column:
     named = [(name, float(weight)) for name, weight in weights.items() if name is not None]
     table = F.create_map(*map(F.lit, chain.from_iterable(named))).cast("map<string, double>")

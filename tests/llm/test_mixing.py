@@ -1,6 +1,7 @@
 """Poisson counts against the distribution, and mixtures against their targets."""
 
 import math
+import re
 from collections import Counter
 from itertools import accumulate, count, product
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.llm.mixing import mix_sources, poisson_quantile, source_rates
 from tests.llm.corpora import documents, odd_rows
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, plan_of, tuples
 
 ADDED = ["copy", "copies", "rate", "shuffle_key"]
 
@@ -25,7 +26,8 @@ def test_quantiles_invert_the_distribution(spark):
         masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
         return next(k for k, mass in enumerate(accumulate(masses)) if mass > probability)
 
-    cases = list(product([1e-9, 0.1, 0.5, 0.9, 1 - 1e-9], [0.001, 0.7, 1.0, 12.5, 2000.0]))
+    means = [0.001, 0.7, 1.0, 12.5, 239.0, 240.0, 2000.0, 50_000.5]
+    cases = list(product([1e-9, 0.1, 0.5, 0.9, 1 - 1e-9], means))
     rows = frame(spark, "p DOUBLE, mean DOUBLE", [*cases, (0.99, 0.0)])
     assert_same_rows(
         rows.withColumn("count", poisson_quantile(F.col("p"), F.col("mean"))),
@@ -54,9 +56,18 @@ def test_order_is_global_and_depends_on_the_seed_alone(docs):
     assert mixed != tuples(mix_sources(docs, seed=1))
 
 
-def test_odd_rows_are_copied_unchanged(spark):
+def test_sharing_the_copying_of_a_small_source_changes_no_row(docs):
+    few = docs.where("source = 'web' OR doc_id = 9000")
+    weights = {"web": 1, "books": 2}
+    shared = mix_sources(few, weights, max_local_bytes=0)
+    assert re.search(r"hashpartitioning\(draw#\d+L, first#", plan_of(shared))
+    assert tuples(shared) == tuples(mix_sources(few, weights))
+
+
+@pytest.mark.parametrize("max_local_bytes", [0, 2**30])
+def test_odd_rows_are_copied_unchanged(spark, max_local_bytes):
     docs = documents(spark, odd_rows())
-    mixed = mix_sources(docs, epochs=20)
+    mixed = mix_sources(docs, epochs=20, max_local_bytes=max_local_bytes)
     assert mixed.columns == [*docs.drop(*ADDED).columns, *ADDED]
     assert_same_rows(mixed.where("copy = 0").drop(*ADDED), docs.drop(*ADDED))
     counts = tuples(mixed.where("copy = 0").select("copies"))
