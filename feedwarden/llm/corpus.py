@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.frames import project, summarize
-from feedwarden.operators.skew import spread_if_small
+from feedwarden.operators.skew import salted_join, spread_if_small
 from feedwarden.scratch import materialize
 from feedwarden.sources.tables import Table
 
@@ -58,13 +58,24 @@ def stored_with_ids(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
-def join_by_key(texts: DataFrame, keys: DataFrame, how: str = "inner") -> DataFrame:
+def join_by_key(texts: DataFrame, keys: DataFrame, how: str, key_sample: DataFrame) -> DataFrame:
     """Join bulky rows to a stored table of a few numbers per document ``key``.
 
     The texts stay where they are unless the table has too many rows to be broadcast.
     """
-    fits = keys.count() <= MAX_BROADCAST_KEYS
-    return texts.join(F.broadcast(keys) if fits else keys, "key", how)
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return texts.join(F.broadcast(keys), "key", how)
+    return shuffle_by_key(texts, keys, how, key_sample)
+
+
+def shuffle_by_key(texts: DataFrame, keys: DataFrame, how: str, key_sample: DataFrame) -> DataFrame:
+    """Join by ``key``, spreading the keys that are frequent in ``key_sample``.
+
+    Nothing in repeated rows tells them apart, so they are spread by the partition they come from.
+    """
+    return salted_join(
+        texts, keys, ["key"], how, spread_by="spark_partition_id()", key_sample=lambda: key_sample
+    )
 
 
 def surviving_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -75,9 +86,9 @@ def surviving_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     by_key = summarize(verdicts, ["key"], copies="count(*)", kept="bool_or(kept)")
     exceptions = materialize(by_key.where("copies > 1 OR NOT kept"))
     keyed = boxed(docs, key=DOCUMENT_KEY)
-    rows = join_by_key(keyed, exceptions.select("key"), "left_anti")
+    rows = join_by_key(keyed, exceptions.select("key"), "left_anti", verdicts)
     repeated = exceptions.where("kept").select("key")
     if not repeated.isEmpty():
-        once = join_by_key(keyed, repeated, "left_semi").dropDuplicates(["key"])
+        once = join_by_key(keyed, repeated, "left_semi", verdicts).dropDuplicates(["key"])
         rows = rows.unionByName(once)
     return unboxed(rows)

@@ -57,7 +57,9 @@ def content_chunks(text: Column, chunk_words: int = CHUNK_WORDS) -> Column:
 def chunk_recipes(
     docs: DataFrame, chunk_words: int = CHUNK_WORDS, identifier_digits: int = IDENTIFIER_DIGITS
 ) -> DataFrame:
-    """Per distinct document: ``key``, ``text_sha256``, ``recipe``, and how many ``copies`` it has.
+    """Each document's ``key``, ``text_sha256`` and ``recipe``, with its ``copies`` per ``part``.
+
+    Repeated rows are counted per input partition, so no count exceeds what one task has read.
 
     An identifier is the start of the chunk's SHA-256. Chunks are deduplicated by their bytes, and
     if two different ones turn out to share an identifier, the work is redone with longer ones. So
@@ -80,9 +82,10 @@ def _distinct_entries(chunked: DataFrame, digits: int) -> DataFrame:
         chunked,
         "chunks",
         key=DOCUMENT_KEY,
+        part="spark_partition_id()",
         recipe=f"transform(chunks, chunk -> left(sha2(chunk, 256), {digits}))",
     )
-    document = "struct(key, sha2(concat_ws(' ', chunks), 256) AS text_sha256, recipe)"
+    document = "struct(key, part, sha2(concat_ws(' ', chunks), 256) AS text_sha256, recipe)"
     entries = named.selectExpr(
         f"inline(arrays_zip(array({document}), array_prepend(recipe, NULL),"
         " array_prepend(chunks, NULL))) AS (document, chunk_id, chunk)"
@@ -106,17 +109,17 @@ def find_exact_copies(
     groups = summarize(
         recipes,
         ["recipe"],
-        keeper="min(struct(key.doc_id IS NULL, key)).key",
+        keeper="min(struct(key.doc_id IS NULL AS nameless, key, part))",
         group_size="sum(copies)",
     )
     groups = materialize(groups.where("group_size > 1"))
-    grouped = lookup(recipes, groups, ["recipe"], "left", spread_by="key")
+    rows = project(recipes, "*", copy="explode(sequence(1, copies))")
     return project(
-        grouped.selectExpr("*", "explode(sequence(1, copies)) AS copy"),
+        lookup(rows, groups, ["recipe"], "left", spread_by="key, part, copy"),
         "key.doc_id",
-        "coalesce(keeper, key).doc_id AS keep_id",
+        "coalesce(keeper.key, key).doc_id AS keep_id",
         "coalesce(group_size, 1) AS group_size",
-        "copy = 1 AND coalesce(keeper, key) = key AS kept",
+        "copy = 1 AND coalesce(keeper.key = key AND keeper.part = part, true) AS kept",
         "text_sha256",
         "recipe",
         "key",

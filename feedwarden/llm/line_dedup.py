@@ -16,7 +16,7 @@ import xxhash
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from feedwarden.llm.corpus import DOCUMENT_KEY, texts_of
+from feedwarden.llm.corpus import DOCUMENT_KEY, shuffle_by_key, texts_of
 from feedwarden.llm.perfect_hash import PerfectHash, build_shard
 from feedwarden.llm.tasks import map_blocks
 from feedwarden.llm.words import bounds_of
@@ -216,9 +216,9 @@ def _probe_at_shards(texts: DataFrame, index: LineIndex, min_documents: int) ->
         return probes.select(origin).take(hits)
 
     probes = project(_hashed_lines(texts, index.min_chars), "*", shard=_shard_of(shard_count))
-    probes = materialize(probes)
+    probes = materialize(project(probes, "*", part="spark_partition_id()"))
     demand = materialize(summarize(probes, ["shard"], tasks=f"ceil(count(*) / {PROBES_PER_TASK})"))
-    spread_by = ", ".join(origin)
+    spread_by = ", ".join([*origin, "part"])
     probes = lookup(probes, demand, ["shard"], spread_by=spread_by)
     probes = project(probes, "*", task=f"pmod(xxhash64({spread_by}), tasks)")
     busy = index.shards.join(demand, "shard")
@@ -227,7 +227,10 @@ def _probe_at_shards(texts: DataFrame, index: LineIndex, min_documents: int) ->
     answers = answers.applyInArrow(answer, probes.select(origin).schema)
     key = f"struct(nullif(holder, {_NO_ID}L) AS doc_id, text_hash) AS key"
     cuts = summarize(answers, [key], cuts="sort_array(collect_set(int(line)))")
-    joined = project(texts, "*", key=DOCUMENT_KEY).join(cuts, "key", "left")
+    # A text without a long line sent no probe, so it needs no key and may go to any task.
+    may_lose_lines = rf"text RLIKE '[^\n]{{{index.min_chars}}}'"
+    keyed = project(texts, "*", key=f"IF({may_lose_lines}, {DOCUMENT_KEY}, NULL)")
+    joined = shuffle_by_key(keyed, cuts, "left", key_sample=probes.selectExpr(key))
     return _without_lines(project(joined, "doc_id", "text", cuts="coalesce(cuts, array())"))
 
 

@@ -84,7 +84,7 @@ def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
         buckets="any_value(buckets)",
     )
     nodes = materialize(project(nodes, "*", node="first.row_id"))
-    keepers = _keepers(nodes.drop("buckets"), _components(nodes, texts, likeness))
+    keepers = _keepers(nodes.drop("buckets"), _components(nodes, texts, signed, likeness))
     return project(
         lookup(signed, keepers, ["digest"], "left", spread_by="row_id"),
         "key.doc_id",
@@ -126,13 +126,16 @@ def _list_array(rows) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, np.concatenate(rows).view(np.int64))
 
 
-def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _components(
+    nodes: DataFrame, texts: DataFrame, signed: DataFrame, likeness: Likeness
+) -> DataFrame:
     """Each linked ``node``'s ``component``, which is its least node; those are left out."""
     members = _bucket_members(nodes)
     pairs = materialize(project(members, a="node", b="pivot").distinct())
     paired = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
     wanted = materialize(project(nodes.join(paired, "node"), "node", "first.key"))
-    suspects = materialize(join_by_key(texts, wanted).drop("key").dropDuplicates(["node"]))
+    suspects = join_by_key(texts, wanted, "inner", key_sample=signed)
+    suspects = materialize(suspects.drop("key").dropDuplicates(["node"]))
     components = connected_components(_confirmed(pairs, suspects, likeness))
 
     unsettled = suspects.join(_unsettled(members, components), "node")
