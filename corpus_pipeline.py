@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch in which a source's share follows the square root of its size.
 
     Null is a source like any other, null and empty texts weigh one byte, and repeated rows are each
-    drawn equally often.
+    drawn on their own.
     """
     wrapped = boxed(docs, doc_id="doc_id", text="text", source="source")
     return unboxed(mixing.mix_sources(wrapped))

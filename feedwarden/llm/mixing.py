@@ -7,11 +7,17 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.llm.corpus import boxed, unboxed
+from feedwarden.llm.corpus import boxed, stored_with_ids, unboxed
 from feedwarden.operators.frames import project, stack, summarize, with_columns, with_overall
+from feedwarden.operators.ordering import with_rank
 from feedwarden.operators.skew import lookup, shuffle_partitions
 from feedwarden.scratch import materialize
 
+_SIZE = "nvl(octet_length(text), 0) + 1L"
+
+# Nothing but their place tells repeated rows apart.
+_BY_PARTITION = "spark_partition_id()"
+
 # The bits of a hash that a double holds exactly.
 _FRACTION_BITS = 53
 
@@ -39,9 +45,18 @@ def source_rates(
     corpus. ``weights`` need not add up to one; a source that they leave out gets none, and null is
     a source like any other. Without them a source weighs its size to the power 1 / ``temperature``.
     """
+    return _rates(project(docs, "source", size=_SIZE), weights, temperature, epochs)
+
+
+def _rates(
+    measured: DataFrame,
+    weights: Mapping[str | None, float] | None,
+    temperature: float,
+    epochs: float,
+) -> DataFrame:
     if temperature <= 0 or not all(0 <= x < math.inf for x in (epochs, *(weights or {}).values())):
         raise ValueError("The temperature must be positive, and epochs and weights not negative.")
-    sizes = materialize(summarize(docs, ["source"], size="sum(nvl(octet_length(text), 0) + 1)"))
+    sizes = materialize(summarize(measured, ["source"], size="sum(size)"))
     weight = F.pow("size", 1 / temperature) if weights is None else _given_weight(weights)
     weighed = sizes.withColumn("weight", weight)
     totals = with_overall(weighed, weighed, all_sizes="sum(size)", all_weights="sum(weight)")
@@ -71,12 +86,14 @@ def mix_sources(
     same either way.
 
     Null and empty texts weigh one byte and pass unchanged, as do texts of any length and null ids.
-    Repeated rows each get the same count. No rows give no rows.
+    Repeated rows each draw a count and places of their own. No rows give no rows.
     """
-    rates = source_rates(docs, weights, temperature=temperature, epochs=epochs)
+    draw = f"xxhash64({int(seed)}L, doc_id, text)"
+    measured = materialize(project(docs, "source", size=_SIZE, draw=draw))
+    rates = _rates(measured, weights, temperature, epochs)
     swells = f"rate > {_MODEST_RATE} AND rate * size > {int(max_local_bytes)}"
     rates = materialize(project(rates, "rate", origin="struct(source)", swells=swells))
-    drawn = boxed(docs, origin="struct(source)", draw=f"xxhash64({int(seed)}L, doc_id, text)")
+    drawn = _with_own_draws(boxed(docs, origin="struct(source)", draw=draw), measured)
     runs = [project(_counted(drawn, rates.where("NOT swells")), "*", first="0", length="copies")]
     if not rates.where("swells").isEmpty():
         runs.append(_dealt_in_runs(_counted(drawn, rates.where("swells"))))
@@ -116,6 +133,27 @@ def _log_mass(count: Column, mean: Column) -> Column:
     return count * F.log1p(gap / count) - gap - series
 
 
+def _with_own_draws(drawn: DataFrame, draws: DataFrame) -> DataFrame:
+    """Hash the rows that share one of the stored ``draws`` again, with their number among them.
+
+    A row that fills much of a source would otherwise decide that source's share by a single draw,
+    and all its copies would meet in a few partitions. Where the numbering depends on the layout,
+    the rows are equal, so the result does not.
+    """
+    counts = summarize(draws, ["draw"], holders="count(*)")
+    shared = materialize(counts.where("holders > 1").select("draw"))
+    if shared.isEmpty():
+        return drawn
+    single, repeated = (
+        lookup(drawn, shared, ["draw"], how, spread_by=_BY_PARTITION, key_sample=lambda: draws)
+        for how in ("left_anti", "left_semi")
+    )
+    content = "xxhash64(to_json(row, map('timeZone', 'UTC')))"
+    repeated = stored_with_ids(with_columns(repeated, content=content))
+    numbered = with_rank(repeated, ["draw"], ["content", "row_id"], "number")
+    return stack([single, project(numbered, "row", "origin", draw="xxhash64(number, draw)")])
+
+
 def _counted(drawn: DataFrame, rates: DataFrame) -> DataFrame:
     rated = lookup(drawn, rates, ["origin"], spread_by="draw")
     return rated.withColumn("copies", poisson_quantile(_fraction(F.col("draw")), F.col("rate")))

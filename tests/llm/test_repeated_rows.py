@@ -6,6 +6,7 @@ import pytest
 
 from feedwarden.llm import corpus, line_dedup
 from feedwarden.llm.exact_dedup import drop_exact_copies, find_exact_copies
+from feedwarden.llm.mixing import mix_sources
 from feedwarden.llm.near_dedup import drop_near_copies
 from tests.support import assert_same_rows, tuples
 
@@ -49,6 +50,20 @@ def test_one_of_the_repeated_rows_stays(spark, drop):
     assert_same_rows(drop(docs), docs.distinct())
 
 
+def test_repeated_rows_are_drawn_independently_and_shuffled_apart(spark):
+    mixed = mix_sources(mostly(spark, LINE).selectExpr("*", "'web' AS source"), epochs=1.5)
+    assert mixed.count() == pytest.approx(1.5 * ROWS, rel=0.04)
+    assert largest_share(mixed) < 0.2
+    assert mixed.select("shuffle_key").distinct().count() == mixed.count()
+
+
+def test_draws_of_repeated_rows_do_not_depend_on_the_layout(spark):
+    extras = ["string(id % 3) AS source", "map('page', id % 7) AS details"]
+    docs = spark.range(600).selectExpr("id % 2 AS doc_id", f"'{LINE}' AS text", *extras)
+    shuffled = docs.repartition(5)
+    assert tuples(mix_sources(docs)) == tuples(mix_sources(shuffled))
+
+
 @pytest.mark.parametrize(("text", "dropped"), [(LINE, 5759), ("short", 0)])
 def test_lines_are_cut_by_many_tasks(spark, text, dropped):
     docs = mostly(spark, text, named_copies=2)
