@@ -10,10 +10,11 @@ from feedwarden.operators.frames import last_per, project, summarize, with_colum
 from feedwarden.operators.inference import BATCH, message_shapes, shape_values
 from feedwarden.operators.monitoring import consecutive_runs
 from feedwarden.operators.profiles import comparable_values
-from feedwarden.operators.skew import lookup
+from feedwarden.operators.skew import lookup, with_group_totals
 from feedwarden.scratch import materialize
 
 _EVENT = [*BATCH, "event_seq"]
+_OFFER = ["vendor_id", "offer"]
 
 
 def episodes(detection: Detection) -> DataFrame:
@@ -135,35 +136,14 @@ def rename_candidates(events: DataFrame, messages: DataFrame) -> DataFrame:
     Those fields form an ``offer``. Values are matched by joining on the offer and the value itself,
     which spreads even the largest field and pairs no fields but candidates.
     """
-
-    def names(drift_type: str) -> str:
-        return f"sort_array(collect_list(field_name) FILTER (WHERE drift_type = '{drift_type}'))"
-
-    sides = summarize(
-        events,
-        [*BATCH, "coalesce(old_type, new_type) AS kind"],
-        dropped=names("dropped_column"),
-        added=names("new_column"),
-    )
-    # The same drift is reported day after day, so repeats go before the names are paired.
-    offers = summarize(
-        sides.where("size(dropped) > 0 AND size(added) > 0"),
-        ["vendor_id", "dropped", "added"],
-        offer="min(struct(batch_date, kind))",
-    )
-    offers = materialize(offers)
-    pairs = with_columns(offers, old_name="explode(dropped)")
-    pairs = with_columns(pairs, new_name="explode(added)")
+    offered = _offered_fields(events)
+    dropped = project(offered.where("is_old"), *_OFFER, old_name="field_name")
+    added = project(offered.where("NOT is_old"), *_OFFER, new_name="field_name")
     pair = ["vendor_id", "old_name", "new_name"]
-    candidates = pairs.select(*pair).distinct()
+    candidates = lookup(added, dropped, _OFFER, spread_by="new_name").select(*pair).distinct()
 
     field = ["vendor_id", "field_name"]
-    roles = offers.selectExpr("*", "stack(2, dropped, true, added, false) AS (names, is_old)")
-    roles = summarize(
-        with_columns(roles, field_name="explode(names)"),
-        [*field, "is_old"],
-        offers="sort_array(collect_list(offer))",
-    )
+    roles = summarize(offered, [*field, "is_old"], offers="sort_array(collect_list(offer))")
     values = materialize(
         lookup(comparable_values(messages), roles, field, spread_by="text").distinct()
     )
@@ -171,7 +151,7 @@ def rename_candidates(events: DataFrame, messages: DataFrame) -> DataFrame:
     old_values = project(values.where("is_old"), *value, old_name="field_name")
     new_values = project(values.where("NOT is_old"), *value, new_name="field_name")
     old, new = (with_columns(side, offer="explode(offers)") for side in (old_values, new_values))
-    common = old.join(new, ["vendor_id", "offer", "text"])
+    common = old.join(new, [*_OFFER, "text"])
     shared = summarize(common, [*pair, "offer"], shared="count(*)").drop("offer").distinct()
 
     scored = candidates.join(shared, pair, "left")
@@ -184,5 +164,27 @@ def rename_candidates(events: DataFrame, messages: DataFrame) -> DataFrame:
         shared_values="shared",
         similarity="coalesce(try_divide(shared, old + new - shared), 0D)",
     )
-    best_first = "PARTITION BY vendor_id, old_name ORDER BY similarity DESC, new_name"
-    return with_columns(scored, is_best=f"similarity > 0 AND row_number() OVER ({best_first}) = 1")
+    best = "min(struct(-similarity AS distance, new_name))"
+    ranked = with_group_totals(scored, ["vendor_id", "old_name"], spread_by="new_name", best=best)
+    return with_columns(ranked, is_best="similarity > 0 AND new_name = best.new_name").drop("best")
+
+
+def _offered_fields(events: DataFrame) -> DataFrame:
+    """The fields of each ``offer`` that has both kinds; a dropped one ``is_old``.
+
+    The same drift is reported day after day, so only the first of equal offers stays. They are
+    recognised by a 128-bit digest that combines before the shuffle, whatever their width.
+    """
+    fields = project(
+        events.where("drift_type IN ('dropped_column', 'new_column')"),
+        "vendor_id",
+        "field_name",
+        offer="struct(batch_date, coalesce(old_type, new_type) AS kind)",
+        is_old="drift_type = 'dropped_column'",
+    )
+    fields = materialize(fields)
+    halves = ", ".join(f"bit_xor(xxhash64({half}, is_old, field_name))" for half in range(2))
+    offers = summarize(fields, _OFFER, digest=f"array({halves})", mixed="min(is_old) < max(is_old)")
+    firsts = summarize(offers.where("mixed"), ["vendor_id", "digest"], offer="min(offer)")
+    firsts = materialize(firsts.select(*_OFFER))
+    return materialize(lookup(fields, firsts, _OFFER, "left_semi", spread_by="field_name"))

@@ -12,7 +12,7 @@ from feedwarden.session import run_together
 from feedwarden.sources.tables import FEED, REGISTRY
 from tests.columns import COLUMNS, columns_of
 from tests.expectations import OPEN_COLUMNS, expected_rows
-from tests.support import assert_same_rows, at, contract, delivery, frame, tuples
+from tests.support import assert_same_rows, at, contract, delivery, frame, tuples, write_rows
 
 SPLITTING_BATCHES = [
     "build_run_audit",
@@ -21,6 +21,7 @@ SPLITTING_BATCHES = [
     "detect_drift_with_nullability",
     "draft_contracts",
     "infer_live_schema",
+    "rename_candidates_by_value",
     "stream_detect_drift",
 ]
 
@@ -49,3 +50,14 @@ def test_a_vendor_that_uses_ids_as_keys_is_compared_by_many_tasks(spark, as_if_l
     found = tuples(events.selectExpr("event_seq", "field_name", "spark_partition_id()"))
     assert_same_rows([row[:2] for row in found], enumerate(["label → title", "total", *names], 1))
     assert max(Counter(row[2] for row in found).values()) < 0.4 * len(found)
+
+
+def test_the_rename_candidates_of_one_field_are_scored_by_many_tasks(spark, as_if_large, tmp_path):
+    names = [f"order_{number:04}" for number in range(3000)]
+    messages = [delivery(n, at(4), "acme", {name: n}) for n, name in enumerate(names)]
+    write_rows(FEED, [delivery(-1, at(3), "acme", {"total": 7}), *messages], FEED.inside(tmp_path))
+    write_rows(REGISTRY, [contract("acme", total="INT")], REGISTRY.inside(tmp_path))
+    candidates = named_queries()["rename_candidates_by_value"](spark, str(tmp_path))
+    found = tuples(candidates.selectExpr("new_name", "is_best", "spark_partition_id()"))
+    assert_same_rows([row[:2] for row in found], [(name, name == names[7]) for name in names])
+    assert max(Counter(row[2] for row in found).values()) < 0.4 * len(found)
