@@ -16,6 +16,9 @@ ONE_TASK_BYTES = 32 * 2**20
 _USUAL_EXPANSION = 16
 _EXTREME_EXPANSION = 256
 
+# A broadcast row takes at least one word for its null flags and one for its key.
+_SMALLEST_ROW_BYTES = 16
+
 # Hot keys are cut into pieces smaller than a partition, since hashing stacks some of them up.
 _PIECES_PER_PARTITION = 4
 
@@ -47,7 +50,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table, unpacked, is within the budget that the broadcast threshold implies.
 
     The planner's estimate errs both ways: contracts made from one template compress a hundredfold,
-    and an aggregate is taken to be as large as its input. So all but tiny tables are measured.
+    and an aggregate is taken to be as large as its input. So all but tiny tables are measured,
+    unless the footers of a stored table already show too many rows.
     """
     budget = _planner_settings(table).autoBroadcastJoinThreshold() * _USUAL_EXPANSION
     if budget <= 0:
@@ -55,10 +59,20 @@ def fits_broadcast(table: DataFrame) -> bool:
     estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if estimate * _EXTREME_EXPANSION <= budget:
         return True
+    if estimate > budget and _is_stored(table) and table.count() * _SMALLEST_ROW_BYTES > budget:
+        return False
     [size] = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
     return size <= budget
 
 
+def _is_stored(table: DataFrame) -> bool:
+    """Whether the table has one row for each row of some files, so that a count reads no column."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def _planner_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 

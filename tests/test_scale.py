@@ -83,6 +83,14 @@ def test_a_small_file_that_unpacks_to_a_large_table_is_not_broadcast(spark):
         assert not fits_broadcast(stored("repeat('the same template', 100)"))
 
 
+def test_a_stored_table_with_too_many_rows_is_refused_without_reading_them(spark):
+    stored = materialize(spark.range(100_000).selectExpr("xxhash64(id) AS key"))
+    unreadable = stored.selectExpr("key", "string(raise_error(string(key))) AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert not fits_broadcast(unreadable)
+        assert fits_broadcast(stored.where("key % 10000 = 0"))
+
+
 def test_a_small_aggregate_of_a_large_table_is_broadcast(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert fits_broadcast(spark.range(100_000).selectExpr("id % 3 AS key").distinct())
