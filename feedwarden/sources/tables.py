@@ -54,15 +54,19 @@ class Table:
         """The table from a folder that holds every table under its own name."""
         return self.read(spark, self.inside(folder))
 
-    def stream(self, spark: SparkSession, location: str, files_per_pull: int) -> DataFrame:
-        """The files at ``location`` as they arrive, at most ``files_per_pull`` at a time."""
+    def stream(
+        self, spark: SparkSession, location: str, files_per_pull: int, remembered_days: int
+    ) -> DataFrame:
+        """The files at ``location`` as they arrive, at most ``files_per_pull`` at a time.
+
+        Files modified over ``remembered_days`` before the newest one count as read.
+        """
         if filesystem.is_file(spark, location):
             # The file source takes a folder or a glob, so a lone file is named by a glob.
             folder, _, name = filesystem.qualified(spark, location).rpartition("/")
             location = f"{folder}/{{{name}}}"
         reader = configure(spark).readStream.schema(self.schema)
-        # By default the source ignores files a week older than the newest one it has seen.
-        reader = reader.options(maxFilesPerTrigger=files_per_pull, maxFileAge="36500d")
+        reader = reader.options(maxFilesPerTrigger=files_per_pull, maxFileAge=f"{remembered_days}d")
         # Folders by day that appear later must not change the stream's columns.
         reader = reader.option("recursiveFileLookup", True)
         return reader.parquet(location).selectExpr(*self.columns)

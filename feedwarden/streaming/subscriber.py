@@ -26,11 +26,16 @@ class Pacing:
     """How much a subscriber takes at a time and how often.
 
     With ``until_caught_up`` it works through what has arrived, without pauses, and then ends.
+
+    A subscriber keeps the names of its input files in memory for ``remembered_days``, counted back
+    from the newest modification time, and takes older files as read. The default skips no file.
+    Lower it where files are stamped as they arrive; the times of their rows do not matter.
     """
 
     files_per_pull: int = 100
     interval_seconds: int = 30
     until_caught_up: bool = False
+    remembered_days: int = 36500
 
 
 class Subscriber(ABC):
@@ -82,8 +87,9 @@ class Subscriber(ABC):
     def _stream(self, table: Table, source: Source) -> DataFrame:
         if isinstance(source, DataFrame):
             return source.select(*table.columns)
-        stream = table.stream(self.spark, source, self.pacing.files_per_pull)
-        if self.pacing.until_caught_up:
+        pacing = self.pacing
+        stream = table.stream(self.spark, source, pacing.files_per_pull, pacing.remembered_days)
+        if pacing.until_caught_up:
             return spread_if_small(stream, sized_like=table.read(self.spark, source))
         return stream
 
