@@ -20,9 +20,13 @@ from feedwarden.session import run_together
 from feedwarden.sources.sinks import log_in
 from feedwarden.sources.tables import AGENT_REPLIES, DRIFT_LOG, DRIFT_MESSAGES
 from feedwarden.streaming.subscriber import Source, Subscriber
+from feedwarden.vocabulary import HISTORY_LENGTH
 
 _TIMELINE_ORDER = ("published_at", "message_id", "event_id")
 
+# How far before a late message its lead-in is sought, before all of history is.
+_LOOK_BACK_DAYS = (1, 32)
+
 
 def replies_to(messages: DataFrame, location: str) -> DataFrame:
     """The stored replies to some messages; only files in the range of their ids are read."""
@@ -32,6 +36,29 @@ def replies_to(messages: DataFrame, location: str) -> DataFrame:
     return lookup(nearby, ids, ["message_id"], "left_semi", spread_by="reply_id")
 
 
+def history_around(history: DataFrame, late: DataFrame) -> DataFrame:
+    """Each ``late`` vendor's entries from its ``since`` on, and at least the five before, if any.
+
+    The search widens only for vendors that are still short of entries, and its bounds reach the
+    scan. So a busy vendor's late message reads a day or so of history. Entries may repeat.
+    """
+
+    def entries_of(vendors: DataFrame, rows: DataFrame) -> DataFrame:
+        return lookup(rows, vendors, ["vendor_id"], spread_by="message_id, event_id")
+
+    found = []
+    for days in _LOOK_BACK_DAYS:
+        [start] = late.selectExpr(f"unix_micros(min(since) - INTERVAL {24 * days} HOURS)").first()
+        recent = history.where(f"published_at >= timestamp_micros({start})")
+        found.append(materialize(entries_of(late, recent).distinct()))
+        counts = summarize(found[-1], ["vendor_id"], earlier="count_if(published_at < since)")
+        settled = counts.where(f"earlier >= {HISTORY_LENGTH}")
+        late = materialize(late.join(settled, "vendor_id", "left_anti"))
+        if late.isEmpty():
+            return stack(found).drop("since")
+    return stack([*found, entries_of(late, history)]).drop("since")
+
+
 class DriftResolver(Subscriber):
     """Log each drift message once as the model decided it, and heal contracts along the way.
 
@@ -72,7 +99,7 @@ class RuleResolver(Subscriber):
 
     ``tails`` has the last five entries of each vendor's history, which is all that messages in
     order need. A late message can make the ones after it repeats, or push a repeat out of their
-    view. Only for its vendor is the whole history read, and decided again from that message on.
+    view. Only for its vendor is the :func:`history_around` it read, and decided again from it on.
     """
 
     def __init__(self, spark: SparkSession, messages: Source, log: str, output: str):
@@ -128,10 +155,16 @@ class RuleResolver(Subscriber):
         starts = materialize(summarize(new, ["vendor_id"], since="min(published_at)"))
         tails = self.tails.current(before=number + 1)
         parts = [new, tails]
-        late = tails.join(starts, "vendor_id").where("published_at >= since").select("vendor_id")
+        ends = summarize(
+            tails.join(starts, "vendor_id"),
+            starts.columns,
+            entries="count(*)",
+            last="max(published_at)",
+        )
+        # A tail that is not full is the vendor's whole history.
+        late = ends.where(f"last >= since AND entries >= {HISTORY_LENGTH}").select(starts.columns)
         if not late.isEmpty():
-            history, entry = stack([known, self._logged()]), "message_id, event_id"
-            parts.append(lookup(history, late.distinct(), ["vendor_id"], spread_by=entry))
+            parts.append(history_around(stack([known, self._logged()]), materialize(late)))
         entries = lookup(stack(parts).distinct(), starts, ["vendor_id"], spread_by="published_at")
         lead_in = last_events(entries.where("published_at < since"), *_TIMELINE_ORDER)
         return stack([lead_in.drop("position"), entries.where("published_at >= since")])

@@ -1,7 +1,9 @@
 """Subscribers that run together, and what a pull costs once much history has built up."""
 
 import json
+import os
 from contextlib import ExitStack, contextmanager
+from datetime import timedelta
 from pathlib import Path
 from uuid import uuid4
 
@@ -28,7 +30,7 @@ from feedwarden.streaming.detector import DriftDetector
 from feedwarden.streaming.feed_watchers import WindowedSchema
 from feedwarden.streaming.heal_loop import HealLoop
 from feedwarden.streaming.live_log import ApprovalApplier, SharedDriftLog
-from feedwarden.streaming.resolvers import DriftResolver, RuleResolver
+from feedwarden.streaming.resolvers import DriftResolver, RuleResolver, history_around
 from feedwarden.streaming.subscriber import Pacing
 from feedwarden.streaming.topic_watchers import ReplyTimeouts
 from tests.brute_force.drift import stream_heal_loop
@@ -192,6 +194,32 @@ def test_decisions_settle_a_new_event_in_any_order_of_arrival(spark, folder):
     assert tuples(shared.pending_approvals().select("source_id")) == [("2",)]
 
 
+def test_the_search_for_a_lead_in_widens_only_for_vendors_that_need_it(spark):
+    hours_apart = {"busy": 1, "weekly": 24 * 6, "rare": 24 * 30}
+    entries = [
+        (vendor, at(20) - timedelta(hours=step * hours), step, None)
+        for vendor, hours in hours_apart.items()
+        for step in range(-2, 100)
+    ]
+    schema = "vendor_id STRING, published_at TIMESTAMP, message_id BIGINT, event_id STRING"
+    late = frame(spark, "vendor_id STRING, since TIMESTAMP", [(v, at(20)) for v in hours_apart])
+    # A journal holds a decision once for every time that it was revised.
+    found = history_around(frame(spark, schema, entries * 5), late).distinct()
+    oldest_step = {"busy": 24, "weekly": 5, "rare": 99}
+    assert_same_rows(found, [entry for entry in entries if entry[2] <= oldest_step[entry[0]]])
+
+
+@pytest.mark.parametrize(("options", "read"), [({}, [1, 2, 3]), ({"remembered_days": 7}, [1, 3])])
+def test_only_a_shortened_memory_skips_a_file_with_an_old_stamp(spark, folder, options, read):
+    archiver = FeedArchiver(spark, FEED.inside(folder), f"{folder}/archiver")
+    for number, modified in enumerate([at(20), at(1), at(30)], start=1):
+        row = delivery(number, at(3), "shop", {"id": 1}, sequence=number)
+        file = write_rows(FEED, [row], f"{FEED.inside(folder)}/{number}.parquet")
+        os.utime(file, (modified.timestamp(),) * 2)
+        result = archiver.run(Pacing(until_caught_up=True, **options))
+    assert_same_rows(result.select("message_id"), zip(read))
+
+
 def rows_read_by(spark, subscriber, counted: set) -> int:
     """The rows that the subscriber's stages have read from files since the last call."""
     context = spark.sparkContext
