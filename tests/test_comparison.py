@@ -1,7 +1,12 @@
 """How differences between a contract and a batch are classified."""
 
+import random
+from itertools import product
+from operator import itemgetter
+
 import pytest
 
+from feedwarden.operators import closed_loop
 from feedwarden.operators.comparison import classify
 from feedwarden.operators.detection import Detection
 from feedwarden.sources.tables import FEED, REGISTRY
@@ -77,6 +82,32 @@ def test_severity_of_type_changes(spark):
     )
 
 
+def test_the_replay_classifies_any_batch_as_the_detector_does(spark):
+    chance, kinds = random.Random(0), [None, None, "INT", "BIGINT", "FLOAT", "DOUBLE", "STRING"]
+    names = ["", "a", "B", "a → b", "é", "😀", "ｚ", "z"]
+    pairs = [pair for pair in product(kinds, kinds) if any(pair)]
+    batches = [
+        {name: chance.choice(pairs) for name in chance.sample(names, 1 + number % 8)}
+        for number in range(2000)
+    ]
+    differences = [
+        (number, name, old, new)
+        for number, types in enumerate(batches)
+        for name, (old, new) in types.items()
+        if old != new
+    ]
+    schema = "batch INT, field_name STRING, old_type STRING, new_type STRING"
+    columns = ["event_seq", *EVENT[:-1]]
+    assert_same_rows(
+        classify(frame(spark, schema, differences), ["batch"]).select("batch", *columns),
+        [
+            (number, *itemgetter(*columns)(event))
+            for number, types in enumerate(batches)
+            for event in closed_loop._classify(types)
+        ],
+    )
+
+
 @pytest.mark.parametrize("pull_size", [1, 37])
 def test_copies_count_in_every_pull_they_reach_into(spark, awkward_folder, pull_size):
     feed, registry = FEED.load(spark, awkward_folder), REGISTRY.load(spark, awkward_folder)
