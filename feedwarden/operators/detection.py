@@ -26,6 +26,9 @@ from feedwarden.operators.skew import fits_broadcast, fits_one_task, lookup, wit
 from feedwarden.scratch import materialize
 from feedwarden.vocabulary import BECAME_REQUIRED, SEVERITY_BY_TYPE_CHANGE
 
+# One task merges the fields of about this many messages, however long the backlog of pulls is.
+MESSAGES_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Detection:
@@ -44,15 +47,36 @@ class Detection:
         """Compare what each vendor has in each pull of ``pull_size`` deliveries."""
         shapes = message_shapes(valid_messages(feed))
         placed = shapes.join(pull_numbers(feed, pull_size), "message_id")
-        return cls.of_pulls(with_columns(placed, pull_number="explode(pull_numbers)"), registry)
+        pulled = with_columns(placed, pull_number="explode(pull_numbers)")
+        return cls.of_pulls(pulled, registry, feed.count())
 
     @classmethod
-    def of_pulls(cls, shapes: DataFrame, registry: DataFrame) -> "Detection":
-        """Compare messages that are reduced to their shapes and have a ``pull_number``."""
+    def of_pulls(cls, shapes: DataFrame, registry: DataFrame, messages: int) -> "Detection":
+        """Compare up to so many ``messages``, reduced to their shapes and with a ``pull_number``.
+
+        A pull bounds its batches, so each meets its contract as one row, and only the fields that
+        differ become rows again. Shapes compress too well for their bytes to size the tasks.
+        """
         keys = ("pull_number", "vendor_id")
-        # Batches are small here, so moving whole messages is cheaper than moving their fields.
-        values = shape_values(shapes.repartition(*keys), *keys, "published_at")
-        return cls.of(observe_values(values, keys), registry, keys)
+        cores = shapes.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, -(-messages // MESSAGES_PER_TASK))
+        values = shape_values(shapes.repartition(tasks, *keys), *keys, "published_at")
+        declared = project(
+            active_contracts(registry),
+            "vendor_id",
+            contract_version="version",
+            types=types_by_name("fields"),
+        )
+        batches = lookup(
+            _sent_types(observe_values(values, keys), keys),
+            materialize(declared),
+            ["vendor_id"],
+            "left",
+            spread_by="pull_number",
+            key_sample=lambda: shapes,
+        )
+        findings = classify(_differences(batches, keys), keys)
+        return cls(with_columns(findings, detected_at="last_seen"), keys)
 
     @classmethod
     def of(
@@ -125,6 +149,37 @@ class Detection:
         )
 
 
+def _sent_types(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per batch, with the merged type of each field that was ``sent``, by name."""
+    field = f"IF(field_name IS NULL, NULL, struct(field_name, {merged_type('type_mask')}))"
+    return summarize(
+        observations,
+        keys,
+        sent=f"map_from_entries(collect_list({field}))",
+        message_count="sum(leading_count)",
+        first_seen="min(first_seen)",
+        last_seen="max(last_seen)",
+    )
+
+
+def _differences(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fields on which ``types`` and ``sent`` disagree, and a row without field per batch."""
+    field = "struct(name AS field_name, declared AS old_type, seen AS new_type)"
+    fields = f"map_values(map_zip_with(types, sent, (name, declared, seen) -> {field}))"
+    differing = f"filter({fields}, f -> f.old_type IS DISTINCT FROM f.new_type)"
+    is_compared = "types IS NOT NULL AND size(sent) > 0"
+    return batches.selectExpr(
+        *keys,
+        "types IS NOT NULL AS has_contract",
+        "size(sent) > 0 AS has_fields",
+        "contract_version",
+        "message_count",
+        "first_seen",
+        "last_seen",
+        f"inline(concat(IF({is_compared}, {differing}, array()), array(NULL)))",
+    )
+
+
 def _both_sides(observations: DataFrame, contracts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each batch's observed fields, its contract's fields, and rows without field for itself.
 

@@ -114,13 +114,13 @@ class HealLoop(Subscriber):
         self._step(stack([self._held(), arrivals.drop("letter")]), number + 1, is_last=False)
 
     def _step(self, shapes: DataFrame, intakes: int, is_last: bool) -> None:
-        step, done = self.progress.size(), self._reached().pulls
-        pulls = done + (shapes.count() + (self.pull_size - 1 if is_last else 0)) // self.pull_size
+        step, done, waiting = self.progress.size(), self._reached().pulls, shapes.count()
+        pulls = done + (waiting + (self.pull_size - 1 if is_last else 0)) // self.pull_size
         ranked = with_rank(shapes, [], ["published_at", "message_id"], "place")
         ranked = with_columns(ranked, pull_number=f"{done} + 1 + (place - 1) DIV {self.pull_size}")
         due = ranked.where(f"pull_number <= {pulls} AND vendor_id IS NOT NULL")
         registry, recent = self._shared.versions.active(), self.recent.current(before=step + 1)
-        decided = closed_loop.replay(Detection.of_pulls(due, registry), registry, recent)
+        decided = closed_loop.replay(Detection.of_pulls(due, registry, waiting), registry, recent)
         run_together(
             self.spark,
             lambda: self.events.commit(decided, step),
