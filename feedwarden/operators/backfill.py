@@ -1,13 +1,21 @@
 """Rewriting past records in the shape of their vendor's newest contract."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from feedwarden.functions.text import bind
 from feedwarden.functions.value_types import misfit_bits
-from feedwarden.operators.conformance import bit_of, with_vendor_rules
-from feedwarden.operators.envelopes import once_by_day, valid_messages
-from feedwarden.operators.frames import evaluate_once, project
-from feedwarden.operators.inference import with_field_types, with_value_texts
+from feedwarden.operators.conformance import with_vendor_rules
+from feedwarden.operators.envelopes import once_by_day
+from feedwarden.operators.folding import map_columns
+from feedwarden.operators.frames import project
+from feedwarden.operators.payloads import decode_with_values
+
+_RESHAPED_SCHEMA = (
+    "members STRING, renamed ARRAY<STRING>, unfit ARRAY<STRING>, unused ARRAY<STRING>,"
+    " set_aside MAP<STRING, STRING>"
+)
 
 
 def reshape_records(feed: DataFrame, contracts: DataFrame, days: int) -> DataFrame:
@@ -24,32 +32,74 @@ def reshape_records(feed: DataFrame, contracts: DataFrame, days: int) -> DataFra
         {misfit_bits("f.field_type")} AS misfits
     ))"""
     shapes = project(contracts, "vendor_id", "version", wanted=wanted)
-    messages = with_vendor_rules(valid_messages(once_by_day(feed, days)), shapes, "inner", feed)
-    taken = bind(
-        "key",
-        "get(filter(f.names, name -> array_contains(field_names, name)), 0)",
-        f"struct(f.name, f.label, key AS key, ({bit_of('key')} & f.misfits) != 0 AS is_unfit)",
-    )
-    matched = evaluate_once(
-        with_value_texts(with_field_types(messages)), taken=f"transform(wanted, f -> {taken})"
-    )
-    matched = evaluate_once(
-        matched,
-        unfit="filter(taken, f -> f.is_unfit)",
-        unused_keys="sort_array(array_except(field_names, taken.key))",
-    )
-    member = "f.label || ':' || nvl(IF(f.is_unfit, NULL, try_element_at(texts, f.key)), 'null')"
-    is_set_aside = "array_contains(unused_keys, key) OR array_contains(unfit.key, key)"
+    valid = decode_with_values(once_by_day(feed, days)).where("reason IS NULL")
+    messages = with_vendor_rules(valid, shapes, "inner", feed)
+    given = ["wanted", "field_names", "type_bits", "map_values(texts)"]
     return project(
-        matched,
+        messages.withColumn("reshaped", map_columns(_reshape, _RESHAPED_SCHEMA, *given)),
         "batch_date",
         "published_at",
         "message_id",
         "vendor_id",
         "version",
-        record=f"'{{' || concat_ws(',', transform(taken, f -> {member})) || '}}'",
-        renamed_fields="sort_array(filter(taken, f -> f.key != f.name).name)",
-        unfit_fields="sort_array(unfit.name)",
-        unused_keys="unused_keys",
-        set_aside=f"map_filter(texts, (key, text) -> {is_set_aside})",
+        record="'{' || reshaped.members || '}'",
+        renamed_fields="sort_array(reshaped.renamed)",
+        unfit_fields="sort_array(reshaped.unfit)",
+        unused_keys="sort_array(reshaped.unused)",
+        set_aside="reshaped.set_aside",
     )
+
+
+def _reshape(wanted: pa.Array, names: pa.Array, bits: pa.Array, texts: pa.Array) -> pa.Array:
+    """Fill the ``wanted`` fields of a batch of messages from the values that each has sent."""
+    fields, keys, values = wanted.flatten(), names.flatten(), texts.flatten()
+    places = _places(wanted, names)
+    is_absent = places < 0
+    taken = pa.array(places, mask=is_absent)
+    misfits = fields.field("misfits").to_numpy()
+    is_unfit = (bits.flatten().take(taken).fill_null(0).to_numpy() & misfits) != 0
+    is_renamed = np.array(pc.not_equal(keys.take(taken), fields.field("name")).fill_null(False))
+    is_unused = np.ones(len(keys), bool)
+    is_unused[places[~is_absent]] = False
+    is_aside = is_unused.copy()
+    is_aside[places[is_unfit]] = True
+
+    def offsets(lists: pa.Array, is_kept: np.ndarray) -> pa.Array:
+        starts = np.searchsorted(_owners(lists)[is_kept], np.arange(len(lists) + 1))
+        return pa.array(starts, pa.int32())
+
+    def regrouped(lists: pa.Array, items: pa.Array, is_kept: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(offsets(lists, is_kept), items.filter(is_kept))
+
+    fitting = values.take(pa.array(places, mask=is_absent | is_unfit)).fill_null("null")
+    members = pc.binary_join_element_wise(fields.field("label"), fitting, ":")
+    columns = {
+        "members": pc.binary_join(regrouped(wanted, members, np.ones(len(fields), bool)), ","),
+        "renamed": regrouped(wanted, fields.field("name"), is_renamed),
+        "unfit": regrouped(wanted, fields.field("name"), is_unfit),
+        "unused": regrouped(names, keys, is_unused),
+        "set_aside": pa.MapArray.from_arrays(
+            offsets(names, is_aside), keys.filter(is_aside), values.filter(is_aside)
+        ),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+
+def _places(wanted: pa.Array, names: pa.Array) -> np.ndarray:
+    """For each wanted field, the place among all keys of the first of its names sent, else -1."""
+    choices, keys = wanted.flatten().field("names"), names.flatten().dictionary_encode()
+    unsent, fields = len(keys.dictionary), _owners(choices)
+    codes = pc.index_in(choices.flatten(), keys.dictionary).fill_null(unsent).to_numpy()
+    # One number stands for a message together with a name.
+    sent = _owners(names) * (unsent + 1) + keys.indices.to_numpy()
+    sought = _owners(wanted)[fields] * (unsent + 1) + codes
+    found = pc.index_in(sought, pa.array(sent)).fill_null(-1).to_numpy()
+    filled, first = np.unique(fields[found >= 0], return_index=True)
+    places = np.full(len(choices), -1)
+    places[filled] = found[found >= 0][first]
+    return places
+
+
+def _owners(lists: pa.Array) -> np.ndarray:
+    """For each item of the flattened lists, the number of its list."""
+    return pc.list_parent_indices(lists).to_numpy()

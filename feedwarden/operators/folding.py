@@ -6,7 +6,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +34,11 @@ def map_batches(
     return rows.mapInArrow(run, result_type)
 
 
+def map_columns(step: Callable[..., pa.Array], schema: str, *expressions: str) -> Column:
+    """The structs of ``schema`` that ``step`` makes of some columns; others stay in the JVM."""
+    return F.arrow_udf(step, StructType.fromDDL(schema))(*map(F.expr, expressions))
+
+
 def fold_in_order(
     rows: DataFrame,
     key: str,
