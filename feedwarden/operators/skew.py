@@ -104,8 +104,9 @@ def salted_join(
     *,
     spread_by: str,
     key_sample: Callable[[], DataFrame] | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
-    """A :func:`lookup` that shuffles both sides.
+    """A :func:`lookup` that shuffles both sides, unless Spark ``may_broadcast`` a small one.
 
     Each key that would fill more than one shuffle partition is salted over as many as it needs, by
     a hash of the ``spread_by`` columns, and only its table rows are repeated. Rows with a null key
@@ -121,6 +122,7 @@ def salted_join(
     salt = f"IF({has_null}, {draw}, pmod({draw}, {salts}))"
     left = with_columns(rows.join(hot, keys, "left"), _salt=salt)
     right = with_columns(table.join(hot, keys, "left"), _salt=f"explode(sequence(0, {salts} - 1))")
+    right = right if may_broadcast else right.hint("merge")
     return left.drop("_salts").join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -138,15 +140,18 @@ def with_group_totals(
     """Add aggregates over each row's whole ``group``, in which null is a value like any other.
 
     A window would hand a group to one task, so beyond :func:`fits_one_task` the totals combine
-    before the shuffle and come back by :func:`lookup`.
+    before the shuffle and come back by :func:`salted_join`. There may be nearly as many groups as
+    rows, so a broadcast of the totals would pass a share of the input through the driver.
     """
     columns = ", ".join(group)
     if fits_one_task(rows):
         windows = {name: f"{sql} OVER (PARTITION BY {columns})" for name, sql in aggregates.items()}
         return with_columns(rows, **windows)
     stored = with_columns(materialize(rows), _group=f"struct({columns})")
-    totals = materialize(summarize(stored, ["_group"], **aggregates))
-    return lookup(stored, totals, ["_group"], spread_by=spread_by).drop("_group")
+    totals = summarize(stored, ["_group"], **aggregates)
+    return salted_join(
+        stored, totals, ["_group"], "left", spread_by=spread_by, may_broadcast=False
+    ).drop("_group")
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:

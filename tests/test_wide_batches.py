@@ -1,5 +1,6 @@
 """The plans of a large feed, in which one batch may have any number of fields."""
 
+import re
 from collections import Counter
 from functools import partial
 
@@ -12,7 +13,16 @@ from feedwarden.session import run_together
 from feedwarden.sources.tables import FEED, REGISTRY
 from tests.columns import COLUMNS, columns_of
 from tests.expectations import OPEN_COLUMNS, expected_rows
-from tests.support import assert_same_rows, at, contract, delivery, frame, tuples, write_rows
+from tests.support import (
+    assert_same_rows,
+    at,
+    contract,
+    delivery,
+    frame,
+    plan_of,
+    tuples,
+    write_rows,
+)
 
 SPLITTING_BATCHES = [
     "build_run_audit",
@@ -61,3 +71,10 @@ def test_the_rename_candidates_of_one_field_are_scored_by_many_tasks(spark, as_i
     found = tuples(candidates.selectExpr("new_name", "is_best", "spark_partition_id()"))
     assert_same_rows([row[:2] for row in found], [(name, name == names[7]) for name in names])
     assert max(Counter(row[2] for row in found).values()) < 0.4 * len(found)
+
+
+def test_the_totals_of_many_groups_do_not_pass_through_a_broadcast(spark):
+    rows = spark.range(3000).selectExpr("id", "IF(id < 1000, NULL, id DIV 2) AS batch")
+    totalled = skew.with_group_totals(rows, ["batch"], spread_by="id", total="sum(id)")
+    assert re.search(r"SortMergeJoin \[_group#\d+, _salt", plan_of(totalled))
+    assert_same_rows(totalled, rows.selectExpr("*", "sum(id) OVER (PARTITION BY batch) AS total"))
