@@ -11,7 +11,8 @@ from feedwarden.functions.text import first_label
 from feedwarden.functions.value_types import Bit, misfit_bits
 from feedwarden.operators.envelopes import decode, once_by_day, valid_messages, with_header
 from feedwarden.operators.frames import evaluate_once, project, summarize, with_columns
-from feedwarden.operators.inference import BATCH, with_field_types, with_value_texts
+from feedwarden.operators.inference import BATCH, with_field_types
+from feedwarden.operators.payloads import decode_with_values
 from feedwarden.operators.skew import lookup
 
 # Parsing this share of the feed is enough to tell which vendors need salting.
@@ -44,7 +45,7 @@ def sort_records(feed: DataFrame, contracts: DataFrame, days: int) -> DataFrame:
     which lose no digit. All others keep their bytes in ``data`` and say why in ``reason``.
     """
     rules = project(contracts, "vendor_id", "version", rules=_rules("fields"))
-    decoded = with_value_texts(with_field_types(with_header(decode(once_by_day(feed, days)))))
+    decoded = with_header(decode_with_values(once_by_day(feed, days)))
     messages = with_columns(decoded, vendor_id="IF(reason IS NULL, vendor_id, NULL)")
     checked = evaluate_once(
         with_vendor_rules(messages, rules, "left", feed),
@@ -60,8 +61,9 @@ def sort_records(feed: DataFrame, contracts: DataFrame, days: int) -> DataFrame:
         otherwise="accepted",
     )
 
-    def if_accepted(test: str) -> str:
-        members = f"map_filter(texts, (name, value) -> {test})"
+    def if_accepted(test: str, without_extras: str) -> str:
+        chosen = f"map_filter(texts, (name, value) -> {test})"
+        members = f"IF(size(extra_fields) = 0, {without_extras}, {chosen})"
         return f"IF(disposition = 'accepted', {members}, NULL)"
 
     return project(
@@ -77,8 +79,8 @@ def sort_records(feed: DataFrame, contracts: DataFrame, days: int) -> DataFrame:
         "version AS contract_version",
         "bad_fields",
         "extra_fields",
-        declared=if_accepted("NOT array_contains(extra_fields, name)"),
-        undeclared=if_accepted("array_contains(extra_fields, name)"),
+        declared=if_accepted("NOT array_contains(extra_fields, name)", "texts"),
+        undeclared=if_accepted("array_contains(extra_fields, name)", "map()"),
         reason=(
             "CASE disposition WHEN 'no_contract' THEN 'no_contract'"
             " WHEN 'quarantined' THEN 'breaks_contract' ELSE reason END"

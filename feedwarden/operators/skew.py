@@ -176,6 +176,6 @@ def spread_if_small(rows: DataFrame, sized_like: DataFrame | None = None) -> Dat
 def _is_dealt_out(rows: DataFrame) -> bool:
     """Whether the rows still lie as an explicit repartitioning left them."""
     plan = rows._jdf.queryExecution().analyzed()
-    while plan.nodeName() in ("Project", "Filter", "Window"):
+    while plan.nodeName() in ("Project", "Filter", "Window", "Generate"):
         plan = plan.child()
     return plan.nodeName().startswith("Repartition")

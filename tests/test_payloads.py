@@ -64,3 +64,16 @@ def test_backfill_types_no_ordinary_value_by_itself(spark, monkeypatch, tmp_path
             ('{"code":3,"rate":null}', ["code"], [], ["tags"], [("tags", '["a"]')]),
         ],
     )
+
+
+def test_ingest_types_no_ordinary_value_by_itself(spark, monkeypatch, tmp_path):
+    inputs = ordinary_inputs(monkeypatch, tmp_path)
+    records = ingest.ingest_records(spark, *inputs, str(tmp_path / "output"))
+    assert_same_rows(
+        records.select("disposition", "bad_fields", "declared", "undeclared"),
+        [
+            ("accepted", [], [("id", "1"), ("rate", "1e-07")], []),
+            ("quarantined", ["id"], None, None),
+            ("accepted", [], [("id", "3")], [("tags", '["a"]')]),
+        ],
+    )
